@@ -1,11 +1,12 @@
 """What jobs expect of a table, wherever it is kept."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schema import DATE
+from skyledger.schema import DATE, LOCATION
 
 
 class Readable(Protocol):
@@ -31,6 +32,37 @@ class Table(Readable, Protocol):
         """
 
 
+@dataclass(frozen=True)
+class SingleSiteTable:
+    """A `Table` that holds one place's days and has no column for the location."""
+
+    table: Table
+    location_id: int
+
+    def __str__(self) -> str:
+        return str(self.table)
+
+    def exists(self) -> bool:
+        """See `Table`."""
+        return self.table.exists()
+
+    def count(self) -> int:
+        """See `Table`."""
+        return self.table.count()
+
+    def read(self) -> DataFrame:
+        """All rows, with the location added."""
+        return self._located(self.table.read())
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """See `Table`. A row of any other location fails the append."""
+        own = F.assert_true(F.col(LOCATION) == self.location_id, "table holds one location only")
+        return self._located(self.table.append(rows.where(own.isNull()).drop(LOCATION), label))
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(self.location_id).cast("long").alias(LOCATION), "*")
+
+
 def rows_in_period(table: Readable, rows: DataFrame, column: str = DATE) -> DataFrame:
     """The part of a table that can share a date with `rows`; nothing if it does not exist yet.
 
