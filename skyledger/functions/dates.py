@@ -15,9 +15,9 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_WITH_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
-def is_bad_date(text: Column) -> Column:
-    """True for text that is neither null, nor empty, nor starts with a real date."""
-    return text.isNotNull() & (text != "") & parse_date(text).isNull()
+def is_bad_date(text: Column, parsed: Column) -> Column:
+    """True if `parse_date` found no date in text that is neither null nor empty."""
+    return text.isNotNull() & (text != "") & parsed.isNull()
 
 
 def _floor_micros(instant: Column, step: int) -> Column:

@@ -72,7 +72,7 @@ def train_wet_road_chance(
 
 
 def train_high_fill(raw: DataFrame, models: VersionedFolder) -> Backtest:
-    """Learn to estimate missing highs, and compare estimates and batch medians with observations."""
+    """Learn to estimate missing highs, and report their error beside that of the batch median."""
     statistics = materialize(batch_statistics(raw))
     model = HighFillModel.fit(statistics)
     estimates = model.estimate(raw, statistics)
@@ -94,7 +94,7 @@ def train_high_fill(raw: DataFrame, models: VersionedFolder) -> Backtest:
 
 
 def group_climates(weather: DataFrame, summary: ParquetTable, clusters: int = 5) -> DataFrame:
-    """Cluster the locations, publish each cluster's size and mean profile, and return the members."""
+    """Return the locations' clusters, and publish each cluster's size and mean profile."""
     members = climate_clusters(weather, clusters)
     summary.replace(cluster_summary(members))
     return members

@@ -40,11 +40,14 @@ def climate_clusters(
 
 def climate_profiles(weather: DataFrame, min_days: int = 28) -> DataFrame:
     """Each category's share of a location's rows, counting only the four proper categories."""
-    shares = [F.count_if(F.col(CATEGORY) == category) / F.count("*") for category in CATEGORIES]
+    shares = [
+        (F.count_if(F.col(CATEGORY) == category) / F.count("*")).alias(name)
+        for name, category in zip(SHARES, CATEGORIES)
+    ]
     return (
         weather.where(F.col(CATEGORY).isin(*CATEGORIES))
         .groupBy(LOCATION)
-        .agg(F.count("*").alias("days"), *(share.alias(name) for name, share in zip(SHARES, shares)))
+        .agg(F.count("*").alias("days"), *shares)
         .where(F.col("days") >= min_days)
         .drop("days")
     )

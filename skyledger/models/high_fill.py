@@ -11,7 +11,7 @@ from skyledger.functions.rules import LIMITS, Limits
 from skyledger.models.least_squares import two_slopes
 from skyledger.models.saving import Parameters
 from skyledger.operators.cleaning import parse_raw
-from skyledger.operators.groups import attach
+from skyledger.operators.groups import attach, totals_and_medians
 from skyledger.schema import BATCH, CHANCE, DATE, HIGH, LOW
 
 # Keeps the slopes finite where an input never varies. Real variances are a thousand times larger.
@@ -26,20 +26,20 @@ def batch_statistics(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         "chance": F.zeroifnull(_plausible_chance(limits)),
         "swing": F.col(HIGH) - F.col(LOW),
     }
-    return (
+    days = (
         parse_raw(raw)
-        .withColumns({name: F.when(complete, value) for name, value in inputs.items()})
-        .groupBy(*BATCH)
-        .agg(
-            F.median(HIGH).alias("batch_median"),
-            F.count("swing").alias("complete_days"),
-            *(F.avg(name).alias(f"mean_{name}") for name in inputs),
-            *(
-                F.covar_pop(first, second).alias(f"{first}_with_{second}")
-                for first, second in combinations_with_replacement(inputs, 2)
-            ),
-        )
+        .withColumn("complete", complete)
+        .withColumns({name: F.when(F.col("complete"), value) for name, value in inputs.items()})
     )
+    totals = [
+        F.count("swing").alias("complete_days"),
+        *(F.avg(name).alias(f"mean_{name}") for name in inputs),
+        *(
+            F.covar_pop(first, second).alias(f"{first}_with_{second}")
+            for first, second in combinations_with_replacement(inputs, 2)
+        ),
+    ]
+    return totals_and_medians(days, BATCH, totals, {HIGH: "batch_median"})
 
 
 @dataclass(frozen=True)
@@ -69,14 +69,14 @@ class HighFillModel(Parameters):
 
     def estimate(self, raw: DataFrame, statistics: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         """`estimated_max` for each dated row that has a plausible low and no readable high."""
-        gaps = parse_raw(raw).where(F.isnull(HIGH) & F.isnotnull(DATE) & ~limits.bad_temperature(LOW))
+        fillable = F.isnull(HIGH) & F.isnotnull(DATE) & ~limits.bad_temperature(LOW)
         days = F.col("complete_days")
         swing = (
             (F.zeroifnull("mean_swing") * days + self.usual_swing) / (days + 1)
             + self.low_slope * F.zeroifnull(F.col(LOW) - F.col("mean_low"))
             + self.chance_slope * F.zeroifnull(_plausible_chance(limits) - F.col("mean_chance"))
         )
-        return attach(gaps, statistics, BATCH).select(
+        return attach(parse_raw(raw).where(fillable), statistics, BATCH).select(
             *BATCH, DATE, "batch_median", (F.col(LOW) + swing).alias("estimated_max")
         )
 

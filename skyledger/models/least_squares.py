@@ -1,4 +1,4 @@
-"""Least squares with two inputs, in closed form, so that one aggregation fits any number of groups."""
+"""Least squares with two inputs, in closed form, so that one aggregation fits all groups."""
 
 from collections.abc import Callable
 

@@ -14,7 +14,7 @@ from skyledger.schema import CHANCE
 _BANDS = 20
 _LEADS = 15
 
-# How many pairs it takes for a band, or for one lead within it, to count as much as the level above.
+# How many pairs make a band, or one lead within it, count as much as the level above.
 _BAND_PRIOR_PAIRS = 10
 _CELL_PRIOR_PAIRS = 200
 
@@ -43,7 +43,7 @@ class WetRoadModel(Parameters):
         return cls(float(base_rate), by_cell.ravel().tolist())
 
     def predict(self, forecasts: DataFrame) -> DataFrame:
-        """Add `wet_road_chance`, from 0 to 1, to forecast rows. It is null without a rain chance."""
+        """Add `wet_road_chance`, from 0 to 1, to forecast rows; null without a rain chance."""
         chance = F.get(F.lit(np.array(self.chances)), _cell())
         return forecasts.withColumn("wet_road_chance", F.when(F.isnotnull(CHANCE), chance))
 

@@ -140,7 +140,7 @@ def _earliest_date_lines(
         .groupBy(LOCATION, RULE)
         .agg(_ranked_dates("match_no"))
     )
-    texts = {name: _line(seq, label, F.col("dates"), suffix) for name, (seq, label) in lines.items()}
+    texts = {name: _line(*heading, F.col("dates"), suffix) for name, heading in lines.items()}
     return _lines(listed, by_rule(texts))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import is_bad_date, parse_date
 from skyledger.functions.numbers import nan_to_null, parse_number, round_half_even
 from skyledger.functions.rules import RULES, Rules, temperature_swing
-from skyledger.operators.groups import Crowding, with_group_totals
+from skyledger.operators.groups import Crowding, totals_and_medians, with_group_totals
 from skyledger.schema import (
     BATCH,
     CATEGORY,
@@ -35,14 +35,20 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     Nothing is filled or rounded. `bad_date` tells an unreadable date from an absent one.
     """
     time = F.col(FEED_TIME)
-    return select_required(raw, RAW_COLUMNS).select(
+    dated = select_required(raw, RAW_COLUMNS).withColumn(DATE, parse_date(time))
+    return dated.select(
         *BATCH,
-        parse_date(time).alias(DATE),
-        is_bad_date(time).alias("bad_date"),
+        DATE,
+        is_bad_date(time, F.col(DATE)).alias("bad_date"),
         *(parse_number(F.col(source)).alias(name) for name, source in FEED_NAMES.items()),
     )
 
 
+def batch_accepted() -> Column:
+    """Aggregate over a batch's parsed rows: whether none of them has an unreadable date."""
+    return F.bool_and(~F.col("bad_date"))
+
+
 def finish_days(parsed: DataFrame, keep: Sequence[str], rules: Rules = RULES) -> DataFrame:
     """Fill, round and classify parsed rows that carry their batch's `MEDIANS`.
 
@@ -62,9 +68,9 @@ def finish_days(parsed: DataFrame, keep: Sequence[str], rules: Rules = RULES) ->
 def clean_batches(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One cleaned day per raw row, without the batches that hold an unreadable date."""
     raw = select_required(raw, RAW_COLUMNS)
-    profiled = with_group_totals(
-        raw, BATCH, _batch_profile(), Crowding.of(raw, BATCH), prepare=parse_raw
-    )
+    medians = {median: F.median(name) for name, median in MEDIANS.items()}
+    profile = {"accepted": batch_accepted(), **medians}
+    profiled = with_group_totals(raw, BATCH, profile, Crowding.of(raw, BATCH), prepare=parse_raw)
     return finish_days(profiled.where("accepted"), BATCH, rules)
 
 
@@ -74,15 +80,6 @@ def rejected_batches(raw: DataFrame) -> DataFrame:
     return faulty.withColumn("reason", F.lit("bad_date"))
 
 
-def batch_sizes(raw: DataFrame) -> DataFrame:
-    """One row per batch: whether cleaning accepts it, and its number of rows."""
-    return (
-        parse_raw(raw)
-        .groupBy(*BATCH)
-        .agg(_accepted().alias("accepted"), F.count("*").alias("batch_rows"))
-    )
-
-
 def imputation_audit(raw: DataFrame) -> DataFrame:
     """Per accepted batch: the values that cleaning fills, the medians used and the nulls left."""
     gap_counts = {
@@ -92,24 +89,14 @@ def imputation_audit(raw: DataFrame) -> DataFrame:
         "missing_probability": CHANCE,
     }
     unfilled = [F.when(F.count(name) == 0, F.count("*")).otherwise(0) for name in MEDIANS]
+    totals = [
+        batch_accepted().alias("accepted"),
+        F.count("*").alias("row_count"),
+        *(F.count_if(F.isnull(name)).alias(alias) for alias, name in gap_counts.items()),
+        sum(unfilled, F.count_if(F.isnull(DATE))).alias("remaining_nulls"),
+    ]
     return (
-        parse_raw(raw)
-        .groupBy(*BATCH)
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(F.isnull(name)).alias(alias) for alias, name in gap_counts.items()),
-            *(total.alias(name) for name, total in _batch_profile().items()),
-            sum(unfilled, F.count_if(F.isnull(DATE))).alias("remaining_nulls"),
-        )
+        totals_and_medians(parse_raw(raw), BATCH, totals, MEDIANS)
         .where("accepted")
-        .drop("accepted")
+        .select(*BATCH, "row_count", *gap_counts, *MEDIANS.values(), "remaining_nulls")
     )
-
-
-def _accepted() -> Column:
-    return F.bool_and(~F.col("bad_date"))
-
-
-def _batch_profile() -> dict[str, Column]:
-    """Spark's median is exact and keeps one counter per distinct reading, not one per row."""
-    return {"accepted": _accepted(), **{median: F.median(name) for name, median in MEDIANS.items()}}

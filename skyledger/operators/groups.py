@@ -12,10 +12,11 @@ their groups however often a date is repeated.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_of
+from skyledger.functions.numbers import sorted_median
 from skyledger.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.skyledger.maxGroupRows"
@@ -70,6 +71,11 @@ def add_up(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFra
     return first.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The largest group that one task is given whole."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 @dataclass(frozen=True)
 class Crowding:
     """Which groups are too large for one task. `condition` selects their rows; None if none is.
@@ -81,12 +87,12 @@ class Crowding:
     condition: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
-        """Count the rows per group, reading only the key columns.
+    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Crowding":
+        """Find the groups above `limit` rows, by default `max_group_rows`, reading only the keys.
 
-        If the crowded groups are too many to list, every group is treated as crowded.
+        If they are too many to list, every group is treated as crowded.
         """
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        limit = limit or max_group_rows(rows.sparkSession)
         group = F.xxhash64(*keys)
         sizes = rows.groupBy(group.alias("group")).count()
         crowded = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
@@ -94,6 +100,10 @@ class Crowding:
             return cls(F.lit(True))
         return cls(group.isin([row.group for row in crowded]) if crowded else None)
 
+    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
+        """The crowding of finer groups, which need counting only inside the crowded ones."""
+        return self if self.condition is None else Crowding.of(rows.where(self.condition), keys)
+
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Send each group through the step that suits its size, and unite the results."""
         if self.condition is None:
@@ -103,6 +113,23 @@ class Crowding:
         )
 
 
+def totals_and_medians(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], medians: Mapping[str, str]
+) -> DataFrame:
+    """One row per group with some aggregates and exact medians, given as {column: result name}.
+
+    Spark's own median keeps one counter per distinct value. That suits a crowded group, but for
+    small ones it is twice as slow as sorting their values.
+    """
+
+    def using(median: Callable[[str], Column]) -> Step:
+        named = [median(name).alias(alias) for name, alias in medians.items()]
+        return lambda part: part.groupBy(*keys).agg(*totals, *named)
+
+    by_sorting = using(lambda name: sorted_median(F.sort_array(F.collect_list(name))))
+    return Crowding.of(rows, keys).route(rows, by_sorting, using(F.median))
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

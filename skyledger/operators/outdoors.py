@@ -25,7 +25,8 @@ def outdoor_scores(weather: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def top_outdoor_days(weather: DataFrame, count: int = 3, rules: Rules = RULES) -> DataFrame:
     """Each location's best ideal days, highest score first and then earliest."""
-    best = top_rows(_ideal_days(weather, rules), [LOCATION], [F.desc(SCORE), DATE], count, "day_rank")
+    ideal = _ideal_days(weather, rules)
+    best = top_rows(ideal, [LOCATION], [F.desc(SCORE), DATE], count, "day_rank")
     return best.select(LOCATION, "day_rank", DATE, SCORE)
 
 

@@ -77,7 +77,7 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
         "no_daily": daily.isNull(),
         "missing_array": any_of(array.isNull() for array in arrays),
         "unequal_lengths": any_of(F.size(array) != F.size(times) for array in measures),
-        "bad_date": F.exists(times, is_bad_date),
+        "bad_date": F.exists(times, lambda time: is_bad_date(time, parse_date(time))),
     }
     return decoded.select(
         *PAYLOAD_COLUMNS, daily.alias("daily"), F.coalesce(*names_where(faults)).alias("reason")
@@ -90,7 +90,7 @@ def rejected_payloads(screened: DataFrame) -> DataFrame:
 
 
 def accepted_payloads(screened: DataFrame, strict: bool = False) -> DataFrame:
-    """The usable payloads. With `strict`, an unusable one fails the job instead of being skipped."""
+    """The usable payloads. With `strict`, an unusable one is not skipped but fails the job."""
     usable = F.isnull("reason")
     if strict:
         complaint = F.format_string("payload %d is unusable: %s", PAYLOAD, "reason")

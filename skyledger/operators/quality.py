@@ -22,6 +22,7 @@ from skyledger.schema import (
     SWING,
     missing_columns,
 )
+from skyledger.scratch import materialize
 
 # The checks in reporting order, each with the columns that it looks for by name.
 CHECKS = {
@@ -78,10 +79,8 @@ def quality_counters(
 
 def check_outcomes(limits: Limits = LIMITS) -> dict[str, Column]:
     """For a row of `quality_counters`, whether each check passed. One that could not run failed."""
-    return {
-        check: holds(limits.enough_rows(F.col(check)) if check == "row_count" else F.col(check) == 0)
-        for check in CHECKS
-    }
+    faultless = {check: holds(F.col(check) == 0) for check in CHECKS}
+    return faultless | {"row_count": limits.enough_rows(F.col("row_count"))}
 
 
 def failed_check_names(limits: Limits = LIMITS) -> Column:
@@ -171,7 +170,9 @@ def duplicate_rows(weather: DataFrame) -> DataFrame:
     repeated = (
         weather.groupBy(LOCATION, DATE).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     )
-    return attach(without_nan(weather.select(*STORED_COLUMNS)), repeated, [LOCATION, DATE])
+    # Once Spark knows how few dates repeat, it need not shuffle the table to find their rows.
+    days = without_nan(weather.select(*STORED_COLUMNS))
+    return attach(days, materialize(repeated), [LOCATION, DATE])
 
 
 def implausible_temperatures(weather: DataFrame, limits: Limits = LIMITS) -> DataFrame:

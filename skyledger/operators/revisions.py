@@ -7,7 +7,7 @@ from skyledger.functions.dates import utc_date
 from skyledger.functions.logic import holds
 from skyledger.functions.numbers import nan_to_null
 from skyledger.functions.rules import RULES, Rules
-from skyledger.operators.cleaning import clean_batches
+from skyledger.operators.cleaning import clean_batches, parse_raw
 from skyledger.operators.days import dated_days
 from skyledger.operators.groups import (
     Crowding,
@@ -57,8 +57,9 @@ def version_history(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
 
     readings = _one_row_per_fetch(clean_batches(raw, rules)).select(*_DAY, FETCHED_AT, *MEASURES)
     version_no = (F.col("changes_before") + F.col("changed")).alias("version_no")
+    crowding = Crowding.of(raw, [LOCATION]).narrowed(parse_raw(raw), _DAY)
     return (
-        along_series(readings, _DAY, [FETCHED_AT], number_versions, Crowding.of(raw, [LOCATION]))
+        along_series(readings, _DAY, [FETCHED_AT], number_versions, crowding)
         .groupBy(*_DAY, version_no)
         .agg(
             F.min(FETCHED_AT).alias("valid_from"),
@@ -79,7 +80,7 @@ def stale_forecast_audit(weather: DataFrame, cleaned: DataFrame, rules: Rules =
     )
     change = nan_to_null(F.abs(F.col("newest_high") - F.col(HIGH)))
     return (
-        attach(dated_days(weather), newest, _DAY)
+        attach(dated_days(weather), newest.hint("merge"), _DAY)
         .groupBy(LOCATION)
         .agg(
             F.count("*").alias("rows_compared"),

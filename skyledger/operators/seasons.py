@@ -85,8 +85,9 @@ def weather_spells(
 ) -> DataFrame:
     """Every maximal run of consecutive calendar days on which a location meets a rule."""
     dates = rule_matches(weather, names, rules).select(LOCATION, RULE, DATE).distinct()
+    by_date = Window.partitionBy(LOCATION, RULE).orderBy(DATE)
     # Along a run the date and its row number rise in step, so their difference names the run.
-    spell = F.unix_date(DATE) - F.row_number().over(Window.partitionBy(LOCATION, RULE).orderBy(DATE))
+    spell = F.unix_date(DATE) - F.row_number().over(by_date)
     return (
         dates.withColumn("spell", spell)
         .groupBy(LOCATION, RULE, "spell")

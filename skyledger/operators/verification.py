@@ -54,7 +54,9 @@ def verified_forecasts(
     raw: DataFrame, measures: Sequence[str] = tuple(OBSERVED), limits: Limits = LIMITS
 ) -> DataFrame:
     """Each forecast row beside the observations of its day. Either may be null for a measure."""
-    return attach(forecasts(raw, limits), observations(raw, measures, limits), [LOCATION, DATE])
+    # Both sides grow with the feed, and compressed text looks far smaller to Spark than it is.
+    observed = observations(raw, measures, limits).hint("merge")
+    return attach(forecasts(raw, limits), observed, [LOCATION, DATE])
 
 
 def high_pairs(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:

@@ -6,6 +6,10 @@ one task. So each series is cut into blocks of positions, and a request meets on
 it overlaps.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +17,9 @@ from skyledger.functions.dates import day_label
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import is_wet
 from skyledger.operators.days import with_positions
-from skyledger.operators.groups import Crowding, attach, number_rows, with_group_totals
+from skyledger.operators.groups import Crowding, attach, max_group_rows, number_rows
 from skyledger.schema import CATEGORY, DATE, DAY_COLUMNS, HIGH, LOCATION, LOW
+from skyledger.scratch import materialize
 
 REQUEST = "request_id"
 ALL_CATEGORIES = "All"
@@ -24,6 +29,9 @@ ALL_CATEGORIES = "All"
 _BLOCK_STEP = 8
 _BLOCK = (LOCATION, "block")
 
+# Roughly how many rows one request takes from one block.
+_USUAL_VIEW_ROWS = 100
+
 # The figures that describe a view, with the aggregate that merges those of its parts.
 _FIGURES = {
     "points": F.sum,
@@ -66,31 +74,37 @@ def filter_series(
     return with_positions(weather).where(after_start & before_end & _in_category(F.lit(category)))
 
 
-def filtered_views(
-    requests: DataFrame, weather: DataFrame, crowding: Crowding | None = None
-) -> DataFrame:
+def filtered_views(requests: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per request and stored row that it keeps.
 
     Positions are fixed before the category filter. Only requested locations are put in order.
     """
-    crowding = crowding or Crowding.of(weather, [LOCATION])
-    requested = attach(weather, requests.select(LOCATION).distinct(), [LOCATION], "left_semi")
-    series = _in_blocks(with_positions(requested, crowding))
-    asked = _asked_blocks(requests, series_sizes(weather))
-    return (
-        _join_by_block(asked, series, _BLOCK)
-        .where(_in_range() & _in_category(F.col("category")))
-        .select(REQUEST, "pos", LOCATION, *DAY_COLUMNS)
-    )
+    series = _requested_series(requests, weather, Crowding.of(weather, [LOCATION]))
+    asked = _asked_blocks(_with_sizes(requests, series_sizes(weather)))
+    kept = _BlockJoin.of(requests, asked).kept(asked, series)
+    return kept.select(REQUEST, "pos", LOCATION, *DAY_COLUMNS)
 
 
 def temperature_bands(requests: DataFrame, weather: DataFrame) -> DataFrame:
-    """The outline of each view's shaded band: forwards along the highs, back along the lows."""
+    """The outline of each view's shaded band: forwards along the highs, back along the lows.
+
+    A view's rows are consecutive in their series, or in their category of it. So its first rank and
+    its size give every vertex number, and the views themselves are never sorted or shuffled.
+    """
     crowding = Crowding.of(weather, [LOCATION])
-    view = [LOCATION, REQUEST]
-    kept = filtered_views(requests, weather, crowding).select(*view, "pos", DATE, HIGH, LOW)
-    counted = with_group_totals(kept, view, {"points": F.count("*")}, crowding)
-    numbered = number_rows(counted, view, ["pos"], "step", crowding)
+    points = _requested_series(requests, weather, crowding).select(
+        *_BLOCK, "pos", DATE, HIGH, LOW, CATEGORY
+    )
+    series = materialize(number_rows(points, [LOCATION, CATEGORY], ["pos"], "rank", crowding))
+    sized = _with_sizes(requests, series_sizes(weather))
+    asked = _asked_blocks(sized)
+    join = _BlockJoin.of(requests, asked)
+    rank = F.when(F.col("category") == ALL_CATEGORIES, F.col("pos")).otherwise(F.col("rank"))
+    measured = (
+        join.kept(asked, series)
+        .groupBy(*sized.columns)
+        .agg(F.min(rank).alias("first_rank"), F.count("*").alias("points"))
+    )
 
     def vertex(number: Column, edge: str, temperature: str) -> Column:
         return F.struct(
@@ -100,9 +114,9 @@ def temperature_bands(requests: DataFrame, weather: DataFrame) -> DataFrame:
             F.col(temperature).alias("temperature"),
         )
 
-    step = F.col("step")
+    step = rank - F.col("first_rank")
     outline = F.array(vertex(step, "max", HIGH), vertex(2 * F.col("points") - 1 - step, "min", LOW))
-    return numbered.select(REQUEST, F.inline(outline))
+    return join.kept(_asked_blocks(measured), series).select(REQUEST, F.inline(outline))
 
 
 def series_sizes(weather: DataFrame) -> DataFrame:
@@ -140,14 +154,13 @@ def view_summaries(requests: DataFrame, parts: DataFrame, sizes: DataFrame) -> D
     covered = (F.col("first_pos") <= _block_start(block)) & (
         F.col("last_pos") + 1 >= F.least(_block_start(block + 1), "total_days")
     )
-    asked = _asked_blocks(requests, sizes).withColumn("whole", covered)
-    kept = _join_by_block(asked, parts, (*_BLOCK, "whole")).where(
-        (F.col("whole") | _in_range()) & _in_category(F.col("category"))
-    )
+    sized = _with_sizes(requests, sizes)
+    asked = _asked_blocks(sized).withColumn("whole", covered)
+    kept = _BlockJoin.of(requests, asked, (*_BLOCK, "whole")).kept(asked, parts)
     answer = [REQUEST, LOCATION, "total_days"]
     return (
         kept.select(*answer, *_FIGURES)
-        .unionByName(_with_sizes(requests, sizes).select(*answer), allowMissingColumns=True)
+        .unionByName(sized.select(*answer), allowMissingColumns=True)
         .groupBy(*answer)
         .agg(*_merged_figures())
         .fillna(0, ["points", "wet_days"])
@@ -175,27 +188,60 @@ def _with_sizes(requests: DataFrame, sizes: DataFrame) -> DataFrame:
     return attach(requests, sizes, [LOCATION], "left").fillna(0, ["total_days"])
 
 
-def _asked_blocks(requests: DataFrame, sizes: DataFrame) -> DataFrame:
+def _requested_series(requests: DataFrame, weather: DataFrame, crowding: Crowding) -> DataFrame:
+    requested = attach(weather, requests.select(LOCATION).distinct(), [LOCATION], "left_semi")
+    return _in_blocks(with_positions(requested, crowding))
+
+
+def _asked_blocks(sized_requests: DataFrame) -> DataFrame:
     """One row per request and block that it overlaps, with its range cut to the series."""
     bounds = {
         "first_pos": F.greatest("start_pos", F.lit(0)),
         "last_pos": F.least("end_pos", F.col("total_days") - 1),
     }
     return (
-        _with_sizes(requests, sizes)
-        .withColumns(bounds)
+        sized_requests.withColumns(bounds)
         .where(F.col("first_pos") <= F.col("last_pos"))
         .withColumn("block", F.explode(F.sequence(_block_of("first_pos"), _block_of("last_pos"))))
     )
 
 
-def _join_by_block(asked: DataFrame, blocks: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """This join multiplies its input, so it is spread by block even if one side is small."""
-    return asked.join(blocks.hint("merge"), list(keys))
+@dataclass(frozen=True)
+class _BlockJoin:
+    """Brings requests and blocks together, salting the blocks that very many requests ask for.
 
+    `busy` gives those blocks their number of lanes. A request takes one lane and the block is
+    copied into each.
+    """
 
-def _in_range() -> Column:
-    return F.col("pos").between(F.col("first_pos"), F.col("last_pos"))
+    keys: Sequence[str]
+    busy: DataFrame | None
+
+    @classmethod
+    def of(cls, requests: DataFrame, asked: DataFrame, keys: Sequence[str] = _BLOCK) -> Self:
+        per_lane = max(1, max_group_rows(requests.sparkSession) // _USUAL_VIEW_ROWS)
+        popular = Crowding.of(requests, [LOCATION], per_lane).condition
+        if popular is None:
+            return cls(keys, None)
+        lanes = F.ceil(F.count("*") / per_lane).alias("lanes")
+        demand = asked.where(popular).groupBy(*keys).agg(lanes)
+        return cls(keys, materialize(demand.where(F.col("lanes") > 1)))
+
+    def kept(self, asked: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Each request with the rows that it keeps. A row without `pos` stands for its block."""
+        keys = list(self.keys)
+        if self.busy is not None:
+            lanes = F.coalesce("lanes", F.lit(1))
+            asked = self._in_lane(asked, F.pmod(F.xxhash64(REQUEST), lanes))
+            blocks = self._in_lane(blocks, F.explode(F.sequence(F.lit(0), lanes - 1)))
+            keys.append("lane")
+        in_range = F.isnull("pos") | F.col("pos").between(F.col("first_pos"), F.col("last_pos"))
+        # This join multiplies its input, so it is spread by block even if one side is small.
+        pairs = asked.join(blocks.hint("merge"), keys)
+        return pairs.where(in_range & _in_category(F.col("category")))
+
+    def _in_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        return attach(rows, self.busy, self.keys, "left").withColumn("lane", lane).drop("lanes")
 
 
 def _in_category(category: Column) -> Column:

@@ -26,7 +26,7 @@ def dashboard_header(spark: SparkSession, folder: str, today: date = TODAY) -> D
 
 
 def kpi_summary(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Each location's temperature extremes, mean rain and swing, day counts and today's category."""
+    """Each location's extremes, mean rain and swing, day counts and today's category."""
     return kpis.location_kpis(Dataset(spark, folder).weather(), today)
 
 

@@ -10,7 +10,7 @@ from skyledger.jobs.quarantine import quarantine_payloads
 from skyledger.operators import cleaning, feeds, payloads
 from skyledger.plans.defaults import FIRST_FETCH_DAY, LAST_FETCH_DAY
 from skyledger.scratch import new_workspace
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, on_all_cores
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.service import RecordedService
 
@@ -32,7 +32,7 @@ def payload_to_rows(spark: SparkSession, folder: str, strict: bool = False) -> D
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the payloads that cannot be used, and list them with the reason."""
-    screened = payloads.screen_payloads(Dataset(spark, folder).payloads())
+    screened = payloads.screen_payloads(on_all_cores(Dataset(spark, folder).payloads()))
     quarantine = ParquetTable(spark, new_workspace(spark, "quarantine"))
     return quarantine_payloads(screened, quarantine).drop("http_status", "body")
 
@@ -45,7 +45,7 @@ def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: how many values cleaning fills, with which medians, and the nulls that remain."""
-    return cleaning.imputation_audit(Dataset(spark, folder).raw())
+    return cleaning.imputation_audit(on_all_cores(Dataset(spark, folder).raw()))
 
 
 def feed_freshness(
@@ -56,14 +56,15 @@ def feed_freshness(
 ) -> DataFrame:
     """Which locations' daily fetches are missing or failing, and since when."""
     data = Dataset(spark, folder)
-    return feeds.feed_freshness(data.locations(), data.payloads(), first_day, last_day)
+    fetched = on_all_cores(data.payloads())
+    return feeds.feed_freshness(data.locations(), fetched, first_day, last_day)
 
 
 def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct locations and location-days delivered per fetch day, and so far."""
-    return feeds.approximate_coverage(Dataset(spark, folder).raw())
+    return feeds.approximate_coverage(on_all_cores(Dataset(spark, folder).raw()))
 
 
 def latest_forecast_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's days ahead, straight from its newest usable payload."""
-    return feeds.latest_outlook(Dataset(spark, folder).payloads())
+    return feeds.latest_outlook(on_all_cores(Dataset(spark, folder).payloads()))

@@ -9,7 +9,7 @@ from skyledger.operators import revisions, verification
 from skyledger.operators.cleaning import clean_batches
 from skyledger.plans.defaults import HELD_OUT_FROM
 from skyledger.scratch import new_workspace
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, on_all_cores
 from skyledger.sources.parquet import VersionedFolder
 
 
@@ -63,7 +63,8 @@ def rain_probability_model(
 
 def learned_temperature_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate missing highs from their batch, beside the batch median and the observed high."""
-    return training.train_high_fill(Dataset(spark, folder).raw(), _new_models(spark)).predictions
+    raw = on_all_cores(Dataset(spark, folder).raw())
+    return training.train_high_fill(raw, _new_models(spark)).predictions
 
 
 def _new_models(spark: SparkSession) -> VersionedFolder:

@@ -12,7 +12,7 @@ from skyledger.operators.days import without_nan
 from skyledger.plans.defaults import SECOND_RUN_FROM
 from skyledger.schema import FETCHED_AT
 from skyledger.scratch import new_workspace
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, on_all_cores
 from skyledger.sources.jdbc import JdbcTable, in_process_database
 from skyledger.sources.parquet import ParquetTable
 
@@ -60,7 +60,7 @@ def database_load(
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the load: per batch, the rows already stored, inserted and skipped."""
     data = Dataset(spark, folder)
-    return loading.load_audit(data.raw(), data.weather())
+    return loading.load_audit(on_all_cores(data.raw()), data.weather())
 
 
 def gated_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.files import SharedPath
 from skyledger.operators.days import stored_days
-from skyledger.schema import LOCATION_SCHEMA, RAW_COLUMNS, REQUEST_SCHEMA, select_required
+from skyledger.schema import BATCH, LOCATION_SCHEMA, RAW_COLUMNS, REQUEST_SCHEMA, select_required
 from skyledger.sources.landing import read_payloads
 from skyledger.sources.parquet import ParquetTable
 
 
+def on_all_cores(feed: DataFrame) -> DataFrame:
+    """A feed as just read from files, spread out by batch if it has few splits.
+
+    A few megabytes of compressed text are one split but a million values to parse. A large feed is
+    left as it is, so that it is reduced before any shuffle.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(cores, *BATCH) if 2 * feed.rdd.getNumPartitions() < cores else feed
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Each table is a Parquet file or folder `<folder>/<name>.parquet`. None is ever written to."""

@@ -40,4 +40,4 @@ def read_first_available(stores: Mapping[str, Readable]) -> ServedDays:
         else:
             log.info("served by store %s", name)
             return ServedDays(name, days)
-    raise NoReadableStoreError(f"none of these stores can be read: {', '.join(stores)}") from failure
+    raise NoReadableStoreError(f"no store can be read; tried {', '.join(stores)}") from failure

@@ -51,7 +51,7 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self) -> Iterator[SharedPath]:
-        """A place to write to, which becomes the current version if the block ends without error."""
+        """A place to write to, which becomes the current version unless the block raises."""
         staging = OwnFolder(self.root, "_staging")
         yield staging
         latest = max((int(name[1:]) for name in self.versions()), default=0)
@@ -86,7 +86,7 @@ class ParquetTable(VersionedFolder):
 
     def count(self) -> int:
         """The number of rows, which Spark takes from the files' footers."""
-        return self.read().count()
+        return ParquetTable(self.spark, self.root, "unread INT").read().count()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The current version's rows, and those appended to it later, as a stream."""

@@ -62,13 +62,14 @@ def raise_alerts(
 
     def widen(batch: DataFrame, label: str) -> None:
         matches = rule_matches(days_ahead(_cleaned(batch, rules)), ALERT_RULES, rules)
-        times = [F.min(FETCHED_AT).alias("first_raised_at"), F.max(FETCHED_AT).alias("last_raised_at")]
+        first = F.min(FETCHED_AT).alias("first_raised_at")
+        last = F.max(FETCHED_AT).alias("last_raised_at")
         span = F.struct("first_raised_at", "last_raised_at")
         widened = {
             "first_raised_at": F.least("first_raised_at", "stored.first_raised_at"),
             "last_raised_at": F.greatest("last_raised_at", "stored.last_raised_at"),
         }
-        with cached(matches.groupBy(*key).agg(*times)) as raised:
+        with cached(matches.groupBy(*key).agg(first, last)) as raised:
             stored = rows_in_period(table, raised).select(*key, span.alias("stored"))
             merged = raised.join(stored, key, "left").withColumns(widened)
             table.upsert(merged.where(~span.eqNullSafe(F.col("stored"))).drop("stored"), label)

@@ -72,9 +72,8 @@ def poll_forecasts(
     spark.dataSource.register(PollingDays)
     clock = {"today": now.astimezone(timezone.utc).date().isoformat()} if now else {}
 
-    def poll(days: DataFrame, label: str) -> None:
-        if not days.isEmpty():
-            payloads = fetch_forecasts(read_locations(), service, landing, now, label)
-            ingest_batch(payloads, table, quarantine, label, rules)
+    def poll(_: DataFrame, label: str) -> None:
+        payloads = fetch_forecasts(read_locations(), service, landing, now, label)
+        ingest_batch(payloads, table, quarantine, label, rules)
 
-    progress.run(spark.readStream.format(PollingDays.name()).load(**clock), poll)
+    progress.run(spark.readStream.format(PollingDays.name()).load(**clock), poll, until_idle=True)
