@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import holds
-from skyledger.functions.rules import RULES, Rules, is_wet
+from skyledger.functions.rules import RULES, Rules
 from skyledger.operators.advisories import AUDIENCES, TOURISM_LABELS, TourismLabels, all_advisories
-from skyledger.operators.charts import today_marker
+from skyledger.operators.charts import with_chart_columns
 from skyledger.operators.days import with_positions
 from skyledger.operators.kpis import DAY_COUNTS, category_mix, header_labels, location_kpis
 from skyledger.schema import CATEGORY, LOCATION, STORED_COLUMNS
@@ -41,11 +40,8 @@ class Dashboard(VersionedFolder):
         of the store even if it is being loaded meanwhile.
         """
         served = read_first_available(stores)
-        series = (
-            with_positions(served.days)
-            .withColumns({**today_marker(today), "is_wet": holds(is_wet())})
-            .sortWithinPartitions(LOCATION, "pos")
-        )
+        ordered = with_positions(served.days).sortWithinPartitions(LOCATION, "pos")
+        series = with_chart_columns(ordered, today)
         with self.new_version() as version:
             series.write.parquet((version / "series").uri)
             snapshot = self.spark.read.schema(series.schema).parquet((version / "series").uri)
@@ -75,7 +71,7 @@ class Dashboard(VersionedFolder):
             LOCATION, F.col(CATEGORY).alias("main_category")
         )
 
-        def joined(audience: str):
+        def joined(audience: str) -> Column:
             lines = F.collect_list(F.when(F.col("audience") == audience, F.struct("seq", "detail")))
             return F.array_join(F.sort_array(lines)["detail"], " | ").alias(audience)
 

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.rules import LIMITS, Limits
 from skyledger.models.least_squares import two_slopes
 from skyledger.operators.days import days_where
+from skyledger.operators.groups import attach
 from skyledger.schema import DATE, HIGH, LOCATION
+from skyledger.scratch import materialize
 
 YEAR_DAYS = 365.25
 
+# Highs are stored in steps of this size, so a smaller miss of a perfect fit means nothing.
+_RESOLUTION = 0.01
+
 
 def seasonal_curves(
     weather: DataFrame, today: date, min_dates: int = 365, limits: Limits = LIMITS
@@ -22,8 +27,7 @@ def seasonal_curves(
     Only locations with `min_dates` distinct dates are fitted. `rmse` is the fit's error and
     `normal_today` the curve's value on `today`.
     """
-    plausible = F.isnotnull(DATE) & F.col(HIGH).between(limits.coldest, limits.hottest)
-    highs = days_where(weather, plausible)
+    highs = _plausible_highs(weather, limits)
     covered = highs.groupBy(LOCATION).agg(F.count_distinct(DATE).alias("dates"))
     cos_coef, sin_coef = two_slopes(F.covar_pop, "cos", "sin", HIGH)
     explained = cos_coef * F.covar_pop("cos", HIGH) + sin_coef * F.covar_pop("sin", HIGH)
@@ -43,11 +47,33 @@ def seasonal_curves(
     )
 
 
+def unusual_days(
+    weather: DataFrame, curves: DataFrame, deviations: float = 2.5, limits: Limits = LIMITS
+) -> DataFrame:
+    """The plausible highs that miss their location's curve by more than `deviations` times `rmse`.
+
+    Unlike the fixed heat threshold, this flags a mild day in a cold winter.
+    """
+    fitted = curves.select(LOCATION, "intercept", "cos_coef", "sin_coef", "rmse")
+    return (
+        attach(_plausible_highs(weather, limits), materialize(fitted), [LOCATION])
+        .withColumn("normal_max", normal_high(F.col(DATE)))
+        .withColumn("anomaly", F.col(HIGH) - F.col("normal_max"))
+        .where(F.abs("anomaly") > F.greatest(deviations * F.col("rmse"), F.lit(_RESOLUTION)))
+        .select(LOCATION, DATE, HIGH, "normal_max", "anomaly")
+    )
+
+
 def normal_high(day: Column) -> Column:
     """For a row of `seasonal_curves`, the curve's value on a date."""
     angle = _angle(day)
     return F.col("intercept") + F.col("cos_coef") * F.cos(angle) + F.col("sin_coef") * F.sin(angle)
 
 
+def _plausible_highs(weather: DataFrame, limits: Limits) -> DataFrame:
+    plausible = F.col(HIGH).between(limits.coldest, limits.hottest)
+    return days_where(weather, F.isnotnull(DATE) & plausible)
+
+
 def _angle(day: Column) -> Column:
     return 2 * math.pi * F.unix_date(day) / YEAR_DAYS

@@ -19,43 +19,32 @@ from skyledger.schema import CATEGORY, CHANCE, DATE, HIGH, LOCATION, LOW, RAIN,
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
-def today_marker(today: date) -> dict[str, Column]:
-    """Whether a row is today's, and where today lies on a time axis."""
-    return {
-        "is_today": holds(F.col(DATE) == today),
-        "today_millis": F.lit(epoch_millis(today)).cast("long"),
-    }
-
-
 def temperature_trend(
     weather: DataFrame, today: date, keys: Sequence[str] = (LOCATION,)
 ) -> DataFrame:
-    """Daily highs and lows with the marker for today."""
-    return without_nan(weather).select(*keys, DATE, HIGH, LOW).withColumns(today_marker(today))
+    """Daily highs and lows, with a flag and a position on the time axis for today's marker."""
+    return without_nan(weather).select(*keys, DATE, HIGH, LOW).withColumns(_today_marker(today))
 
 
 def precipitation_series(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) -> DataFrame:
     """Daily rain totals, with any rain at all flagged as wet."""
-    return without_nan(weather).select(*keys, DATE, RAIN, holds(is_wet()).alias("is_wet"))
+    return without_nan(weather).select(*keys, DATE, RAIN).withColumns(_wet_flag())
 
 
 def scatter_points(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) -> DataFrame:
     """Daily high against rain chance, labelled like 'Jan 05 - Mild'."""
-    label = F.concat(day_label(F.col(DATE)), F.lit(" - "), CATEGORY)
-    return without_nan(weather).select(*keys, DATE, HIGH, CHANCE, CATEGORY, label.alias("label"))
+    return without_nan(weather).select(*keys, DATE, HIGH, CHANCE, CATEGORY).withColumns(_label())
 
 
 def range_calendar(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) -> DataFrame:
     """Daily temperature swings with their ISO week and weekday as axis labels."""
-    return without_nan(weather).select(
-        *keys,
-        DATE,
-        HIGH,
-        LOW,
-        SWING,
-        F.weekofyear(DATE).cast("string").alias("iso_week"),
-        F.dayname(DATE).alias("weekday_name"),
-    )
+    return without_nan(weather).select(*keys, DATE, HIGH, LOW, SWING).withColumns(_calendar_place())
+
+
+def with_chart_columns(weather: DataFrame, today: date) -> DataFrame:
+    """The rows with what the four charts above add, so that one table can feed them all."""
+    added = _today_marker(today) | _wet_flag() | _label() | _calendar_place()
+    return without_nan(weather).withColumns(added)
 
 
 def weekly_range_grid(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) -> DataFrame:
@@ -68,3 +57,22 @@ def weekly_range_grid(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) ->
     return days.groupBy(
         *keys, iso_year(F.col(DATE)).alias("iso_year"), F.weekofyear(DATE).alias("iso_week")
     ).agg(*cells)
+
+
+def _today_marker(today: date) -> dict[str, Column]:
+    return {
+        "is_today": holds(F.col(DATE) == today),
+        "today_millis": F.lit(epoch_millis(today)).cast("long"),
+    }
+
+
+def _wet_flag() -> dict[str, Column]:
+    return {"is_wet": holds(is_wet())}
+
+
+def _label() -> dict[str, Column]:
+    return {"label": F.concat(day_label(F.col(DATE)), F.lit(" - "), CATEGORY)}
+
+
+def _calendar_place() -> dict[str, Column]:
+    return {"iso_week": F.weekofyear(DATE).cast("string"), "weekday_name": F.dayname(DATE)}

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_date, utc_hour
-from skyledger.functions.logic import holds
+from skyledger.functions.logic import any_of, holds
 from skyledger.functions.numbers import exact_sum
 from skyledger.functions.rules import RULES, Rules
 from skyledger.operators.cleaning import parse_raw
-from skyledger.operators.groups import attach, first_row
+from skyledger.operators.groups import attach
 from skyledger.operators.payloads import (
     FETCH,
-    PAYLOAD_ORDER,
     accepted_payloads,
     clean_payloads,
+    latest_payloads,
     screen_payloads,
+    transport_faults,
 )
 from skyledger.schema import DATE, FETCHED_AT, HIGH, LOCATION, LOW, PAYLOAD, RAIN
 from skyledger.scratch import materialize
@@ -120,10 +121,21 @@ def days_ahead(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col(DATE) >= utc_date(F.col(FETCHED_AT)))
 
 
+def newest_usable_payloads(payloads: DataFrame) -> DataFrame:
+    """Each location's latest accepted payload.
+
+    That is nearly always its latest one, so a history is decoded only where the latest is unusable.
+    """
+    answered = payloads.where(~any_of(transport_faults().values()))
+    latest = materialize(screen_payloads(latest_payloads(answered)).drop("body"))
+    unlucky = latest.where(F.isnotnull("reason")).select(LOCATION)
+    earlier = accepted_payloads(screen_payloads(attach(answered, unlucky, [LOCATION], "left_semi")))
+    return accepted_payloads(latest).unionByName(latest_payloads(earlier))
+
+
 def latest_outlook(payloads: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per location: a summary of the days ahead in its newest usable payload."""
-    accepted = accepted_payloads(screen_payloads(payloads))
-    newest = materialize(first_row(accepted, [LOCATION], [F.desc(name) for name in PAYLOAD_ORDER]))
+    newest = materialize(newest_usable_payloads(payloads))
     counted = rules.conditions("frost", "heat", "traffic_risk")
     merit = F.when(rules.ideal(), F.struct(-rules.outdoor_score(), DATE))
     outlook = (

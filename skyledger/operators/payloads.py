@@ -12,6 +12,7 @@ from skyledger.functions.logic import any_of, holds, names_where
 from skyledger.functions.numbers import parse_number, sorted_median
 from skyledger.functions.rules import RULES, Rules
 from skyledger.operators.cleaning import MEDIANS, finish_days
+from skyledger.operators.groups import first_row
 from skyledger.schema import (
     DATE,
     FEED_COLUMNS,
@@ -49,6 +50,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return select_required(payloads, PAYLOAD_COLUMNS).distinct()
 
 
+def latest_payloads(payloads: DataFrame) -> DataFrame:
+    """The last payload of each location."""
+    return first_row(payloads, [LOCATION], [F.desc(name) for name in PAYLOAD_ORDER])
+
+
 def transport_faults() -> dict[str, Column]:
     """The ways a request fails before its body matters."""
     status = F.col("http_status")

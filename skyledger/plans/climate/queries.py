@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.training import group_climates
-from skyledger.models.seasonal import seasonal_curves
+from skyledger.models import seasonal
 from skyledger.operators.distributions import temperature_quantiles
 from skyledger.operators.heat_events import heat_events
 from skyledger.plans.defaults import TODAY
@@ -34,4 +34,10 @@ def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_temperature_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each well-covered location's yearly curve of highs, and its normal high for today."""
-    return seasonal_curves(Dataset(spark, folder).weather(), today)
+    return seasonal.seasonal_curves(Dataset(spark, folder).weather(), today)
+
+
+def unusual_days(spark: SparkSession, folder: str, deviations: float = 2.5) -> DataFrame:
+    """The stored days that were far warmer or colder than is normal for their place and season."""
+    curves = seasonal_temperature_model(spark, folder)
+    return seasonal.unusual_days(Dataset(spark, folder).weather(), curves, deviations)

@@ -62,6 +62,11 @@ def filtered_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.filtered_views(data.requests(), data.weather())
 
 
+def filtered_chart_points(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """For each filter request, the points of the temperature, rain, scatter and swing charts."""
+    return charts.with_chart_columns(filtered_view(spark, folder), today)
+
+
 def temperature_band(spark: SparkSession, folder: str) -> DataFrame:
     """The outline of the shaded band between highs and lows, for each filter request."""
     data = Dataset(spark, folder)

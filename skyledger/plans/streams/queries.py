@@ -19,13 +19,20 @@ from skyledger.streaming.polling import poll_forecasts
 from skyledger.streaming.progress import Progress
 from skyledger.streaming.serving import serve_views
 
+# A large backlog is worked off in steps, each of which publishes its result and saves progress.
+FILES_PER_BATCH = 10_000
+
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the payloads into a copy of the store, and return the whole table."""
+    """Stream the payloads into a copy of the store, and return the whole table.
+
+    Order of arrival matters here and an archive's files have none, so they form one micro-batch.
+    """
     work = new_workspace(spark, "stream")
     table = Dataset(spark, folder).copy_of_store(work / "weather")
     quarantine = ParquetTable(spark, work / "quarantine")
-    ingest_payloads(_payloads(spark, folder), table, quarantine, Progress(work / "progress"))
+    payloads = _payloads(spark, folder, files_per_batch=None)
+    ingest_payloads(payloads, table, quarantine, Progress(work / "progress"))
     return without_nan(table.read().select(*STORED_COLUMNS))
 
 
@@ -69,7 +76,7 @@ def stream_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stream_view_serving(spark: SparkSession, folder: str) -> DataFrame:
     """One answer per filter request, from one snapshot of the store."""
     data, work = Dataset(spark, folder), new_workspace(spark, "stream")
-    requests = data.table("view_requests", REQUEST_SCHEMA).stream()
+    requests = data.table("view_requests", REQUEST_SCHEMA).stream(FILES_PER_BATCH)
     answers = ParquetTable(spark, work / "answers")
     serve_views(requests, data.weather(), answers, Progress(work / "progress"))
     return answers.read()
@@ -94,9 +101,11 @@ def stream_forecast_poll(
     return table.read()
 
 
-def _payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).table("payloads", PAYLOAD_SCHEMA).stream()
+def _payloads(
+    spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    return Dataset(spark, folder).table("payloads", PAYLOAD_SCHEMA).stream(files_per_batch)
 
 
 def _stored_days(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).stores()["primary"].stream()
+    return Dataset(spark, folder).stores()["primary"].stream(FILES_PER_BATCH)

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from skyledger.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that the cluster names for checkpoints.
@@ -33,21 +36,32 @@ def new_workspace(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, as a table in the shared folder that lasts until the application ends.
+    """Compute the rows now, as a table in the shared folder.
 
     The result no longer depends on its inputs, and Spark knows its true size when planning joins.
+    It lasts until the application ends, or until the enclosing `short_lived_results` does.
     """
     folder = new_workspace(rows.sparkSession, "step")
     rows.write.parquet(folder.uri)
-    folder.discard_on_exit()
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    else:
+        folder.discard_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what a block materializes when it ends, so that a long-running job leaves no trail."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation between the actions of a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
+    with ExitStack() as cleanup:
+        if not rows.is_cached:
+            cleanup.callback(rows.persist().unpersist)
         yield rows
-    finally:
-        rows.unpersist()

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import first_row
-from skyledger.operators.payloads import PAYLOAD_ORDER
+from skyledger.operators.payloads import latest_payloads
 from skyledger.schema import FEED_NAMES, LOCATION
 from skyledger.session import send_by_value
 
@@ -103,6 +102,6 @@ class RecordedService:
     payloads: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        latest = first_row(self.payloads, [LOCATION], [F.desc(name) for name in PAYLOAD_ORDER])
+        latest = latest_payloads(self.payloads)
         answers = latest.where(F.isnotnull("http_status")).select(LOCATION, "http_status", "body")
         return requests.select(LOCATION).join(answers, LOCATION, "left")

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.days import with_stored_types
 from skyledger.schema import DATE, LOCATION
 
 
@@ -74,4 +75,4 @@ def rows_in_period(table: Readable, rows: DataFrame, column: str = DATE) -> Data
     first, last, undated = rows.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
     start, end = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in (first, last))
     wanted = F.col(column).between(start, end)
-    return table.read().where(wanted | F.isnull(column) if undated else wanted)
+    return with_stored_types(table.read()).where(wanted | F.isnull(column) if undated else wanted)

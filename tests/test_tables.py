@@ -150,6 +150,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     assert all(folder in name for name in scratch.materialize(rows).inputFiles())
 
 
+def test_short_lived_results_are_removed_and_others_stay(rows):
+    def files(result):
+        return [Path(name.removeprefix("file://")) for name in result.inputFiles()]
+
+    with scratch.short_lived_results():
+        inside = files(scratch.materialize(rows))
+    outside = files(scratch.materialize(rows))
+    assert {path.exists() for path in inside} == {False}
+    assert {path.exists() for path in outside} == {True}
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.skyledger.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
