@@ -5,7 +5,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -81,3 +81,9 @@ class OwnFolder(SharedPath):
         """Remove the folder, which must exist by now, when the application ends."""
         system, path = self._resolve()
         system.deleteOnExit(path)
+
+
+def write_and_read(rows: DataFrame, folder: str | SharedPath) -> DataFrame:
+    """Write rows to a new Parquet folder, and return them as read from there."""
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

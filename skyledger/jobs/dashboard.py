@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.files import write_and_read
 from skyledger.functions.rules import RULES, Rules
-from skyledger.operators.advisories import AUDIENCES, TOURISM_LABELS, TourismLabels, all_advisories
+from skyledger.operators.advisories import AUDIENCES, WORDING, Wording, all_advisories
 from skyledger.operators.charts import with_chart_columns
 from skyledger.operators.days import with_positions
 from skyledger.operators.kpis import DAY_COUNTS, category_mix, header_labels, location_kpis
@@ -32,7 +33,7 @@ class Dashboard(VersionedFolder):
         stores: Mapping[str, Readable],
         today: date,
         rules: Rules = RULES,
-        labels: TourismLabels = TOURISM_LABELS,
+        wording: Wording = WORDING,
     ) -> str:
         """Publish the tables from the first readable store, and return that store's name.
 
@@ -41,11 +42,9 @@ class Dashboard(VersionedFolder):
         """
         served = read_first_available(stores)
         ordered = with_positions(served.days).sortWithinPartitions(LOCATION, "pos")
-        series = with_chart_columns(ordered, today)
         with self.new_version() as version:
-            series.write.parquet((version / "series").uri)
-            snapshot = self.spark.read.schema(series.schema).parquet((version / "series").uri)
-            weather = snapshot.select(*STORED_COLUMNS)
+            series = write_and_read(with_chart_columns(ordered, today), version / "series")
+            weather = series.select(*STORED_COLUMNS)
             headers = {**header_labels(today), "store_name": F.lit(served.store_name)}
 
             def write(name: str, table: DataFrame) -> None:
@@ -54,7 +53,7 @@ class Dashboard(VersionedFolder):
             concurrently(
                 self.spark,
                 lambda: write("kpis", location_kpis(weather, today).withColumns(headers)),
-                lambda: write("advisories", all_advisories(weather, rules, labels)),
+                lambda: write("advisories", all_advisories(weather, rules, wording)),
                 lambda: write("category_mix", category_mix(weather)),
             )
         return served.store_name

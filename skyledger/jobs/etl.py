@@ -74,7 +74,7 @@ def _summary(
     totals = add_up(
         [LOCATION], intake, inserted.select(LOCATION, F.lit(1).alias("inserted")), checked
     )
-    # The row count is judged here, since a location without stored rows has no verdicts.
+    # The row count is checked here, since a location without stored rows has no verdicts.
     failed = F.col("other_failures") + (~limits.enough_rows(F.col("stored"))).cast("int")
     return totals.select(
         LOCATION,

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.files import SharedPath
+from skyledger.files import SharedPath, write_and_read
 from skyledger.functions.rules import LIMITS, Limits
 from skyledger.jobs.validate import Validation, validate
 from skyledger.operators.days import with_positions, with_stored_types
@@ -32,10 +32,8 @@ def repair_table(table: ParquetTable, quarantine: Table, limits: Limits = LIMITS
     The removed rows reach the quarantine, with their reason, before the repair is published.
     """
     weather = with_stored_types(table.read())
-    with table.new_version() as version:
-        repaired = (version / "load-repaired").uri
-        sound_rows(weather, limits).write.parquet(repaired)
-        kept = table.spark.read.schema(weather.schema).parquet(repaired)
+    with table.rewrite() as folder:
+        kept = write_and_read(sound_rows(weather, limits), folder)
         quarantine.append(removed_rows(weather, kept, limits), f"repair-{table.state_id()}")
     return validate(table, limits)
 
@@ -60,16 +58,15 @@ def compact_by_month(
         .drop("origin")
         .sortWithinPartitions(*layout)
     )
-    with target.new_version() as version:
+    with target.rewrite() as folder:
         writer = arranged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(MONTH)
-        folder = (version / "load-compacted").uri
         # A partitioned write of no rows leaves no file to carry the schema.
-        (writer if expected.row_count else weather.write).parquet(folder)
-        rewritten = spark.read.schema(weather.schema).parquet(folder, recursiveFileLookup=True)
+        (writer if expected.row_count else weather.write).parquet(folder.uri)
+        rewritten = spark.read.schema(weather.schema).parquet(folder.uri, recursiveFileLookup=True)
         if (found := fingerprint(rewritten).first()) != expected:
             raise RewriteMismatchError(f"expected {expected} but wrote {found}")
     log.info("compacted %d rows into %s", expected.row_count, target)
-    return _month_folders(target.current() / "load-compacted", arranged)
+    return _month_folders(target.rewritten(), arranged)
 
 
 def write_ordered_series(weather: DataFrame, folder: str | SharedPath) -> DataFrame:
@@ -79,8 +76,7 @@ def write_ordered_series(weather: DataFrame, folder: str | SharedPath) -> DataFr
     """
     # Finding the bounds between files takes a pass of its own over the numbered rows.
     with cached(with_positions(weather)) as series:
-        series.orderBy(LOCATION, "pos").write.parquet(str(folder))
-    return weather.sparkSession.read.schema(series.schema).parquet(str(folder))
+        return write_and_read(series.orderBy(LOCATION, "pos"), folder)
 
 
 def _month_folders(folder: SharedPath, like: DataFrame) -> DataFrame:

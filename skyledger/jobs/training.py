@@ -1,4 +1,4 @@
-"""Training, saving and judging the forecast models.
+"""Training, saving and evaluating the forecast models.
 
 Each job publishes its model as a new version of `models`, to be read back with the model's `load`
 from `models.current()`. Held-out days come after all training days, as they would in use.

@@ -23,84 +23,108 @@ AUDIENCES = ("traffic", "agriculture", "tourism")
 
 
 @dataclass(frozen=True)
-class TourismLabels:
-    """Titles of the visitor lines. Replace them to name local landmarks."""
-
+class Wording:
+    """The fixed texts of the advisories. Replace some to name local landmarks, for example."""
+
+    # Labels for commuters
+    traffic_risk: str = "High traffic risk days"
+    best_commute: str = "Best commute days"
+    wet_road: str = "Wet roads : allow extra time"
+    heat: str = "Heat advisory"
+
+    # Labels for farmers
+    frost: str = "Frost risk : protect crops"
+    no_frost: str = "No frost risk detected"
+    good_rainfall: str = "Good rainfall this period"
+    low_rainfall: str = "Low rainfall : irrigation recommended"
+    planting: str = "Optimal planting window"
+
+    # Labels for visitors
     sights: str = "Best days for sightseeing"
     parks: str = "Parks and gardens"
     airports: str = "Airports"
     indoors: str = "Days to stay indoors"
     streak: str = "Longest good weather streak"
 
+    # What a detail says after its dates or number. {} stands for the rule's threshold.
+    heat_detail: str = " days : check tire pressure"
+    no_frost_detail: str = "All temps above {:g}F this period"
+    rainfall_detail: str = " inches total"
+    sights_detail: str = " (score {}+)"
+    parks_detail: str = " : ideal outdoor conditions"
+    airports_detail: str = "Low weather delays on best days"
+    indoors_detail: str = " : indoor activities recommended"
+    streak_detail: str = " consecutive days with score {}+"
+
 
-TOURISM_LABELS = TourismLabels()
+WORDING = Wording()
 
 
-def traffic_advisories(weather: DataFrame, rules: Rules = RULES) -> DataFrame:
+def traffic_advisories(
+    weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
+) -> DataFrame:
     """Up to four lines per location: risky days, best days, wet roads and heat."""
     dated_lines = {
-        "traffic_risk": (1, "High traffic risk days"),
-        "best_commute": (2, "Best commute days"),
-        "wet_road": (3, "Wet roads : allow extra time"),
+        "traffic_risk": (1, wording.traffic_risk),
+        "best_commute": (2, wording.best_commute),
+        "wet_road": (3, wording.wet_road),
     }
     heat = days_where(weather, rules.heat()).groupBy(LOCATION).count()
     return _for_audience(
         "traffic",
         _earliest_date_lines(weather, dated_lines, rules),
-        _lines(heat, _line(4, "Heat advisory", F.col("count"), " days : check tire pressure")),
+        _lines(heat, _line(4, wording.heat, F.col("count"), wording.heat_detail)),
     )
 
 
-def agriculture_advisories(weather: DataFrame, rules: Rules = RULES) -> DataFrame:
+def agriculture_advisories(
+    weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
+) -> DataFrame:
     """Two or three lines per location: frost, rainfall and, if there are any, planting days."""
-    rainfall = weather.groupBy(LOCATION).agg(exact_sum(F.col(RAIN)).alias("rainfall"))
-    season = rainfall.join(_all_dates(weather, "frost", rules), LOCATION, "left")
-    frost_line = F.when(
-        F.isnotnull("dates"), _line(1, "Frost risk : protect crops", F.col("dates"))
-    ).otherwise(
-        _line(1, "No frost risk detected", f"All temps above {rules.frost_below:g}F this period")
-    )
-    rain_label = F.when(
-        rules.good_rainfall(F.col("rainfall")), "Good rainfall this period"
-    ).otherwise("Low rainfall : irrigation recommended")
-    rain_line = _line(2, rain_label, amount_text(F.col("rainfall")), " inches total")
+    totals = weather.groupBy(LOCATION).agg(exact_sum(F.col(RAIN)).alias("rainfall"))
+    season = totals.join(_all_dates(weather, "frost", rules), LOCATION, "left")
+    frosts, rainfall = F.col("dates"), F.col("rainfall")
+    no_frost = _line(1, wording.no_frost, wording.no_frost_detail.format(rules.frost_below))
+    frost_line = F.when(frosts.isNull(), no_frost).otherwise(_line(1, wording.frost, frosts))
+    enough_rain = rules.good_rainfall(rainfall)
+    rain_label = F.when(enough_rain, wording.good_rainfall).otherwise(wording.low_rainfall)
+    rain_line = _line(2, rain_label, amount_text(rainfall), wording.rainfall_detail)
     return _for_audience(
         "agriculture",
         _lines(season, frost_line, rain_line),
-        _earliest_date_lines(weather, {"planting": (3, "Optimal planting window")}, rules),
+        _earliest_date_lines(weather, {"planting": (3, wording.planting)}, rules),
     )
 
 
 def tourism_advisories(
-    weather: DataFrame, rules: Rules = RULES, labels: TourismLabels = TOURISM_LABELS
+    weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
 ) -> DataFrame:
     """Up to five lines per location: three about its best days, days to avoid and its streak."""
     best = top_outdoor_days(weather, rules=rules).groupBy(LOCATION).agg(_ranked_dates("day_rank"))
     streaks = longest_good_streaks(weather, rules).where(F.col("streak_days") > 0)
-    streak_unit = f" consecutive days with score {rules.good_from_score}+"
+    dates, streak_detail = F.col("dates"), wording.streak_detail.format(rules.good_from_score)
+    indoors = {"avoid": (4, wording.indoors)}
     return _for_audience(
         "tourism",
         _lines(
             best,
-            _line(1, labels.sights, F.col("dates"), f" (score {rules.ideal_from_score}+)"),
-            _line(2, labels.parks, F.col("dates"), " : ideal outdoor conditions"),
-            _line(3, labels.airports, "Low weather delays on best days"),
-        ),
-        _earliest_date_lines(
-            weather, {"avoid": (4, labels.indoors)}, rules, " : indoor activities recommended"
+            _line(1, wording.sights, dates, wording.sights_detail.format(rules.ideal_from_score)),
+            _line(2, wording.parks, dates, wording.parks_detail),
+            _line(3, wording.airports, wording.airports_detail),
         ),
-        _lines(streaks, _line(5, labels.streak, F.col("streak_days"), streak_unit)),
+        _earliest_date_lines(weather, indoors, rules, wording.indoors_detail),
+        _lines(streaks, _line(5, wording.streak, F.col("streak_days"), streak_detail)),
     )
 
 
 def all_advisories(
-    weather: DataFrame, rules: Rules = RULES, labels: TourismLabels = TOURISM_LABELS
+    weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
 ) -> DataFrame:
     """The lines of all three audiences in one table."""
     return (
-        traffic_advisories(weather, rules)
-        .unionByName(agriculture_advisories(weather, rules))
-        .unionByName(tourism_advisories(weather, rules, labels))
+        traffic_advisories(weather, rules, wording)
+        .unionByName(agriculture_advisories(weather, rules, wording))
+        .unionByName(tourism_advisories(weather, rules, wording))
     )
 
 

@@ -1,5 +1,8 @@
 """The first step of most operators: reading stored days in one consistent way."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +75,24 @@ def with_positions(weather: DataFrame, crowding: Crowding | None = None) -> Data
     )
 
 
+def shuffled_once(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates an operator that groups its days by location and date, and then by location.
+
+    Dates rarely repeat, so the first grouping shrinks nothing and ordinary locations are better
+    shuffled once for both. Crowded ones keep both shuffles, since the first is what shrinks them.
+    """
+
+    @wraps(operator)
+    def routed(weather: DataFrame, *args, **kwargs) -> DataFrame:
+        return Crowding.of(weather, [LOCATION]).route(
+            weather,
+            ordinary=lambda days: operator(days.repartition(LOCATION), *args, **kwargs),
+            crowded=lambda days: operator(days, *args, **kwargs),
+        )
+
+    return routed
+
+
 def with_area(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add each row's `area`, which is 'unknown' if the location has none or is not listed."""
     areas = locations.select(LOCATION, "area")

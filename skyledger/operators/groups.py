@@ -93,12 +93,16 @@ class Crowding:
         If they are too many to list, every group is treated as crowded.
         """
         limit = limit or max_group_rows(rows.sparkSession)
-        group = F.xxhash64(*keys)
+        # A plain key lets the condition reach the scan. A hash collision only splits a group more.
+        group = F.xxhash64(*keys) if keys[1:] else F.col(keys[0])
         sizes = rows.groupBy(group.alias("group")).count()
         crowded = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
         if len(crowded) > MAX_LISTED_GROUPS:
             return cls(F.lit(True))
-        return cls(group.isin([row.group for row in crowded]) if crowded else None)
+        if not crowded:
+            return cls(None)
+        listed = group.isin([row.group for row in crowded if row.group is not None])
+        return cls(group.isNull() | listed)
 
     def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
         """The crowding of finer groups, which need counting only inside the crowded ones."""

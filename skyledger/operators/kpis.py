@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import day_label
 from skyledger.functions.numbers import from_hundredths, hundredths
 from skyledger.functions.rules import RULES, Rules
-from skyledger.operators.days import dated_days, with_area
+from skyledger.operators.days import dated_days, shuffled_once, with_area
 from skyledger.schema import CATEGORY, DATE, HIGH, LOCATION, LOW, RAIN, SWING
 
 DAY_COUNTS = {"hot_days": "Hot", "rainy_days": "Rainy", "mild_days": "Mild"}
@@ -109,6 +109,7 @@ def area_rollup(weather: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+@shuffled_once
 def rolling_kpis(
     weather: DataFrame, days_before: int = 14, days_after: int = 13, rules: Rules = RULES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import holds
 from skyledger.functions.numbers import from_hundredths, hundredths
 from skyledger.functions.rules import RULES, Rules
-from skyledger.operators.days import dated_days
+from skyledger.operators.days import dated_days, shuffled_once
 from skyledger.operators.groups import first_row
 from skyledger.operators.matches import RULE, rule_matches
 from skyledger.schema import DATE, LOCATION, RAIN
@@ -21,6 +21,7 @@ from skyledger.schema import DATE, LOCATION, RAIN
 SPELL_RULES = ("heat", "frost", "wet_road", "planting")
 
 
+@shuffled_once
 def calendar_gaps(weather: DataFrame, through: date | None = None) -> DataFrame:
     """Every run of absent days between two stored dates of a location.
 
@@ -80,6 +81,7 @@ def backfill_plan(weather: DataFrame, through: date, request_days: int = 28) ->
     )
 
 
+@shuffled_once
 def weather_spells(
     weather: DataFrame, names: Sequence[str] = SPELL_RULES, rules: Rules = RULES
 ) -> DataFrame:
@@ -100,6 +102,7 @@ def weather_spells(
     )
 
 
+@shuffled_once
 def frost_free_seasons(weather: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each location's longest stretch between two frosts, with its planting days and rainfall."""
     daily = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.logic import any_of, names_where
 from skyledger.functions.rules import LIMITS, Limits
-from skyledger.operators.days import stored_days, without_nan
+from skyledger.operators.days import shuffled_once, stored_days, without_nan
 from skyledger.operators.groups import add_up, first_row, nulls_last
 from skyledger.schema import DATE, LOCATION, NUMERIC_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
 
@@ -17,11 +17,14 @@ def reconcile(primary: DataFrame, fallback: DataFrame) -> DataFrame:
 
     A date agrees if both stores hold the same set of distinct rows for it.
     """
-    versions = add_up(
-        STORED_COLUMNS,
-        without_nan(stored_days(primary)).withColumn("in_primary", F.lit(1)),
-        without_nan(stored_days(fallback)).withColumn("in_fallback", F.lit(1)),
-    )
+    first = stored_days(primary).withColumn("in_primary", F.lit(1))
+    second = stored_days(fallback).withColumn("in_fallback", F.lit(1))
+    return _compare_dates(first.unionByName(second, allowMissingColumns=True))
+
+
+@shuffled_once
+def _compare_dates(both_stores: DataFrame) -> DataFrame:
+    versions = add_up(STORED_COLUMNS, without_nan(both_stores))
     in_primary, in_fallback = F.col("in_primary") > 0, F.col("in_fallback") > 0
     dates = versions.groupBy(LOCATION, DATE).agg(
         F.bool_and(in_primary & in_fallback).alias("equal"),
@@ -56,15 +59,12 @@ def removed_rows(weather: DataFrame, kept: DataFrame, limits: Limits = LIMITS) -
     ).where(F.col("copies") > 0)
     portions = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_TASK))
     portion_size = F.least(F.col("copies") - F.col("skipped"), F.lit(_COPIES_PER_TASK))
+    reason = F.coalesce(_fault(limits), F.lit("duplicates"))
     return (
         surplus.withColumn("skipped", F.explode(portions))
-        .repartition(LOCATION, DATE, "skipped")
-        .select(
-            *columns,
-            F.explode(F.array_repeat(_removal_reason(limits), portion_size.cast("int"))).alias(
-                "reason"
-            ),
-        )
+        .repartition(*columns, "skipped")
+        .withColumn("reason", F.explode(F.array_repeat(reason, portion_size.cast("int"))))
+        .select(*columns, "reason")
     )
 
 
@@ -86,7 +86,3 @@ def _fault(limits: Limits) -> Column:
         "precipitation": limits.precipitation_fault(),
     }
     return F.coalesce(*names_where(faults))
-
-
-def _removal_reason(limits: Limits) -> Column:
-    return F.coalesce(_fault(limits), F.lit("duplicates"))

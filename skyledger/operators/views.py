@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import day_label
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import is_wet
-from skyledger.operators.days import with_positions
+from skyledger.operators.days import shuffled_once, with_positions
 from skyledger.operators.groups import Crowding, attach, max_group_rows, number_rows
 from skyledger.schema import CATEGORY, DATE, DAY_COLUMNS, HIGH, LOCATION, LOW
 from skyledger.scratch import materialize
@@ -43,6 +43,7 @@ _FIGURES = {
 }
 
 
+@shuffled_once
 def position_marks(weather: DataFrame) -> DataFrame:
     """The marks of each location's range slider: its first, middle and last position.
 

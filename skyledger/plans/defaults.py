@@ -14,5 +14,5 @@ LAST_FETCH_DAY = date(2025, 4, 21)
 # Where a load in two runs divides the feed.
 SECOND_RUN_FROM = datetime(2025, 4, 11, tzinfo=UTC)
 
-# Models are trained on the days before this one and judged on the others.
+# Models are trained on the days before this one and scored on the others.
 HELD_OUT_FROM = date(2025, 4, 14)

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.files import OwnFolder, SharedPath
+from skyledger.files import OwnFolder, SharedPath, write_and_read
 from skyledger.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,12 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     It lasts until the application ends, or until the enclosing `short_lived_results` does.
     """
     folder = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(folder.uri)
+    written = write_and_read(rows, folder)
     if scope := _scope.get():
         scope.callback(folder.discard)
     else:
         folder.discard_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return written
 
 
 @contextmanager

@@ -2,7 +2,8 @@
 
     weather/
         v000001/load-<label>/part-*.parquet    one folder per append
-        v000002/load-<label>/...               a rewrite starts a new version; the highest counts
+        v000002/base/part-*.parquet            a rewrite starts a new version; the highest counts
+        v000002/load-<label>/part-*.parquet
 
 Spark writes into a hidden staging folder, and one rename publishes it. A job that dies leaves at
 most a hidden folder, so readers never see half a load and a restart needs no clean-up. This needs a
@@ -24,6 +25,7 @@ from skyledger.operators.groups import add_up, first_row
 from skyledger.sources.landing import stream_files
 
 _VERSION = r"v\d{6}"
+_BASE = "base"
 
 # Holds the appends to a plain folder of Parquet files, whose own files stay part of the table.
 _ON_TOP_OF_PLAIN_FILES = "v000000"
@@ -77,7 +79,10 @@ class ParquetTable(VersionedFolder):
         versions = self.versions()
         if not versions:
             return self._reader().parquet(self.root.uri)
-        loads = self._reader().parquet((self.root / versions[-1]).uri, recursiveFileLookup=True)
+        # Streams and upserts add columns of their own, so the loads can differ.
+        loads = self._reader().parquet(
+            (self.root / versions[-1]).uri, recursiveFileLookup=True, mergeSchema=True
+        )
         if versions[-1] != _ON_TOP_OF_PLAIN_FILES:
             return loads
         plain = [(self.root / name).uri for name in self.root.names() if name not in versions]
@@ -85,7 +90,7 @@ class ParquetTable(VersionedFolder):
         return original.unionByName(loads, allowMissingColumns=True)
 
     def count(self) -> int:
-        """The number of rows, which Spark takes from the files' footers."""
+        """The number of rows. It comes from the files' footers, so any schema will do."""
         return ParquetTable(self.spark, self.root, "unread INT").read().count()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -109,12 +114,24 @@ class ParquetTable(VersionedFolder):
         first_version = _ON_TOP_OF_PLAIN_FILES if existed else "v000001"
         load = self.root / max(self.versions(), default=first_version) / _load_name(label)
         staging.rename(load)
+        # A cached read of the table would otherwise answer later reads without these rows.
+        self.spark.catalog.refreshByPath(self.root.uri)
         return reader.parquet(load.uri)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish the rows as a new version. They may be computed from the current one."""
+        with self.rewrite() as folder:
+            rows.write.parquet(folder.uri)
+
+    @contextmanager
+    def rewrite(self) -> Iterator[SharedPath]:
+        """Like `replace`, for a caller that writes the files itself and checks them first."""
         with self.new_version() as version:
-            rows.write.parquet((version / _load_name(None)).uri)
+            yield version / _BASE
+
+    def rewritten(self) -> SharedPath:
+        """Where the files of the latest rewrite lie once it is published."""
+        return self.current() / _BASE
 
     def labelled_load(self, label: str) -> SharedPath | None:
         """The folder of the append with this label, in whichever version it was made."""

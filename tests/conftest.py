@@ -11,6 +11,9 @@ from skyledger.sources.parquet import ParquetTable
 from tests.odd_data import write_odd_dataset
 from tests.support import settings
 
+# Tiny inputs are over before the optimising compiler would pay off.
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,6 +26,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", QUICK_WARM_UP)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -39,7 +43,7 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
-    """A sample dataset with enough rows to judge estimates and models."""
+    """A sample dataset with enough rows to assess estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

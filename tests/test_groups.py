@@ -63,6 +63,14 @@ def test_only_groups_above_the_limit_are_crowded(spark):
     assert rows.where(Crowding.of(rows, ["key"], 999).condition).count() == 1_000
 
 
+@pytest.mark.parametrize("crowded_key", [None, 1])
+def test_routing_loses_no_row_with_a_null_key(spark, crowded_key):
+    keys = [(crowded_key,)] * 3 + [(None,), (2,)]
+    rows = frame(spark, keys, "key INT")
+    routed = Crowding.of(rows, ["key"], 2).route(rows, lambda part: part, lambda part: part)
+    assert_same_rows(routed, keys)
+
+
 def test_too_many_crowded_groups_to_list_make_all_groups_crowded(spark):
     pairs = spark.range(2 * groups.MAX_LISTED_GROUPS + 3).select(F.expr("id div 2").alias("key"))
     assert pairs.where(Crowding.of(pairs, ["key"], 1).condition).count() == pairs.count()
