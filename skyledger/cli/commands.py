@@ -69,7 +69,7 @@ def _extract(run: Invocation) -> None:
 @_command(
     "etl",
     "payloads table quarantine run-log",
-    f"format endpoint {_PLACES} label output rules {_LIMITS} {_STORE}",
+    f"format endpoint {_PLACES} label output strict rules {_LIMITS} {_STORE}",
 )
 def _etl(run: Invocation) -> None:
     """Clean and load landed payloads, or a fresh fetch from --endpoint, then validate the table."""
@@ -80,9 +80,15 @@ def _etl(run: Invocation) -> None:
             return _fetch(run)
         return read_payloads(run.spark, options.payloads, options.format)
 
-    table, run_log = run.store(options.table), SharedPath(run.spark, options.run_log)
     result = run_etl(
-        extract, table, run.quarantine(), run_log, options.label, run.rules(), run.limits()
+        extract,
+        run.store(options.table),
+        run.quarantine(),
+        SharedPath(run.spark, options.run_log),
+        label=options.label,
+        rules=run.rules(),
+        limits=run.limits(),
+        strict=options.strict,
     )
     _deliver(run, result.summary)
 

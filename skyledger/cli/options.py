@@ -51,7 +51,10 @@ OPTIONS = {
     "rules": {"type": json_file, "help": "JSON file with thresholds that replace the defaults"},
     "expected-rows": {"type": int, "default": Limits.expected_rows, "help": "rows per location"},
     "exact-rows": {"action": "store_true", "help": "more rows than expected fail the check too"},
-    "strict": {"action": "store_true", "help": "end with a failure status if a check fails"},
+    "strict": {
+        "action": "store_true",
+        "help": "fail on an unusable payload (etl) or on a failed check (validate)",
+    },
     "today": {"type": date.fromisoformat, "help": "the date to show as today"},
     "held-out-from": {"type": date.fromisoformat, "help": "the first day not to train on"},
     "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the largest file to write"},

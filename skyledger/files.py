@@ -1,6 +1,7 @@
 """Paths on whatever file system the Spark session can reach, through its Hadoop client."""
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
@@ -83,6 +84,11 @@ class OwnFolder(SharedPath):
         system.deleteOnExit(path)
 
 
+def in_full_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that a filter has thinned out, regrouped so that writing them leaves no tiny files."""
+    return rows.hint("rebalance", *keys).sortWithinPartitions(*keys)
+
+
 def write_and_read(rows: DataFrame, folder: str | SharedPath) -> DataFrame:
     """Write rows to a new Parquet folder, and return them as read from there."""
     rows.write.parquet(str(folder))

@@ -1,5 +1,6 @@
 """The daily job from end to end: extract, clean, load and validate."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 from skyledger.files import SharedPath
 from skyledger.functions.rules import LIMITS, RULES, Limits, Rules
 from skyledger.jobs.load import LoadCounts, load_screened
+from skyledger.jobs.quarantine import quarantine_payloads
 from skyledger.jobs.run_log import logged_run
 from skyledger.jobs.validate import Validation, validate
 from skyledger.operators.groups import add_up
-from skyledger.operators.payloads import distinct_payloads, screen_payloads
+from skyledger.operators.payloads import screen_once
 from skyledger.schema import LOCATION
 from skyledger.scratch import cached, materialize
 from skyledger.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+
+class UnusablePayloadsError(RuntimeError):
+    """A strict run was given payloads that cannot be used."""
+
 
 @dataclass(frozen=True)
 class EtlRun:
@@ -35,18 +43,25 @@ def run_etl(
     label: str | None = None,
     rules: Rules = RULES,
     limits: Limits = LIMITS,
+    strict: bool = False,
 ) -> EtlRun:
     """Load the payloads that `extract` returns, then validate the whole table as read back.
 
-    `extract` reads a landing folder or fetches from the service. Unusable payloads are set aside
-    and failed checks only warn. Any other error is written to the run log and raised.
+    `extract` reads a landing folder or fetches from the service. Unusable payloads are set aside;
+    with `strict` they also fail the run before anything is loaded. Failed checks only warn. Any
+    error is written to the run log and raised.
     """
     with logged_run(run_log, "etl") as entry:
-        with cached(screen_payloads(distinct_payloads(extract()))) as screened:
-            load = load_screened(screened, table, quarantine, label, rules)
+        with cached(screen_once(extract())) as screened:
             intake = materialize(_intake_by_location(screened))
+            entry["payloads"] = add_up([], intake.select("accepted", "rejected")).first().asDict()
+            if rejected := entry["payloads"]["rejected"]:
+                log.warning("%d payloads are unusable; see %s", rejected, quarantine)
+            if rejected and strict:
+                quarantine_payloads(screened, quarantine)
+                raise UnusablePayloadsError(f"{rejected} payloads are unusable")
+            load = load_screened(screened, table, quarantine, label, rules)
         entry["rows"] = asdict(load.counts)
-        entry["payloads"] = add_up([], intake.select("accepted", "rejected")).first().asDict()
         validation = validate(table, limits)
         entry["checks"] = {"passed": validation.passed, "failed": validation.failed}
         entry["failing_locations"] = validation.failures

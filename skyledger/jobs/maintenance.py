@@ -10,9 +10,9 @@ from skyledger.files import SharedPath, write_and_read
 from skyledger.functions.rules import LIMITS, Limits
 from skyledger.jobs.validate import Validation, validate
 from skyledger.operators.days import with_positions, with_stored_types
+from skyledger.operators.groups import Crowding
 from skyledger.operators.stores import fingerprint, removed_rows, sound_rows
 from skyledger.schema import DATE, LOCATION
-from skyledger.scratch import cached
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.table import Table
 
@@ -74,9 +74,12 @@ def write_ordered_series(weather: DataFrame, folder: str | SharedPath) -> DataFr
 
     The order holds within each file and from file to file. Returns the rows as read back.
     """
-    # Finding the bounds between files takes a pass of its own over the numbered rows.
-    with cached(with_positions(weather)) as series:
-        return write_and_read(series.orderBy(LOCATION, "pos"), folder)
+    crowding = Crowding.of(weather, [LOCATION])
+    if crowding.condition is not None:
+        return write_and_read(with_positions(weather, crowding).orderBy(LOCATION, "pos"), folder)
+    # No location needs several files, so one shuffle serves both the numbering and the order.
+    series = with_positions(weather.repartitionByRange(LOCATION), crowding)
+    return write_and_read(series.sortWithinPartitions(LOCATION, "pos"), folder)
 
 
 def _month_folders(folder: SharedPath, like: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.groups import attach
+from skyledger.files import in_full_files
+from skyledger.operators.groups import attach, without_keys_of
 from skyledger.operators.payloads import FETCH, rejected_payloads
 from skyledger.schema import BATCH, RAW_COLUMNS
 from skyledger.scratch import materialize
@@ -14,8 +15,8 @@ from skyledger.sources.table import Table
 def set_aside(rows: DataFrame, quarantine: Table, keys: Sequence[str]) -> DataFrame:
     """Add the rows whose keys the quarantine lacks, so a rerun adds nothing. Returns those rows."""
     if quarantine.exists():
-        rows = attach(rows, quarantine.read().select(*keys).distinct(), keys, "left_anti")
-    return quarantine.append(rows)
+        rows = without_keys_of(rows, quarantine.read(), keys)
+    return quarantine.append(in_full_files(rows, keys))
 
 
 def quarantine_payloads(screened: DataFrame, quarantine: Table) -> DataFrame:

@@ -11,7 +11,8 @@ from skyledger.functions.rules import LIMITS, Limits
 from skyledger.models.least_squares import two_slopes
 from skyledger.models.saving import Parameters
 from skyledger.operators.cleaning import parse_raw
-from skyledger.operators.groups import attach, totals_and_medians
+from skyledger.operators.groups import attach
+from skyledger.operators.medians import group_medians
 from skyledger.schema import BATCH, CHANCE, DATE, HIGH, LOW
 
 # Keeps the slopes finite where an input never varies. Real variances are a thousand times larger.
@@ -31,15 +32,13 @@ def batch_statistics(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         .withColumn("complete", complete)
         .withColumns({name: F.when(F.col("complete"), value) for name, value in inputs.items()})
     )
-    totals = [
-        F.count("swing").alias("complete_days"),
-        *(F.avg(name).alias(f"mean_{name}") for name in inputs),
-        *(
-            F.covar_pop(first, second).alias(f"{first}_with_{second}")
-            for first, second in combinations_with_replacement(inputs, 2)
-        ),
-    ]
-    return totals_and_medians(days, BATCH, totals, {HIGH: "batch_median"})
+    pairs = combinations_with_replacement(inputs, 2)
+    totals = {
+        "complete_days": F.count("swing"),
+        **{f"mean_{name}": F.avg(name) for name in inputs},
+        **{f"{first}_with_{second}": F.covar_pop(first, second) for first, second in pairs},
+    }
+    return group_medians(days, BATCH, {HIGH: "batch_median"}, totals)
 
 
 @dataclass(frozen=True)

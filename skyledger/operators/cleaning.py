@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import is_bad_date, parse_date
 from skyledger.functions.numbers import nan_to_null, parse_number, round_half_even
 from skyledger.functions.rules import RULES, Rules, temperature_swing
-from skyledger.operators.groups import Crowding, totals_and_medians, with_group_totals
+from skyledger.operators.medians import group_medians, with_group_medians
 from skyledger.schema import (
     BATCH,
     CATEGORY,
@@ -44,11 +44,6 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     )
 
 
-def batch_accepted() -> Column:
-    """Aggregate over a batch's parsed rows: whether none of them has an unreadable date."""
-    return F.bool_and(~F.col("bad_date"))
-
-
 def finish_days(parsed: DataFrame, keep: Sequence[str], rules: Rules = RULES) -> DataFrame:
     """Fill, round and classify parsed rows that carry their batch's `MEDIANS`.
 
@@ -68,9 +63,7 @@ def finish_days(parsed: DataFrame, keep: Sequence[str], rules: Rules = RULES) ->
 def clean_batches(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One cleaned day per raw row, without the batches that hold an unreadable date."""
     raw = select_required(raw, RAW_COLUMNS)
-    medians = {median: F.median(name) for name, median in MEDIANS.items()}
-    profile = {"accepted": batch_accepted(), **medians}
-    profiled = with_group_totals(raw, BATCH, profile, Crowding.of(raw, BATCH), prepare=parse_raw)
+    profiled = with_group_medians(raw, BATCH, MEDIANS, {"accepted": _accepted()}, parse_raw)
     return finish_days(profiled.where("accepted"), BATCH, rules)
 
 
@@ -80,6 +73,15 @@ def rejected_batches(raw: DataFrame) -> DataFrame:
     return faulty.withColumn("reason", F.lit("bad_date"))
 
 
+def batch_sizes(raw: DataFrame) -> DataFrame:
+    """One row per batch: whether cleaning accepts it, and its number of rows."""
+    return (
+        parse_raw(raw)
+        .groupBy(*BATCH)
+        .agg(_accepted().alias("accepted"), F.count("*").alias("batch_rows"))
+    )
+
+
 def imputation_audit(raw: DataFrame) -> DataFrame:
     """Per accepted batch: the values that cleaning fills, the medians used and the nulls left."""
     gap_counts = {
@@ -89,14 +91,18 @@ def imputation_audit(raw: DataFrame) -> DataFrame:
         "missing_probability": CHANCE,
     }
     unfilled = [F.when(F.count(name) == 0, F.count("*")).otherwise(0) for name in MEDIANS]
-    totals = [
-        batch_accepted().alias("accepted"),
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.isnull(name)).alias(alias) for alias, name in gap_counts.items()),
-        sum(unfilled, F.count_if(F.isnull(DATE))).alias("remaining_nulls"),
-    ]
+    totals = {
+        "accepted": _accepted(),
+        "row_count": F.count("*"),
+        **{alias: F.count_if(F.isnull(name)) for alias, name in gap_counts.items()},
+        "remaining_nulls": sum(unfilled, F.count_if(F.isnull(DATE))),
+    }
     return (
-        totals_and_medians(parse_raw(raw), BATCH, totals, MEDIANS)
+        group_medians(parse_raw(raw), BATCH, MEDIANS, totals)
         .where("accepted")
         .select(*BATCH, "row_count", *gap_counts, *MEDIANS.values(), "remaining_nulls")
     )
+
+
+def _accepted() -> Column:
+    return F.bool_and(~F.col("bad_date"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_date
 from skyledger.functions.numbers import nan_to_null
-from skyledger.operators.groups import Crowding, number_rows
+from skyledger.operators.groups import Crowding
+from skyledger.operators.ordering import number_rows
 from skyledger.schema import (
     DATE,
     DAY_COLUMNS,

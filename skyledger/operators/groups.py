@@ -1,30 +1,27 @@
 """Per-group building blocks that stay parallel when one group holds much of the table.
 
 A window sends each group through one task. That is the cheapest plan for ordinary groups, such as
-a location's days or a fetch's rows, and a bottleneck for a crowded one. So the helpers here count
-first, use a plain window for ordinary groups and split the crowded ones. Both ways give the same
-result; the count only chooses the plan.
+a location's days or a fetch's rows, and a bottleneck for a crowded one. So operators measure the
+`Crowding` first, use a plain window for ordinary groups and split the crowded ones. Both ways give
+the same result; the count only chooses the plan.
 
-Windows elsewhere in the library run over aggregates with one row per date, so the calendar bounds
-their groups however often a date is repeated.
+The library's other windows run over aggregates with one row per date or category, so repeated rows
+do not make their groups grow.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_of
-from skyledger.functions.numbers import sorted_median
-from skyledger.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.skyledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 1_000
 
-_SLICE = "_slice"
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -41,6 +38,16 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `other`. Either side may repeat a key any number of times."""
+    return attach(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `with_keys_of` leaves out."""
+    return attach(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -87,7 +94,7 @@ class Crowding:
     condition: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "Crowding":
+    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
         """Find the groups above `limit` rows, by default `max_group_rows`, reading only the keys.
 
         If they are too many to list, every group is treated as crowded.
@@ -104,9 +111,9 @@ class Crowding:
         listed = group.isin([row.group for row in crowded if row.group is not None])
         return cls(group.isNull() | listed)
 
-    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
+    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> Self:
         """The crowding of finer groups, which need counting only inside the crowded ones."""
-        return self if self.condition is None else Crowding.of(rows.where(self.condition), keys)
+        return self if self.condition is None else self.of(rows.where(self.condition), keys)
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Send each group through the step that suits its size, and unite the results."""
@@ -115,163 +122,3 @@ class Crowding:
         return ordinary(rows.where(~self.condition)).unionByName(
             crowded(rows.where(self.condition))
         )
-
-
-def totals_and_medians(
-    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], medians: Mapping[str, str]
-) -> DataFrame:
-    """One row per group with some aggregates and exact medians, given as {column: result name}.
-
-    Spark's own median keeps one counter per distinct value. That suits a crowded group, but for
-    small ones it is twice as slow as sorting their values.
-    """
-
-    def using(median: Callable[[str], Column]) -> Step:
-        named = [median(name).alias(alias) for name, alias in medians.items()]
-        return lambda part: part.groupBy(*keys).agg(*totals, *named)
-
-    by_sorting = using(lambda name: sorted_median(F.sort_array(F.collect_list(name))))
-    return Crowding.of(rows, keys).route(rows, by_sorting, using(F.median))
-
-
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Mapping[str, Column],
-    crowding: Crowding,
-    prepare: Step = lambda rows: rows,
-) -> DataFrame:
-    """Every row with aggregates over its group.
-
-    `prepare` adds the columns that the aggregates read. For ordinary groups it runs after the
-    shuffle, so costly parsing uses every core even if the input is a few compressed files.
-    """
-
-    def by_window(ordinary: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        prepared = prepare(ordinary.repartition(*keys))
-        return prepared.withColumns({name: total.over(group) for name, total in totals.items()})
-
-    def by_join(crowded: DataFrame) -> DataFrame:
-        prepared = prepare(crowded)
-        named = [total.alias(name) for name, total in totals.items()]
-        return attach(prepared, materialize(prepared.groupBy(*keys).agg(*named)), keys)
-
-    return crowding.route(rows, by_window, by_join)
-
-
-@dataclass(frozen=True)
-class Series:
-    """Looks backwards and forwards along ordered groups. `along_series` hands one to its step.
-
-    A sliced series has been cut into consecutive ranges. Each look is made inside the slice, made
-    again over one summary row per slice, and the two are combined.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    sliced: bool
-
-    def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of `value` over the group's earlier rows, 0 for the first."""
-        return self._look(
-            rows,
-            name,
-            value,
-            look=lambda each, window: F.coalesce(F.sum(each).over(_earlier(window)), F.lit(0)),
-            summary=F.sum,
-            combine=lambda near, far: near + far,
-        )
-
-    def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest `value` among the group's earlier rows.
-
-        For a struct that starts with the order columns, that is the nearest non-null one.
-        """
-        return self._look(
-            rows,
-            name,
-            value,
-            look=lambda each, window: F.max(each).over(_earlier(window)),
-            summary=F.max,
-            combine=F.greatest,
-        )
-
-    def next_value(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the next row's `value`, which must be non-null and ascend along the order."""
-        return self._look(
-            rows,
-            name,
-            value,
-            look=lambda each, window: F.lead(each).over(window),
-            summary=F.min,
-            combine=F.coalesce,
-        )
-
-    def _look(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        look: Callable[[Column, WindowSpec], Column],
-        summary: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        if not self.sliced:
-            return rows.withColumn(name, look(value, _ordered(self.keys, self.order)))
-        # The rows are read twice, and range bounds are drawn anew on each evaluation.
-        rows = materialize(rows)
-        slice_keys = [*self.keys, _SLICE]
-        across = look(F.col("_summary"), _ordered(self.keys, [_SLICE]))
-        other_slices = (
-            rows.groupBy(*slice_keys)
-            .agg(summary(value).alias("_summary"))
-            .select(*slice_keys, across.alias("_far"))
-        )
-        near = look(value, _ordered(slice_keys, self.order))
-        return (
-            attach(rows, materialize(other_slices), slice_keys)
-            .withColumn(name, combine(near, F.col("_far")))
-            .drop("_far")
-        )
-
-
-def along_series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    step: Callable[[DataFrame, Series], DataFrame],
-    crowding: Crowding,
-) -> DataFrame:
-    """Run a step that needs each group in order (ascending, nulls last)."""
-
-    def whole(ordinary: DataFrame) -> DataFrame:
-        return step(ordinary, Series(keys, order, sliced=False))
-
-    def in_slices(crowded: DataFrame) -> DataFrame:
-        # The input partition breaks ties, so that even copies of one row spread over slices.
-        slices = (
-            crowded.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(*keys, *nulls_last(order), _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        return step(slices, Series(keys, order, sliced=True)).drop(_SLICE)
-
-    return crowding.route(rows, whole, in_slices)
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, crowding: Crowding
-) -> DataFrame:
-    """Number each group's rows from 0. Rows that tie take consecutive numbers."""
-    return along_series(
-        rows, keys, order, lambda part, series: series.sum_before(part, name, F.lit(1)), crowding
-    )
-
-
-def _ordered(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*nulls_last(order))
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -17,22 +17,31 @@ DAY_COUNTS = {"hot_days": "Hot", "rainy_days": "Rainy", "mild_days": "Mild"}
 DEFAULT_CATEGORY = "Mild"
 
 
-def location_kpis(weather: DataFrame, today: date | None = None) -> DataFrame:
+def history_kpis(weather: DataFrame) -> DataFrame:
     """One row of KPI cards per location, over all its rows. Works on a stream too.
 
-    Extremes and means are exact and rounded once, half to even. With `today`, the row also has
-    that day's category.
+    Extremes and means are exact and rounded once, half to even. Infinite values are skipped.
     """
     span = {"first_date": F.min(DATE), "last_date": F.max(DATE)}
-    current = {"today_category": _category_on(today)} if today else {}
-    totals = {**_totals(), **span, **current}
     return (
         weather.groupBy(LOCATION)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(LOCATION, "total_days", *span, *_cards(), *current)
+        .agg(*(total.alias(name) for name, total in (_totals() | span).items()))
+        .select(LOCATION, "total_days", *span, *_cards())
     )
 
 
+def location_kpis(weather: DataFrame, today: date) -> DataFrame:
+    """The `history_kpis` with `today_category`. An earlier day never stands in for today."""
+    # Spark aggregates text by sorting, so this is kept apart from the pass over all rows.
+    current = (
+        weather.where(F.col(DATE) == today)
+        .groupBy(LOCATION)
+        .agg(F.min(CATEGORY).alias("today_category"))
+    )
+    kpis = history_kpis(weather).join(current, LOCATION, "left")
+    return kpis.fillna(DEFAULT_CATEGORY, ["today_category"])
+
+
 def header_labels(today: date) -> dict[str, Column]:
     """The header and footer texts for a row of `location_kpis`, or for a location without one."""
     last_day = F.date_format("last_date", "MMM dd, yyyy")
@@ -141,11 +150,6 @@ def rolling_kpis(
     ).withColumn("irrigation_needed", ~rules.good_rainfall(F.col("total_rainfall")))
 
 
-def _category_on(day: date) -> Column:
-    """Only a row of exactly that date counts; an earlier day never stands in."""
-    return F.coalesce(F.min(F.when(F.col(DATE) == day, F.col(CATEGORY))), F.lit(DEFAULT_CATEGORY))
-
-
 def _day_counts() -> dict[str, Column]:
     return {name: F.count_if(F.col(CATEGORY) == category) for name, category in DAY_COUNTS.items()}
 

@@ -9,7 +9,8 @@ from skyledger.functions.logic import any_of, names_where
 from skyledger.functions.numbers import exact_sum
 from skyledger.functions.rules import DAY_RULES, RULES, Rules
 from skyledger.operators.days import days_where, without_nan
-from skyledger.operators.groups import Crowding, number_rows
+from skyledger.operators.groups import Crowding
+from skyledger.operators.ordering import number_rows
 from skyledger.schema import DATE, LOCATION, RAIN
 
 RULE = "rule_name"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import RULES, Rules
 from skyledger.operators.days import dated_days, with_area, without_nan
-from skyledger.operators.groups import Crowding, Series, along_series, first_row, top_rows
+from skyledger.operators.groups import Crowding, first_row, top_rows
+from skyledger.operators.ordering import Series, along_series
 from skyledger.schema import CHANCE, DATE, HIGH, LOCATION, LOW
 
 SCORE = "outdoor_score"

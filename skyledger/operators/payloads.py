@@ -45,11 +45,6 @@ _STRICT_JSON = {
 _OVERFLOWED = ('"Infinity"', '"-Infinity"')
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once. A redelivery repeats the whole row."""
-    return select_required(payloads, PAYLOAD_COLUMNS).distinct()
-
-
 def latest_payloads(payloads: DataFrame) -> DataFrame:
     """The last payload of each location."""
     return first_row(payloads, [LOCATION], [F.desc(name) for name in PAYLOAD_ORDER])
@@ -90,6 +85,15 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def screen_once(payloads: DataFrame) -> DataFrame:
+    """Like `screen_payloads`, for each payload once, and without the bodies of usable ones.
+
+    A redelivery repeats the whole row, so it is dropped before anything is decoded.
+    """
+    screened = screen_payloads(select_required(payloads, PAYLOAD_COLUMNS).distinct())
+    return screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+
+
 def rejected_payloads(screened: DataFrame) -> DataFrame:
     """Each unusable payload once, unchanged, with its reason."""
     return screened.where(F.isnotnull("reason")).select(*PAYLOAD_COLUMNS, "reason").distinct()

@@ -17,7 +17,8 @@ from skyledger.functions.dates import day_label
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import is_wet
 from skyledger.operators.days import shuffled_once, with_positions
-from skyledger.operators.groups import Crowding, attach, max_group_rows, number_rows
+from skyledger.operators.groups import Crowding, attach, max_group_rows, with_keys_of
+from skyledger.operators.ordering import number_rows
 from skyledger.schema import CATEGORY, DATE, DAY_COLUMNS, HIGH, LOCATION, LOW
 from skyledger.scratch import materialize
 
@@ -190,8 +191,7 @@ def _with_sizes(requests: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _requested_series(requests: DataFrame, weather: DataFrame, crowding: Crowding) -> DataFrame:
-    requested = attach(weather, requests.select(LOCATION).distinct(), [LOCATION], "left_semi")
-    return _in_blocks(with_positions(requested, crowding))
+    return _in_blocks(with_positions(with_keys_of(weather, requests, [LOCATION]), crowding))
 
 
 def _asked_blocks(sized_requests: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ def forecast_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_to_rows(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """One row per day of each usable payload. With `strict`, an unusable one fails the query."""
-    distinct = payloads.distinct_payloads(Dataset(spark, folder).payloads())
-    accepted = payloads.accepted_payloads(payloads.screen_payloads(distinct), strict)
-    return payloads.unpack_payloads(accepted)
+    screened = payloads.screen_once(Dataset(spark, folder).payloads())
+    return payloads.unpack_payloads(payloads.accepted_payloads(screened, strict))
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,7 @@ from skyledger.operators.payloads import (
     PAYLOAD_ORDER,
     accepted_payloads,
     clean_payloads,
-    distinct_payloads,
-    screen_payloads,
+    screen_once,
 )
 from skyledger.schema import DATE, FETCHED_AT, LOCATION, PAYLOAD, STORED_COLUMNS
 from skyledger.scratch import cached
@@ -79,4 +78,4 @@ def raise_alerts(
 
 
 def _cleaned(payloads: DataFrame, rules: Rules) -> DataFrame:
-    return clean_payloads(accepted_payloads(screen_payloads(distinct_payloads(payloads))), rules)
+    return clean_payloads(accepted_payloads(screen_once(payloads)), rules)

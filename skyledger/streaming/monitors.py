@@ -14,7 +14,7 @@ from skyledger.functions.logic import all_of
 from skyledger.functions.rules import LIMITS, Limits
 from skyledger.operators.feeds import fetch_outcomes, hourly_health
 from skyledger.operators.groups import attach
-from skyledger.operators.kpis import location_kpis
+from skyledger.operators.kpis import history_kpis
 from skyledger.operators.payloads import FETCH
 from skyledger.operators.quality import duplicate_rows_among, faults_by_date
 from skyledger.schema import DATE, FETCHED_AT, LOCATION
@@ -28,7 +28,7 @@ def track_kpis(days: DataFrame, folder: str | SharedPath, progress: Progress) ->
     """Keep each location's KPI cards current. Spark's state is one small row per location."""
     table = KeyedTable(days.sparkSession, folder, [LOCATION])
     # No label: a repeated batch must run to advance the state, and it upserts the same values.
-    progress.run(location_kpis(days), lambda changed, _: table.upsert(changed), mode="update")
+    progress.run(history_kpis(days), lambda changed, _: table.upsert(changed), mode="update")
     return table
 
 

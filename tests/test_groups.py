@@ -1,18 +1,29 @@
 """Crowded groups must give the same results as ordinary ones, and must really be split."""
 
+import statistics
 from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import groups, quality
+from skyledger.operators import groups, kpis, quality
 from skyledger.operators.groups import Crowding
 from skyledger.operators.loading import stored_keys
+from skyledger.operators.medians import group_medians
+from skyledger.operators.ordering import along_series
 from skyledger.schema import STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.table import rows_in_period
-from tests.support import assert_same_rows, day, executed_plan, frame, settings, stored_row
+from tests.support import (
+    assert_same_rows,
+    day,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    stored_row,
+)
 
 
 def lopsided(spark, rows=3_000):
@@ -39,7 +50,7 @@ def test_looking_along_a_series_matches_a_plain_loop(spark, limit):
         return series.next_value(part, "following", F.col("at"))
 
     table = frame(spark, rows, "key INT, at INT, value INT")
-    found = groups.along_series(table, ["key"], ["at"], step, Crowding.of(table, ["key"], limit))
+    found = along_series(table, ["key"], ["at"], step, Crowding.of(table, ["key"], limit))
     assert_same_rows(found, expected)
 
 
@@ -52,11 +63,31 @@ def test_copies_of_one_row_are_numbered_in_many_slices(spark):
 
     crowding = Crowding.of(copies, ["key"], 100)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = groups.along_series(copies, ["key"], ["at"], step, crowding)
+        found = along_series(copies, ["key"], ["at"], step, crowding)
     assert sorted(row.number for row in found.collect()) == list(range(4_000))
     assert found.groupBy("slice").count().agg(F.max("count")).first()[0] <= 1_000
 
 
+@pytest.mark.parametrize("limit", ["1", "50", "10000"])
+def test_medians_are_exact_however_groups_are_split(spark, limit):
+    random = Random(2)
+    samples = {
+        1: [random.random() for _ in range(400)],
+        2: [float(random.randint(0, 3)) for _ in range(301)],
+        3: [1.0] * 60 + [2.0] * 60,
+        4: [5.0],
+        5: [],
+    }
+    rows = [(key, value) for key, values in samples.items() for value in (*values, None, None)]
+    table = frame(spark, rows, "key INT, reading DOUBLE")
+    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: limit}):
+        found = group_medians(table, ["key"], {"reading": "median"}, {"rows": F.count("*")})
+    assert rows_of(found) == [
+        (key, len(values) + 2, statistics.median(values) if values else None)
+        for key, values in samples.items()
+    ]
+
+
 def test_only_groups_above_the_limit_are_crowded(spark):
     rows = lopsided(spark)
     assert Crowding.of(rows, ["key"], 1_000).condition is None
@@ -96,6 +127,11 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "200, Partial" in plan.partition("Exchange")[2]
 
 
+def test_kpis_are_combined_by_hashing_before_their_only_shuffle(spark, sample_data):
+    plan = executed_plan(kpis.history_kpis(Dataset(spark, sample_data).weather()))
+    assert (plan.count("Exchange"), plan.count("HashAggregate"), plan.count("Sort")) == (1, 2, 0)
+
+
 def test_range_checks_reach_the_scan(spark, sample_data):
     plan = executed_plan(quality.implausible_temperatures(Dataset(spark, sample_data).weather()))
     assert "GreaterThan(temperature_max,120.0)" in plan

@@ -2,6 +2,8 @@
 
 import json
 from dataclasses import astuple
+from itertools import product
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +11,9 @@ from pyspark.errors import AnalysisException
 from skyledger.files import SharedPath
 from skyledger.functions.rules import Limits
 from skyledger.jobs import load
-from skyledger.jobs.etl import run_etl
+from skyledger.jobs.etl import UnusablePayloadsError, run_etl
+from skyledger.operators.groups import MAX_GROUP_ROWS_SETTING
+from skyledger.operators.loading import unseen_days
 from skyledger.schema import DATE, HIGH, PAYLOAD_SCHEMA, RAW_SCHEMA, STORED_SCHEMA
 from skyledger.sources.landing import land_payloads, read_payloads
 from tests.support import (
@@ -22,6 +26,7 @@ from tests.support import (
     payload,
     raw_batch,
     rows_of,
+    settings,
     stored_row,
 )
 
@@ -30,6 +35,25 @@ def highs(table):
     return rows_of(table.read().select(DATE, HIGH))
 
 
+@pytest.mark.parametrize("max_group_rows", ["8", "100000"])
+@pytest.mark.parametrize("arrival", [[], ["hour"], ["hour", "number"]])
+def test_all_batches_at_once_equal_one_batch_after_another(spark, arrival, max_group_rows):
+    random = Random(4)
+    keys = list(product((1, 2, 3), (None, *map(day, range(6)))))
+    rows = [(*random.choice(keys), random.randint(0, 3), random.randint(0, 1)) for _ in range(180)]
+    stored = random.choices(keys, k=9)
+    expected, known = [], set(stored)
+    for batch in sorted({row[2 : 2 + len(arrival)] for row in rows}):
+        members = [row for row in rows if row[2 : 2 + len(arrival)] == batch]
+        expected += [row for row in members if row[1] is None or row[:2] not in known]
+        known |= {row[:2] for row in members}
+
+    key_schema = "location_id BIGINT, forecast_date DATE"
+    days = frame(spark, rows, f"{key_schema}, hour INT, number INT")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        assert_same_rows(unseen_days(days, frame(spark, stored, key_schema), arrival), expected)
+
+
 def test_successive_loads_insert_only_unseen_dates(spark, table, quarantine):
     steps = [
         (raw_batch(1, range(1, 29)), (0, 28, 0, 28)),
@@ -138,6 +162,20 @@ def test_a_read_error_fails_the_daily_job_and_is_logged(spark, tmp_path, table,
     assert not table.exists()
 
 
+def test_a_strict_run_loads_nothing_if_a_payload_is_unusable(spark, tmp_path, table, quarantine):
+    payloads = frame(spark, [payload(1, [1]), (2, 1, instant(2), None, None)], PAYLOAD_SCHEMA)
+    run_log = SharedPath(spark, str(tmp_path / "runs"))
+    with pytest.raises(UnusablePayloadsError):
+        run_etl(lambda: payloads, table, quarantine, run_log, strict=True)
+    assert not table.exists() and quarantine.count() == 1
+
+
+def test_a_small_load_is_one_file(spark, table, quarantine):
+    rows = [row for location in range(20) for row in raw_batch(1, [1, 2], location=location)]
+    load.load_batches(frame(spark, rows, RAW_SCHEMA), table, quarantine)
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_json_lines_keep_payloads_exactly(spark, tmp_path, odd_data):
     original = read_payloads(spark, f"{odd_data}/payloads.parquet")
     land_payloads(original, str(tmp_path), "json")

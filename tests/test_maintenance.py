@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import maintenance
 from skyledger.jobs.dashboard import Dashboard
+from skyledger.operators.groups import MAX_GROUP_ROWS_SETTING
 from skyledger.operators.stores import fingerprint
 from skyledger.schema import LOCATION, STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
@@ -18,6 +19,7 @@ from tests.support import (
     day,
     frame,
     rows_of,
+    settings,
     stored_row,
 )
 
@@ -64,9 +66,11 @@ def test_fingerprints_tell_apart_moved_nulls_and_changed_copies(spark):
     assert of((1, 1), (1, 1), (2, 2)) != of((1, 1), (2, 2), (2, 2))
 
 
-@pytest.mark.usefixtures("small_groups")
-def test_the_export_is_ordered_within_and_across_files(weather, tmp_path):
-    maintenance.write_ordered_series(weather, str(tmp_path / "series"))
+@pytest.mark.parametrize("max_group_rows", ["100", "100000"])
+def test_the_export_is_ordered_within_and_across_files(spark, weather, tmp_path, max_group_rows):
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows, **many_files}):
+        maintenance.write_ordered_series(weather, str(tmp_path / "series"))
     files = [pq.read_table(path) for path in sorted(tmp_path.glob("series/*.parquet"))]
     keys = [(row[LOCATION], row["pos"]) for file in files for row in file.to_pylist()]
     assert keys == sorted(keys) and len(set(keys)) == weather.count()

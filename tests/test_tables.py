@@ -117,6 +117,14 @@ def test_a_read_keeps_the_state_that_it_saw(table, rows):
     assert table.read().exceptAll(earlier).count() == len(ROWS)
 
 
+def test_a_cached_read_does_not_hide_later_appends(table, rows):
+    table.append(rows)
+    with scratch.cached(table.read()) as earlier:
+        earlier.count()
+        table.append(rows)
+        assert table.read().count() == 2 * len(ROWS)
+
+
 def test_a_label_cannot_name_another_folder(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.append(rows, "../elsewhere")
