@@ -148,9 +148,8 @@ def _repair(run: Invocation) -> None:
 @_command("compact", "table output", "rows-per-file")
 def _compact(run: Invocation) -> None:
     """Rewrite a Parquet table in monthly folders. The output may be the table itself."""
-    options = run.options
-    weather = with_stored_types(run.parquet(options.table).read())
-    maintenance.compact_by_month(weather, run.parquet(options.output), options.rows_per_file)
+    source, target = run.parquet(run.options.table), run.parquet(run.options.output)
+    maintenance.compact_by_month(source, target, run.options.rows_per_file)
 
 
 @_command("export", "table output", _STORE)

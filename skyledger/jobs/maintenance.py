@@ -14,7 +14,7 @@ from skyledger.operators.groups import Crowding
 from skyledger.operators.stores import fingerprint, removed_rows, sound_rows
 from skyledger.schema import DATE, LOCATION
 from skyledger.sources.parquet import ParquetTable
-from skyledger.sources.table import Table
+from skyledger.sources.table import Readable, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,39 +31,32 @@ def repair_table(table: ParquetTable, quarantine: Table, limits: Limits = LIMITS
 
     The removed rows reach the quarantine, with their reason, before the repair is published.
     """
-    weather = with_stored_types(table.read())
     with table.rewrite() as folder:
+        weather = with_stored_types(table.read())
         kept = write_and_read(sound_rows(weather, limits), folder)
         quarantine.append(removed_rows(weather, kept, limits), f"repair-{table.state_id()}")
     return validate(table, limits)
 
 
 def compact_by_month(
-    weather: DataFrame, target: ParquetTable, rows_per_file: int = ROWS_PER_FILE
+    source: Readable, target: ParquetTable, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Publish the rows, unchanged, in one folder per month plus one for undated rows.
+    """Publish a table's rows, unchanged, in one folder per month plus one for undated rows.
 
     Files hold up to `rows_per_file` rows, sorted so that filters on the date or the location skip
     most of them. The result is compared with the source before it is published, and `target` may be
-    the table that the rows come from. Returns one row per folder.
+    the source itself. Returns one row per folder.
     """
-    spark = weather.sparkSession
-    expected = fingerprint(weather).first()
-    # Range bounds are estimates. The slack keeps a task from spilling a few rows into a tiny file.
-    files = math.ceil(1.1 * expected.row_count / rows_per_file)
-    layout = [MONTH, LOCATION, DATE]
-    arranged = (
-        weather.withColumns({MONTH: F.trunc(DATE, "month"), "origin": F.spark_partition_id()})
-        .repartitionByRange(max(files, spark.sparkContext.defaultParallelism), *layout, "origin")
-        .drop("origin")
-        .sortWithinPartitions(*layout)
-    )
     with target.rewrite() as folder:
+        weather = with_stored_types(source.read())
+        expected = fingerprint(weather).first()
+        arranged = _in_file_order(weather, expected.row_count / rows_per_file)
         writer = arranged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(MONTH)
         # A partitioned write of no rows leaves no file to carry the schema.
         (writer if expected.row_count else weather.write).parquet(folder.uri)
-        rewritten = spark.read.schema(weather.schema).parquet(folder.uri, recursiveFileLookup=True)
-        if (found := fingerprint(rewritten).first()) != expected:
+        reader = target.spark.read.schema(weather.schema)
+        found = fingerprint(reader.parquet(folder.uri, recursiveFileLookup=True)).first()
+        if found != expected:
             raise RewriteMismatchError(f"expected {expected} but wrote {found}")
     log.info("compacted %d rows into %s", expected.row_count, target)
     return _month_folders(target.rewritten(), arranged)
@@ -82,6 +75,19 @@ def write_ordered_series(weather: DataFrame, folder: str | SharedPath) -> DataFr
     return write_and_read(series.sortWithinPartitions(LOCATION, "pos"), folder)
 
 
+def _in_file_order(weather: DataFrame, files: float) -> DataFrame:
+    """The input partition breaks ties, so that copies of one row spread over several tasks."""
+    # Range bounds are estimates. The slack keeps a task from spilling a few rows into a tiny file.
+    tasks = max(math.ceil(1.1 * files), weather.sparkSession.sparkContext.defaultParallelism)
+    layout = [MONTH, LOCATION, DATE]
+    return (
+        weather.withColumns({MONTH: F.trunc(DATE, "month"), "origin": F.spark_partition_id()})
+        .repartitionByRange(tasks, *layout, "origin")
+        .drop("origin")
+        .sortWithinPartitions(*layout)
+    )
+
+
 def _month_folders(folder: SharedPath, like: DataFrame) -> DataFrame:
     rows = folder.spark.read.schema(like.schema).parquet(folder.uri)
     by_file = rows.groupBy(MONTH, LOCATION, F.col("_metadata.file_name").alias("file")).agg(

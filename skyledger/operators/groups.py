@@ -48,6 +48,18 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return attach(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def possibly_among(other: DataFrame, key: str) -> Column:
+    """A filter that keeps at least the rows whose non-null key occurs in `other`.
+
+    A few keys are listed, which unlike a join lets the scan skip the rest of a table. With more
+    than `MAX_LISTED_GROUPS` the filter keeps every row.
+    """
+    keys = other.select(key).distinct().orderBy(key).take(MAX_LISTED_GROUPS + 1)
+    if len(keys) > MAX_LISTED_GROUPS:
+        return F.lit(True)
+    return F.col(key).isin([row[key] for row in keys])
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

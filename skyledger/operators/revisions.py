@@ -9,7 +9,14 @@ from skyledger.functions.numbers import nan_to_null
 from skyledger.functions.rules import RULES, Rules
 from skyledger.operators.cleaning import clean_batches, parse_raw
 from skyledger.operators.days import dated_days
-from skyledger.operators.groups import Crowding, attach, first_row, nulls_last, with_keys_of
+from skyledger.operators.groups import (
+    Crowding,
+    attach,
+    first_row,
+    nulls_last,
+    possibly_among,
+    with_keys_of,
+)
 from skyledger.operators.kpis import DEFAULT_CATEGORY
 from skyledger.operators.ordering import Series, along_series
 from skyledger.schema import (
@@ -100,8 +107,8 @@ def weather_at_requests(requests: DataFrame, raw: DataFrame, rules: Rules = RULE
         F.lit(True).alias("is_request"),
         "request_id",
     )
-    relevant = with_keys_of(clean_batches(with_keys_of(raw, asked, [LOCATION]), rules), asked, _DAY)
-    fetches = _one_row_per_fetch(relevant).select(
+    cleaned = clean_batches(raw.where(possibly_among(requests, LOCATION)), rules)
+    fetches = _one_row_per_fetch(with_keys_of(cleaned, asked, _DAY)).select(
         *_DAY,
         F.col(FETCHED_AT).alias("at"),
         F.lit(False).alias("is_request"),

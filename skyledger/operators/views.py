@@ -17,7 +17,13 @@ from skyledger.functions.dates import day_label
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import is_wet
 from skyledger.operators.days import shuffled_once, with_positions
-from skyledger.operators.groups import Crowding, attach, max_group_rows, with_keys_of
+from skyledger.operators.groups import (
+    Crowding,
+    attach,
+    max_group_rows,
+    possibly_among,
+    with_keys_of,
+)
 from skyledger.operators.ordering import number_rows
 from skyledger.schema import CATEGORY, DATE, DAY_COLUMNS, HIGH, LOCATION, LOW
 from skyledger.scratch import materialize
@@ -81,6 +87,7 @@ def filtered_views(requests: DataFrame, weather: DataFrame) -> DataFrame:
 
     Positions are fixed before the category filter. Only requested locations are put in order.
     """
+    weather = weather.where(possibly_among(requests, LOCATION))
     series = _requested_series(requests, weather, Crowding.of(weather, [LOCATION]))
     asked = _asked_blocks(_with_sizes(requests, series_sizes(weather)))
     kept = _BlockJoin.of(requests, asked).kept(asked, series)
@@ -93,6 +100,7 @@ def temperature_bands(requests: DataFrame, weather: DataFrame) -> DataFrame:
     A view's rows are consecutive in their series, or in their category of it. So its first rank and
     its size give every vertex number, and the views themselves are never sorted or shuffled.
     """
+    weather = weather.where(possibly_among(requests, LOCATION))
     crowding = Crowding.of(weather, [LOCATION])
     points = _requested_series(requests, weather, crowding).select(
         *_BLOCK, "pos", DATE, HIGH, LOW, CATEGORY
@@ -150,13 +158,15 @@ def view_parts(weather: DataFrame) -> DataFrame:
 def view_summaries(requests: DataFrame, parts: DataFrame, sizes: DataFrame) -> DataFrame:
     """One row of figures per request, from `view_parts` and `series_sizes` of one snapshot.
 
-    A request that keeps nothing is answered too.
+    Only the requested locations are shuffled. A request that keeps nothing is answered too.
     """
     block = F.col("block")
     covered = (F.col("first_pos") <= _block_start(block)) & (
         F.col("last_pos") + 1 >= F.least(_block_start(block + 1), "total_days")
     )
-    sized = _with_sizes(requests, sizes)
+    requested = possibly_among(requests, LOCATION)
+    parts = with_keys_of(parts.where(requested), requests, [LOCATION])
+    sized = _with_sizes(requests, sizes.where(requested))
     asked = _asked_blocks(sized).withColumn("whole", covered)
     kept = _BlockJoin.of(requests, asked, (*_BLOCK, "whole")).kept(asked, parts)
     answer = [REQUEST, LOCATION, "total_days"]

@@ -6,7 +6,8 @@ WITH ideal AS (
     GROUP BY ALL
 )
 SELECT area, forecast_date,
-    CAST(row_number() OVER (area_day ORDER BY outdoor_score DESC, location_id) AS INT) AS place_rank,
+    CAST(row_number() OVER (
+        area_day ORDER BY outdoor_score DESC, location_id) AS INT) AS place_rank,
     location_id, location_name, outdoor_score, count(*) OVER area_day AS ideal_locations
 FROM ideal
 WINDOW area_day AS (PARTITION BY area, forecast_date)

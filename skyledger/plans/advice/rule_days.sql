@@ -5,5 +5,6 @@ SELECT location_id, rule_name,
         WHEN rule_name = 'planting' THEN match_no <= 4
         ELSE rule_name = 'frost' END AS shown
 FROM $rated_store
-UNPIVOT (met FOR rule_name IN (traffic_risk, best_commute, wet_road, heat, frost, planting, no_irrigation))
+UNPIVOT (met FOR rule_name IN (
+    traffic_risk, best_commute, wet_road, heat, frost, planting, no_irrigation))
 WHERE met AND forecast_date IS NOT NULL

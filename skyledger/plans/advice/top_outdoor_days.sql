@@ -1,5 +1,6 @@
 SELECT location_id,
-    CAST(row_number() OVER (PARTITION BY location_id ORDER BY outdoor_score DESC, forecast_date) AS INT)
+    CAST(row_number() OVER (
+        PARTITION BY location_id ORDER BY outdoor_score DESC, forecast_date) AS INT)
         AS day_rank,
     forecast_date, outdoor_score
 FROM $rated_store

@@ -1,5 +1,6 @@
 WITH best AS (
-    SELECT location_id, string_agg(strftime(forecast_date, '%b %d'), ', ' ORDER BY day_rank) AS dates
+    SELECT location_id, string_agg(strftime(forecast_date, '%b %d'), ', ' ORDER BY day_rank)
+        AS dates
     FROM $top_outdoor_days
     GROUP BY location_id
 )
@@ -7,7 +8,8 @@ SELECT location_id, 'tourism' AS audience, 1 AS seq, 'Best days for sightseeing'
     dates || ' (score 80+)' AS detail
 FROM best
 UNION ALL
-SELECT location_id, 'tourism', 2, 'Parks and gardens', dates || ' : ideal outdoor conditions' FROM best
+SELECT location_id, 'tourism', 2, 'Parks and gardens', dates || ' : ideal outdoor conditions'
+FROM best
 UNION ALL
 SELECT location_id, 'tourism', 3, 'Airports', 'Low weather delays on best days' FROM best
 UNION ALL

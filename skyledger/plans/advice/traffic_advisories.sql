@@ -3,7 +3,8 @@ SELECT location_id, 'traffic' AS audience, seq, label,
 FROM $rule_days JOIN (VALUES
     ('traffic_risk', 1, 'High traffic risk days'),
     ('best_commute', 2, 'Best commute days'),
-    ('wet_road', 3, 'Wet roads : allow extra time')) AS titles (rule_name, seq, label) USING (rule_name)
+    ('wet_road', 3, 'Wet roads : allow extra time')) AS titles (rule_name, seq, label)
+        USING (rule_name)
 WHERE shown
 GROUP BY location_id, seq, label
 UNION ALL

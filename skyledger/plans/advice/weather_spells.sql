@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT location_id, rule_name, forecast_date, forecast_date
-        - CAST(dense_rank() OVER (PARTITION BY location_id, rule_name ORDER BY forecast_date) AS INT)
+        - CAST(dense_rank() OVER (
+            PARTITION BY location_id, rule_name ORDER BY forecast_date) AS INT)
         AS spell
     FROM $rule_days
     WHERE rule_name IN ('heat', 'frost', 'wet_road', 'planting')

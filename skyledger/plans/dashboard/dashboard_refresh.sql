@@ -4,9 +4,11 @@ WITH lines AS (
     UNION ALL SELECT * FROM $tourism_advisories
 ), advice AS (
     SELECT location_id,
-        coalesce(string_agg(detail, ' | ' ORDER BY seq) FILTER (audience = 'traffic'), '') AS traffic,
+        coalesce(string_agg(detail, ' | ' ORDER BY seq) FILTER (audience = 'traffic'), '')
+            AS traffic,
         string_agg(detail, ' | ' ORDER BY seq) FILTER (audience = 'agriculture') AS agriculture,
-        coalesce(string_agg(detail, ' | ' ORDER BY seq) FILTER (audience = 'tourism'), '') AS tourism
+        coalesce(string_agg(detail, ' | ' ORDER BY seq) FILTER (audience = 'tourism'), '')
+            AS tourism
     FROM lines
     GROUP BY location_id
 ), main AS (

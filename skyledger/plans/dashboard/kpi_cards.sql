@@ -13,7 +13,8 @@ WITH cents AS (
         count(*) FILTER (weather_category = 'Hot') AS hot_days,
         count(*) FILTER (weather_category = 'Rainy') AS rainy_days,
         count(*) FILTER (weather_category = 'Mild') AS mild_days,
-        coalesce(min(weather_category) FILTER (forecast_date = '2025-04-01'), 'Mild') AS today_category
+        coalesce(min(weather_category) FILTER (forecast_date = '2025-04-01'), 'Mild')
+            AS today_category
     FROM cents
     GROUP BY unit
 ), rounded AS (
@@ -22,6 +23,7 @@ WITH cents AS (
     FROM totals
 )
 SELECT unit, location_count, total_days, first_date, last_date, steps[1] / 10 AS peak_temp,
-    steps[2] / 10 AS lowest_temp, steps[3] / 100 AS avg_precipitation, steps[4] / 10 AS avg_temp_swing,
+    steps[2] / 10 AS lowest_temp, steps[3] / 100 AS avg_precipitation,
+        steps[4] / 10 AS avg_temp_swing,
     hot_days, rainy_days, mild_days, today_category
 FROM rounded

@@ -1,12 +1,15 @@
 -- Fills, rounds and classifies the rows of a table `parsed`, whose column `batch` names the batch.
+-- A median is half the sum of the lower and the upper middle value, which keeps ties exact.
 WITH rounded AS (
     SELECT *,
         round_even(100 * coalesce(temperature_2m_max,
             (quantile_disc(temperature_2m_max, 0.5) OVER one
-                - quantile_disc(-temperature_2m_max, 0.5) OVER one) / 2), 0) / 100 AS temperature_max,
+                - quantile_disc(-temperature_2m_max, 0.5) OVER one) / 2), 0) / 100
+                    AS temperature_max,
         round_even(100 * coalesce(temperature_2m_min,
             (quantile_disc(temperature_2m_min, 0.5) OVER one
-                - quantile_disc(-temperature_2m_min, 0.5) OVER one) / 2), 0) / 100 AS temperature_min,
+                - quantile_disc(-temperature_2m_min, 0.5) OVER one) / 2), 0) / 100
+                    AS temperature_min,
         round_even(100 * coalesce(precipitation_probability_max, 0), 0) / 100
             AS precipitation_probability,
         round_even(100 * coalesce(precipitation_sum, 0), 0) / 100 AS precipitation_total

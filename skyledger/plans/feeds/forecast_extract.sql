@@ -1,6 +1,7 @@
 WITH latest AS (
     SELECT * FROM payloads
-    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, payload_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id ORDER BY fetched_at DESC, payload_id DESC) = 1
 )
 SELECT location_id,
     CASE WHEN (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) IS NOT TRUE

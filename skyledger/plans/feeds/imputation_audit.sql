@@ -6,7 +6,8 @@ SELECT location_id, fetched_at, count(*) AS row_count,
     median(temperature_2m_max) AS median_max,
     median(temperature_2m_min) AS median_min,
     count(*) - count(forecast_date)
-        + if(median_max IS NULL, count(*), 0) + if(median_min IS NULL, count(*), 0) AS remaining_nulls
+        + if(median_max IS NULL, count(*), 0) + if(median_min IS NULL, count(*), 0)
+            AS remaining_nulls
 FROM $parsed_raw
 GROUP BY location_id, fetched_at
 HAVING NOT bool_or(bad_date)

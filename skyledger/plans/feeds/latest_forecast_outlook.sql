@@ -1,7 +1,8 @@
 WITH newest AS (
     SELECT location_id, payload_id FROM $screened_payloads
     WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, payload_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id ORDER BY fetched_at DESC, payload_id DESC) = 1
 ), days AS (
     SELECT * FROM $cleaned_payloads
     WHERE forecast_date >= CAST(make_timestamp(epoch_us(fetched_at)) AS DATE)

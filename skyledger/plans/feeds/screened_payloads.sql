@@ -3,7 +3,8 @@ WITH documents AS (
     SELECT DISTINCT *, TRY_CAST(body AS JSON) AS document FROM payloads
 ), members AS (
     SELECT *, document -> 'daily' AS daily,
-        json_extract(document, ['/daily/time', '/daily/temperature_2m_max', '/daily/temperature_2m_min',
+        json_extract(document, ['/daily/time', '/daily/temperature_2m_max',
+            '/daily/temperature_2m_min',
             '/daily/precipitation_sum', '/daily/precipitation_probability_max']) AS arrays
     FROM documents
 )

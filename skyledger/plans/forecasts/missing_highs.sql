@@ -6,4 +6,5 @@ FROM (
 )
 LEFT JOIN (SELECT * FROM $observed_values WHERE measure_name = 'temperature_2m_max')
     USING (location_id, forecast_date)
-WHERE forecast_date IS NOT NULL AND temperature_2m_max IS NULL AND temperature_2m_min BETWEEN -30 AND 120
+WHERE forecast_date IS NOT NULL AND temperature_2m_max IS NULL
+    AND temperature_2m_min BETWEEN -30 AND 120

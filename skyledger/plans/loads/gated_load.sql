@@ -19,4 +19,5 @@ SELECT location_id, fetched_at,
     nullif(failures, '') AS failed_checks, batch_rows, coalesce(new_rows, 0) AS rows_inserted
 FROM (SELECT location_id, fetched_at, count(*) AS batch_rows FROM raw_weather GROUP BY ALL)
 LEFT JOIN gate USING (location_id, fetched_at)
-LEFT JOIN (SELECT *, count(*) AS new_rows FROM inserted GROUP BY ALL) USING (location_id, fetched_at)
+LEFT JOIN (SELECT *, count(*) AS new_rows FROM inserted GROUP BY ALL)
+    USING (location_id, fetched_at)

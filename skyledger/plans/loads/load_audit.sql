@@ -3,8 +3,10 @@ WITH screened AS (
     FROM $parsed_raw
 ), marked AS (
     SELECT *, accepted AND (forecast_date IS NULL OR stored IS NULL AND fetched_at
-        = min(fetched_at) FILTER (accepted) OVER (PARTITION BY location_id, forecast_date)) AS is_new
-    FROM screened LEFT JOIN (SELECT DISTINCT location_id, forecast_date, true AS stored FROM weather_data)
+        = min(fetched_at) FILTER (accepted) OVER (PARTITION BY location_id, forecast_date))
+            AS is_new
+    FROM screened
+    LEFT JOIN (SELECT DISTINCT location_id, forecast_date, true AS stored FROM weather_data)
         USING (location_id, forecast_date)
 ), batches AS (
     SELECT location_id, fetched_at, accepted, count(*) AS batch_rows,

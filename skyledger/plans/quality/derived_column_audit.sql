@@ -6,4 +6,5 @@ SELECT location_id, forecast_date, temp_range,
         WHEN temperature_max <= 32 THEN 'Freezing'
         ELSE 'Mild' END AS expected_category
 FROM $stored_days
-WHERE temp_range IS DISTINCT FROM expected_range OR weather_category IS DISTINCT FROM expected_category
+WHERE temp_range IS DISTINCT FROM expected_range
+    OR weather_category IS DISTINCT FROM expected_category

@@ -9,7 +9,8 @@ WITH empty_locations AS (
     SELECT location_id, check_name, check_name <> 'row_count', 0, false FROM empty_locations
 )
 SELECT coalesce(area, 'unknown') AS area, check_name, count(*) AS locations_checked,
-    count(*) FILTER (NOT passed) AS locations_failed, CAST(sum(observed) AS BIGINT) AS observed_total,
+    count(*) FILTER (NOT passed) AS locations_failed,
+        CAST(sum(observed) AS BIGINT) AS observed_total,
     count(*) FILTER (all_passed) AS locations_ready
 FROM verdicts LEFT JOIN locations USING (location_id)
 GROUP BY ALL

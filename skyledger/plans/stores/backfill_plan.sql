@@ -1,6 +1,7 @@
 WITH RECURSIVE missing AS (
     SELECT location_id, CAST(unnest(generate_series(
-        CAST(min(forecast_date) AS TIMESTAMP), TIMESTAMP '2025-04-13', INTERVAL 1 DAY)) AS DATE) AS day
+        CAST(min(forecast_date) AS TIMESTAMP),
+            TIMESTAMP '2025-04-13', INTERVAL 1 DAY)) AS DATE) AS day
     FROM weather_data
     GROUP BY location_id
     EXCEPT

@@ -57,7 +57,7 @@ def stored_table_compaction(
 ) -> DataFrame:
     """Rewrite the store into monthly folders, verify the result and describe each folder."""
     target = ParquetTable(spark, new_workspace(spark, "compacted"))
-    return compact_by_month(Dataset(spark, folder).weather(), target, rows_per_file)
+    return compact_by_month(Dataset(spark, folder).stores()["primary"], target, rows_per_file)
 
 
 def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,5 +4,6 @@ SELECT request_id, location_id, count(pos) AS points, min(forecast_date) AS firs
     coalesce(stored_rows, 0) AS total_days
 FROM view_requests
 LEFT JOIN $filtered_view USING (request_id, location_id)
-LEFT JOIN (SELECT location_id, count(*) AS stored_rows FROM weather_data GROUP BY ALL) USING (location_id)
+LEFT JOIN (SELECT location_id, count(*) AS stored_rows FROM weather_data GROUP BY ALL)
+    USING (location_id)
 GROUP BY ALL

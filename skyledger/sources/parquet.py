@@ -20,9 +20,10 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.files import OwnFolder, SharedPath
+from skyledger.files import OwnFolder, SharedPath, in_full_files
 from skyledger.operators.groups import add_up, first_row
 from skyledger.sources.landing import stream_files
+from skyledger.sources.table import ConcurrentWriteError
 
 _VERSION = r"v\d{6}"
 _BASE = "base"
@@ -125,9 +126,15 @@ class ParquetTable(VersionedFolder):
 
     @contextmanager
     def rewrite(self) -> Iterator[SharedPath]:
-        """Like `replace`, for a caller that writes the files itself and checks them first."""
+        """Like `replace`, for a caller that writes the files itself and checks them first.
+
+        Nothing is published if the table was written to during the block, as that would be lost.
+        """
+        state = self.state_id()
         with self.new_version() as version:
             yield version / _BASE
+            if self.state_id() != state:
+                raise ConcurrentWriteError(f"{self} was changed while it was being rewritten")
 
     def rewritten(self) -> SharedPath:
         """Where the files of the latest rewrite lie once it is published."""
@@ -153,7 +160,7 @@ class KeyedTable:
 
     An upsert appends only the changed rows and a read keeps each key's latest, so a small batch
     never rewrites a large table. Every `compact_every` upserts, the superseded rows are left behind
-    in an old version.
+    in an old version. Files are sorted by `keys`, so name first the key that reads filter on.
     """
 
     def __init__(
@@ -182,7 +189,8 @@ class KeyedTable:
         """Insert or replace rows, at most one per key. See `Table.append` for `label`."""
         if self._revisions() > self.compact_every:
             self._changes.replace(self.read().withColumn("revision", F.lit(0)))
-        self._changes.append(rows.withColumn("revision", F.lit(self._revisions())), label)
+        changes = rows.withColumn("revision", F.lit(self._revisions()))
+        self._changes.append(in_full_files(changes, self.keys), label)
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add counts to those stored under the same keys, once per label."""

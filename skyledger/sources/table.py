@@ -10,6 +10,10 @@ from skyledger.operators.days import with_stored_types
 from skyledger.schema import DATE, LOCATION
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A table was changed by another writer while a job was writing to it."""
+
+
 class Readable(Protocol):
     """Something that holds rows."""
 

@@ -32,7 +32,7 @@ def track_latest_forecasts(
     payloads: DataFrame, folder: str | SharedPath, progress: Progress, rules: Rules = RULES
 ) -> KeyedTable:
     """Keep, for each location and date, the cleaned row of the latest payload that holds it."""
-    key = [LOCATION, DATE]
+    key = [DATE, LOCATION]
     table = KeyedTable(payloads.sparkSession, folder, key)
 
     def keep_newer(batch: DataFrame, label: str) -> None:
@@ -56,7 +56,7 @@ def raise_alerts(
     An alert stays when later forecasts no longer meet its rule. It says when it was first and last
     raised.
     """
-    key = [LOCATION, DATE, RULE]
+    key = [DATE, LOCATION, RULE]
     table = KeyedTable(payloads.sparkSession, folder, key)
 
     def widen(batch: DataFrame, label: str) -> None:
@@ -71,7 +71,8 @@ def raise_alerts(
         with cached(matches.groupBy(*key).agg(first, last)) as raised:
             stored = rows_in_period(table, raised).select(*key, span.alias("stored"))
             merged = raised.join(stored, key, "left").withColumns(widened)
-            table.upsert(merged.where(~span.eqNullSafe(F.col("stored"))).drop("stored"), label)
+            changed = merged.where(~span.eqNullSafe(F.col("stored")))
+            table.upsert(changed.select(LOCATION, DATE, RULE, *widened), label)
 
     progress.run(payloads, widen)
     return table

@@ -7,12 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import groups, kpis, quality
+from skyledger.operators import groups, kpis, quality, views
 from skyledger.operators.groups import Crowding
 from skyledger.operators.loading import stored_keys
 from skyledger.operators.medians import group_medians
 from skyledger.operators.ordering import along_series
-from skyledger.schema import STORED_SCHEMA
+from skyledger.schema import REQUEST_SCHEMA, STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.table import rows_in_period
 from tests.support import (
@@ -20,6 +20,7 @@ from tests.support import (
     day,
     executed_plan,
     frame,
+    instant,
     rows_of,
     settings,
     stored_row,
@@ -132,6 +133,17 @@ def test_kpis_are_combined_by_hashing_before_their_only_shuffle(spark, sample_da
     assert (plan.count("Exchange"), plan.count("HashAggregate"), plan.count("Sort")) == (1, 2, 0)
 
 
+def test_a_few_requests_read_only_their_locations(spark, sample_data):
+    requests = frame(spark, [(1, 3, instant(1), "All", None, None)], REQUEST_SCHEMA)
+    plan = executed_plan(views.filtered_views(requests, Dataset(spark, sample_data).weather()))
+    assert plan.count("EqualTo(location_id,3)") == plan.count("FileScan")
+
+
+def test_keys_too_many_to_list_filter_nothing_out(spark):
+    keys = spark.range(groups.MAX_LISTED_GROUPS + 5)
+    assert keys.where(groups.possibly_among(keys, "id")).count() == keys.count()
+
+
 def test_range_checks_reach_the_scan(spark, sample_data):
     plan = executed_plan(quality.implausible_temperatures(Dataset(spark, sample_data).weather()))
     assert "GreaterThan(temperature_max,120.0)" in plan

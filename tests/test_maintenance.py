@@ -1,6 +1,7 @@
 """Repair, compaction, export and the published dashboard."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,7 +44,7 @@ def test_repair_splits_the_table_into_sound_and_removed_rows(weather, table, qua
 
 def test_compaction_keeps_every_row_in_few_monthly_files(odd_data, weather, table):
     table.append(weather.repartition(20))
-    report = maintenance.compact_by_month(table.read(), table, rows_per_file=100)
+    report = maintenance.compact_by_month(table, table, rows_per_file=100)
     assert_matches_sql(report.drop("file_count"), odd_data, "FROM $month_totals")
     assert_same_rows(table.read(), rows_of(weather))
     files = list(Path(table.current().uri).glob("*/month_start=*/*.parquet"))
@@ -52,7 +53,7 @@ def test_compaction_keeps_every_row_in_few_monthly_files(odd_data, weather, tabl
 
 
 def test_a_rewrite_that_differs_from_its_source_is_not_published(weather, table):
-    changing = weather.withColumn("noise", F.current_timestamp())
+    changing = SimpleNamespace(read=lambda: weather.withColumn("noise", F.current_timestamp()))
     with pytest.raises(maintenance.RewriteMismatchError):
         maintenance.compact_by_month(changing, table)
     assert not table.exists()

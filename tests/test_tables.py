@@ -12,7 +12,7 @@ from skyledger.schema import LOCATION, STORED_SCHEMA
 from skyledger.sources.failover import NoReadableStoreError, read_first_available
 from skyledger.sources.jdbc import JdbcTable, in_process_database
 from skyledger.sources.parquet import KeyedTable, ParquetTable
-from skyledger.sources.table import SingleSiteTable
+from skyledger.sources.table import ConcurrentWriteError, SingleSiteTable
 from tests.support import assert_same_rows, day, files_in, frame, rows_of, stored_row
 
 ROWS = [
@@ -109,6 +109,14 @@ def test_a_failed_rewrite_leaves_the_previous_version(table, rows):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_a_rewrite_does_not_bury_an_append_made_meanwhile(table, rows):
+    table.append(rows)
+    with pytest.raises(ConcurrentWriteError), table.rewrite() as folder:
+        table.read().write.parquet(folder.uri)
+        table.append(rows)
+    assert table.count() == 2 * len(ROWS)
+
+
 def test_a_read_keeps_the_state_that_it_saw(table, rows):
     table.append(rows)
     earlier = table.read()
