@@ -1,0 +1,13 @@
+-- The rows of stream_forecast_poll, apart from the ids that the polls give their payloads.
+WITH answers AS (
+    SELECT poll, location_id,
+        first(payload_id ORDER BY fetched_at DESC, payload_id DESC) AS payload_id
+    FROM (SELECT *, unnest([DATE '2025-04-20', DATE '2025-04-21']) AS poll FROM payloads)
+    JOIN locations USING (location_id)
+    WHERE CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) <= poll
+        AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    GROUP BY ALL
+)
+SELECT days.* EXCLUDE (payload_id, day_index, fetched_at)
+FROM $cleaned_payloads AS days JOIN answers USING (location_id, payload_id)
+QUALIFY forecast_date IS NULL OR poll = min(poll) OVER (PARTITION BY location_id, forecast_date)

@@ -8,7 +8,7 @@ batch's label, so a stop between them counts nothing twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.files import SharedPath
+from skyledger.files import SharedPath, in_full_files
 from skyledger.functions.dates import utc_date
 from skyledger.functions.logic import all_of
 from skyledger.functions.rules import LIMITS, Limits
@@ -35,8 +35,6 @@ def track_kpis(days: DataFrame, folder: str | SharedPath, progress: Progress) ->
 class QualityMonitor:
     """Each location's quality counters, updated from the rows as they are stored."""
 
-    FAULTS = ("null_cells", "duplicate_rows", "temperature_rows", "precipitation_rows")
-
     def __init__(self, spark: SparkSession, folder: str | SharedPath, limits: Limits = LIMITS):
         root = SharedPath(spark, str(folder))
         self.totals = KeyedTable(spark, root / "totals", [LOCATION])
@@ -49,28 +47,31 @@ class QualityMonitor:
 
     def update(self, days: DataFrame, label: str) -> None:
         """Count one batch. A date's second row makes a duplicate of the first as well."""
-        key = [LOCATION, DATE]
+        key = [DATE, LOCATION]
         with cached(faults_by_date(days, [LOCATION], self.limits)) as dates:
             seen = rows_in_period(self.seen, dates)
             earlier = seen.groupBy(*key).agg(F.sum("row_count").alias("earlier"))
             before = F.zeroifnull("earlier")
             after = before + F.col("row_count")
-            counted = ("nulls", duplicate_rows_among(after) - duplicate_rows_among(before))
-            faults = zip(self.FAULTS, (*counted, "temperature", "precipitation"))
+            new_duplicates = duplicate_rows_among(after) - duplicate_rows_among(before)
             increments = (
                 attach(dates, earlier, key, "left")
                 .groupBy(LOCATION)
                 .agg(
                     F.sum("row_count").alias("row_count"),
-                    *(F.sum(count).alias(name) for name, count in faults),
+                    F.sum("nulls").alias("null_cells"),
+                    F.sum(new_duplicates).alias("duplicate_rows"),
+                    F.sum("temperature").alias("temperature_rows"),
+                    F.sum("precipitation").alias("precipitation_rows"),
                 )
             )
             self.totals.add(increments, label)
-            self.seen.append(dates.select(*key, "row_count"), label)
+            self.seen.append(in_full_files(dates.select(*key, "row_count"), key), label)
 
     def read(self) -> DataFrame:
         """The counters so far, with the verdict."""
-        faultless = all_of(F.col(name) == 0 for name in self.FAULTS)
+        faults = ("null_cells", "duplicate_rows", "temperature_rows", "precipitation_rows")
+        faultless = all_of(F.col(name) == 0 for name in faults)
         passed = faultless & self.limits.enough_rows(F.col("row_count"))
         return self.totals.read().withColumn("all_passed", passed)
 
@@ -94,7 +95,8 @@ class FeedMonitor:
             seen = rows_in_period(self.seen, outcomes, "fetch_date").select(*FETCH)
             first_seen = outcomes.join(seen, list(FETCH), "left_anti")
             self.totals.add(hourly_health(outcomes, first_seen), label)
-            self.seen.append(first_seen.select(*FETCH, "fetch_date"), label)
+            entry = ["fetch_date", *FETCH]
+            self.seen.append(in_full_files(first_seen.select(*entry), entry), label)
 
     def read(self) -> DataFrame:
         """The counts so far."""

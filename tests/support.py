@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.sql import expand
+from skyledger.plans.sql import statement
 from skyledger.schema import (
     FEED_COLUMNS,
     LOCATION_SCHEMA,
@@ -108,13 +108,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 
 def sql_result(folder: str, text: str) -> pa.Table:
-    """What DuckDB returns for a statement over a dataset. It may use others as `$name`."""
-    return pa.table(_database(folder).sql(expand(text)))
+    """What DuckDB returns for a statement over a dataset."""
+    return pa.table(_database(folder).sql(text))
 
 
-def sql_rows(folder: str, text: str) -> list[tuple]:
-    """The `rows_of` a `sql_result`."""
-    return rows_of(sql_result(folder, text))
+def sql_rows(folder: str, name: str) -> list[tuple]:
+    """The `rows_of` the library's statement of that name."""
+    return rows_of(sql_result(folder, statement(name)))
 
 
 def assert_matches_sql(result: DataFrame, folder: str, text: str) -> None:

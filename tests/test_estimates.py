@@ -33,19 +33,14 @@ def grouped(rows, width):
 
 def test_coverage_estimates_are_within_five_percent(spark, folder):
     found = rows_of(approx_feed_coverage(spark, folder))
-    exact = sql_rows(folder, "FROM $exact_feed_coverage")
+    exact = sql_rows(folder, "exact_feed_coverage")
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for estimates, counts in zip(found, exact):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.05, abs=2)
 
 
 def test_quantiles_are_stored_values_of_nearly_the_right_rank(spark, folder):
-    highs = """
-        SELECT coalesce(area, 'unknown'), month(forecast_date), temperature_max
-        FROM $stored_days LEFT JOIN locations USING (location_id)
-        WHERE forecast_date IS NOT NULL AND temperature_max IS NOT NULL
-    """
-    exact = grouped(sql_rows(folder, highs), 2)
+    exact = grouped(sql_rows(folder, "monthly_highs"), 2)
     found = grouped(rows_of(approx_temperature_quantiles(spark, folder)), 2)
     assert found.keys() == exact.keys()
     for group, [(count, *estimates)] in found.items():
@@ -57,14 +52,7 @@ def test_quantiles_are_stored_values_of_nearly_the_right_rank(spark, folder):
 
 
 def test_samples_are_weighted_subsets_that_resemble_their_group(spark, folder):
-    points = """
-        SELECT coalesce(area, 'unknown'), weather_category, location_id, forecast_date,
-            temperature_max, precipitation_probability
-        FROM $stored_days LEFT JOIN locations USING (location_id)
-        WHERE temperature_max IS NOT NULL AND precipitation_probability IS NOT NULL
-            AND weather_category IN ('Hot', 'Mild', 'Rainy', 'Freezing')
-    """
-    exact = grouped(sql_rows(folder, points), 2)
+    exact = grouped(sql_rows(folder, "scatter_population"), 2)
     found = grouped(rows_of(dashboard.scatter_sample(spark, folder)), 2)
     assert found.keys() == exact.keys()
     for group, drawn in found.items():

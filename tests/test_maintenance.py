@@ -11,6 +11,7 @@ from skyledger.jobs import maintenance
 from skyledger.jobs.dashboard import Dashboard
 from skyledger.operators.groups import MAX_GROUP_ROWS_SETTING
 from skyledger.operators.stores import fingerprint
+from skyledger.plans.sql import statement
 from skyledger.schema import LOCATION, STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.failover import NoReadableStoreError
@@ -45,7 +46,7 @@ def test_repair_splits_the_table_into_sound_and_removed_rows(weather, table, qua
 def test_compaction_keeps_every_row_in_few_monthly_files(odd_data, weather, table):
     table.append(weather.repartition(20))
     report = maintenance.compact_by_month(table, table, rows_per_file=100)
-    assert_matches_sql(report.drop("file_count"), odd_data, "FROM $month_totals")
+    assert_matches_sql(report.drop("file_count"), odd_data, statement("month_totals"))
     assert_same_rows(table.read(), rows_of(weather))
     files = list(Path(table.current().uri).glob("*/month_start=*/*.parquet"))
     assert report.agg(F.sum("file_count")).first()[0] == len(files)

@@ -21,9 +21,6 @@ from skyledger.sources.dataset import Dataset
 from skyledger.sources.parquet import VersionedFolder
 from tests.support import assert_same_rows, day, frame, raw_batch, rows_of, sql_rows, stored_row
 
-HELD_OUT = "forecast_date >= '2025-04-14'"
-PAIR = "location_id, fetched_at, forecast_date, lead_days, value"
-
 
 @pytest.fixture
 def models(spark, tmp_path):
@@ -46,16 +43,9 @@ def new_batch(spark):
 @pytest.mark.parametrize(
     ("query", "known_columns"),
     [
-        (
-            queries.forecast_bias_correction,
-            f"SELECT {PAIR}, observed FROM $forecast_pairs "
-            f"WHERE {HELD_OUT} AND measure_name = 'temperature_2m_max'",
-        ),
-        (
-            queries.rain_probability_model,
-            f"SELECT {PAIR}, observed > 0.1 FROM $rain_pairs WHERE {HELD_OUT}",
-        ),
-        (queries.learned_temperature_fill, "FROM $missing_highs"),
+        (queries.forecast_bias_correction, "held_out_highs"),
+        (queries.rain_probability_model, "held_out_rain"),
+        (queries.learned_temperature_fill, "missing_highs"),
     ],
     ids=["bias", "wet_roads", "high_fill"],
 )
@@ -121,6 +111,11 @@ def test_a_seasonal_curve_is_the_least_squares_fit(spark):
     assert_same_rows(seasonal_curves(frame(spark, rows, STORED_SCHEMA), day(1)), [expected])
 
 
+def test_climate_profiles_count_only_proper_categories(spark, odd_data):
+    found = climate_clusters(Dataset(spark, odd_data).weather())
+    assert_same_rows(found.drop("cluster_id"), sql_rows(odd_data, "category_shares"))
+
+
 def test_climate_clusters_are_settled_tight_and_repeatable(spark, larger_data, table):
     weather = Dataset(spark, larger_data).weather()
     found = rows_of(training.group_climates(weather, table))

@@ -174,20 +174,8 @@ def test_polling_fetches_once_a_day_and_resumes(spark, tmp_path, table, quaranti
     assert rows_of(table.read().select(DATE, HIGH)) == [(day(1), 1), (day(2), 1), (day(3), 2)]
 
 
-def test_replayed_polls_store_the_first_answer_for_each_date(spark, sample_data):
-    expected = """
-        WITH answers AS (
-            SELECT poll, location_id, first(payload_id ORDER BY fetched_at DESC, payload_id DESC)
-                AS payload_id
-            FROM (SELECT *, unnest([DATE '2025-04-20', DATE '2025-04-21']) AS poll FROM payloads)
-            JOIN locations USING (location_id)
-            WHERE CAST(fetched_at AS DATE) <= poll AND abs(latitude) <= 90 AND abs(longitude) <= 180
-            GROUP BY ALL
-        )
-        SELECT days.* EXCLUDE (payload_id, day_index, fetched_at)
-        FROM $cleaned_payloads AS days JOIN answers USING (location_id, payload_id)
-        QUALIFY forecast_date IS NULL
-            OR poll = min(poll) OVER (PARTITION BY location_id, forecast_date)
-    """
-    result = stream_forecast_poll(spark, sample_data).drop("payload_id")
-    assert_matches_sql(result, sample_data, expected)
+@pytest.mark.parametrize("dataset", ["sample_data", "odd_data"])
+def test_replayed_polls_store_the_first_answer_for_each_date(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    result = stream_forecast_poll(spark, folder).drop("payload_id")
+    assert_matches_sql(result, folder, statement("polled_days"))

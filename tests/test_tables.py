@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger import scratch
-from skyledger.schema import LOCATION, STORED_SCHEMA
+from skyledger.schema import CATEGORY, LOCATION, STORED_SCHEMA
 from skyledger.sources.failover import NoReadableStoreError, read_first_available
 from skyledger.sources.jdbc import JdbcTable, in_process_database
 from skyledger.sources.parquet import KeyedTable, ParquetTable
@@ -60,6 +60,11 @@ def test_an_empty_first_append_creates_a_readable_table(any_table, rows):
     assert any_table.count() == 0
 
 
+def test_a_column_without_nulls_in_the_first_append_can_take_them_later(any_table, rows):
+    any_table.append(rows.withColumn(CATEGORY, F.lit("Mild")))
+    assert any_table.append(rows).where(F.isnull(CATEGORY)).count() == 1
+
+
 def test_a_failed_append_stores_nothing_and_can_be_repeated(any_table, rows):
     any_table.append(rows)
     with pytest.raises(PySparkException):
