@@ -149,6 +149,22 @@ def test_streams_that_share_a_table_have_different_labels(spark, tmp_path, odd_d
     assert len(labels) == len(set(labels)) == 2
 
 
+def test_a_stream_with_an_interval_follows_later_appends(spark, tmp_path, table):
+    seen = []
+
+    def handle(rows, label):
+        seen.extend(rows_of(rows.select(DATE)))
+        if len(seen) > 1:
+            raise RuntimeError("stopped on purpose")
+        table.append(frame(spark, [stored_row(day(2))], STORED_SCHEMA))
+
+    table.append(frame(spark, [stored_row(day(1))], STORED_SCHEMA))
+    progress = Progress(str(tmp_path / "progress"), interval="200 milliseconds")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        progress.run(table.stream(), handle)
+    assert seen == [(day(1),), (day(2),)]
+
+
 def test_polling_fetches_once_a_day_and_resumes(spark, tmp_path, table, quarantine, monkeypatch):
     locations = frame(spark, [(1, 0.0, 0.0, None, None)], LOCATION_SCHEMA)
     targets = (ParquetTable(spark, str(tmp_path / "landing")), table, quarantine)

@@ -182,6 +182,15 @@ def test_short_lived_results_are_removed_and_others_stay(rows):
     assert {path.exists() for path in outside} == {True}
 
 
+def test_one_machine_needs_no_shared_folder(spark, rows, monkeypatch):
+    folders = [None]
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.skyledger.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folders[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", folders.append)
+    assert_same_rows(scratch.materialize(scratch.materialize(rows)), ROWS)
+    assert len(folders) == 2
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.skyledger.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
