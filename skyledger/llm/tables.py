@@ -32,26 +32,3 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     before = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
     rows_before = F.from_json(F.lit(str(list(before))), "array<long>")
     return ranged.withColumn(name, rows_before[part] + place % (1 << _ROW_BITS))
-
-
-def bounded_sample(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
-    """At most `most` rows, those whose keys hash lowest, whatever the partitioning.
-
-    A filter on the hash comes first, so that the rows sent to the final sort do not grow with the
-    number of tasks.
-    """
-    draw = F.xxhash64(*keys) / 2.0**64 + 0.5
-    share = (1.2 * most + 100) / max(rows.count(), 1)
-    return rows.where(draw <= share).orderBy(draw, *keys).limit(most)
-
-
-def agreed_labels(labels: DataFrame) -> DataFrame:
-    """One `doc_id` and `label`, 0 or 1, per document. Null and contradictory labels are ignored."""
-    return (
-        labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .drop("highest")
-    )
