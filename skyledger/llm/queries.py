@@ -6,14 +6,19 @@ toxic), `benchmark` (item_id, text) and `pages` (page_id, url). Every query cove
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.language_id import identify_languages
 from skyledger.llm.line_dedup import remove_repeated_lines
+from skyledger.llm.near_duplicates import near_duplicate_classes
 from skyledger.llm.packing import pack_pieces
+from skyledger.llm.personal_data import find_personal_data
+from skyledger.llm.quality_ranking import rank_quality
 from skyledger.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
 from skyledger.llm.tokenizing import token_pieces
+from skyledger.llm.toxicity import score_toxicity
 from skyledger.llm.url_templates import ALLOW, BLOCK, UrlRule, filter_urls
 from skyledger.sources.dataset import Dataset
 
@@ -29,6 +34,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
+QUALITY_CUTOFF = 0.3
+TOXICITY_CUTOFF = 0.5
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -55,6 +63,48 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All spans of personal data in each document, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", places)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long")
+
+    found = find_personal_data(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's learned quality. A fifth of the labels is held out for evaluation."""
+    docs = read_table(spark, sf_dir, "documents")
+    ranked = rank_quality(docs, _training_labels(spark, sf_dir, "quality"), cutoff=QUALITY_CUTOFF)
+    return ranked.select(*_prediction(QUALITY_CUTOFF), "strength")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A fifth of the labels is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_toxicity(docs, _training_labels(spark, sf_dir, "toxic"))
+    places = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return scored.select(*_prediction(TOXICITY_CUTOFF), F.concat_ws(",", places).alias("spans"))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by its text. A quarter of the documents is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, folds=4)
+    return identify_languages(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, sf_dir, "documents"))
@@ -91,3 +141,22 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         F.concat_ws(",", "failed_rules").alias("failed_rules"),
     )
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    labels = read_table(spark, sf_dir, "labels").where(~_in_fold(0, folds=5))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _prediction(cutoff: float) -> list[Column | str]:
+    predicted = (F.col("score") >= cutoff).cast("int")
+    return ["doc_id", _in_fold(0, folds=5).alias("held_out"), "score", predicted.alias("predicted")]
