@@ -38,6 +38,8 @@ class ChainCrf:
         seen_pairs = np.bincount(2 * tags[follows - 1] + tags[follows], minlength=4)
         present = chains.type_features >= 0
         types, features = np.nonzero(present)[0], chains.type_features[present]
+        prior = np.zeros(n_features + 5)
+        prior[-5] = np.log((tags.sum() + 1) / (len(tags) + 2))
 
         def unpack(values: np.ndarray) -> "ChainCrf":
             return cls(values[:-5], values[-5], values[-4:].reshape(2, 2))
@@ -47,10 +49,9 @@ class ChainCrf:
             by_type = np.bincount(chains.codes, tags - marginals, len(present))
             by_feature = np.bincount(features, by_type[types], n_features)
             slopes = [by_feature, [by_type.sum()], seen_pairs - expected_pairs]
-            return np.concatenate(slopes) - ridge * values
+            return np.concatenate(slopes) - ridge * (values - prior)
 
-        values = np.zeros(n_features + 5)
-        values[-5] = np.log((tags.sum() + 1) / (len(tags) + 2))
+        values = prior.copy()
         strides, last_signs = np.full(len(values), 0.2), np.zeros(len(values))
         for _ in range(steps):
             signs = np.sign(gradient(values))

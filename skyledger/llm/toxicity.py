@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import (
@@ -74,15 +74,9 @@ def score_toxicity(
     tagged = materialize(
         map_slices(texts, lambda rows: [rows["doc_id"], *tagger.tag(rows["text"])], _TAGGED_SCHEMA)
     )
-
-    evidence = [F.log1p(name).alias(name) for name in _SUMMARY] + [F.lit(1.0).alias("constant")]
     chosen = F.broadcast(bounded_sample(known, ["doc_id"], calibration_rows))
-    examples = tagged.join(chosen, "doc_id").select("doc_id", "label", *evidence).distinct()
-    _, targets, *columns = examples.orderBy(examples.columns).limit(calibration_rows).toArrow()
-    weights = fit_logistic(np.column_stack(columns), targets.to_numpy(), ridge=0.3)
-    log_odds = sum(term * weight for term, weight in zip(evidence, weights.tolist()))
-    can_be_toxic = (F.col("tokens") > 0) & F.lit(bool(targets.to_numpy().any()))
-    score = F.when(can_be_toxic, sigmoid(log_odds)).otherwise(0.0)
+    examples = tagged.join(chosen, "doc_id").select("doc_id", "label", *_SUMMARY).distinct()
+    score = _calibrated(examples.orderBy(examples.columns).limit(calibration_rows).toArrow())
     return tagged.select("doc_id", score.alias("score"), "spans")
 
 
@@ -148,6 +142,21 @@ class SpanTagger:
         ]
 
 
+def _calibrated(examples: pa.Table) -> Column:
+    """A logistic model of the label. It does not extrapolate beyond what the examples show."""
+    is_toxic = examples["label"].to_numpy()
+    if not is_toxic.any():
+        return F.lit(0.0)
+    seen = {name: np.log1p(examples[name].to_numpy()) for name in _SUMMARY}
+    centred = [values - values.mean() for values in seen.values()]
+    features = np.column_stack([np.ones(len(is_toxic)), *centred])
+    log_odds, *weights = fit_logistic(features, is_toxic, ridge=0.3).tolist()
+    for (name, values), weight in zip(seen.items(), weights):
+        in_range = F.least(F.greatest(F.log1p(name), F.lit(values.min())), F.lit(values.max()))
+        log_odds += weight * (in_range - float(values.mean()))
+    return F.when(F.col("tokens") > 0, sigmoid(log_odds)).otherwise(0.0)
+
+
 def _cues(words: Words) -> pa.Array:
     """All types as whole words, which end in a space, and then all their stems of each length."""
     plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OTHER_PUNCTUATION)
