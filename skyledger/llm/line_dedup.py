@@ -33,7 +33,10 @@ def remove_repeated_lines(
     that loses every line becomes empty. Rows that agree in id and text are one document and come
     out once. Null ids come last, and different texts under one id are ordered by their hash.
     """
-    return _rewritten(docs, min_chars, min_lines).select(_with_report().alias("row")).select("row.*")
+    row = F.col("row")
+    for name in ("text", "n_lines", "n_removed_lines", "removed_runs"):
+        row = row.withField(name, F.col("outcome")[name])
+    return _rewritten(docs, min_chars, min_lines).select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_lines(
@@ -124,10 +127,3 @@ def _outcome(text: Column, n_lines: Column, n_removed: Column, runs: Column) ->
         n_removed.cast("long").alias("n_removed_lines"),
         runs.alias("removed_runs"),
     )
-
-
-def _with_report() -> Column:
-    row = F.col("row")
-    for name in ("text", "n_lines", "n_removed_lines", "removed_runs"):
-        row = row.withField(name, F.col("outcome")[name])
-    return row

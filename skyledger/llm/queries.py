@@ -37,6 +37,48 @@ END_OF_DOCUMENT = 0
 QUALITY_CUTOFF = 0.3
 TOXICITY_CUTOFF = 0.5
 
+# What `benchmark_overlap` returns, in DuckDB's SQL.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)
+),
+items AS (SELECT *, least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0),
+ngrams AS (
+    SELECT id::VARCHAR AS item_id, width, unnest(list_transform(range(len(words) - width + 1),
+        lambda i: array_to_string(words[i + 1:i + width], ' '))) AS ngram
+    FROM items
+),
+places AS (
+    SELECT id, unnest(range(len(words))) AS place, unnest(words) AS word
+    FROM texts WHERE NOT is_item
+),
+ahead AS (
+    SELECT id, place,
+        list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+        AS words
+    FROM places
+),
+windows AS (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM ahead),
+hits AS (
+    SELECT id, item_id, unnest(range(place, place + windows.width)) AS place
+    FROM windows JOIN ngrams
+        ON windows.width = ngrams.width AND array_to_string(words[:windows.width], ' ') = ngram
+),
+totals AS (
+    SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(item_ids, '')) AS items_sha256,
+    totals.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the folder."""

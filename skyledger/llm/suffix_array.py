@@ -83,7 +83,8 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
     same_ranks = F.zip_with("ranks", "before.ranks", lambda own, other: own == other)
     levels = F.coalesce(F.array_size(F.filter(same_ranks, lambda same: same)), F.lit(0))
     differs_by = F.pow(F.lit(2), levels).cast("long")
-    track = F.struct(*(f"before.{name}" for name in KEY), (F.col("before.pos") - pos).alias("shift"))
+    shift = (F.col("before.pos") - pos).alias("shift")
+    track = F.struct(*(f"before.{name}" for name in KEY), shift)
     neighbours = suffixes.join(before, "slot", "left").select(
         *_PLACE,
         "symbol",
