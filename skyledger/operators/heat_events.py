@@ -4,11 +4,13 @@ The globe is cut into one-degree cells. Hot cell-days are linked to their hot ne
 date and to the same cell on the next date, and an event is a connected component of those links.
 
 An event can last for months, so spreading labels link by link would take as many shuffles. Instead
-the components are solved per block of days, and then the blocks are stitched together along their
-seams, `_FAN_IN` at a time. A task thus sees the cells of `_FAN_IN` days or seams at most, whatever
-the size of the table, and two passes cover eleven years.
+the components are solved in tiles of 64 days by 32 degrees. Only the links between the components
+of different tiles go on to the next, larger tiles, and three passes cover five years of the globe.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,6 @@ send_by_value(__name__)
 
 _ROWS, _COLUMNS = 181, 360
 _CELLS = _ROWS * _COLUMNS
-_FAN_IN = 64
 
 # Half of the links of a cell-day, as steps in (day, row, column). The others point back at it.
 _STEPS = ((0, 0, 1), (0, 1, -1), (0, 1, 0), (0, 1, 1), (1, 0, 0))
@@ -93,36 +94,45 @@ def _links(nodes: DataFrame) -> DataFrame:
     return candidates.join(nodes, "node", "left_semi")
 
 
+def _tile_sizes() -> Iterator[tuple[int, int]]:
+    """The days and degrees of ever larger tiles, each made of whole tiles of the size before."""
+    yield from ((64, 32), (256, 128))
+    yield from ((2048 * 32**level, 512) for level in count())
+
+
+def _tile(name: str, first_day: int, days: int, degrees: int) -> Column:
+    day, row, column = _coordinates(F.col(name))
+    return F.array(*map(F.floor, ((day - first_day) / days, row / degrees, column / degrees)))
+
+
 def _events_of(nodes: DataFrame) -> DataFrame:
     """Each node with its `event`: the least node that it is connected to."""
     first_day, last_day = nodes.agg(_day(F.min("node")), _day(F.max("node"))).fillna(0).first()
-
-    def offset(name: str) -> Column:
-        return _day(F.col(name)) - first_day
-
-    labels = nodes.withColumn("event", F.col("node"))
-    links = _links(nodes)
-    block_days = _FAN_IN
-    while True:
-        root_block, node_block = (F.floor(offset(name) / block_days) for name in ("root", "node"))
+    labels, links = nodes.withColumn("event", F.col("node")), _links(nodes)
+    for days, degrees in _tile_sizes():
+        links = materialize(links)
+        tile, other_tile = (_tile(end, first_day, days, degrees) for end in ("root", "node"))
         solved = materialize(
-            links.withColumn("block", root_block)
-            .groupBy("block")
+            links.where(tile == other_tile)
+            .withColumn("tile", tile)
+            .groupBy("tile")
             .applyInArrow(_least_connected, "node long, root long")
         )
-        merged = solved.where(root_block == node_block).withColumnRenamed("node", "event")
-        labels = labels.join(merged, "event", "left").select(
-            "node", F.coalesce("root", "event").alias("event")
-        )
-        if block_days > last_day - first_day:
+        labels = _with_roots(labels, "event", solved)
+        if degrees >= _COLUMNS and days > last_day - first_day:
             return labels
-        # A node on a block's first day has a root in that block and may have one in the previous.
-        links = solved.where(offset("node") % block_days == 0)
-        block_days *= _FAN_IN
+        across = links.where(tile != other_tile)
+        links = _with_roots(_with_roots(across, "root", solved), "node", solved).distinct()
+
+
+def _with_roots(rows: DataFrame, name: str, solved: DataFrame) -> DataFrame:
+    """Replace the nodes in one column by the least nodes of their components."""
+    joined = rows.join(solved.toDF(name, "least"), name, "left")
+    return joined.withColumn(name, F.coalesce("least", name)).drop("least")
 
 
 def _least_connected(links: pa.Table) -> pa.Table:
-    """Each node of one block's links with the least node that they connect it to."""
+    """Each node of one tile's links with the least node that they connect it to."""
     ends = np.concatenate([links["root"].to_numpy(), links["node"].to_numpy()])
     nodes, indices = np.unique(ends, return_inverse=True)
     left, right = indices.reshape(2, -1)

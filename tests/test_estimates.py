@@ -128,3 +128,18 @@ def test_events_are_joined_across_decades_and_the_date_line(spark):
     rows += [stored_row(day(0), high=120.0, location=101)]
     inputs = frame(spark, rows, STORED_SCHEMA), frame(spark, locations, LOCATION_SCHEMA)
     assert_same_rows(heat_events(*inputs), flood_filled_events(*inputs))
+
+
+def test_events_are_joined_across_the_seams_of_tiles(spark):
+    random = Random(5)
+    latitudes, longitudes = (5.5, 6.5, 36.5, 37.5, 38.5, 39.5), range(-180, 180)
+    places = enumerate(product(latitudes, map(float, longitudes)))
+    locations = [(number, *place, None, None) for number, place in places]
+    rows = [
+        stored_row(day(number), high=90.0, location=location)
+        for location, *_ in locations
+        for number in (0, 63, 64)
+        if random.random() < 0.45
+    ]
+    inputs = frame(spark, rows, STORED_SCHEMA), frame(spark, locations, LOCATION_SCHEMA)
+    assert_same_rows(heat_events(*inputs), flood_filled_events(*inputs))
