@@ -21,6 +21,10 @@ LEAD = "lead_days"
 # The measures that can be observed, with the column that holds the observation.
 OBSERVED = {HIGH: "observed_max", LOW: "observed_min", RAIN: "observed_rain"}
 
+# An infinite amount has no error, but it does tell that the day was wet.
+_ANY_RAIN = "any_rain"
+_OBSERVED_AS = {**OBSERVED, _ANY_RAIN: OBSERVED[RAIN]}
+
 
 def plausible_readings(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """The dated raw rows with `lead_days`, how far the date lies after the UTC day of the fetch."""
@@ -28,6 +32,7 @@ def plausible_readings(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         HIGH: F.when(~limits.bad_temperature(HIGH), F.col(HIGH)),
         LOW: F.when(~limits.bad_temperature(LOW), F.col(LOW)),
         RAIN: F.when(~limits.bad_rain(), finite(F.col(RAIN))),
+        _ANY_RAIN: F.when(~limits.bad_rain(), F.col(RAIN)),
         CHANCE: F.when(~limits.bad_chance(), F.col(CHANCE)),
     }
     lead = F.datediff(DATE, utc_date(F.col(FETCHED_AT)))
@@ -44,7 +49,7 @@ def observations(raw: DataFrame, measures: Sequence[str], limits: Limits = LIMIT
 
     def latest(name: str) -> Column:
         report = F.when(F.isnotnull(name), F.struct(FETCHED_AT, name))
-        return F.max(report)[name].alias(OBSERVED[name])
+        return F.max(report)[name].alias(_OBSERVED_AS[name])
 
     past = plausible_readings(raw, limits).where(F.col(LEAD) < 0)
     return past.groupBy(LOCATION, DATE).agg(*map(latest, measures))
@@ -66,7 +71,7 @@ def high_pairs(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
 
 def rain_pairs(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """The forecasts that have both a rain chance and an observed amount of rain."""
-    return verified_forecasts(raw, [RAIN], limits).dropna(subset=[CHANCE, OBSERVED[RAIN]])
+    return verified_forecasts(raw, [_ANY_RAIN], limits).dropna(subset=[CHANCE, OBSERVED[RAIN]])
 
 
 def errors_by_lead(raw: DataFrame, limits: Limits = LIMITS) -> DataFrame:
