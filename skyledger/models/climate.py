@@ -17,12 +17,17 @@ SHARES = tuple(f"{category.lower()}_share" for category in CATEGORIES)
 
 _GRID_STEPS = 25
 _RANDOM_STARTS = 20
-_MAX_PASSES = 100
+_PASSES_PER_START = 100
+_MAX_PASSES = 1_000
 
 # Refining ends once no more than this share of the locations would change cluster.
 _SETTLED = 0.005
 
 
+class UnsettledClustersError(RuntimeError):
+    """k-means did not converge."""
+
+
 def climate_clusters(
     weather: DataFrame, clusters: int = 5, min_days: int = 28, seed: int = 0
 ) -> DataFrame:
@@ -103,7 +108,7 @@ def _weighted_k_means(
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * distances(points[chosen]).min(axis=1)
     centres = points[chosen]
-    for _ in range(_MAX_PASSES):
+    for _ in range(_PASSES_PER_START):
         nearest = distances(centres).argmin(axis=1)
         members = weights * (nearest == np.unique(nearest)[:, None])
         previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
@@ -138,4 +143,4 @@ def _refine(profiles: DataFrame, centres: list[list[float]], clusters: int) -> l
             split = max(mixed, key=lambda each: each.size)
             centres.remove(split.mean)
             previous, centres = None, [*centres, split.least, split.greatest]
-    return centres
+    raise UnsettledClustersError(f"locations still change cluster after {_MAX_PASSES} passes")
