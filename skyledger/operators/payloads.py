@@ -31,9 +31,7 @@ FETCH = (PAYLOAD, LOCATION, FETCHED_AT)
 PAYLOAD_ORDER = (FETCHED_AT, PAYLOAD)
 
 # Elements are decoded as text, because one "n/a" would void a whole array of doubles.
-BODY_SCHEMA = "STRUCT<daily: STRUCT<{}>>".format(
-    ", ".join(f"`{name}`: ARRAY<STRING>" for name in FEED_COLUMNS)
-)
+_DAILY = "daily: STRUCT<{}>".format(", ".join(f"`{name}`: ARRAY<STRING>" for name in FEED_COLUMNS))
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -64,14 +62,12 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     """
     # A generator keeps the optimizer from copying the decoding into every later filter.
     decoded = select_required(payloads, PAYLOAD_COLUMNS).withColumn(
-        "decoded", F.explode(F.array(_decode(BODY_SCHEMA)))
+        "decoded", F.explode(F.array(_decode(_DAILY)))
     )
-    daily = F.get("decoded.answers", 0)["daily"]
+    daily = F.get("decoded.answers", 1)["daily"]
     times, *measures = arrays = [daily[name] for name in FEED_COLUMNS]
     # A body that does not fit the schema is read once more, for its syntax alone.
-    well_formed = _is_one_object(F.col("decoded")) | F.exists(
-        F.array(_decode("STRUCT<>")), _is_one_object
-    )
+    well_formed = _is_one_object(F.col("decoded")) | F.exists(F.array(_decode()), _is_one_object)
     faults = {
         **transport_faults(),
         "bad_json": ~well_formed,
@@ -133,21 +129,28 @@ def clean_payloads(accepted: DataFrame, rules: Rules = RULES) -> DataFrame:
     return finish_days(parsed, [*FETCH, "day_index"], rules)
 
 
-def _decode(schema: str) -> Column:
-    """Decode the body inside an envelope.
+def _decode(*members: str) -> Column:
+    """Decode these members of the body, as the middle of an array between two seals.
 
-    Spark stops reading after the first JSON value. The envelope makes it read on, so that text
-    after a complete object is noticed.
+    Spark stops reading after the first JSON value. The array makes it read on, so that text after a
+    complete object is noticed. The seals hold the body's hash, which no body can contain, so one
+    that closes the array early or opens another cannot stand in for them.
     """
-    envelope = F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}'))
-    layout = f"answers ARRAY<{schema}>, complete BOOLEAN, unreadable STRING"
+    seal = F.concat(F.lit('{"seal":"'), _seal(), F.lit('"}'))
+    envelope = F.concat(F.lit('{"answers":['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
+    answer = ", ".join(["seal: STRING", *members])
+    layout = f"answers ARRAY<STRUCT<{answer}>>, unreadable STRING"
     return F.from_json(envelope, layout, _STRICT_JSON)
 
 
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
 def _is_one_object(decoded: Column) -> Column:
-    answers = decoded["answers"]
-    read_to_the_end = decoded["unreadable"].isNull() & decoded["complete"]
-    return holds(read_to_the_end & (F.size(answers) == 1) & F.get(answers, 0).isNotNull())
+    before, body, after = (F.get(decoded["answers"], index) for index in range(3))
+    sealed = (before["seal"] == _seal()) & (after["seal"] == before["seal"])
+    return holds(decoded["unreadable"].isNull() & sealed & body.isNotNull())
 
 
 def _element_number(text: Column) -> Column:
