@@ -5,21 +5,22 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import day_label, day_list
-from skyledger.functions.numbers import amount_text, exact_sum
+from skyledger.functions.numbers import amount_text, from_hundredths, hundredths
 from skyledger.functions.rules import RULES, Rules
-from skyledger.operators.days import days_where
-from skyledger.operators.groups import top_rows
+from skyledger.operators.days import days_where, without_nan
+from skyledger.operators.groups import Crowding, top_rows
 from skyledger.operators.matches import DATES_SHOWN, RULE, rule_matches
-from skyledger.operators.outdoors import longest_good_streaks, top_outdoor_days
+from skyledger.operators.outdoors import outdoor_highlights
 from skyledger.schema import DATE, LOCATION, RAIN
 
-AUDIENCES = ("traffic", "agriculture", "tourism")
+AUDIENCES = TRAFFIC, AGRICULTURE, TOURISM = ("traffic", "agriculture", "tourism")
+
+_BEST_DAYS_SHOWN = 3
 
 
 @dataclass(frozen=True)
@@ -64,123 +65,144 @@ def traffic_advisories(
     weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
 ) -> DataFrame:
     """Up to four lines per location: risky days, best days, wet roads and heat."""
-    dated_lines = {
-        "traffic_risk": (1, wording.traffic_risk),
-        "best_commute": (2, wording.best_commute),
-        "wet_road": (3, wording.wet_road),
-    }
-    heat = days_where(weather, rules.heat()).groupBy(LOCATION).count()
-    return _for_audience(
-        "traffic",
-        _earliest_date_lines(weather, dated_lines, rules),
-        _lines(heat, _line(4, wording.heat, F.col("count"), wording.heat_detail)),
-    )
+    heat = days_where(weather, rules.heat()).groupBy(LOCATION).agg(F.count("*").alias("heat_days"))
+    dated = _earliest_date_lines(weather, _commuting_headings(wording), rules)
+    return dated.unionByName(_lines(heat, _heat_line(wording)))
 
 
 def agriculture_advisories(
     weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
 ) -> DataFrame:
     """Two or three lines per location: frost, rainfall and, if there are any, planting days."""
-    totals = weather.groupBy(LOCATION).agg(exact_sum(F.col(RAIN)).alias("rainfall"))
-    season = totals.join(_all_dates(weather, "frost", rules), LOCATION, "left")
-    frosts, rainfall = F.col("dates"), F.col("rainfall")
-    no_frost = _line(1, wording.no_frost, wording.no_frost_detail.format(rules.frost_below))
-    frost_line = F.when(frosts.isNull(), no_frost).otherwise(_line(1, wording.frost, frosts))
-    enough_rain = rules.good_rainfall(rainfall)
-    rain_label = F.when(enough_rain, wording.good_rainfall).otherwise(wording.low_rainfall)
-    rain_line = _line(2, rain_label, amount_text(rainfall), wording.rainfall_detail)
-    return _for_audience(
-        "agriculture",
-        _lines(season, frost_line, rain_line),
-        _earliest_date_lines(weather, {"planting": (3, wording.planting)}, rules),
-    )
+    season = _lines(_season(weather, rules), *_farming_lines(rules, wording))
+    return season.unionByName(_earliest_date_lines(weather, _planting_heading(wording), rules))
 
 
 def tourism_advisories(
-    weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
+    weather: DataFrame,
+    rules: Rules = RULES,
+    wording: Wording = WORDING,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
     """Up to five lines per location: three about its best days, days to avoid and its streak."""
-    best = top_outdoor_days(weather, rules=rules).groupBy(LOCATION).agg(_ranked_dates("day_rank"))
-    streaks = longest_good_streaks(weather, rules).where(F.col("streak_days") > 0)
-    dates, streak_detail = F.col("dates"), wording.streak_detail.format(rules.good_from_score)
-    indoors = {"avoid": (4, wording.indoors)}
-    return _for_audience(
-        "tourism",
-        _lines(
-            best,
-            _line(1, wording.sights, dates, wording.sights_detail.format(rules.ideal_from_score)),
-            _line(2, wording.parks, dates, wording.parks_detail),
-            _line(3, wording.airports, wording.airports_detail),
-        ),
-        _earliest_date_lines(weather, indoors, rules, wording.indoors_detail),
-        _lines(streaks, _line(5, wording.streak, F.col("streak_days"), streak_detail)),
+    crowding = crowding or Crowding.of(weather, [LOCATION])
+    best, avoid, streak = F.col("best_dates"), F.col("avoid_dates"), F.col("streak_days")
+    sights_detail = wording.sights_detail.format(rules.ideal_from_score)
+    streak_detail = wording.streak_detail.format(rules.good_from_score)
+
+    def line(found: Column, seq: int, label: str, *detail: Column | str) -> Column:
+        return F.when(found > 0, _line(TOURISM, seq, label, *detail))
+
+    return _lines(
+        outdoor_highlights(weather, _BEST_DAYS_SHOWN, DATES_SHOWN["avoid"], rules, crowding),
+        line(F.size(best), 1, wording.sights, day_list(best), sights_detail),
+        line(F.size(best), 2, wording.parks, day_list(best), wording.parks_detail),
+        line(F.size(best), 3, wording.airports, wording.airports_detail),
+        line(F.size(avoid), 4, wording.indoors, day_list(avoid), wording.indoors_detail),
+        line(streak, 5, wording.streak, streak, streak_detail),
     )
 
 
 def all_advisories(
-    weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
+    weather: DataFrame,
+    rules: Rules = RULES,
+    wording: Wording = WORDING,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
-    """The lines of all three audiences in one table."""
+    """The lines of all three audiences in one table, from three passes that they share."""
+    headings = _commuting_headings(wording) | _planting_heading(wording)
     return (
-        traffic_advisories(weather, rules, wording)
-        .unionByName(agriculture_advisories(weather, rules, wording))
-        .unionByName(tourism_advisories(weather, rules, wording))
+        _lines(_season(weather, rules), _heat_line(wording), *_farming_lines(rules, wording))
+        .unionByName(_earliest_date_lines(weather, headings, rules))
+        .unionByName(tourism_advisories(weather, rules, wording, crowding))
     )
 
 
-def _line(seq: int, label: Column | str, *detail: Column | str) -> Column:
-    text = F.concat(*(F.lit(part).cast("string") for part in detail))
-    return F.struct(F.lit(seq).alias("seq"), F.lit(label).alias("label"), text.alias("detail"))
+def _commuting_headings(wording: Wording) -> dict[str, tuple[str, int, str]]:
+    return {
+        "traffic_risk": (TRAFFIC, 1, wording.traffic_risk),
+        "best_commute": (TRAFFIC, 2, wording.best_commute),
+        "wet_road": (TRAFFIC, 3, wording.wet_road),
+    }
 
 
-def _lines(per_location: DataFrame, *lines: Column) -> DataFrame:
-    return per_location.select(LOCATION, F.inline(F.array(*lines)))
+def _planting_heading(wording: Wording) -> dict[str, tuple[str, int, str]]:
+    return {"planting": (AGRICULTURE, 3, wording.planting)}
+
+
+def _heat_line(wording: Wording) -> Column:
+    days = F.col("heat_days")
+    return F.when(days > 0, _line(TRAFFIC, 4, wording.heat, days, wording.heat_detail))
 
 
-def _for_audience(audience: str, *parts: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts).select(
-        LOCATION, F.lit(audience).alias("audience"), "seq", "label", "detail"
+def _farming_lines(rules: Rules, wording: Wording) -> list[Column]:
+    frosts, rainfall = F.col("frosts"), F.col("rainfall")
+    no_frost_detail = wording.no_frost_detail.format(rules.frost_below)
+    no_frost = _line(AGRICULTURE, 1, wording.no_frost, no_frost_detail)
+    enough_rain = rules.good_rainfall(rainfall)
+    rain_label = F.when(enough_rain, wording.good_rainfall).otherwise(wording.low_rainfall)
+    return [
+        F.when(frosts == "", no_frost).otherwise(_line(AGRICULTURE, 1, wording.frost, frosts)),
+        _line(AGRICULTURE, 2, rain_label, amount_text(rainfall), wording.rainfall_detail),
+    ]
+
+
+def _line(audience: str, seq: int, label: Column | str, *detail: Column | str) -> Column:
+    return F.struct(
+        F.lit(audience).alias("audience"),
+        F.lit(seq).alias("seq"),
+        F.lit(label).alias("label"),
+        F.concat(*(F.lit(part).cast("string") for part in detail)).alias("detail"),
     )
 
 
-def _ranked_dates(rank: str) -> Column:
-    """Aggregate over the few rows that `top_rows` kept: their dates as text, in rank order."""
-    return day_list(F.sort_array(F.collect_list(F.struct(rank, DATE)))[DATE]).alias("dates")
+def _lines(per_location: DataFrame, *lines: Column) -> DataFrame:
+    """One row for each of these lines that is not null."""
+    return per_location.select(LOCATION, F.inline(F.array(*lines))).where(F.isnotnull("seq"))
 
 
 def _earliest_date_lines(
-    weather: DataFrame, lines: Mapping[str, tuple[int, str]], rules: Rules, suffix: str = ""
+    weather: DataFrame, headings: Mapping[str, tuple[str, int, str]], rules: Rules
 ) -> DataFrame:
-    """For each rule that a location meets, its line (seq, label) naming the earliest dates."""
+    """For each rule that a location meets, a line (audience, seq, label) of its earliest dates."""
 
     def by_rule(values: Mapping[str, Column | int]) -> Column:
-        return F.coalesce(*(F.when(F.col(RULE) == name, values[name]) for name in lines))
+        return F.coalesce(*(F.when(F.col(RULE) == name, values[name]) for name in headings))
 
-    matches = rule_matches(weather, list(lines), rules).select(LOCATION, RULE, DATE)
-    most = max(DATES_SHOWN[name] for name in lines)
+    matches = rule_matches(weather, list(headings), rules).select(LOCATION, RULE, DATE)
+    most = max(DATES_SHOWN[name] for name in headings)
     listed = (
         top_rows(matches, [LOCATION, RULE], [DATE], most, "match_no")
         .where(F.col("match_no") <= by_rule(DATES_SHOWN))
         .groupBy(LOCATION, RULE)
-        .agg(_ranked_dates("match_no"))
+        .agg(day_list(F.sort_array(F.collect_list(DATE))).alias("dates"))
     )
-    texts = {name: _line(*heading, F.col("dates"), suffix) for name, heading in lines.items()}
+    texts = {name: _line(*heading, F.col("dates")) for name, heading in headings.items()}
     return _lines(listed, by_rule(texts))
 
 
-def _all_dates(weather: DataFrame, rule: str, rules: Rules) -> DataFrame:
-    """Per location, the dates of all rows that meet a rule, as text.
+def _season(weather: DataFrame, rules: Rules) -> DataFrame:
+    """Per location: its `rainfall`, its `heat_days`, and the dates of all `frosts` as text.
 
     Repeats are counted first, so the collected list has at most one entry per calendar day.
     """
-    days = F.sort_array(F.collect_list(F.struct(DATE, F.col("count").cast("int").alias("copies"))))
+    frost = F.when(F.isnotnull(DATE), F.struct(DATE, F.col("copies").cast("int").alias("copies")))
     listed = F.transform(
-        days, lambda day: F.repeat(F.concat(F.lit(", "), day_label(day[DATE])), day["copies"])
+        F.sort_array(F.collect_list(frost)),
+        lambda day: F.repeat(F.concat(F.lit(", "), day_label(day[DATE])), day["copies"]),
     )
     return (
-        rule_matches(weather, [rule], rules)
-        .groupBy(LOCATION, DATE)
-        .count()
+        without_nan(weather)
+        .groupBy(LOCATION, F.when(rules.frost(), F.col(DATE)).alias(DATE))
+        .agg(
+            F.count("*").alias("copies"),
+            F.sum(hundredths(F.col(RAIN))).alias("rain"),
+            F.count_if(rules.heat()).alias("heat_days"),
+        )
         .groupBy(LOCATION)
-        .agg(F.substr(F.array_join(listed, ""), F.lit(len(", ") + 1)).alias("dates"))
+        .agg(
+            F.substr(F.array_join(listed, ""), F.lit(len(", ") + 1)).alias("frosts"),
+            from_hundredths(F.coalesce(F.sum("rain"), F.lit(0.0))).alias("rainfall"),
+            F.sum("heat_days").alias("heat_days"),
+        )
     )

@@ -1,6 +1,6 @@
 """Outdoor scores, and the best days, streaks and places that follow from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import holds
@@ -36,18 +36,9 @@ def longest_good_streaks(weather: DataFrame, rules: Rules = RULES) -> DataFrame:
 
     A worse or unscored row ends a run, a calendar gap does not. Without a run the length is 0.
     """
-    # The columns after these cannot change the order of good and other rows.
-    order = [DATE, HIGH, LOW, CHANCE]
-    # Undated rows sort last, so counting them as not good cuts no run and keeps their location.
-    good = holds(rules.good()) & F.isnotnull(DATE)
-    rows = without_nan(weather).select(LOCATION, *order, good.alias("good"))
-
-    def number_runs(part: DataFrame, series: Series) -> DataFrame:
-        return series.sum_before(part, "run", (~F.col("good")).cast("int"))
-
     good_date = F.when(F.col("good"), F.col(DATE))
     runs = (
-        along_series(rows, [LOCATION], order, number_runs, Crowding.of(weather, [LOCATION]))
+        _with_runs(weather, rules, Crowding.of(weather, [LOCATION]))
         .groupBy(LOCATION, "run")
         .agg(
             F.count(good_date).alias("streak_days"),
@@ -58,6 +49,46 @@ def longest_good_streaks(weather: DataFrame, rules: Rules = RULES) -> DataFrame:
     return first_row(runs, [LOCATION], [F.desc("streak_days"), "run"]).drop("run")
 
 
+def outdoor_highlights(
+    weather: DataFrame, best: int, avoid: int, rules: Rules, crowding: Crowding
+) -> DataFrame:
+    """Per location, from one ordered pass: `best_dates`, `avoid_dates` and `streak_days`.
+
+    These are the dates of the `top_outdoor_days`, the earliest days to avoid, and the length of the
+    longest good streak or null. Locations with none of them are left out.
+    """
+    topic, count = F.col("topic"), F.col("count")
+
+    def entry(name: str, applies: Column, rank: Column, day: Column) -> Column:
+        fields = F.lit(name).alias("topic"), rank.cast("long").alias("rank"), day.alias(DATE)
+        return F.when(applies & F.isnotnull(DATE), F.struct(*fields))
+
+    def dates(name: str, most: int) -> Column:
+        shown = F.least(count, F.lit(most)).cast("int").alias("shown")
+        ranked = F.sort_array(F.collect_list(F.when(topic == name, F.struct("nth", DATE, shown))))
+        copies = F.transform(ranked, lambda day: F.array_repeat(day[DATE], day["shown"]))
+        return F.slice(F.flatten(copies), 1, most).alias(f"{name}_dates")
+
+    entries = F.array(
+        entry("best", rules.ideal(), -rules.outdoor_score(), F.col(DATE)),
+        entry("avoid", rules.avoid(), F.lit(0), F.col(DATE)),
+        entry("streak", F.col("good"), F.col("run"), F.lit(None).cast("date")),
+    )
+    tallies = (
+        _with_runs(weather, rules, crowding)
+        .select(LOCATION, F.inline(entries))
+        .where(topic.isNotNull())
+        .groupBy(LOCATION, topic, "rank", DATE)
+        .count()
+    )
+    streak = F.when(topic == "streak", count)
+    return (
+        top_rows(tallies, [LOCATION, "topic"], [-streak, "rank", DATE], max(best, avoid), "nth")
+        .groupBy(LOCATION)
+        .agg(dates("best", best), dates("avoid", avoid), F.max(streak).alias("streak_days"))
+    )
+
+
 def best_destinations(
     weather: DataFrame, locations: DataFrame, count: int = 3, rules: Rules = RULES
 ) -> DataFrame:
@@ -74,6 +105,20 @@ def best_destinations(
     )
 
 
+def _with_runs(weather: DataFrame, rules: Rules, crowding: Crowding) -> DataFrame:
+    """The rows with whether they are `good`, and a `run` number that adjacent good ones share."""
+    # The columns after these cannot change the order of good and other rows.
+    order = [DATE, HIGH, LOW, CHANCE]
+    # Undated rows sort last, so counting them as not good cuts no run and keeps their location.
+    good = holds(rules.good()) & F.isnotnull(DATE)
+    rows = without_nan(weather).select(LOCATION, *order, good.alias("good"))
+
+    def number_runs(part: DataFrame, series: Series) -> DataFrame:
+        return series.sum_before(part, "run", (~F.col("good")).cast("int"))
+
+    return along_series(rows, [LOCATION], order, number_runs, crowding)
+
+
 def _ideal_days(weather: DataFrame, rules: Rules) -> DataFrame:
     ideal = dated_days(weather).where(rules.ideal())
     return ideal.select(LOCATION, DATE, rules.outdoor_score().alias(SCORE))
