@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from skyledger.cli.options import Invocation
 from skyledger.files import SharedPath
 from skyledger.jobs import load, maintenance, training
+from skyledger.jobs.daily import publish_run
 from skyledger.jobs.dashboard import Dashboard
-from skyledger.jobs.etl import run_etl
+from skyledger.jobs.etl import EtlRun, run_etl
 from skyledger.jobs.extract import fetch_forecasts, fetch_report
 from skyledger.jobs.validate import validate
 from skyledger.operators.days import with_stored_types
 from skyledger.plans.catalog import all_queries
 from skyledger.schema import REQUEST_SCHEMA
 from skyledger.sources.landing import read_payloads
-from skyledger.sources.parquet import VersionedFolder
+from skyledger.sources.versions import VersionedFolder
 from skyledger.streaming import forecasts, monitors
 from skyledger.streaming.ingest import ingest_payloads
 from skyledger.streaming.polling import poll_forecasts
@@ -28,6 +29,7 @@ _STORE = "jdbc-table jdbc-properties single-site"
 _PLACES = "locations at tasks"
 _LIMITS = "expected-rows exact-rows"
 _STREAM = "every files-per-batch"
+_ETL = f"format endpoint {_PLACES} label output strict rules {_LIMITS} {_STORE}"
 
 # How the text of a --set value becomes each type of query parameter.
 _PARSERS = {
@@ -66,38 +68,25 @@ def _extract(run: Invocation) -> None:
     fetch_report(run.locations(), _fetch(run)).groupBy("outcome").count().show()
 
 
-@_command(
-    "etl",
-    "payloads table quarantine run-log",
-    f"format endpoint {_PLACES} label output strict rules {_LIMITS} {_STORE}",
-)
+@_command("etl", "payloads table quarantine run-log", _ETL)
 def _etl(run: Invocation) -> None:
-    """Clean and load landed payloads, or a fresh fetch from --endpoint, then validate the table."""
-    options = run.options
+    """Clean and load new landed payloads, or a fresh fetch from --endpoint, then validate."""
+    _deliver(run, _run_etl(run).summary)
 
-    def extract() -> DataFrame:
-        if options.endpoint:
-            return _fetch(run)
-        return read_payloads(run.spark, options.payloads, options.format)
 
-    result = run_etl(
-        extract,
-        run.store(options.table),
-        run.quarantine(),
-        SharedPath(run.spark, options.run_log),
-        label=options.label,
-        rules=run.rules(),
-        limits=run.limits(),
-        strict=options.strict,
-    )
-    _deliver(run, result.summary)
+@_command("daily", "payloads table quarantine run-log dashboard", f"today {_ETL}")
+def _daily(run: Invocation) -> None:
+    """Run etl, bring the dashboard up to date, and report whose advice has changed."""
+    options = run.options
+    table, dashboard = run.store(options.table), Dashboard(run.spark, options.dashboard)
+    today = options.today or date.today()
+    _deliver(run, publish_run(_run_etl(run), table, dashboard, today, run.rules()))
 
 
-@_command("load", "raw table quarantine", f"label rules {_STORE}")
+@_command("load", "raw table quarantine", f"rules {_STORE}")
 def _load(run: Invocation) -> None:
     """Clean raw batches and append the dates that the table lacks."""
-    table = run.store(run.options.table)
-    load.load_batches(_raw(run), table, run.quarantine(), run.options.label, run.rules())
+    load.load_batches(_raw(run), run.store(run.options.table), run.quarantine(), run.rules())
 
 
 @_command("gated-load", "raw table quarantine", f"output rules {_LIMITS} {_STORE}")
@@ -132,6 +121,14 @@ def _dashboard(run: Invocation) -> None:
     Dashboard(run.spark, options.output).refresh(stores, options.today or date.today(), run.rules())
 
 
+@_command("filter", "dashboard", "category start-pos end-pos output")
+def _filter(run: Invocation) -> None:
+    """Give every location's charts under one filter setting, from the published dashboard."""
+    options = run.options
+    dashboard = Dashboard(run.spark, options.dashboard)
+    _deliver(run, dashboard.filtered_charts(options.category, options.start_pos, options.end_pos))
+
+
 @_command("merge", "fallback table quarantine", _STORE)
 def _merge(run: Invocation) -> None:
     """Append the days that only the fallback store has to the table."""
@@ -177,18 +174,24 @@ def _train_high_fill(run: Invocation) -> None:
     training.train_high_fill(_raw(run), _models(run))
 
 
-@_command("stream-poll", "endpoint payloads table quarantine checkpoint", f"{_PLACES} every rules")
+@_command(
+    "stream-poll",
+    "endpoint payloads table quarantine checkpoint",
+    f"{_PLACES} every rules {_STORE}",
+)
 def _stream_poll(run: Invocation) -> None:
     """Fetch and load all locations once per UTC day."""
-    landing, table = run.parquet(run.options.payloads), run.parquet(run.options.table)
-    targets = (landing, table, run.quarantine())
-    poll_forecasts(run.locations, run.service(), *targets, run.progress(), rules=run.rules())
+    targets = (run.parquet(run.options.payloads), run.store(run.options.table), run.quarantine())
+    service = run.service()
+    poll_forecasts(run.locations, lambda _: service, *targets, run.progress(), rules=run.rules())
 
 
-@_command("stream-ingest", "payloads table quarantine checkpoint", f"format {_STREAM} rules")
+@_command(
+    "stream-ingest", "payloads table quarantine checkpoint", f"format {_STREAM} rules {_STORE}"
+)
 def _stream_ingest(run: Invocation) -> None:
-    """Load payloads into a Parquet table as they land."""
-    table = run.parquet(run.options.table)
+    """Load payloads into the table as they land."""
+    table = run.store(run.options.table)
     ingest_payloads(run.payload_stream(), table, run.quarantine(), run.progress(), run.rules())
 
 
@@ -215,22 +218,23 @@ def _stream_health(run: Invocation) -> None:
 def _stream_quality(run: Invocation) -> None:
     """Keep the quality counters of a growing Parquet table current."""
     monitor = monitors.QualityMonitor(run.spark, run.options.output, run.limits())
-    monitor.follow(_appended_days(run), run.progress())
+    monitor.follow(run.parquet(run.options.table), run.progress(), run.options.files_per_batch)
 
 
 @_command("stream-kpis", "table output checkpoint", _STREAM)
 def _stream_kpis(run: Invocation) -> None:
     """Keep the KPI cards of a growing Parquet table current."""
-    monitors.track_kpis(_appended_days(run), run.options.output, run.progress())
+    store, options = run.parquet(run.options.table), run.options
+    monitors.track_kpis(store, options.output, run.progress(), options.files_per_batch)
 
 
-@_command("stream-views", "requests table output checkpoint", f"{_STREAM} {_STORE}")
+@_command("stream-views", "requests table output checkpoint", f"refresh {_STREAM} {_STORE}")
 def _stream_views(run: Invocation) -> None:
     """Answer dashboard filter requests as they land."""
     options = run.options
     requests = run.parquet(options.requests, REQUEST_SCHEMA).stream(options.files_per_batch)
     weather = with_stored_types(run.store(options.table).read())
-    serve_views(requests, weather, run.parquet(options.output), run.progress())
+    serve_views(requests, weather, run.parquet(options.output), run.progress(), options.refresh)
 
 
 @_command("query", "data name", "set output")
@@ -256,8 +260,16 @@ def _raw(run: Invocation) -> DataFrame:
     return run.parquet(run.options.raw).read()
 
 
-def _appended_days(run: Invocation) -> DataFrame:
-    return run.parquet(run.options.table).stream(run.options.files_per_batch)
+def _run_etl(run: Invocation) -> EtlRun:
+    options = run.options
+
+    def extract() -> DataFrame:
+        if options.endpoint:
+            return _fetch(run)
+        return read_payloads(run.spark, options.payloads, options.format)
+
+    targets = (run.store(options.table), run.quarantine(), SharedPath(run.spark, options.run_log))
+    return run_etl(extract, *targets, run.rules(), run.limits(), options.strict)
 
 
 def _models(run: Invocation) -> VersionedFolder:

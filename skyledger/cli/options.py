@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.rules import Limits, Rules
 from skyledger.jobs.maintenance import ROWS_PER_FILE
+from skyledger.jobs.quarantine import Quarantine
+from skyledger.operators.views import ALL_CATEGORIES
 from skyledger.plans.catalog import all_queries
 from skyledger.schema import LOCATION_SCHEMA
 from skyledger.sources.jdbc import JdbcTable
@@ -17,7 +19,7 @@ from skyledger.sources.landing import FILE_FORMATS, stream_payloads
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.service import HttpService
 from skyledger.sources.table import SingleSiteTable, Table
-from skyledger.streaming.progress import Progress
+from skyledger.streaming.progress import FILES_PER_BATCH, Progress
 
 SINGLE_SITE_ID = 1
 
@@ -47,7 +49,12 @@ OPTIONS = {
     "quarantine": {"help": "folder for the rows that are set aside"},
     "run-log": {"help": "folder with one entry per run"},
     "output": {"help": "folder for the results"},
-    "label": {"help": "a name for this load; a rerun under the same name stores nothing twice"},
+    "dashboard": {"help": "folder of the published dashboard"},
+    "category": {"default": ALL_CATEGORIES, "help": "the weather category to show"},
+    "start-pos": {"type": int, "help": "the first row position to show, from 0"},
+    "end-pos": {"type": int, "help": "the last row position to show"},
+    "refresh": {"action": "store_true", "help": "take a new snapshot of the table first"},
+    "label": {"help": "a name for this fetch; a rerun under it asks only for places it lacks"},
     "rules": {"type": json_file, "help": "JSON file with thresholds that replace the defaults"},
     "expected-rows": {"type": int, "default": Limits.expected_rows, "help": "rows per location"},
     "exact-rows": {"action": "store_true", "help": "more rows than expected fail the check too"},
@@ -60,7 +67,7 @@ OPTIONS = {
     "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the largest file to write"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "files-per-batch": {"type": int, "help": "the most files to take in one micro-batch"},
+    "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "files per micro-batch"},
     "data": {"help": "folder with the input tables under their usual names"},
     "name": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "set": {"action": "append", "metavar": "KEY=VALUE", "help": "a parameter of the query"},
@@ -87,9 +94,9 @@ class Invocation:
             table = self.parquet(address)
         return SingleSiteTable(table, SINGLE_SITE_ID) if options.single_site else table
 
-    def quarantine(self) -> ParquetTable:
+    def quarantine(self) -> Quarantine:
         """Where rows are set aside."""
-        return self.parquet(self.options.quarantine)
+        return Quarantine(self.spark, self.options.quarantine)
 
     def locations(self) -> DataFrame:
         """The places to fetch."""

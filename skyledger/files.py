@@ -1,6 +1,7 @@
 """Paths on whatever file system the Spark session can reach, through its Hadoop client."""
 
 import re
+import time
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PARTITION = r"[^_.][^=]*=.*"
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -44,6 +47,28 @@ class SharedPath:
         found = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in found if re.fullmatch(pattern, name))
 
+    def entries(self) -> int:
+        """How many files and folders lie directly in this folder; 0 if it does not exist."""
+        system, path = self._resolve()
+        return len(system.listStatus(path)) if system.isDirectory(path) else 0
+
+    def data_files(self) -> list[str]:
+        """The relative paths of the visible files here and in partition folders below."""
+        found = []
+        for name in self.names():
+            if re.fullmatch(_PARTITION, name):
+                found += [f"{name}/{file}" for file in (self / name).data_files()]
+            else:
+                found.append(name)
+        return found
+
+    def partition_columns(self) -> list[str]:
+        """The columns that name the nested `column=value` folders with data, outermost first."""
+        for name in self.names(_PARTITION):
+            if (self / name).data_files():
+                return [name.partition("=")[0], *(self / name).partition_columns()]
+        return []
+
     def rename(self, target: "SharedPath") -> None:
         """Give this file or folder a name that must not be taken yet."""
         system, path = self._resolve()
@@ -73,6 +98,20 @@ class OwnFolder(SharedPath):
     def __init__(self, parent: SharedPath, prefix: str):
         super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").uri)
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        """Whatever the block has not published under another name goes."""
+        self.discard()
+
+    def date_files_by_name(self) -> None:
+        """Date the files a second apart, so that a stream takes them in order of name."""
+        now = int(time.time())
+        for age, name in enumerate(reversed(self.names())):
+            system, path = (self / name)._resolve()
+            system.setTimes(path, 1000 * (now - age), -1)
+
     def discard(self) -> None:
         """Remove the folder now."""
         system, path = self._resolve()

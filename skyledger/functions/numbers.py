@@ -64,7 +64,12 @@ def amount_text(value: Column) -> Column:
     return F.regexp_replace(F.format_string("%.2f", value), "0$", "")
 
 
+def midpoint(low: Column, high: Column) -> Column:
+    """The mean of two values, which neither overflows nor underflows."""
+    return F.when(low == high, low).otherwise(low / 2 + high / 2)
+
+
 def sorted_median(values: Column) -> Column:
     """The median of a sorted array without nulls; null if it is empty."""
     size = F.size(values)
-    return F.get(values, F.shiftright(size - 1, 1)) / 2 + F.get(values, F.shiftright(size, 1)) / 2
+    return midpoint(F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from skyledger.files import write_and_read
 from skyledger.functions.rules import RULES, Rules
 from skyledger.operators.advisories import AUDIENCES, WORDING, Wording, all_advisories
-from skyledger.operators.charts import with_chart_columns
+from skyledger.operators.charts import chart_traces, with_chart_columns
 from skyledger.operators.days import with_positions
+from skyledger.operators.groups import Crowding
 from skyledger.operators.kpis import DAY_COUNTS, category_mix, header_labels, location_kpis
+from skyledger.operators.views import ALL_CATEGORIES, filter_series
 from skyledger.schema import CATEGORY, LOCATION, STORED_COLUMNS
 from skyledger.session import concurrently
-from skyledger.sources.failover import read_first_available
-from skyledger.sources.parquet import VersionedFolder
+from skyledger.sources.failover import from_first_available
 from skyledger.sources.table import Readable
+from skyledger.sources.versions import VersionedFolder
 
 
 class Dashboard(VersionedFolder):
@@ -40,23 +43,40 @@ class Dashboard(VersionedFolder):
         The series is written first and the rest is computed from it, so all tables show one state
         of the store even if it is being loaded meanwhile.
         """
-        served = read_first_available(stores)
-        ordered = with_positions(served.days).sortWithinPartitions(LOCATION, "pos")
-        with self.new_version() as version:
-            series = write_and_read(with_chart_columns(ordered, today), version / "series")
-            weather = series.select(*STORED_COLUMNS)
-            headers = {**header_labels(today), "store_name": F.lit(served.store_name)}
-
-            def write(name: str, table: DataFrame) -> None:
-                table.write.parquet((version / name).uri)
-
-            concurrently(
-                self.spark,
-                lambda: write("kpis", location_kpis(weather, today).withColumns(headers)),
-                lambda: write("advisories", all_advisories(weather, rules, wording)),
-                lambda: write("category_mix", category_mix(weather)),
-            )
-        return served.store_name
+
+        def publish(store_name: str, days: DataFrame) -> str:
+            crowding = Crowding.of(days, [LOCATION])
+            ordered = with_positions(days, crowding).sortWithinPartitions(LOCATION, "pos")
+            headers = {**header_labels(today), "store_name": F.lit(store_name)}
+            with self.new_version() as version:
+                series = write_and_read(with_chart_columns(ordered, today), version / "series")
+                weather = series.select(*STORED_COLUMNS)
+                tables = {
+                    "kpis": location_kpis(weather, today).withColumns(headers),
+                    "advisories": all_advisories(weather, rules, wording, crowding),
+                    "category_mix": category_mix(weather),
+                }
+                writes = [
+                    partial(table.write.parquet, (version / name).uri)
+                    for name, table in tables.items()
+                ]
+                concurrently(self.spark, *writes)
+            return store_name
+
+        return from_first_available(stores, publish)
+
+    def filtered_charts(
+        self,
+        category: str = ALL_CATEGORIES,
+        start_pos: int | None = None,
+        end_pos: int | None = None,
+    ) -> DataFrame:
+        """Every location's `chart_traces` under one filter, which the category mix ignores.
+
+        The filter reaches the scan of the published series. The store is not read.
+        """
+        series, mix = self.read("series", "category_mix")
+        return chart_traces(filter_series(series, category, start_pos, end_pos), mix)
 
     def read(self, *names: str) -> list[DataFrame]:
         """The named tables, all from the same refresh."""

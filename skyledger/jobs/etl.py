@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.files import SharedPath
 from skyledger.functions.rules import LIMITS, RULES, Limits, Rules
-from skyledger.jobs.load import LoadCounts, load_screened
-from skyledger.jobs.quarantine import quarantine_payloads
+from skyledger.jobs.load import LoadCounts, load_screened, screen_unloaded
+from skyledger.jobs.quarantine import Quarantine, quarantine_payloads
 from skyledger.jobs.run_log import logged_run
 from skyledger.jobs.validate import Validation, validate
 from skyledger.operators.groups import add_up
-from skyledger.operators.payloads import screen_once
 from skyledger.schema import LOCATION
 from skyledger.scratch import cached, materialize
 from skyledger.sources.table import Table
@@ -38,21 +37,21 @@ class EtlRun:
 def run_etl(
     extract: Callable[[], DataFrame],
     table: Table,
-    quarantine: Table,
+    quarantine: Quarantine,
     run_log: SharedPath,
-    label: str | None = None,
     rules: Rules = RULES,
     limits: Limits = LIMITS,
     strict: bool = False,
 ) -> EtlRun:
     """Load the payloads that `extract` returns, then validate the whole table as read back.
 
-    `extract` reads a landing folder or fetches from the service. Unusable payloads are set aside;
-    with `strict` they also fail the run before anything is loaded. Failed checks only warn. Any
-    error is written to the run log and raised.
+    `extract` reads a landing folder or fetches from the service. Payloads that an earlier run has
+    loaded are neither decoded nor counted. Unusable ones are set aside; with `strict` they also
+    fail the run before anything is loaded. Failed checks only warn. Any error is written to the run
+    log and raised.
     """
     with logged_run(run_log, "etl") as entry:
-        with cached(screen_once(extract())) as screened:
+        with cached(screen_unloaded(extract(), table)) as screened:
             intake = materialize(_intake_by_location(screened))
             entry["payloads"] = add_up([], intake.select("accepted", "rejected")).first().asDict()
             if rejected := entry["payloads"]["rejected"]:
@@ -60,7 +59,7 @@ def run_etl(
             if rejected and strict:
                 quarantine_payloads(screened, quarantine)
                 raise UnusablePayloadsError(f"{rejected} payloads are unusable")
-            load = load_screened(screened, table, quarantine, label, rules)
+            load = load_screened(screened, table, quarantine, rules)
         entry["rows"] = asdict(load.counts)
         validation = validate(table, limits)
         entry["checks"] = {"passed": validation.passed, "failed": validation.failed}

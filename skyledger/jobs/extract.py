@@ -1,6 +1,7 @@
 """Fetching the forecast of every location and landing the answers."""
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from skyledger.functions.logic import names_where
 from skyledger.functions.rules import has_valid_coordinates
 from skyledger.operators.payloads import transport_faults
 from skyledger.schema import FETCHED_AT, LOCATION, PAYLOAD, PAYLOAD_COLUMNS
-from skyledger.sources.landing import read_payloads
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.service import Service
 
@@ -24,16 +24,24 @@ def fetch_forecasts(
     """Ask once for each location with valid coordinates, and return the landed payloads.
 
     Timeouts and error statuses land too. Everything downstream reads the landed files, so the
-    service is never asked again by accident. A `label` that has landed before is not fetched again.
+    service is never asked again by accident. Under a `label` that has been used before, only the
+    locations that it has not landed yet are fetched, and all its payloads are returned.
     """
-    if label and (landed := landing.labelled_load(label)):
-        return read_payloads(landing.spark, landed.uri)
-    payloads = (
-        service(locations.where(has_valid_coordinates()))
-        .withColumn(FETCHED_AT, F.lit(fetched_at or datetime.now(timezone.utc)))
-        .withColumn(PAYLOAD, F.xxhash64(FETCHED_AT, LOCATION))
-    )
-    return landing.append(payloads.select(*PAYLOAD_COLUMNS), label)
+    landed: list[DataFrame] = []
+    while label and (part := landing.labelled_load(f"{label}.{len(landed)}")) is not None:
+        landed.append(part)
+    wanted = locations.where(has_valid_coordinates())
+    for part in landed:
+        wanted = wanted.join(part, LOCATION, "left_anti")
+    if not (landed and wanted.isEmpty()):
+        payloads = (
+            service(wanted)
+            .withColumn(FETCHED_AT, F.lit(fetched_at or datetime.now(timezone.utc)))
+            .withColumn(PAYLOAD, F.xxhash64(FETCHED_AT, LOCATION))
+            .select(*PAYLOAD_COLUMNS)
+        )
+        landed.append(landing.append(payloads, label and f"{label}.{len(landed)}"))
+    return reduce(DataFrame.unionByName, landed)
 
 
 def fetch_report(locations: DataFrame, landed: DataFrame) -> DataFrame:

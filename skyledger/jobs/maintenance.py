@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from skyledger.files import SharedPath, write_and_read
 from skyledger.functions.rules import LIMITS, Limits
+from skyledger.jobs.quarantine import Quarantine
 from skyledger.jobs.validate import Validation, validate
 from skyledger.operators.days import with_positions, with_stored_types
 from skyledger.operators.groups import Crowding
-from skyledger.operators.stores import fingerprint, removed_rows, sound_rows
-from skyledger.schema import DATE, LOCATION
+from skyledger.operators.stores import fingerprint, with_removal_reason
+from skyledger.schema import DATE, LOCATION, MONTH, STORED_COLUMNS
+from skyledger.scratch import materialize, short_lived_results
 from skyledger.sources.parquet import ParquetTable
-from skyledger.sources.table import Readable, Table
+from skyledger.sources.table import Readable
 
 log = logging.getLogger(__name__)
 
-MONTH = "month_start"
 ROWS_PER_FILE = 20_000_000
 
 
@@ -26,15 +27,18 @@ class RewriteMismatchError(RuntimeError):
     """A rewritten table does not hold the rows of its source."""
 
 
-def repair_table(table: ParquetTable, quarantine: Table, limits: Limits = LIMITS) -> Validation:
+def repair_table(
+    table: ParquetTable, quarantine: Quarantine, limits: Limits = LIMITS
+) -> Validation:
     """Publish the table without incomplete, out-of-range and duplicate rows, and validate it.
 
     The removed rows reach the quarantine, with their reason, before the repair is published.
     """
-    with table.rewrite() as folder:
-        weather = with_stored_types(table.read())
-        kept = write_and_read(sound_rows(weather, limits), folder)
-        quarantine.append(removed_rows(weather, kept, limits), f"repair-{table.state_id()}")
+    with table.rewrite() as rewrite, short_lived_results():
+        marked = materialize(with_removal_reason(with_stored_types(table.read()), limits))
+        rewrite.write(marked.where(F.isnull("reason")).drop("reason"), arranged=True)
+        removed = marked.where(F.isnotnull("reason")).select(*STORED_COLUMNS, "reason")
+        quarantine.stored_days.append(removed, f"repair-{table.state_id()}")
     return validate(table, limits)
 
 
@@ -47,19 +51,15 @@ def compact_by_month(
     most of them. The result is compared with the source before it is published, and `target` may be
     the source itself. Returns one row per folder.
     """
-    with target.rewrite() as folder:
+    with target.rewrite() as rewrite:
         weather = with_stored_types(source.read())
         expected = fingerprint(weather).first()
         arranged = _in_file_order(weather, expected.row_count / rows_per_file)
-        writer = arranged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(MONTH)
-        # A partitioned write of no rows leaves no file to carry the schema.
-        (writer if expected.row_count else weather.write).parquet(folder.uri)
-        reader = target.spark.read.schema(weather.schema)
-        found = fingerprint(reader.parquet(folder.uri, recursiveFileLookup=True)).first()
+        found = fingerprint(rewrite.write(arranged, True, rows_per_file)).first()
         if found != expected:
             raise RewriteMismatchError(f"expected {expected} but wrote {found}")
     log.info("compacted %d rows into %s", expected.row_count, target)
-    return _month_folders(target.rewritten(), arranged)
+    return _month_folders(target.root, weather.withColumn(MONTH, F.col(DATE)))
 
 
 def write_ordered_series(weather: DataFrame, folder: str | SharedPath) -> DataFrame:
@@ -79,13 +79,9 @@ def _in_file_order(weather: DataFrame, files: float) -> DataFrame:
     """The input partition breaks ties, so that copies of one row spread over several tasks."""
     # Range bounds are estimates. The slack keeps a task from spilling a few rows into a tiny file.
     tasks = max(math.ceil(1.1 * files), weather.sparkSession.sparkContext.defaultParallelism)
-    layout = [MONTH, LOCATION, DATE]
-    return (
-        weather.withColumns({MONTH: F.trunc(DATE, "month"), "origin": F.spark_partition_id()})
-        .repartitionByRange(tasks, *layout, "origin")
-        .drop("origin")
-        .sortWithinPartitions(*layout)
-    )
+    spread = weather.withColumn("origin", F.spark_partition_id())
+    order = [F.trunc(DATE, "month"), LOCATION, DATE, "origin"]
+    return spread.repartitionByRange(tasks, *order).drop("origin")
 
 
 def _month_folders(folder: SharedPath, like: DataFrame) -> DataFrame:

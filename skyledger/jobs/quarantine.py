@@ -2,30 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.files import in_full_files
+from skyledger.files import SharedPath, in_full_files
 from skyledger.operators.groups import attach, without_keys_of
 from skyledger.operators.payloads import FETCH, rejected_payloads
 from skyledger.schema import BATCH, RAW_COLUMNS
 from skyledger.scratch import materialize
-from skyledger.sources.table import Table
+from skyledger.sources.parquet import ParquetTable
 
 
-def set_aside(rows: DataFrame, quarantine: Table, keys: Sequence[str]) -> DataFrame:
-    """Add the rows whose keys the quarantine lacks, so a rerun adds nothing. Returns those rows."""
-    if quarantine.exists():
-        rows = without_keys_of(rows, quarantine.read(), keys)
-    return quarantine.append(in_full_files(rows, keys))
+class Quarantine:
+    """A folder with one table for each kind of row, since each kind has columns of its own."""
 
+    def __init__(self, spark: SparkSession, path: str | SharedPath):
+        self.root = SharedPath(spark, str(path))
+        self.payloads, self.batches, self.stored_days, self.fallback_days = (
+            ParquetTable(spark, self.root / kind, month_of=None)
+            for kind in ("payloads", "batches", "stored_days", "fallback_days")
+        )
 
-def quarantine_payloads(screened: DataFrame, quarantine: Table) -> DataFrame:
+    def __str__(self) -> str:
+        return self.root.uri
+
+
+def set_aside(rows: DataFrame, table: ParquetTable, keys: Sequence[str]) -> DataFrame:
+    """Add the rows whose keys the table lacks, so a rerun adds nothing. Returns those rows."""
+    if table.exists():
+        rows = without_keys_of(rows, table.read(), keys)
+    return table.append(in_full_files(rows, keys))
+
+
+def quarantine_payloads(screened: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Set aside each rejected payload once, with its unchanged body."""
-    return set_aside(rejected_payloads(screened), quarantine, FETCH)
+    return set_aside(rejected_payloads(screened), quarantine.payloads, FETCH)
 
 
-def quarantine_batches(raw: DataFrame, reasons: DataFrame, quarantine: Table) -> DataFrame:
+def quarantine_batches(raw: DataFrame, reasons: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Set aside all raw rows of the batches in `reasons`, which has one row per batch."""
     # Once Spark knows how few batches these are, it need not shuffle the raw rows to find them.
     rows = attach(raw.select(*RAW_COLUMNS), materialize(reasons), BATCH)
-    return set_aside(rows, quarantine, BATCH)
+    return set_aside(rows, quarantine.batches, BATCH)

@@ -22,7 +22,8 @@ from skyledger.operators.groups import attach
 from skyledger.operators.verification import LEAD, OBSERVED, high_pairs, observations, rain_pairs
 from skyledger.schema import BATCH, CHANCE, DATE, HIGH, LOCATION, RAIN
 from skyledger.scratch import materialize
-from skyledger.sources.parquet import ParquetTable, VersionedFolder
+from skyledger.sources.parquet import ParquetTable
+from skyledger.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,10 @@ from skyledger.functions.dates import day_label, epoch_millis, iso_year
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import is_wet
 from skyledger.operators.days import dated_days, without_nan
+from skyledger.operators.groups import Crowding, attach
+from skyledger.operators.ordering import number_rows
 from skyledger.schema import CATEGORY, CHANCE, DATE, HIGH, LOCATION, LOW, RAIN, SWING
+from skyledger.scratch import materialize
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
@@ -47,6 +50,36 @@ def with_chart_columns(weather: DataFrame, today: date) -> DataFrame:
     return without_nan(weather).withColumns(added)
 
 
+def chart_traces(view: DataFrame, mix: DataFrame) -> DataFrame:
+    """The numbered points of each location's charts, from a filtered series and its category mix.
+
+    The traces are `max`, `min` and `rain`; `band`, which runs forwards along the highs and back
+    along the lows; and `mix`, with the days of each category.
+    """
+
+    def point(trace: str, number: Column, value: str, day: Column, category: Column) -> Column:
+        return F.struct(
+            F.lit(trace).alias("trace_name"),
+            number.cast("long").alias("point_no"),
+            day.cast("date").alias(DATE),
+            category.cast("string").alias(CATEGORY),
+            F.col(value).cast("double").alias("point_value"),
+        )
+
+    points = materialize(view.groupBy(LOCATION).agg(F.count("*").alias("points")))
+    crowding = Crowding.of(points, [LOCATION], size="points")
+    step, nothing = F.col("step"), F.lit(None)
+    traces = [("max", step, HIGH), ("min", step, LOW), ("rain", step, RAIN), ("band", step, HIGH)]
+    traces.append(("band", 2 * F.col("points") - 1 - step, LOW))
+    dated = F.array(*(point(*trace, F.col(DATE), nothing) for trace in traces))
+    share = point("mix", F.col("category_rank"), "day_count", nothing, F.col(CATEGORY))
+    return (
+        attach(number_rows(view, [LOCATION], ["pos"], "step", crowding), points, [LOCATION])
+        .select(LOCATION, F.inline(dated))
+        .unionByName(mix.select(LOCATION, F.inline(F.array(share))))
+    )
+
+
 def weekly_range_grid(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) -> DataFrame:
     """One row per ISO week with each weekday's swing; the mean where a date is repeated."""
     days = dated_days(weather).withColumn("weekday", F.weekday(DATE))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import is_bad_date, parse_date
 from skyledger.functions.numbers import nan_to_null, parse_number, round_half_even
 from skyledger.functions.rules import RULES, Rules, temperature_swing
+from skyledger.operators.groups import Crowding
 from skyledger.operators.medians import group_medians, with_group_medians
 from skyledger.schema import (
     BATCH,
@@ -28,6 +29,18 @@ from skyledger.schema import (
 # The column that holds each temperature's batch median.
 MEDIANS = {HIGH: "median_max", LOW: "median_min"}
 
+_SIZE = "batch_rows"
+
+
+def on_all_cores(feed: DataFrame) -> DataFrame:
+    """A feed as just read from files, spread out by batch if it has few splits.
+
+    A few megabytes of compressed text are one split but a million values to parse. A large feed is
+    left as it is, so that it is reduced before any shuffle.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(cores, *BATCH) if 2 * feed.rdd.getNumPartitions() < cores else feed
+
 
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Raw rows with their date and measures typed and renamed; unreadable values are null.
@@ -60,25 +73,26 @@ def finish_days(parsed: DataFrame, keep: Sequence[str], rules: Rules = RULES) ->
     )
 
 
-def clean_batches(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """One cleaned day per raw row, without the batches that hold an unreadable date."""
+def clean_batches(
+    raw: DataFrame, rules: Rules = RULES, sizes: DataFrame | None = None
+) -> DataFrame:
+    """One cleaned day per raw row, without the batches that hold an unreadable date.
+
+    A caller that has the `batch_sizes` spares this a pass over the rows.
+    """
     raw = select_required(raw, RAW_COLUMNS)
-    profiled = with_group_medians(raw, BATCH, MEDIANS, {"accepted": _accepted()}, parse_raw)
+    crowding = Crowding.of(raw, BATCH) if sizes is None else Crowding.of(sizes, BATCH, size=_SIZE)
+    parsed, totals = parse_raw(on_all_cores(raw)), {"accepted": _accepted()}
+    profiled = with_group_medians(parsed, BATCH, MEDIANS, totals, crowding)
     return finish_days(profiled.where("accepted"), BATCH, rules)
 
 
-def rejected_batches(raw: DataFrame) -> DataFrame:
-    """One row per batch that cleaning leaves out, with the reason."""
-    faulty = parse_raw(raw).where("bad_date").select(*BATCH).distinct()
-    return faulty.withColumn("reason", F.lit("bad_date"))
-
-
 def batch_sizes(raw: DataFrame) -> DataFrame:
     """One row per batch: whether cleaning accepts it, and its number of rows."""
     return (
         parse_raw(raw)
         .groupBy(*BATCH)
-        .agg(_accepted().alias("accepted"), F.count("*").alias("batch_rows"))
+        .agg(_accepted().alias("accepted"), F.count("*").alias(_SIZE))
     )
 
 

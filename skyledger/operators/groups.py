@@ -21,6 +21,7 @@ from skyledger.functions.logic import all_of
 MAX_GROUP_ROWS_SETTING = "spark.skyledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 1_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -48,6 +49,19 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return attach(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def thinned_to(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], key_count: int | None = None
+) -> DataFrame:
+    """At least the rows whose fixed-width keys occur in `other`, found without a shuffle.
+
+    Up to `MAX_BROADCAST_KEYS` distinct keys are broadcast. With more, every row is kept.
+    """
+    wanted = other.select(*keys).distinct()
+    if (wanted.count() if key_count is None else key_count) > MAX_BROADCAST_KEYS:
+        return rows
+    return attach(rows, F.broadcast(wanted), keys, "left_semi")
+
+
 def possibly_among(other: DataFrame, key: str) -> Column:
     """A filter that keeps at least the rows whose non-null key occurs in `other`.
 
@@ -106,15 +120,18 @@ class Crowding:
     condition: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, size: str | None = None
+    ) -> Self:
         """Find the groups above `limit` rows, by default `max_group_rows`, reading only the keys.
 
-        If they are too many to list, every group is treated as crowded.
+        `size` names a column that says how many rows each one stands for. If the crowded groups are
+        too many to list, every group is treated as crowded.
         """
         limit = limit or max_group_rows(rows.sparkSession)
         # A plain key lets the condition reach the scan. A hash collision only splits a group more.
         group = F.xxhash64(*keys) if keys[1:] else F.col(keys[0])
-        sizes = rows.groupBy(group.alias("group")).count()
+        sizes = rows.groupBy(group.alias("group")).agg(F.sum(size or F.lit(1)).alias("count"))
         crowded = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
         if len(crowded) > MAX_LISTED_GROUPS:
             return cls(F.lit(True))

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import sorted_median
-from skyledger.operators.groups import Crowding, Step, attach
+from skyledger.functions.numbers import midpoint, sorted_median
+from skyledger.operators.groups import Crowding, attach
 from skyledger.operators.ordering import Series, along_series
 from skyledger.scratch import materialize
 
@@ -35,25 +35,19 @@ def with_group_medians(
     keys: Sequence[str],
     medians: Mapping[str, str],
     totals: Mapping[str, Column],
-    prepare: Step = lambda rows: rows,
+    crowding: Crowding,
 ) -> DataFrame:
-    """Every row with the totals and medians of its group.
-
-    `prepare` makes the columns that the aggregates read. For ordinary groups it runs after the
-    shuffle, so costly parsing uses every core even if the input is a few compressed files.
-    """
+    """Every row with the totals and medians of its group."""
 
     def by_window(ordinary: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
         figures = {**totals, **{median: F.median(name) for name, median in medians.items()}}
-        prepared = prepare(ordinary.repartition(*keys))
-        return prepared.withColumns({name: each.over(group) for name, each in figures.items()})
+        return ordinary.withColumns({name: each.over(group) for name, each in figures.items()})
 
     def by_join(crowded: DataFrame) -> DataFrame:
-        prepared = prepare(crowded)
-        return attach(prepared, materialize(_by_ranking(prepared, keys, medians, totals)), keys)
+        return attach(crowded, materialize(_by_ranking(crowded, keys, medians, totals)), keys)
 
-    return Crowding.of(rows, keys).route(rows, by_window, by_join)
+    return crowding.route(rows, by_window, by_join)
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
@@ -75,9 +69,11 @@ def _by_ranking(
     sizes = counts.groupBy(*series_keys).agg(F.sum("count").alias("size"))
     rank = F.col("rank")
     in_the_middle = (F.col("size") / 2).between(rank, rank + F.col("count"))
-    middles = {
-        median: F.avg(F.when(F.col("measure") == name, F.col("value")))
-        for name, median in medians.items()
-    }
+
+    def middle(name: str) -> Column:
+        value = F.when(F.col("measure") == name, F.col("value"))
+        return midpoint(F.min(value), F.max(value))
+
+    middles = {median: middle(name) for name, median in medians.items()}
     found = _aggregate(attach(ranked, sizes, series_keys).where(in_the_middle), keys, middles)
     return attach(_aggregate(rows, keys, totals), found, keys, "left")

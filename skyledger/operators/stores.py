@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import any_of, names_where
 from skyledger.functions.rules import LIMITS, Limits
 from skyledger.operators.days import shuffled_once, stored_days, without_nan
-from skyledger.operators.groups import add_up, first_row, nulls_last
-from skyledger.schema import DATE, LOCATION, NUMERIC_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
-
-_COPIES_PER_TASK = 100_000
+from skyledger.operators.groups import Crowding, add_up
+from skyledger.operators.ordering import number_rows
+from skyledger.schema import DATE, LOCATION, MONTH, NUMERIC_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
 
 
 def reconcile(primary: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -42,29 +41,29 @@ def _compare_dates(both_stores: DataFrame) -> DataFrame:
     )
 
 
-def sound_rows(weather: DataFrame, limits: Limits = LIMITS) -> DataFrame:
-    """One complete, plausible row per location and date: the least, if there are several."""
-    complete = weather.where(_fault(limits).isNull())
-    return first_row(complete, [LOCATION, DATE], nulls_last(VALUE_COLUMNS))
+def with_removal_reason(weather: DataFrame, limits: Limits = LIMITS) -> DataFrame:
+    """Every row with the `reason` to remove it, or null for the one to keep of a location and date.
+
+    That is the least of the complete, plausible ones. They are shuffled once, into ranges of
+    months, and only a date with very many copies is split further.
+    """
+    key, reason = [LOCATION, DATE], F.col("reason")
+    faulted = weather.withColumn("reason", _fault(limits))
+    complete = faulted.where(reason.isNull()).withColumn(MONTH, F.trunc(DATE, "month"))
+    crowding = Crowding.of(weather, [LOCATION]).narrowed(weather, key)
 
+    def in_month_ranges(ordinary: DataFrame) -> DataFrame:
+        ranged = ordinary.repartitionByRange(MONTH, *key)
+        return number_rows(ranged, [MONTH, *key], VALUE_COLUMNS, "copy", Crowding(None))
 
-def removed_rows(weather: DataFrame, kept: DataFrame, limits: Limits = LIMITS) -> DataFrame:
-    """The rows of a table beyond its `sound_rows`, copy for copy, each with the `reason`.
+    def in_slices(crowded: DataFrame) -> DataFrame:
+        return number_rows(crowded, key, VALUE_COLUMNS, "copy", crowding)
 
-    This is `exceptAll`, except that the copies of one row are not all rebuilt in one task.
-    """
-    columns = weather.columns
-    surplus = add_up(
-        columns, weather.withColumn("copies", F.lit(1)), kept.withColumn("copies", F.lit(-1))
-    ).where(F.col("copies") > 0)
-    portions = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_TASK))
-    portion_size = F.least(F.col("copies") - F.col("skipped"), F.lit(_COPIES_PER_TASK))
-    reason = F.coalesce(_fault(limits), F.lit("duplicates"))
     return (
-        surplus.withColumn("skipped", F.explode(portions))
-        .repartition(*columns, "skipped")
-        .withColumn("reason", F.explode(F.array_repeat(reason, portion_size.cast("int"))))
-        .select(*columns, "reason")
+        crowding.route(complete, in_month_ranges, in_slices)
+        .withColumn("reason", F.when(F.col("copy") > 0, "duplicates"))
+        .drop(MONTH, "copy")
+        .unionByName(faulted.where(reason.isNotNull()))
     )
 
 

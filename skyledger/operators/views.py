@@ -71,15 +71,15 @@ def position_marks(weather: DataFrame) -> DataFrame:
 
 
 def filter_series(
-    weather: DataFrame,
+    series: DataFrame,
     category: str = ALL_CATEGORIES,
     start_pos: int | None = None,
     end_pos: int | None = None,
 ) -> DataFrame:
-    """One filter setting applied to every location. Bounds are inclusive, and None is open."""
+    """One filter setting applied to rows `with_positions`. Bounds are inclusive; None is open."""
     after_start = F.lit(True) if start_pos is None else F.col("pos") >= start_pos
     before_end = F.lit(True) if end_pos is None else F.col("pos") <= end_pos
-    return with_positions(weather).where(after_start & before_end & _in_category(F.lit(category)))
+    return series.where(after_start & before_end & _in_category(F.lit(category)))
 
 
 def filtered_views(requests: DataFrame, weather: DataFrame) -> DataFrame:

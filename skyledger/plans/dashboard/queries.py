@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.jobs.daily import publish_run
 from skyledger.jobs.dashboard import Dashboard
+from skyledger.jobs.etl import run_etl
 from skyledger.jobs.maintenance import write_ordered_series
+from skyledger.jobs.quarantine import Quarantine
 from skyledger.operators import charts, distributions, kpis, views
-from skyledger.plans.defaults import TODAY
+from skyledger.plans.defaults import LAST_FETCH_DAY, TODAY
 from skyledger.scratch import new_workspace
 from skyledger.sources.dataset import Dataset
 
@@ -19,6 +22,26 @@ def dashboard_refresh(spark: SparkSession, folder: str, today: date = TODAY) ->
     return dashboard.overview()
 
 
+def feed_to_dashboard(
+    spark: SparkSession, folder: str, published_on: date = TODAY, today: date = LAST_FETCH_DAY
+) -> DataFrame:
+    """Load the payloads into a copy of the store, update its dashboard and tell what changed."""
+    data, work = Dataset(spark, folder), new_workspace(spark, "daily")
+    table, dashboard = data.copy_of_store(work / "weather"), Dashboard(spark, work / "dashboard")
+    dashboard.refresh({"primary": table}, published_on)
+    run = run_etl(data.payloads, table, Quarantine(spark, work / "quarantine"), work / "runs")
+    return publish_run(run, table, dashboard, today)
+
+
+def published_dashboard_filter(
+    spark: SparkSession, folder: str, category: str = "Mild", start_pos: int = 7, end_pos: int = 365
+) -> DataFrame:
+    """Publish the dashboard, then answer one filter setting for every location from it."""
+    dashboard = Dashboard(spark, new_workspace(spark, "dashboard"))
+    dashboard.refresh(Dataset(spark, folder).stores(), TODAY)
+    return dashboard.filtered_charts(category, start_pos, end_pos)
+
+
 def dashboard_header(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each listed location's name, covered period, today's category and update date."""
     data = Dataset(spark, folder)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.extract import fetch_forecasts, fetch_report
 from skyledger.jobs.load import clean_and_quarantine
-from skyledger.jobs.quarantine import quarantine_payloads
+from skyledger.jobs.quarantine import Quarantine, quarantine_payloads
 from skyledger.operators import cleaning, feeds, payloads
+from skyledger.operators.cleaning import on_all_cores
 from skyledger.plans.defaults import FIRST_FETCH_DAY, LAST_FETCH_DAY
 from skyledger.scratch import new_workspace
-from skyledger.sources.dataset import Dataset, on_all_cores
+from skyledger.sources.dataset import Dataset
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.service import RecordedService
 
@@ -32,13 +33,13 @@ def payload_to_rows(spark: SparkSession, folder: str, strict: bool = False) -> D
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the payloads that cannot be used, and list them with the reason."""
     screened = payloads.screen_payloads(on_all_cores(Dataset(spark, folder).payloads()))
-    quarantine = ParquetTable(spark, new_workspace(spark, "quarantine"))
+    quarantine = Quarantine(spark, new_workspace(spark, "quarantine"))
     return quarantine_payloads(screened, quarantine).drop("http_status", "body")
 
 
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows as typed, filled, rounded and classified days; bad batches are set aside."""
-    quarantine = ParquetTable(spark, new_workspace(spark, "quarantine"))
+    quarantine = Quarantine(spark, new_workspace(spark, "quarantine"))
     return clean_and_quarantine(Dataset(spark, folder).raw(), quarantine)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import training
 from skyledger.operators import revisions, verification
-from skyledger.operators.cleaning import clean_batches
+from skyledger.operators.cleaning import clean_batches, on_all_cores
 from skyledger.plans.defaults import HELD_OUT_FROM
 from skyledger.scratch import new_workspace
-from skyledger.sources.dataset import Dataset, on_all_cores
-from skyledger.sources.parquet import VersionedFolder
+from skyledger.sources.dataset import Dataset
+from skyledger.sources.versions import VersionedFolder
 
 
 def forecast_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import load
 from skyledger.jobs.etl import run_etl
+from skyledger.jobs.quarantine import Quarantine
 from skyledger.operators import loading
+from skyledger.operators.cleaning import on_all_cores
 from skyledger.operators.days import without_nan
 from skyledger.plans.defaults import SECOND_RUN_FROM
 from skyledger.schema import FETCHED_AT
 from skyledger.scratch import new_workspace
-from skyledger.sources.dataset import Dataset, on_all_cores
+from skyledger.sources.dataset import Dataset
 from skyledger.sources.jdbc import JdbcTable, in_process_database
 from skyledger.sources.parquet import ParquetTable
 
@@ -21,7 +23,7 @@ def etl_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job on a copy of the store, and report counts and verdicts per location."""
     data, work = Dataset(spark, folder), new_workspace(spark, "etl")
     table = data.copy_of_store(work / "weather")
-    quarantine = ParquetTable(spark, work / "quarantine")
+    quarantine = Quarantine(spark, work / "quarantine")
     return run_etl(data.payloads, table, quarantine, work / "runs").summary
 
 
@@ -29,7 +31,7 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Create a table from the raw batches, with the first version of every date, and return it."""
     work = new_workspace(spark, "load")
     table = ParquetTable(spark, work / "weather")
-    load.load_batches(Dataset(spark, folder).raw(), table, ParquetTable(spark, work / "quarantine"))
+    load.load_batches(Dataset(spark, folder).raw(), table, Quarantine(spark, work / "quarantine"))
     return table.read()
 
 
@@ -37,7 +39,7 @@ def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the raw batches' unseen dates to a copy of the store, and return the whole table."""
     data, work = Dataset(spark, folder), new_workspace(spark, "load")
     table = data.copy_of_store(work / "weather")
-    load.load_batches(data.raw(), table, ParquetTable(spark, work / "quarantine"))
+    load.load_batches(data.raw(), table, Quarantine(spark, work / "quarantine"))
     return without_nan(table.read())
 
 
@@ -50,7 +52,7 @@ def database_load(
     """
     payloads = Dataset(spark, folder).payloads()
     table = JdbcTable(spark, url or in_process_database(spark), "weather_data")
-    quarantine = ParquetTable(spark, new_workspace(spark, "quarantine"))
+    quarantine = Quarantine(spark, new_workspace(spark, "quarantine"))
     in_first_run = F.col(FETCHED_AT) < second_run_from
     load.load_payloads(payloads.where(in_first_run), table, quarantine)
     load.load_payloads(payloads.where(~in_first_run), table, quarantine)
@@ -67,12 +69,13 @@ def gated_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load only the batches that pass the quality checks, and report each batch's outcome."""
     data, work = Dataset(spark, folder), new_workspace(spark, "load")
     table = data.copy_of_store(work / "weather")
-    return load.load_passing_batches(data.raw(), table, ParquetTable(spark, work / "quarantine"))
+    return load.load_passing_batches(data.raw(), table, Quarantine(spark, work / "quarantine"))
 
 
 def forecast_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Replace stored values by the newest fetched ones in a copy of the store, and return it."""
     data, work = Dataset(spark, folder), new_workspace(spark, "load")
     table = data.copy_of_store(work / "weather")
-    load.upsert_batches(data.raw(), table, ParquetTable(spark, work / "quarantine"))
-    return without_nan(table.read())
+    load.upsert_batches(data.raw(), table, Quarantine(spark, work / "quarantine"))
+    # The months that were not rewritten have no status.
+    return without_nan(table.read()).fillna(loading.KEPT, [loading.ROW_STATUS])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.load import merge_fallback
 from skyledger.jobs.maintenance import ROWS_PER_FILE, compact_by_month, repair_table
+from skyledger.jobs.quarantine import Quarantine
 from skyledger.operators import seasons, stores
 from skyledger.operators.days import without_nan
 from skyledger.plans.defaults import STORE_HORIZON
@@ -40,7 +41,7 @@ def store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Add the days that only the secondary store has to a copy of the primary, and return them."""
     data, work = Dataset(spark, folder), new_workspace(spark, "merge")
     primary = data.copy_of_store(work / "weather")
-    merge = merge_fallback(data.fallback(), primary, ParquetTable(spark, work / "quarantine"))
+    merge = merge_fallback(data.fallback(), primary, Quarantine(spark, work / "quarantine"))
     return without_nan(merge.inserted)
 
 
@@ -48,7 +49,7 @@ def stored_table_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Rid a copy of the store of incomplete, out-of-range and duplicate rows, and return it."""
     work = new_workspace(spark, "repair")
     table = Dataset(spark, folder).copy_of_store(work / "weather")
-    repair_table(table, ParquetTable(spark, work / "quarantine"))
+    repair_table(table, Quarantine(spark, work / "quarantine"))
     return table.read()
 
 

@@ -1,39 +1,40 @@
 """Queries that read a table as a stream and return what the stream has published at its end."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.files import OwnFolder
+from skyledger.functions.dates import utc_date
+from skyledger.jobs.quarantine import Quarantine
 from skyledger.operators.days import without_nan
-from skyledger.plans.defaults import LAST_FETCH_DAY
-from skyledger.schema import FETCHED_AT, PAYLOAD_SCHEMA, REQUEST_SCHEMA, STORED_COLUMNS
+from skyledger.plans.defaults import SECOND_RUN_FROM
+from skyledger.schema import FETCHED_AT, REQUEST_SCHEMA, STORED_SCHEMA
 from skyledger.scratch import new_workspace
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.landing import replay_payloads, stream_payloads
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.service import RecordedService
 from skyledger.streaming.forecasts import raise_alerts, track_latest_forecasts
 from skyledger.streaming.ingest import ingest_payloads
 from skyledger.streaming.monitors import FeedMonitor, QualityMonitor, track_kpis
 from skyledger.streaming.polling import poll_forecasts
-from skyledger.streaming.progress import Progress
+from skyledger.streaming.progress import FILES_PER_BATCH, Progress
 from skyledger.streaming.serving import serve_views
 
-# A large backlog is worked off in steps, each of which publishes its result and saves progress.
-FILES_PER_BATCH = 10_000
 
-
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the payloads into a copy of the store, and return the whole table.
-
-    Order of arrival matters here and an archive's files have none, so they form one micro-batch.
-    """
-    work = new_workspace(spark, "stream")
-    table = Dataset(spark, folder).copy_of_store(work / "weather")
-    quarantine = ParquetTable(spark, work / "quarantine")
-    payloads = _payloads(spark, folder, files_per_batch=None)
-    ingest_payloads(payloads, table, quarantine, Progress(work / "progress"))
-    return without_nan(table.read().select(*STORED_COLUMNS))
+def stream_ingest(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the payloads in fetch order into a copy of the store, and return the whole table."""
+    data, work = Dataset(spark, folder), new_workspace(spark, "stream")
+    table = data.copy_of_store(work / "weather")
+    quarantine = Quarantine(spark, work / "quarantine")
+    with OwnFolder(work, "in-order") as sorted_copy:
+        payloads = replay_payloads(data.path("payloads"), sorted_copy, files_per_batch)
+        ingest_payloads(payloads, table, quarantine, Progress(work / "progress"))
+    return without_nan(table.read())
 
 
 def stream_latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +63,7 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's quality counters and verdict, kept current as rows are stored."""
     work = new_workspace(spark, "stream")
     monitor = QualityMonitor(spark, work / "quality")
-    monitor.follow(_stored_days(spark, folder), Progress(work / "progress"))
+    monitor.follow(_store(spark, folder), Progress(work / "progress"), FILES_PER_BATCH)
     return monitor.read()
 
 
@@ -70,7 +71,7 @@ def stream_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's KPI cards, kept current as rows are stored."""
     work = new_workspace(spark, "stream")
     progress = Progress(work / "progress")
-    return track_kpis(_stored_days(spark, folder), work / "kpis", progress).read()
+    return track_kpis(_store(spark, folder), work / "kpis", progress, FILES_PER_BATCH).read()
 
 
 def stream_view_serving(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,29 +84,31 @@ def stream_view_serving(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_forecast_poll(
-    spark: SparkSession, folder: str, last_day: date = LAST_FETCH_DAY
+    spark: SparkSession, folder: str, resume_on: date = SECOND_RUN_FROM.date()
 ) -> DataFrame:
-    """Poll all locations on two days with a stop in between, and return the table this builds.
+    """Poll all locations on every recorded day, with one stop, and return the table this builds.
 
     The payloads recorded up to the end of each day stand in for the live service.
     """
     data, work = Dataset(spark, folder), new_workspace(spark, "stream")
-    landing, table, quarantine = (
-        ParquetTable(spark, work / name) for name in ("landing", "weather", "quarantine")
-    )
-    progress = Progress(work / "progress")
-    for day in (last_day - timedelta(days=1), last_day):
-        now = datetime.combine(day, time.max, UTC)
-        service = RecordedService(data.payloads().where(F.col(FETCHED_AT) <= now))
-        poll_forecasts(data.locations, service, landing, table, quarantine, progress, now)
-    return table.read()
+    landing, table = (ParquetTable(spark, work / name) for name in ("landing", "weather"))
+    targets = (landing, table, Quarantine(spark, work / "quarantine"))
+    recorded, locations = data.payloads(), data.locations()
+    days = [day for (day,) in recorded.select(utc_date(F.col(FETCHED_AT))).distinct().collect()]
 
+    def service_on(day: date) -> RecordedService:
+        end_of_day = datetime.combine(day, time.max, UTC)
+        return RecordedService(recorded.where(F.col(FETCHED_AT) <= end_of_day))
 
-def _payloads(
-    spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    return Dataset(spark, folder).table("payloads", PAYLOAD_SCHEMA).stream(files_per_batch)
+    for begun in ([day for day in days if day < resume_on], days):
+        poll_forecasts(lambda: locations, service_on, *targets, Progress(work / "progress"), begun)
+    return table.read() if days else spark.createDataFrame([], f"{STORED_SCHEMA}, poll_date DATE")
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    path = Dataset(spark, folder).path("payloads")
+    return stream_payloads(spark, path, files_per_batch=FILES_PER_BATCH)
 
 
-def _stored_days(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).stores()["primary"].stream(FILES_PER_BATCH)
+def _store(spark: SparkSession, folder: str) -> ParquetTable:
+    return Dataset(spark, folder).stores()["primary"]

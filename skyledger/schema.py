@@ -16,6 +16,9 @@ RAIN = "precipitation_total"
 SWING = "temp_range"
 CATEGORY = "weather_category"
 
+# Names the folders of a table that is kept by month.
+MONTH = "month_start"
+
 MEASURES = (HIGH, LOW, CHANCE, RAIN)
 NUMERIC_COLUMNS = (*MEASURES, SWING)
 VALUE_COLUMNS = (*NUMERIC_COLUMNS, CATEGORY)

@@ -1,16 +1,19 @@
 """Reading the stored days from the first store that works."""
 
 import logging
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
 from skyledger.operators.days import stored_days, without_nan
+from skyledger.scratch import materialize
 from skyledger.sources.table import Readable
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 class NoReadableStoreError(OSError):
     """Every store failed."""
@@ -23,21 +26,27 @@ class ServedDays(NamedTuple):
     days: DataFrame
 
 
-def read_first_available(stores: Mapping[str, Readable]) -> ServedDays:
-    """Try the stores in order and return the first that can be read, even if it is empty.
+def from_first_available(
+    stores: Mapping[str, Readable], use: Callable[[str, DataFrame], Result]
+) -> Result:
+    """Try the stores in order, and return what `use` makes of the first that works, even if empty.
 
-    Reads are lazy and one damaged file may lie among many sound ones, so a store is scanned to the
-    end before it is trusted.
+    Reads are lazy and one damaged file may lie among many sound ones. So `use`, which gets a
+    store's name and days, must read them to the end, and leave nothing behind if that fails.
     """
     failure = None
     for name, store in stores.items():
         try:
-            days = without_nan(stored_days(store.read()))
-            days.write.format("noop").mode("append").save()
+            result = use(name, without_nan(stored_days(store.read())))
         except Exception as error:
-            log.warning("store %s cannot be read: %s", name, str(error).partition("\n")[0])
+            log.warning("store %s did not serve: %s", name, str(error).partition("\n")[0])
             failure = error
         else:
             log.info("served by store %s", name)
-            return ServedDays(name, days)
+            return result
     raise NoReadableStoreError(f"no store can be read; tried {', '.join(stores)}") from failure
+
+
+def read_first_available(stores: Mapping[str, Readable]) -> ServedDays:
+    """A copy of the first store that can be read to the end, which no later failure affects."""
+    return from_first_available(stores, lambda name, days: ServedDays(name, materialize(days)))

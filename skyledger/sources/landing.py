@@ -1,23 +1,33 @@
 """Folders in which payloads and other input files land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.files import SharedPath
-from skyledger.schema import PAYLOAD_COLUMNS, PAYLOAD_SCHEMA, select_required
+from skyledger.files import OwnFolder, SharedPath
+from skyledger.functions.logic import all_of
+from skyledger.schema import (
+    BATCH,
+    FETCHED_AT,
+    PAYLOAD,
+    PAYLOAD_COLUMNS,
+    PAYLOAD_SCHEMA,
+    select_required,
+)
 
 FILE_FORMATS = ("parquet", "json")
 
-# A damaged JSON line is a read error. A faulty answer inside an intact line is not.
-_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
-
 # Spark's default pattern would cut instants to milliseconds.
 _JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
 def read_payloads(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """All payloads in or below a path, as Parquet or JSON lines, under the declared schema."""
-    return spark.read.load(path, file_format, PAYLOAD_SCHEMA, **_READ_OPTIONS)
+    """All payloads in or below a path, as Parquet or JSON lines, under the declared schema.
+
+    A payload without its id, location or fetch time is a read error.
+    """
+    options = _read_options(SharedPath(spark, path))
+    return _identified(spark.read.load(path, file_format, PAYLOAD_SCHEMA, **options))
 
 
 def stream_payloads(
@@ -27,7 +37,22 @@ def stream_payloads(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The same payloads as a stream, oldest file first."""
-    return stream_files(SharedPath(spark, path), file_format, PAYLOAD_SCHEMA, files_per_batch)
+    folder = SharedPath(spark, path)
+    return _identified(stream_files(folder, file_format, PAYLOAD_SCHEMA, files_per_batch))
+
+
+def replay_payloads(archive: str, copy: OwnFolder, files_per_batch: int) -> DataFrame:
+    """An archive of payloads as a stream of bounded batches, in the order they were fetched.
+
+    An archive's files have no order. So one that needs several batches is sorted into `copy` first.
+    """
+    spark = copy.spark
+    payloads = read_payloads(spark, archive)
+    if (files := len(payloads.inputFiles())) > files_per_batch:
+        payloads.repartitionByRange(files, FETCHED_AT, PAYLOAD).write.parquet(copy.uri)
+        copy.date_files_by_name()
+        archive = copy.uri
+    return stream_payloads(spark, archive, files_per_batch=files_per_batch)
 
 
 def land_payloads(payloads: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -38,10 +63,18 @@ def land_payloads(payloads: DataFrame, path: str, file_format: str = "parquet")
 
 
 def stream_files(
-    path: SharedPath, file_format: str, schema: StructType | str, files_per_batch: int | None
+    path: SharedPath,
+    file_format: str,
+    schema: StructType | str,
+    files_per_batch: int | None,
+    partitioned: bool = False,
 ) -> DataFrame:
-    """The rows of a file, or of the files that appear in or below a folder, as a stream."""
-    reader = path.spark.readStream.format(file_format).schema(schema).options(**_READ_OPTIONS)
+    """The rows of a file, or of the files that appear in or below a folder, as a stream.
+
+    `partitioned` says that a folder which is still empty is going to hold partition folders.
+    """
+    options = _read_options(path, partitioned)
+    reader = path.spark.readStream.format(file_format).schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not path.is_file():
@@ -49,3 +82,18 @@ def stream_files(
     # The file source takes only folders and patterns, so a file is named by a pattern.
     folder, slash, name = path.uri.rpartition("/")
     return reader.load(f"{folder}{slash}{{{name}}}")
+
+
+def _read_options(path: SharedPath, partitioned: bool = False) -> dict[str, str | bool]:
+    """Folders are searched to any depth, unless their names hold columns, which that would lose.
+
+    A damaged JSON line is a read error. A faulty answer inside an intact line is not.
+    """
+    nested = not (partitioned or path.partition_columns())
+    return {"recursiveFileLookup": nested, "pathGlobFilter": "[^_]*", "mode": "FAILFAST"}
+
+
+def _identified(payloads: DataFrame) -> DataFrame:
+    known = all_of(map(F.isnotnull, (PAYLOAD, *BATCH)))
+    check = F.assert_true(known, "a payload lacks its id, location or fetch time")
+    return payloads.where(check.isNull()).select(*PAYLOAD_COLUMNS)

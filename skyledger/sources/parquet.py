@@ -1,208 +1,293 @@
-"""Tables kept as folders of Parquet files.
+"""Tables kept as ordinary Parquet folders, which any tool can read.
 
     weather/
-        v000001/load-<label>/part-*.parquet    one folder per append
-        v000002/base/part-*.parquet            a rewrite starts a new version; the highest counts
-        v000002/load-<label>/part-*.parquet
-
-Spark writes into a hidden staging folder, and one rename publishes it. A job that dies leaves at
-most a hidden folder, so readers never see half a load and a restart needs no clean-up. This needs a
-file system that renames folders atomically, as Spark's streaming checkpoints do.
-
-Published files are never changed or deleted. Removing old versions is left to a retention policy.
+        month_start=2025-04-01/part-*.parquet   the rows, by month if they have a date
+        _common_metadata                        the columns, where the files do not all have them
+        _fetches/part-*.parquet                 the ledger of loaded fetches
+        _loads/<label>/, _rewrites/<number>/    what each write added, and the files it replaced
+
+Spark writes into a hidden staging folder. Renaming that folder to `_pending` commits the write, and
+its files are then moved into place. A job that dies before the rename has changed nothing, and one
+that dies after it is completed by whoever uses the table next. This needs a file system that
+renames folders atomically, as Spark's streaming checkpoints do. Replaced files are kept.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from skyledger.files import OwnFolder, SharedPath, in_full_files
-from skyledger.operators.groups import add_up, first_row
+from skyledger.files import OwnFolder, SharedPath
+from skyledger.schema import DATE, LOCATION, MONTH
 from skyledger.sources.landing import stream_files
-from skyledger.sources.table import ConcurrentWriteError
+from skyledger.sources.table import LEDGER_SCHEMA, ConcurrentWriteError, spanning
 
-_VERSION = r"v\d{6}"
-_BASE = "base"
+_COLUMNS_FILE = "_common_metadata"
+_PENDING, _LOADS, _REWRITES, _FETCHES = "_pending", "_loads", "_rewrites", "_fetches"
+_RECORD = "_write.json"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-# Holds the appends to a plain folder of Parquet files, whose own files stay part of the table.
-_ON_TOP_OF_PLAIN_FILES = "v000000"
 
+class ParquetTable:
+    """A `Table` in Parquet. Also reads a single Parquet file.
 
-class VersionedFolder:
-    """A folder whose whole content is replaced in one step."""
+    With a `schema`, exactly those columns are read. A new table is partitioned by the month of the
+    date column `month_of`, if its rows have one. An existing folder keeps the layout that it has.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | SharedPath):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | SharedPath,
+        schema: str | None = None,
+        month_of: str | None = DATE,
+    ):
         self.spark = spark
         self.root = SharedPath(spark, str(path))
+        self.schema = schema
+        self.month_of = month_of
 
     def __str__(self) -> str:
         return self.root.uri
 
-    def versions(self) -> list[str]:
-        """The names of the published versions, oldest first."""
-        return self.root.names(_VERSION)
-
-    def current(self) -> SharedPath:
-        """The latest published version."""
-        if not (versions := self.versions()):
-            raise FileNotFoundError(f"nothing has been published in {self}")
-        return self.root / versions[-1]
-
-    @contextmanager
-    def new_version(self) -> Iterator[SharedPath]:
-        """A place to write to, which becomes the current version unless the block raises."""
-        staging = OwnFolder(self.root, "_staging")
-        yield staging
-        latest = max((int(name[1:]) for name in self.versions()), default=0)
-        staging.rename(self.root / f"v{latest + 1:06d}")
-
-
-class ParquetTable(VersionedFolder):
-    """A `Table` in Parquet. Also reads a plain Parquet file or folder, and appends to the latter.
-
-    With a `schema`, exactly those columns are read; otherwise the files say what they hold.
-    """
-
-    def __init__(self, spark: SparkSession, path: str | SharedPath, schema: str | None = None):
-        super().__init__(spark, path)
-        self.schema = schema
-
     def exists(self) -> bool:
         """Whether anything has been published at the path."""
-        return self.root.is_file() or bool(self.root.names())
-
-    def read(self) -> DataFrame:
-        """The rows published so far. Later writes do not change the returned DataFrame."""
-        versions = self.versions()
-        if not versions:
-            return self._reader().parquet(self.root.uri)
-        # Streams and upserts add columns of their own, so the loads can differ.
-        loads = self._reader().parquet(
-            (self.root / versions[-1]).uri, recursiveFileLookup=True, mergeSchema=True
-        )
-        if versions[-1] != _ON_TOP_OF_PLAIN_FILES:
-            return loads
-        plain = [(self.root / name).uri for name in self.root.names() if name not in versions]
-        original = self._reader().option("basePath", self.root.uri).parquet(*plain)
-        return original.unionByName(loads, allowMissingColumns=True)
+        self._complete_pending()
+        return self.root.is_file() or bool(self.root.names(rf"[^_.].*|{_COLUMNS_FILE}"))
+
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """See `Table.read`. Later appends do not change the returned DataFrame."""
+        self._complete_pending()
+        rows = self._reader().parquet(self.root.uri)
+        if months is not None and MONTH in rows.columns:
+            month = F.col(MONTH).cast("date")
+            listed = month.isin([each for each in months if each])
+            rows = rows.where(listed | month.isNull() if None in months else listed)
+        elif months is not None:
+            rows = spanning(rows, months, self.month_of)
+        return rows.drop(MONTH)
 
     def count(self) -> int:
         """The number of rows. It comes from the files' footers, so any schema will do."""
         return ParquetTable(self.spark, self.root, "unread INT").read().count()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The current version's rows, and those appended to it later, as a stream."""
-        versioned = self.versions()[-1:] not in ([], [_ON_TOP_OF_PLAIN_FILES])
-        folder = self.current() if versioned else self.root
-        schema = self.schema or self.read().schema
-        return stream_files(folder, "parquet", schema, files_per_batch)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """See `Table.append`. Without any rows, an existing table is left exactly as it was."""
-        if label and self.labelled_load(label):
-            return rows.limit(0)
-        staging = OwnFolder(self.root, "_staging")
-        rows.write.parquet(staging.uri)
-        reader = self.spark.read.schema(rows.schema)
+        """The rows, and those appended later, as a stream. A rewrite would bring them again."""
+        schema = StructType.fromDDL(self.schema) if self.schema else self.read().schema
+        if monthly := MONTH in self._partition_columns(schema):
+            schema = StructType(list(schema)).add(MONTH, "date")
+        return stream_files(self.root, "parquet", schema, files_per_batch, monthly).drop(MONTH)
+
+    def loaded_fetches(self) -> DataFrame | None:
+        """See `Table.loaded_fetches`."""
+        self._complete_pending()
+        ledger = self.root / _FETCHES
+        if not ledger.exists():
+            return None
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet((ledger / "*.parquet").uri)
+
+    def append(
+        self, rows: DataFrame, label: str | None = None, fetches: DataFrame | None = None
+    ) -> DataFrame:
+        """See `Table.append`."""
+        record = f"{_LOADS}/{_checked(label or uuid4().hex)}"
         existed = self.exists()
-        if existed and reader.parquet((staging / "*.parquet").uri).isEmpty():
-            staging.discard()
-            return rows.limit(0)
-        first_version = _ON_TOP_OF_PLAIN_FILES if existed else "v000001"
-        load = self.root / max(self.versions(), default=first_version) / _load_name(label)
-        staging.rename(load)
-        # A cached read of the table would otherwise answer later reads without these rows.
-        self.spark.catalog.refreshByPath(self.root.uri)
-        return reader.parquet(load.uri)
+        if (self.root / record).exists():
+            return _no_rows(rows)
+        if existed:
+            rows = _conformed(rows, self.read().schema)
+        with OwnFolder(self.root, "_staging") as staging:
+            partitions = self._partition_columns(rows.schema)
+            _in_partitions(rows, partitions, self.month_of).parquet(staging.uri)
+            if existed and _from_files(staging, staging.data_files(), rows).isEmpty():
+                return _no_rows(rows)
+            if fetches is not None:
+                fetches.write.parquet((staging / _FETCHES).uri)
+            added = self._commit(staging, record, rows, replaced=[])
+        return _from_files(self.root, added, rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish the rows as a new version. They may be computed from the current one."""
-        with self.rewrite() as folder:
-            rows.write.parquet(folder.uri)
+        """Put these rows in place of all others. They may be computed from the table itself."""
+        with self.rewrite() as rewrite:
+            rewrite.write(rows)
 
     @contextmanager
-    def rewrite(self) -> Iterator[SharedPath]:
-        """Like `replace`, for a caller that writes the files itself and checks them first.
+    def rewrite(self, months: Collection[date | None] | None = None) -> Iterator["Rewrite"]:
+        """What the block writes replaces all rows, or some `months` of a monthly table.
 
-        Nothing is published if the table was written to during the block, as that would be lost.
+        Nothing is published if the block raises, or if the table was written to meanwhile.
         """
+        if self.root.is_file() or (months is not None and not self.is_monthly()):
+            raise ValueError(f"{self} is not laid out in monthly folders; compact it first")
         state = self.state_id()
-        with self.new_version() as version:
-            yield version / _BASE
+        scope = "" if months is None else tuple(f"{MONTH}={each or _NO_MONTH}/" for each in months)
+        with OwnFolder(self.root, "_staging") as staging:
+            rewrite = Rewrite(staging, self.month_of)
+            yield rewrite
             if self.state_id() != state:
                 raise ConcurrentWriteError(f"{self} was changed while it was being rewritten")
-
-    def rewritten(self) -> SharedPath:
-        """Where the files of the latest rewrite lie once it is published."""
-        return self.current() / _BASE
-
-    def labelled_load(self, label: str) -> SharedPath | None:
-        """The folder of the append with this label, in whichever version it was made."""
-        candidates = (self.root / name / _load_name(label) for name in reversed(self.versions()))
-        return next((load for load in candidates if load.exists()), None)
+            replaced = [file for file in self.root.data_files() if file.startswith(scope)]
+            replaced += self.root.names(_COLUMNS_FILE)
+            if months is not None:
+                _write_columns(rewrite.written, staging)
+            record = f"{_REWRITES}/{self.rewrites() + 1:06d}"
+            self._commit(staging, record, rewrite.written, replaced)
+
+    def is_monthly(self) -> bool:
+        """Whether the rows lie in one folder per month."""
+        return self.exists() and self.root.partition_columns() == [MONTH]
+
+    def labelled_load(self, label: str) -> DataFrame | None:
+        """The rows of the append with this label, unless the table has been rewritten since."""
+        record = self.root / _LOADS / _checked(label) / _RECORD
+        if not self.exists() or not record.exists():
+            return None
+        return _from_files(self.root, json.loads(record.read_text())["added"], self.read())
+
+    def loads(self) -> int:
+        """How many appends there have been."""
+        self._complete_pending()
+        return (self.root / _LOADS).entries()
+
+    def rewrites(self) -> int:
+        """How many rewrites there have been."""
+        self._complete_pending()
+        return max(map(int, (self.root / _REWRITES).names()), default=0)
 
     def state_id(self) -> str:
         """A name for the table's present content, which changes with every write."""
-        versions = self.versions()
-        loads = (self.root / versions[-1]).names() if versions else self.root.names()
-        return uuid5(NAMESPACE_URL, " ".join([self.root.uri, *versions[-1:], *loads])).hex
+        return uuid5(NAMESPACE_URL, f"{self.root} {self.loads()} {self.rewrites()}").hex
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema) if self.schema else self.spark.read
 
+    def _partition_columns(self, schema: StructType) -> list[str]:
+        if self.root.is_file() or self.root.names(r"[^_.=][^=]*"):
+            return []
+        return self.root.partition_columns() or _by_month(schema, self.month_of)
+
+    def _commit(
+        self, staging: SharedPath, record: str, like: DataFrame, replaced: Sequence[str]
+    ) -> list[str]:
+        added = staging.data_files()
+        if not added and not (staging / _COLUMNS_FILE).exists():
+            _write_columns(like, staging)
+        ledger = [f"{_FETCHES}/{name}" for name in (staging / _FETCHES).names()]
+        beside = staging.names(_COLUMNS_FILE) + ledger
+        write = {"record": record, "added": added, "beside": beside, "replaced": replaced}
+        (staging / _RECORD).write_text(json.dumps(write))
+        staging.rename(self.root / _PENDING)
+        self._complete_pending()
+        return added
+
+    def _complete_pending(self) -> None:
+        """Every step can be repeated, and taken by a reader and the writer at the same time."""
+        pending = self.root / _PENDING
+        if not pending.exists():
+            return
+        write = json.loads((pending / _RECORD).read_text())
+        record = self.root / write["record"]
+        moves = [(self.root / file, pending / "_replaced" / file) for file in write["replaced"]]
+        moves += [(pending / file, self.root / file) for file in write["added"] + write["beside"]]
+        for source, target in [*moves, (pending, record)]:
+            if not record.exists():
+                _move_once(source, target)
+        # A cached read of the table would otherwise answer later reads without these rows.
+        self.spark.catalog.refreshByPath(self.root.uri)
 
-class KeyedTable:
-    """A Parquet table with one row per key, for results that a stream keeps current.
 
-    An upsert appends only the changed rows and a read keeps each key's latest, so a small batch
-    never rewrites a large table. Every `compact_every` upserts, the superseded rows are left behind
-    in an old version. Files are sorted by `keys`, so name first the key that reads filter on.
-    """
+@dataclass
+class Rewrite:
+    """The one write that a `ParquetTable.rewrite` block must make."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | SharedPath,
-        keys: Sequence[str],
-        compact_every: int = 100,
-    ):
-        self.keys = keys
-        self.compact_every = compact_every
-        self._changes = ParquetTable(spark, path)
+    folder: SharedPath
+    month_of: str | None
+    written: DataFrame | None = None
 
-    def exists(self) -> bool:
-        """Whether there has been an upsert."""
-        return self._changes.exists()
-
-    def read(self) -> DataFrame:
-        """The latest row of each key. Filters on key columns reach the scan."""
-        rows = self._changes.read()
-        if self._revisions() > 1:
-            rows = first_row(rows, self.keys, [F.desc("revision")])
-        return rows.drop("revision")
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace rows, at most one per key. See `Table.append` for `label`."""
-        if self._revisions() > self.compact_every:
-            self._changes.replace(self.read().withColumn("revision", F.lit(0)))
-        changes = rows.withColumn("revision", F.lit(self._revisions()))
-        self._changes.append(in_full_files(changes, self.keys), label)
-
-    def add(self, increments: DataFrame, label: str) -> None:
-        """Add counts to those stored under the same keys, once per label."""
-        stored = [self.read()] if self.exists() else []
-        totals = add_up(self.keys, increments.withColumn("touched", F.lit(1)), *stored)
-        self.upsert(totals.where(F.col("touched") > 0).drop("touched"), label)
-
-    def _revisions(self) -> int:
-        return len(self._changes.current().names()) if self.exists() else 0
-
-
-def _load_name(label: str | None) -> str:
-    if label and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+    def write(self, rows: DataFrame, arranged: bool = False, rows_per_file: int = 0) -> DataFrame:
+        """Write rows as a new table is laid out, and return them as read back.
+
+        Rows that are `arranged` already lie month by month and are not shuffled again.
+        """
+        partitions = _by_month(rows.schema, self.month_of)
+        writer = _in_partitions(rows, partitions, self.month_of, arranged)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(self.folder.uri)
+        self.written = _from_files(self.folder, self.folder.data_files(), rows)
+        return self.written
+
+
+def _by_month(schema: StructType, month_of: str | None) -> list[str]:
+    return [MONTH] if month_of in schema.names and schema[month_of].dataType == DateType() else []
+
+
+def _in_partitions(
+    rows: DataFrame, partitions: Sequence[str], month_of: str | None, arranged: bool = False
+) -> DataFrameWriter:
+    """A partition's rows are brought together, into as many files as their size calls for."""
+    if MONTH in partitions:
+        rows = rows.withColumn(MONTH, F.trunc(month_of, "month"))
+    if partitions:
+        together = rows if arranged else rows.hint("rebalance", *partitions)
+        order = [name for name in (LOCATION, month_of) if name in rows.columns]
+        rows = together.sortWithinPartitions(*partitions, *order)
+    return rows.write.partitionBy(*partitions)
+
+
+def _from_files(base: SharedPath, files: Sequence[str], like: DataFrame) -> DataFrame:
+    """The rows of one write. Its files share an id, so one pattern names them all."""
+    if not files:
+        return _no_rows(like)
+    write_id = re.search(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", files[0].rpartition("/")[2])
+    pattern = base / f"{'*=*/' * files[0].count('/')}part-*{write_id[0]}*"
+    reader = base.spark.read.schema(like.schema).option("basePath", base.uri)
+    return reader.parquet(pattern.uri).select(*(f"`{name}`" for name in like.columns))
+
+
+def _no_rows(like: DataFrame) -> DataFrame:
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)
+    return like.sparkSession.range(0).select(*nulls)
+
+
+def _write_columns(like: DataFrame, staging: SharedPath) -> None:
+    with OwnFolder(staging, "_columns") as folder:
+        _no_rows(like).write.parquet(folder.uri)
+        (folder / folder.names()[0]).rename(staging / _COLUMNS_FILE)
+
+
+def _move_once(source: SharedPath, target: SharedPath) -> None:
+    try:
+        source.rename(target)
+    except Exception:
+        if not target.exists():
+            raise
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with a table's columns and types. A value that would change fails the write."""
+    if unknown := [name for name in rows.columns if name not in schema.names]:
+        raise ValueError(f"the table has no columns {', '.join(unknown)}")
+
+    def value(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None).cast(field.dataType)
+        given, kind = rows[f"`{field.name}`"], rows.schema[field.name].dataType
+        if kind == field.dataType:
+            return given
+        fits = given.cast(field.dataType).cast(kind).eqNullSafe(given)
+        complaint = F.raise_error(f"a value does not fit the table's column {field.name}")
+        return F.when(fits, given.cast(field.dataType)).otherwise(complaint)
+
+    return rows.select(*(value(field).alias(field.name) for field in schema))
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-    return f"load-{label or uuid4().hex}"
+    return label

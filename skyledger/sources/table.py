@@ -1,13 +1,19 @@
 """What jobs expect of a table, wherever it is kept."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.days import with_stored_types
-from skyledger.schema import DATE, LOCATION
+from skyledger.operators.groups import thinned_to
+from skyledger.schema import DATE, LOCATION, MONTH
+
+# One row per loaded fetch. Raw batches have no payload id.
+LEDGER_SCHEMA = "location_id BIGINT, fetched_micros BIGINT, payload_id BIGINT"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -27,13 +33,25 @@ class Readable(Protocol):
 class Table(Readable, Protocol):
     """A table that grows by appends from one writer at a time."""
 
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """All its rows, or at least those of the months with these first days; None is undated."""
+
     def count(self) -> int:
         """Its number of rows, found without fetching them."""
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def loaded_fetches(self) -> DataFrame | None:
+        """The `fetches` of all appends so far, or None if there have been none."""
+
+    def append(
+        self, rows: DataFrame, label: str | None = None, fetches: DataFrame | None = None
+    ) -> DataFrame:
         """Store all the rows or none, creating the table if need be. Returns the rows stored.
 
-        A `label` that the table has seen before stores nothing, which makes a replay harmless.
+        Columns of the table that the rows lack are null. `fetches`, in `LEDGER_SCHEMA`, are noted
+        in the same step. Without any rows, an existing table is left exactly as it was.
+
+        A `label` names one micro-batch of a stream. If the table has seen it, this is a replay of
+        the same rows and nothing is stored.
         """
 
 
@@ -55,28 +73,44 @@ class SingleSiteTable:
         """See `Table`."""
         return self.table.count()
 
-    def read(self) -> DataFrame:
-        """All rows, with the location added."""
-        return self._located(self.table.read())
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """See `Table`. The location is added."""
+        return self._located(self.table.read(months))
+
+    def loaded_fetches(self) -> DataFrame | None:
+        """See `Table`."""
+        return self.table.loaded_fetches()
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, label: str | None = None, fetches: DataFrame | None = None
+    ) -> DataFrame:
         """See `Table`. A row of any other location fails the append."""
         own = F.assert_true(F.col(LOCATION) == self.location_id, "table holds one location only")
-        return self._located(self.table.append(rows.where(own.isNull()).drop(LOCATION), label))
+        days = rows.where(own.isNull()).drop(LOCATION)
+        return self._located(self.table.append(days, label, fetches))
 
     def _located(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(self.location_id).cast("long").alias(LOCATION), "*")
 
 
-def rows_in_period(table: Readable, rows: DataFrame, column: str = DATE) -> DataFrame:
-    """The part of a table that can share a date with `rows`; nothing if it does not exist yet.
+def rows_near(table: Table, rows: DataFrame, column: str = DATE) -> DataFrame:
+    """The part of a table that can share a location and date with `rows`; nothing if it is new.
 
-    The bounds reach the scan or the database, so a small load does not read years of history.
+    Only the months that `rows` touches are read, and other locations are dropped in the scan. So a
+    small load does not pay for years of history, even if one of its rows is old.
     """
     if not table.exists():
         return rows.limit(0)
-    day = F.unix_date(column)
-    first, last, undated = rows.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
-    start, end = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in (first, last))
-    wanted = F.col(column).between(start, end)
-    return with_stored_types(table.read()).where(wanted | F.isnull(column) if undated else wanted)
+    month = F.trunc(column, "month")
+    touched = rows.select(LOCATION, month.alias(MONTH)).distinct()
+    locations = dict(touched.groupBy(MONTH).count().collect())
+    stored = with_stored_types(table.read(locations.keys())).withColumn(MONTH, month)
+    return thinned_to(stored, touched, [LOCATION, MONTH], sum(locations.values())).drop(MONTH)
+
+
+def spanning(rows: DataFrame, months: Collection[date | None], column: str = DATE) -> DataFrame:
+    """The rows from the first to the last of these months, by a filter that reaches the source."""
+    dated = [month for month in months if month]
+    first, last = (F.lit(bound(dated, default=None)).cast("date") for bound in (min, max))
+    wanted = F.col(column).between(first, F.last_day(last))
+    return with_stored_types(rows).where(wanted | F.isnull(column) if None in months else wanted)

@@ -2,5 +2,5 @@
 
 None of them uses a watermark, because a payload or a stored row counts however late it comes. What
 would otherwise be ever-growing state lives in Parquet tables, of which a micro-batch reads only the
-dates that it touches.
+months and locations that it touches.
 """

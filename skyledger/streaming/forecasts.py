@@ -1,6 +1,6 @@
 """Tables that follow a stream of payloads: the newest values, and weather alerts.
 
-Each micro-batch is compared with the stored rows of its dates, and only changes are written. Order
+Each micro-batch is compared with the stored rows of its keys, and only changes are written. Order
 of arrival, redeliveries and repeated batches therefore make no difference.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.files import SharedPath
 from skyledger.functions.logic import holds
 from skyledger.functions.rules import RULES, Rules
+from skyledger.operators.cleaning import on_all_cores
 from skyledger.operators.feeds import days_ahead
 from skyledger.operators.groups import first_row
 from skyledger.operators.matches import RULE, rule_matches
@@ -17,12 +18,11 @@ from skyledger.operators.payloads import (
     PAYLOAD_ORDER,
     accepted_payloads,
     clean_payloads,
-    screen_once,
+    screen_payloads,
 )
 from skyledger.schema import DATE, FETCHED_AT, LOCATION, PAYLOAD, STORED_COLUMNS
 from skyledger.scratch import cached
-from skyledger.sources.parquet import KeyedTable
-from skyledger.sources.table import rows_in_period
+from skyledger.sources.keyed import KeyedTable
 from skyledger.streaming.progress import Progress
 
 ALERT_RULES = ("frost", "heat", "traffic_risk", "wet_road")
@@ -40,7 +40,7 @@ def track_latest_forecasts(
         order = [F.desc(name) for name in (*PAYLOAD_ORDER, "day_index")]
         dated = _cleaned(batch, rules).where(F.isnotnull(DATE))
         with cached(first_row(dated, key, order)) as newest:
-            stored = rows_in_period(table, newest).select(*key, recency.alias("stored"))
+            stored = table.read_near(newest).select(*key, recency.alias("stored"))
             newer = newest.join(stored, key, "left").where(~holds(recency <= F.col("stored")))
             table.upsert(newer.select(*STORED_COLUMNS, PAYLOAD, FETCHED_AT), label)
 
@@ -69,7 +69,7 @@ def raise_alerts(
             "last_raised_at": F.greatest("last_raised_at", "stored.last_raised_at"),
         }
         with cached(matches.groupBy(*key).agg(first, last)) as raised:
-            stored = rows_in_period(table, raised).select(*key, span.alias("stored"))
+            stored = table.read_near(raised).select(*key, span.alias("stored"))
             merged = raised.join(stored, key, "left").withColumns(widened)
             changed = merged.where(~span.eqNullSafe(F.col("stored")))
             table.upsert(changed.select(LOCATION, DATE, RULE, *widened), label)
@@ -79,4 +79,4 @@ def raise_alerts(
 
 
 def _cleaned(payloads: DataFrame, rules: Rules) -> DataFrame:
-    return clean_payloads(accepted_payloads(screen_once(payloads)), rules)
+    return clean_payloads(accepted_payloads(screen_payloads(on_all_cores(payloads))), rules)

@@ -8,7 +8,7 @@ batch's label, so a stop between them counts nothing twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.files import SharedPath, in_full_files
+from skyledger.files import SharedPath
 from skyledger.functions.dates import utc_date
 from skyledger.functions.logic import all_of
 from skyledger.functions.rules import LIMITS, Limits
@@ -19,16 +19,26 @@ from skyledger.operators.payloads import FETCH
 from skyledger.operators.quality import duplicate_rows_among, faults_by_date
 from skyledger.schema import DATE, FETCHED_AT, LOCATION
 from skyledger.scratch import cached
-from skyledger.sources.parquet import KeyedTable, ParquetTable
-from skyledger.sources.table import rows_in_period
-from skyledger.streaming.progress import Progress
-
-
-def track_kpis(days: DataFrame, folder: str | SharedPath, progress: Progress) -> KeyedTable:
-    """Keep each location's KPI cards current. Spark's state is one small row per location."""
-    table = KeyedTable(days.sparkSession, folder, [LOCATION])
+from skyledger.sources.keyed import KeyedTable
+from skyledger.sources.parquet import ParquetTable
+from skyledger.sources.table import rows_near
+from skyledger.streaming.progress import Progress, unless_rewritten
+
+
+def track_kpis(
+    store: ParquetTable,
+    folder: str | SharedPath,
+    progress: Progress,
+    files_per_batch: int | None = None,
+) -> KeyedTable:
+    """Keep each location's KPI cards current. Raises once the store has been rewritten.
+
+    Spark's state is one small row per location.
+    """
+    table = KeyedTable(store.spark, folder, [LOCATION])
     # No label: a repeated batch must run to advance the state, and it upserts the same values.
-    progress.run(history_kpis(days), lambda changed, _: table.upsert(changed), mode="update")
+    handle = unless_rewritten(store, progress, lambda changed, _: table.upsert(changed))
+    progress.run(history_kpis(store.stream(files_per_batch)), handle, mode="update")
     return table
 
 
@@ -41,15 +51,18 @@ class QualityMonitor:
         self.seen = ParquetTable(spark, root / "seen")
         self.limits = limits
 
-    def follow(self, days: DataFrame, progress: Progress) -> None:
-        """Count a stream of stored days."""
-        progress.run(days, self.update)
+    def follow(
+        self, store: ParquetTable, progress: Progress, files_per_batch: int | None = None
+    ) -> None:
+        """Count the days as they are stored. Raises once the store has been rewritten."""
+        handle = unless_rewritten(store, progress, self.update)
+        progress.run(store.stream(files_per_batch), handle)
 
     def update(self, days: DataFrame, label: str) -> None:
         """Count one batch. A date's second row makes a duplicate of the first as well."""
         key = [DATE, LOCATION]
         with cached(faults_by_date(days, [LOCATION], self.limits)) as dates:
-            seen = rows_in_period(self.seen, dates)
+            seen = rows_near(self.seen, dates)
             earlier = seen.groupBy(*key).agg(F.sum("row_count").alias("earlier"))
             before = F.zeroifnull("earlier")
             after = before + F.col("row_count")
@@ -66,7 +79,7 @@ class QualityMonitor:
                 )
             )
             self.totals.add(increments, label)
-            self.seen.append(in_full_files(dates.select(*key, "row_count"), key), label)
+            self.seen.append(dates.select(*key, "row_count"), label)
 
     def read(self) -> DataFrame:
         """The counters so far, with the verdict."""
@@ -82,7 +95,7 @@ class FeedMonitor:
     def __init__(self, spark: SparkSession, folder: str | SharedPath):
         root = SharedPath(spark, str(folder))
         self.totals = KeyedTable(spark, root / "totals", ["hour_start"])
-        self.seen = ParquetTable(spark, root / "seen")
+        self.seen = ParquetTable(spark, root / "seen", month_of="fetch_date")
 
     def follow(self, payloads: DataFrame, progress: Progress) -> None:
         """Count a stream of payloads."""
@@ -92,11 +105,10 @@ class FeedMonitor:
         """Count one batch. A payload seen before adds a delivery and nothing else."""
         dated = fetch_outcomes(payloads).withColumn("fetch_date", utc_date(F.col(FETCHED_AT)))
         with cached(dated) as outcomes:
-            seen = rows_in_period(self.seen, outcomes, "fetch_date").select(*FETCH)
+            seen = rows_near(self.seen, outcomes, "fetch_date").select(*FETCH)
             first_seen = outcomes.join(seen, list(FETCH), "left_anti")
             self.totals.add(hourly_health(outcomes, first_seen), label)
-            entry = ["fetch_date", *FETCH]
-            self.seen.append(in_full_files(first_seen.select(*entry), entry), label)
+            self.seen.append(first_seen.select("fetch_date", *FETCH), label)
 
     def read(self) -> DataFrame:
         """The counts so far."""

@@ -5,27 +5,34 @@ each day's answers are landed before they are loaded. A day that is repeated aft
 what it landed. Days missed while stopped need no poll: every fetch covers the past two weeks.
 """
 
-from collections.abc import Callable, Iterator
-from datetime import date, datetime, timezone
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, date, datetime, time
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.types import StructType
 
+from skyledger.functions.dates import utc_date
 from skyledger.functions.rules import RULES, Rules
 from skyledger.jobs.extract import fetch_forecasts
+from skyledger.jobs.load import load_payloads
+from skyledger.jobs.quarantine import Quarantine
+from skyledger.schema import FETCHED_AT
 from skyledger.session import send_by_value
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.service import Service
 from skyledger.sources.table import Table
-from skyledger.streaming.ingest import ingest_batch
 from skyledger.streaming.progress import Progress
 
 send_by_value(__name__)
 
+_POLLS_PER_BATCH = 16
+
 
 class PollingDays(DataSource):
-    """A stream with one row whenever a new UTC day has begun. The option `today` pins the clock."""
+    """A stream with one row whenever a new UTC day has begun, or for each of the given `days`."""
 
     @classmethod
     def name(cls) -> str:
@@ -35,45 +42,56 @@ class PollingDays(DataSource):
         return "day DATE"
 
     def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-        return _DayReader(self.options.get("today"))
+        listed = self.options.get("days")
+        return _DayReader(None if listed is None else sorted(listed.split()))
 
 
 class _DayReader(SimpleDataSourceStreamReader):
-    def __init__(self, today: str | None):
-        self.today = today
+    """An offset lists the days of its batch, so that a repeated batch has the same ones."""
+
+    def __init__(self, days: list[str] | None):
+        self.days = days
 
     def initialOffset(self) -> dict:
-        return {"day": date.min.isoformat()}
+        return {"days": [""]}
 
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        today = self.today or datetime.now(timezone.utc).date().isoformat()
-        end = {"day": max(today, start["day"])}
+        begun = [datetime.now(UTC).date().isoformat()] if self.days is None else self.days
+        due = [day for day in begun if day > start["days"][-1]][:_POLLS_PER_BATCH]
+        end = {"days": due} if due else start
         return self.readBetweenOffsets(start, end), end
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return iter([] if start == end else [(date.fromisoformat(end["day"]),)])
+        return iter([] if start == end else [(date.fromisoformat(day),) for day in end["days"]])
 
 
 def poll_forecasts(
     read_locations: Callable[[], DataFrame],
-    service: Service,
+    service_on: Callable[[date], Service],
     landing: ParquetTable,
-    table: ParquetTable,
-    quarantine: Table,
+    table: Table,
+    quarantine: Quarantine,
     progress: Progress,
-    now: datetime | None = None,
+    days: Sequence[date] | None = None,
     rules: Rules = RULES,
 ) -> None:
     """On each UTC day that has not been polled yet, fetch all locations and load the answers.
 
-    The locations are read anew for each poll. `now` pins the clock, to replay a past day.
+    The locations are read anew for each poll. With `days`, those are replayed in order in place of
+    the calendar. A table that the stream creates has each row's `poll_date`.
     """
     spark = landing.spark
     spark.dataSource.register(PollingDays)
-    clock = {"today": now.astimezone(timezone.utc).date().isoformat()} if now else {}
+    calendar = {} if days is None else {"days": " ".join(map(date.isoformat, days))}
+
+    def fetch(day: date, label: str) -> DataFrame:
+        now = None if days is None else datetime.combine(day, time.max, UTC)
+        return fetch_forecasts(read_locations(), service_on(day), landing, now, f"{label}-{day}")
 
-    def poll(_: DataFrame, label: str) -> None:
-        payloads = fetch_forecasts(read_locations(), service, landing, now, label)
-        ingest_batch(payloads, table, quarantine, label, rules)
+    def poll(due: DataFrame, label: str) -> None:
+        if answers := [fetch(day, label) for (day,) in sorted(due.collect())]:
+            origin = {"poll_date": utc_date(F.col(FETCHED_AT))}
+            load_payloads(reduce(DataFrame.unionByName, answers), table, quarantine, rules, origin)
 
-    progress.run(spark.readStream.format(PollingDays.name()).load(**clock), poll, until_idle=True)
+    stream = spark.readStream.format(PollingDays.name()).load(**calendar)
+    progress.run(stream, poll, until_idle=True)

@@ -2,22 +2,33 @@
 
 from pyspark.sql import DataFrame
 
+from skyledger.files import SharedPath, write_and_read
 from skyledger.operators.views import series_sizes, view_parts, view_summaries
-from skyledger.scratch import materialize
 from skyledger.sources.table import Table
+from skyledger.sources.versions import VersionedFolder
 from skyledger.streaming.progress import Progress
 
 
 def serve_views(
-    requests: DataFrame, weather: DataFrame, answers: Table, progress: Progress
+    requests: DataFrame,
+    weather: DataFrame,
+    answers: Table,
+    progress: Progress,
+    refresh: bool = False,
 ) -> None:
     """Append one row of figures per request, exactly once.
 
-    The store is put in order and summarised once, at the start. All micro-batches of the run are
-    answered from that snapshot.
+    The store is put in order and summarised at the first start. That snapshot is kept with the
+    progress and answers all later runs, until one is told to `refresh` it.
     """
-    parts = materialize(view_parts(weather))
-    sizes = materialize(series_sizes(parts.where("NOT whole")))
+    spark = weather.sparkSession
+    snapshot = VersionedFolder(spark, SharedPath(spark, str(progress.checkpoint)) / "snapshot")
+    if refresh or not snapshot.versions():
+        with snapshot.new_version() as version:
+            written = write_and_read(view_parts(weather), version / "parts")
+            series_sizes(written.where("NOT whole")).write.parquet((version / "sizes").uri)
+    current = snapshot.current()
+    parts, sizes = (spark.read.parquet((current / name).uri) for name in ("parts", "sizes"))
     progress.run(
         requests, lambda batch, label: answers.append(view_summaries(batch, parts, sizes), label)
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger.jobs.quarantine import Quarantine
 from skyledger.operators.groups import MAX_GROUP_ROWS_SETTING
 from skyledger.sources.parquet import ParquetTable
 from tests.odd_data import write_odd_dataset
@@ -69,6 +70,6 @@ def table(spark, tmp_path) -> ParquetTable:
 
 
 @pytest.fixture
-def quarantine(spark, tmp_path) -> ParquetTable:
+def quarantine(spark, tmp_path) -> Quarantine:
     """A quarantine that does not exist yet."""
-    return ParquetTable(spark, str(tmp_path / "quarantine"))
+    return Quarantine(spark, str(tmp_path / "quarantine"))

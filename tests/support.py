@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from skyledger.plans.sql import statement
 from skyledger.schema import (
@@ -85,10 +87,10 @@ def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_dataset(folder: Path, **tables: Sequence[tuple]) -> str:
+def write_dataset(folder: Path, without: str = "", **tables: Sequence[tuple]) -> str:
     """Write the given tables, and the others as empty ones."""
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in SCHEMAS.keys() - {without}:
+        pq.write_table(arrow_table(tables.get(name, []), SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -135,6 +137,19 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """Collects the physical plan of every DataFrame that is written during the block."""
+    plans, write = [], ClassicDataFrame.write
+
+    def recording(rows: DataFrame) -> object:
+        plans.append(executed_plan(rows))
+        return write.fget(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(recording)):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

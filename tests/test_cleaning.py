@@ -34,6 +34,9 @@ ANSWERS = [
     (503, "<html>", "http_error"),
     *((200, text, "bad_json") for text in (None, "", " ", "null", "7", '"text"', '""', "[]")),
     *((200, GOOD + tail, "bad_json") for tail in ("x", "}", "]", ",", GOOD, "," + GOOD, ',"a":1')),
+    *((200, GOOD + tail, "bad_json") for tail in ('],"x":[1', '],"complete":true} junk', ",{}]}")),
+    (200, GOOD + '],"answers":[{"seal":"1"},' + GOOD, "bad_json"),
+    (200, '{"seal": [1], ' + GOOD[1:], None),
     (200, f"[{GOOD}]", "bad_json"),
     (200, GOOD.replace('"', "'"), "bad_json"),
     (200, GOOD.replace("70,", "NaN,"), "bad_json"),
@@ -106,4 +109,4 @@ def test_a_batch_with_a_bad_date_is_set_aside_whole_and_once(spark, quarantine):
     raw = frame(spark, raw_batch(1, [1, None, ""]) + bad, RAW_SCHEMA)
     for _ in range(2):
         assert clean_and_quarantine(raw, quarantine).count() == 3
-    assert_same_rows(quarantine.read(), [(*row, "bad_date") for row in bad])
+    assert_same_rows(quarantine.batches.read(), [(*row, "bad_date") for row in bad])

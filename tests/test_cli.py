@@ -9,7 +9,6 @@ from skyledger.cli.commands import COMMANDS
 from skyledger.cli.main import main
 from skyledger.cli.options import Invocation
 from skyledger.schema import CATEGORY, DAY_COLUMNS
-from skyledger.sources.dataset import Dataset
 from skyledger.sources.jdbc import JdbcTable, in_process_database
 from skyledger.sources.service import HttpService
 from tests.support import body, rows_of
@@ -26,6 +25,8 @@ SERVICE = "--endpoint https://forecast.invalid --locations {data}/locations.parq
 EXAMPLES = {
     "extract": f"{SERVICE} --payloads {{work}}/result",
     "etl": f"{PAYLOADS} {TARGET} --run-log {{work}}/runs",
+    "daily": f"{PAYLOADS} {TARGET} --run-log {{work}}/runs --dashboard {{work}}/dashboard",
+    "filter": f"--dashboard {{work}}/published --category Hot --end-pos 20 {OUTPUT}",
     "load": f"{RAW} {TARGET}",
     "gated-load": f"{RAW} {TARGET}",
     "upsert": f"{RAW} {TARGET}",
@@ -56,12 +57,15 @@ def run(spark, odd_data, tmp_path, monkeypatch):
     answer = (200, body(range(28)))
     offline = HttpService("https://forecast.invalid", get=lambda url, timeout: answer)
     monkeypatch.setattr(Invocation, "service", lambda self: offline)
-    Dataset(spark, odd_data).copy_of_store(str(tmp_path / "copy"))
     return lambda line: main(shlex.split(line.format(data=odd_data, work=tmp_path)))
 
 
 @pytest.mark.parametrize("command", COMMANDS)
 def test_a_command_succeeds_and_writes_its_result(run, tmp_path, command):
+    if "/copy" in EXAMPLES[command]:
+        assert run(f"compact {STORE} --output {{work}}/copy") == 0
+    if "/published" in EXAMPLES[command]:
+        assert run(f"dashboard {STORE} --output {{work}}/published") == 0
     assert run(f"{command} {EXAMPLES[command]}") == 0
     assert {path.suffix for path in (tmp_path / "result").rglob("*")} & {".parquet", ".json"}
 

@@ -65,3 +65,14 @@ def test_each_location_is_asked_once_and_failures_stop_no_other(spark, tmp_path,
     payloads = read_payloads(spark, str(table))
     assert rows_of(payloads.select(LOCATION, FETCHED_AT)) == [(n, instant(1)) for n in (1, 2, 3, 4)]
     assert payloads.select(PAYLOAD).distinct().count() == 4
+
+
+def test_a_reused_label_fetches_the_locations_that_it_lacks(spark, table):
+    def fetch(numbers, answer):
+        locations = frame(spark, [(n, 0.0, 0.0, None, None) for n in numbers], LOCATION_SCHEMA)
+        live = service.HttpService(ENDPOINT, get=lambda url, timeout: (200, answer))
+        landed = fetch_forecasts(locations, live, table, label="day")
+        return rows_of(landed.select(LOCATION, "body"))
+
+    assert fetch([1], "first") == [(1, "first")]
+    assert fetch([1, 2], "second") == fetch([1, 2], "third") == [(1, "first"), (2, "second")]

@@ -14,7 +14,7 @@ from skyledger.operators.medians import group_medians
 from skyledger.operators.ordering import along_series
 from skyledger.schema import REQUEST_SCHEMA, STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.table import rows_in_period
+from skyledger.sources.table import rows_near
 from tests.support import (
     assert_same_rows,
     day,
@@ -150,9 +150,20 @@ def test_range_checks_reach_the_scan(spark, sample_data):
     assert "precipitation" not in plan.partition("ReadSchema")[2]
 
 
-def test_a_load_reads_only_the_stored_keys_of_its_period(spark, sample_data):
-    batch = frame(spark, [stored_row(day(3)), stored_row(day(5))], STORED_SCHEMA)
-    store = Dataset(spark, sample_data).stores()["primary"]
-    plan = executed_plan(stored_keys(rows_in_period(store, batch)))
-    assert "GreaterThanOrEqual(forecast_date,2025-04-03)" in plan
+def test_a_load_reads_only_the_stored_keys_of_its_months_and_locations(spark, table):
+    history = [stored_row(day(-30 * n), location=place) for n in range(12) for place in (1, 2)]
+    table.append(frame(spark, history, STORED_SCHEMA))
+    batch = frame(spark, [stored_row(day(-1)), stored_row(day(-300), location=2)], STORED_SCHEMA)
+    keys = stored_keys(rows_near(table, batch))
+    plan = executed_plan(keys)
+    assert "2025-03-01" in plan.partition("PartitionFilters")[2].partition("]")[0]
     assert "ReadSchema: struct<location_id:bigint,forecast_date:date>" in plan
+    assert rows_of(keys) == [(1, day(-30)), (1, day(0)), (2, day(-300))]
+
+
+@pytest.mark.parametrize("limit", ["1", "100000"])
+def test_extreme_values_have_the_same_median_in_groups_of_any_size(spark, limit):
+    table = frame(spark, [(1, 1e308), (1, 1.5e308)], "key INT, reading DOUBLE")
+    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: limit}):
+        found = group_medians(table, ["key"], {"reading": "median"}, {"rows": F.count("*")})
+    assert rows_of(found) == [(1, 2, 1.25e308)]

@@ -6,7 +6,7 @@ from itertools import product
 from random import Random
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from skyledger.files import SharedPath
 from skyledger.functions.rules import Limits
@@ -14,7 +14,7 @@ from skyledger.jobs import load
 from skyledger.jobs.etl import UnusablePayloadsError, run_etl
 from skyledger.operators.groups import MAX_GROUP_ROWS_SETTING
 from skyledger.operators.loading import unseen_days
-from skyledger.schema import DATE, HIGH, PAYLOAD_SCHEMA, RAW_SCHEMA, STORED_SCHEMA
+from skyledger.schema import DATE, HIGH, LOCATION, PAYLOAD_SCHEMA, RAW_SCHEMA, STORED_SCHEMA
 from skyledger.sources.landing import land_payloads, read_payloads
 from tests.support import (
     SCHEMAS,
@@ -83,14 +83,16 @@ def test_a_load_stopped_around_its_commit_is_rerun_without_loss_or_doubling(
     rename = SharedPath.rename
 
     def crash(source, target):
-        if published:
+        in_store = target.uri.startswith(str(table))
+        if published or not in_store:
             rename(source, target)
-        raise OSError("stopped")
+        if in_store:
+            raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(SharedPath, "rename", crash)
-        load.load_batches(raw, table, quarantine, "april")
-    load.load_batches(raw, table, quarantine, "april")
+        load.load_batches(raw, table, quarantine)
+    load.load_batches(raw, table, quarantine)
     assert highs(table) == [(None, 70), (day(1), 1), (day(2), 70), (day(2), 70)]
 
 
@@ -104,7 +106,7 @@ def test_held_batches_claim_no_date_and_a_rerun_inserts_nothing(spark, table, qu
             ("loaded", None, 28, inserted),
         ]
     assert highs(table) == [(day(number), 70) for number in range(1, 29)]
-    assert rows_of(quarantine.read().groupBy("reason").count()) == [
+    assert rows_of(quarantine.batches.read().groupBy("reason").count()) == [
         ("bad_date", 1),
         ("row_count, duplicates, temperature", 2),
     ]
@@ -118,6 +120,22 @@ def test_an_upsert_keeps_the_newest_values_across_runs(spark, table, quarantine)
     assert highs(table) == [(None, 70), (day(1), 55), (day(2), 55), (day(3), 44)]
 
 
+def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, table, quarantine):
+    table.append(frame(spark, [stored_row(day(-40)), stored_row(day(1))], STORED_SCHEMA))
+    february = table.root / "month_start=2025-02-01"
+    before = files_in(february)
+    load.upsert_batches(frame(spark, raw_batch(5, [1], high="55"), RAW_SCHEMA), table, quarantine)
+    assert files_in(february) == before != {}
+    found = spark.read.parquet(str(table)).select(DATE, HIGH, "fetched_at")
+    assert rows_of(found) == [(day(-40), 70, None), (day(1), 55, instant(5))]
+
+
+def test_raw_batches_and_payloads_can_share_a_quarantine(spark, table, quarantine):
+    load.load_batches(frame(spark, raw_batch(1, ["nope"]), RAW_SCHEMA), table, quarantine)
+    load.load_payloads(frame(spark, [payload(1, ["nope"])], PAYLOAD_SCHEMA), table, quarantine)
+    assert (quarantine.batches.count(), quarantine.payloads.count()) == (1, 1)
+
+
 def test_merging_the_fallback_twice_adds_its_days_once(spark, table, quarantine):
     table.append(frame(spark, [stored_row(day(1))], STORED_SCHEMA))
     texts = ["2025-04-01", "2025-04-02 00:00:00", "2025-04-02", "soon", None]
@@ -126,7 +144,7 @@ def test_merging_the_fallback_twice_adds_its_days_once(spark, table, quarantine)
     for inserted in (2, 0):
         assert load.merge_fallback(fallback, table, quarantine).counts.inserted == inserted
     assert highs(table) == [(day(1), 70), (day(2), 1), (day(2), 1)]
-    assert_same_rows(quarantine.read(), [(*row, "no_date") for row in rows[3:]])
+    assert_same_rows(quarantine.fallback_days.read(), [(*row, "no_date") for row in rows[3:]])
 
 
 def run_log_entries(folder):
@@ -145,14 +163,31 @@ def test_the_daily_job_loads_quarantines_validates_and_logs(spark, tmp_path, tab
         (1, 2, 0, 0, 29, 27, 29, 1, False),
         (2, 0, 1, 0, 0, 0, 0, 1, False),
     ]
-    assert astuple(second.counts) == (29, 0, 56, 29)
-    assert rows_of(quarantine.read()) == [(3, 2, instant(1), 500, "down", "http_error")]
+    assert astuple(second.counts) == (29, 0, 0, 29)
+    assert rows_of(quarantine.payloads.read()) == [(3, 2, instant(1), 500, "down", "http_error")]
     entry, _ = run_log_entries(tmp_path / "runs")
     assert entry["status"] == "succeeded" and entry["duration_seconds"] > 0
     assert entry["payloads"] == {"accepted": 2, "rejected": 1}
     assert (entry["rows"]["inserted"], entry["checks"]) == (29, {"passed": 5, "failed": 1})
 
 
+def test_a_rerun_with_more_payloads_loads_only_those(spark, tmp_path, table, quarantine):
+    first, landed_late = payload(5, [1, None], high=5), payload(2, [1, 2, None], high=2, location=2)
+    run_log = SharedPath(spark, str(tmp_path / "runs"))
+    for rows in ([first], [first, landed_late]):
+        run = run_etl(lambda: frame(spark, rows, PAYLOAD_SCHEMA), table, quarantine, run_log)
+    assert astuple(run.counts) == (2, 3, 0, 5)
+    assert highs(table) == [(None, 2), (None, 5), (day(1), 2), (day(1), 5), (day(2), 2)]
+
+
+def test_payloads_keep_the_columns_of_their_folders(spark, tmp_path):
+    rows = [payload(1, [1]), payload(2, [1], location=7)]
+    frame(spark, rows, PAYLOAD_SCHEMA).write.partitionBy(LOCATION).parquet(f"{tmp_path}/landing")
+    assert rows_of(read_payloads(spark, f"{tmp_path}/landing")) == rows
+    with pytest.raises(PySparkException, match="lacks its id, location"):
+        read_payloads(spark, f"{tmp_path}/landing/location_id=7").collect()
+
+
 def test_a_read_error_fails_the_daily_job_and_is_logged(spark, tmp_path, table, quarantine):
     run_log = SharedPath(spark, str(tmp_path / "runs"))
     with pytest.raises(AnalysisException):
@@ -167,7 +202,7 @@ def test_a_strict_run_loads_nothing_if_a_payload_is_unusable(spark, tmp_path, ta
     run_log = SharedPath(spark, str(tmp_path / "runs"))
     with pytest.raises(UnusablePayloadsError):
         run_etl(lambda: payloads, table, quarantine, run_log, strict=True)
-    assert not table.exists() and quarantine.count() == 1
+    assert not table.exists() and quarantine.payloads.count() == 1
 
 
 def test_a_small_load_is_one_file(spark, table, quarantine):

@@ -38,8 +38,8 @@ def test_repair_splits_the_table_into_sound_and_removed_rows(weather, table, qua
     repaired = rows_of(table.read())
     maintenance.repair_table(table, quarantine)
     assert rows_of(table.read()) == repaired
-    assert_same_rows(weather, repaired + rows_of(quarantine.read().drop("reason")))
-    reasons = {reason for (reason,) in rows_of(quarantine.read().select("reason"))}
+    assert_same_rows(weather, repaired + rows_of(quarantine.stored_days.read().drop("reason")))
+    reasons = {reason for (reason,) in rows_of(quarantine.stored_days.read().select("reason"))}
     assert reasons == {"nulls", "duplicates", "temperature", "precipitation"}
 
 
@@ -48,7 +48,7 @@ def test_compaction_keeps_every_row_in_few_monthly_files(odd_data, weather, tabl
     report = maintenance.compact_by_month(table, table, rows_per_file=100)
     assert_matches_sql(report.drop("file_count"), odd_data, statement("month_totals"))
     assert_same_rows(table.read(), rows_of(weather))
-    files = list(Path(table.current().uri).glob("*/month_start=*/*.parquet"))
+    files = list(Path(str(table)).glob("month_start=*/*.parquet"))
     assert report.agg(F.sum("file_count")).first()[0] == len(files)
     assert max(pq.read_metadata(path).num_rows for path in files) <= 100
 
@@ -93,3 +93,12 @@ def test_a_refresh_replaces_all_dashboard_tables_or_none(spark, tmp_path, odd_da
     assert rows_of(tables[0].select("period_label", "today_label", "updated_label")) == [
         ("Apr 02 : Apr 02, 2025", "Today: Hot", "Updated: April 02, 2025")
     ]
+
+
+def test_a_store_that_fails_during_the_real_read_is_failed_over(spark, tmp_path, odd_data, weather):
+    # Counting reads only the location, so this fails once the series is being written.
+    broken = weather.withColumn("temp_range", F.raise_error("lost").cast("double"))
+    stores = {**Dataset(spark, odd_data).stores(), "primary": SimpleNamespace(read=lambda: broken)}
+    dashboard = Dashboard(spark, str(tmp_path))
+    assert dashboard.refresh(stores, day(1)) == "fallback"
+    assert [path.name for path in tmp_path.iterdir()] == ["v000001"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_date, utc_date
 from skyledger.jobs import training
+from skyledger.models import climate
 from skyledger.models.bias import BiasModel
 from skyledger.models.climate import climate_clusters
 from skyledger.models.high_fill import HighFillModel, batch_statistics
@@ -18,7 +19,7 @@ from skyledger.plans.defaults import HELD_OUT_FROM
 from skyledger.plans.forecasts import queries
 from skyledger.schema import CATEGORIES, HIGH, RAW_SCHEMA, STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.parquet import VersionedFolder
+from skyledger.sources.versions import VersionedFolder
 from tests.support import assert_same_rows, day, frame, raw_batch, rows_of, sql_rows, stored_row
 
 
@@ -143,3 +144,9 @@ def test_as_many_clusters_are_used_as_profiles_allow(spark, hot_days, clusters):
     assert len(found) == len(hot_days)
     assert {row[5] for row in found} == set(range(clusters))
     assert len({row[1:] for row in found}) == len(set(hot_days))
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(climate, "_MAX_PASSES", 1)
+    with pytest.raises(climate.UnsettledClustersError):
+        climate_clusters(Dataset(spark, odd_data).weather())

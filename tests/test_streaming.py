@@ -8,14 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skyledger.jobs import load, maintenance
 from skyledger.plans.sql import statement
-from skyledger.plans.streams.queries import stream_forecast_poll
+from skyledger.plans.streams.queries import stream_ingest
 from skyledger.schema import DATE, HIGH, LOCATION, LOCATION_SCHEMA, PAYLOAD_SCHEMA, STORED_SCHEMA
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.jdbc import JdbcTable, in_process_database
+from skyledger.sources.landing import land_payloads, stream_payloads
 from skyledger.sources.parquet import ParquetTable
 from skyledger.streaming import forecasts, monitors, polling
-from skyledger.streaming.ingest import ingest_batch, ingest_payloads
-from skyledger.streaming.progress import Progress
+from skyledger.streaming.ingest import ingest_payloads
+from skyledger.streaming.progress import Progress, TableRewrittenError
 from skyledger.streaming.serving import serve_views
 from tests.support import (
     SCHEMAS,
@@ -24,10 +27,11 @@ from tests.support import (
     day,
     files_in,
     frame,
-    instant,
     payload,
+    raw_batch,
     rows_of,
     stored_row,
+    write_dataset,
 )
 
 
@@ -45,7 +49,13 @@ def interrupted(spark, tmp_path, odd_data):
             rows = rows.sort_by([(column, "ascending") for column in order])
         landing, checkpoint = tmp_path / "landing", tmp_path / "progress"
         landing.mkdir()
-        stream = ParquetTable(spark, str(landing), SCHEMAS[name]).stream(files_per_batch=1)
+        source = ParquetTable(spark, str(landing), SCHEMAS[name])
+
+        def launch(progress):
+            if name == "weather_data":
+                return job(source, progress, files_per_batch=1)
+            return job(source.stream(files_per_batch=1), progress)
+
         bounds = [0, len(rows) // 3, len(rows) // 2, len(rows)]
         for number, (start, end) in enumerate(pairwise(bounds)):
             path = landing / f"{number}.parquet"
@@ -53,8 +63,8 @@ def interrupted(spark, tmp_path, odd_data):
             os.utime(path, (path.stat().st_mtime + number,) * 2)
             if number != 1:
                 with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                    job(stream, StoppedAfter(str(checkpoint), number))
-        return job(stream, Progress(str(checkpoint)))
+                    launch(StoppedAfter(str(checkpoint), number))
+        return launch(Progress(str(checkpoint)))
 
     return run
 
@@ -63,7 +73,7 @@ class StoppedAfter:
     """A `Progress` whose stream dies right after handling one of its batches."""
 
     def __init__(self, checkpoint, batch_id):
-        self.progress, self.batch_id = Progress(checkpoint), batch_id
+        self.checkpoint, self.batch_id = checkpoint, batch_id
 
     def run(self, stream, handle, **options):
         def handle_and_die(rows, label):
@@ -71,7 +81,7 @@ class StoppedAfter:
             if label.endswith(f"-{self.batch_id}"):
                 raise RuntimeError("stopped on purpose")
 
-        self.progress.run(stream, handle_and_die, **options)
+        Progress(self.checkpoint).run(stream, handle_and_die, **options)
 
 
 def test_ingest(interrupted, odd_data, table, quarantine):
@@ -81,19 +91,63 @@ def test_ingest(interrupted, odd_data, table, quarantine):
         order=("fetched_at", "payload_id"),
     )
     assert_matches_sql(table.read(), odd_data, statement("first_payload_versions"))
-    rejected = quarantine.read().drop("http_status", "body")
+    rejected = quarantine.payloads.read().drop("http_status", "body")
     assert_matches_sql(rejected, odd_data, statement("payload_quarantine"))
 
 
-def test_a_redelivery_in_a_later_batch_doubles_no_undated_row(spark, table, quarantine):
+@pytest.mark.parametrize("store", ["parquet", "upserted", "database"])
+def test_a_later_redelivery_doubles_no_undated_row(spark, tmp_path, table, quarantine, store):
+    if store == "database":
+        table = JdbcTable(spark, in_process_database(spark), "weather_data")
     table.append(frame(spark, [stored_row(None, high=1.0)], STORED_SCHEMA))
     first, second = payload(1, [None, None, 1], high=2), payload(2, [None, 1], high=3)
-    for label, rows in {"a": [first], "b": [first, second]}.items():
-        ingest_batch(frame(spark, rows, PAYLOAD_SCHEMA), table, quarantine, label)
+    landing, progress = str(tmp_path / "landing"), Progress(str(tmp_path / "progress"))
+    for rows in ([first], [first, second]):
+        land_payloads(frame(spark, rows, PAYLOAD_SCHEMA), landing)
+        ingest_payloads(stream_payloads(spark, landing), table, quarantine, progress)
+        if store == "upserted":
+            raw = frame(spark, raw_batch(1, [1], high="2"), SCHEMAS["raw_weather"])
+            load.upsert_batches(raw, table, quarantine)
     found = rows_of(table.read().select(DATE, HIGH))
     assert found == [(None, 1), (None, 2), (None, 2), (None, 3), (day(1), 2)]
 
 
+def test_an_archive_of_many_files_is_replayed_in_fetch_order(spark, tmp_path):
+    folder = write_dataset(tmp_path, without="payloads")
+    for number in (3, 1, 2):
+        rows = frame(spark, [payload(number, [number, number + 1], high=number)], PAYLOAD_SCHEMA)
+        land_payloads(rows, f"{folder}/payloads.parquet")
+    found = stream_ingest(spark, folder, files_per_batch=1).select(DATE, HIGH)
+    assert rows_of(found) == [(day(1), 1), (day(2), 1), (day(3), 2), (day(4), 3)]
+
+
+def follow_both(spark, store, folder):
+    kpis = monitors.track_kpis(store, f"{folder}/kpis", Progress(f"{folder}/kpi-progress"))
+    quality = monitors.QualityMonitor(spark, f"{folder}/quality")
+    quality.follow(store, Progress(f"{folder}/quality-progress"))
+    return kpis.read().first(), quality.read().first()
+
+
+def test_a_store_partitioned_by_date_keeps_its_dates(spark, tmp_path, table):
+    rows = frame(spark, [stored_row(day(number)) for number in (1, 2, 3)], STORED_SCHEMA)
+    rows.write.partitionBy(DATE).parquet(str(table))
+    kpis, quality = follow_both(spark, table, tmp_path)
+    assert (kpis.first_date, quality.null_cells, quality.duplicate_rows) == (day(1), 0, 0)
+
+
+def test_running_totals_follow_appends_and_refuse_a_rewritten_store(spark, tmp_path, table):
+    for number in (1, 40):
+        table.append(frame(spark, [stored_row(day(number))], STORED_SCHEMA))
+        kpis, quality = follow_both(spark, table, tmp_path)
+    assert (kpis.total_days, quality.row_count) == (2, 2)
+    maintenance.compact_by_month(table, table)
+    with pytest.raises(TableRewrittenError):
+        follow_both(spark, table, tmp_path)
+    with pytest.raises(TableRewrittenError):
+        monitor = monitors.QualityMonitor(spark, f"{tmp_path}/quality")
+        monitor.follow(table, Progress(f"{tmp_path}/quality-progress"))
+
+
 @pytest.mark.parametrize(
     ("source", "job", "expected"),
     [
@@ -104,7 +158,7 @@ def test_a_redelivery_in_a_later_batch_doubles_no_undated_row(spark, table, quar
 )
 def test_keyed_results(interrupted, tmp_path, odd_data, source, job, expected):
     folder = str(tmp_path / "result")
-    result = interrupted(source, lambda stream, progress: job(stream, folder, progress))
+    result = interrupted(source, lambda rows, at, **options: job(rows, folder, at, **options))
     assert_matches_sql(result.read(), odd_data, statement(expected))
 
 
@@ -135,10 +189,11 @@ def test_a_stop_between_a_monitors_two_writes_counts_nothing_twice(spark, tmp_pa
     assert rows_of(monitor.read()) == [(1, 2, 0, 2, 0, 0, False)]
 
 
-def test_view_serving(spark, interrupted, odd_data, table):
+def test_view_serving_takes_one_snapshot(spark, interrupted, tmp_path, odd_data, table):
     weather = Dataset(spark, odd_data).weather()
     interrupted("view_requests", lambda stream, at: serve_views(stream, weather, table, at))
     assert_matches_sql(table.read(), odd_data, statement("stream_view_serving"))
+    assert os.listdir(tmp_path / "progress" / "snapshot") == ["v000001"]
 
 
 def test_streams_that_share_a_table_have_different_labels(spark, tmp_path, odd_data):
@@ -171,27 +226,27 @@ def test_polling_fetches_once_a_day_and_resumes(spark, tmp_path, table, quaranti
     progress = Progress(str(tmp_path / "progress"))
     asked = []
 
-    def poll(number, hour=6):
+    def service_on(today):
         def service(requests):
-            asked.append(number)
+            asked.append(number := today.day)
             answer = {"http_status": F.lit(200), "body": F.lit(body([number, number + 1], number))}
             return requests.select(LOCATION).withColumns(answer)
 
-        now = instant(number, hour)
-        polling.poll_forecasts(lambda: locations, service, *targets, progress, now)
+        return service
+
+    def poll(*numbers):
+        days = [day(number) for number in numbers]
+        polling.poll_forecasts(lambda: locations, service_on, *targets, progress, days)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(polling, "ingest_batch", None)
+        patch.setattr(polling, "load_payloads", None)
         poll(1)
-    poll(2)
+    poll(1, 2)
     before = files_in(table)
-    poll(2, hour=23)
+    poll(1, 2)
     assert asked == [1, 2] and files_in(table) == before
-    assert rows_of(table.read().select(DATE, HIGH)) == [(day(1), 1), (day(2), 1), (day(3), 2)]
-
-
-@pytest.mark.parametrize("dataset", ["sample_data", "odd_data"])
-def test_replayed_polls_store_the_first_answer_for_each_date(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
-    result = stream_forecast_poll(spark, folder).drop("payload_id")
-    assert_matches_sql(result, folder, statement("polled_days"))
+    assert rows_of(table.read().select(DATE, HIGH, "poll_date")) == [
+        (day(1), 1, day(1)),
+        (day(2), 1, day(1)),
+        (day(3), 2, day(2)),
+    ]

@@ -1,6 +1,9 @@
 """Parquet and database tables, failover and scratch space."""
 
 import math
+import shutil
+import subprocess
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -8,10 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger import scratch
-from skyledger.schema import CATEGORY, LOCATION, STORED_SCHEMA
+from skyledger.files import SharedPath
+from skyledger.schema import CATEGORY, DATE, HIGH, LOCATION, MONTH, STORED_COLUMNS, STORED_SCHEMA
 from skyledger.sources.failover import NoReadableStoreError, read_first_available
 from skyledger.sources.jdbc import JdbcTable, in_process_database
-from skyledger.sources.parquet import KeyedTable, ParquetTable
+from skyledger.sources.keyed import KeyedTable
+from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.table import ConcurrentWriteError, SingleSiteTable
 from tests.support import assert_same_rows, day, files_in, frame, rows_of, stored_row
 
@@ -97,27 +102,102 @@ def test_a_single_site_table_has_no_location_column(any_table, rows):
         site.append(rows)
 
 
-def test_a_plain_parquet_folder_can_be_appended_to_and_replaced(table, rows):
-    rows.write.parquet(str(table))
-    original = files_in(table)
+# A driver made up for the test: it answers to a scheme of its own and passes all work to Derby.
+STUB_DRIVER = """
+import java.sql.*;
+import java.util.Properties;
+
+public class StubDriver implements Driver {
+    public Connection connect(String url, Properties info) throws SQLException {
+        return acceptsURL(url) ? DriverManager.getConnection(url.replace("stub:", "")) : null;
+    }
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:stub:"); }
+    public DriverPropertyInfo[] getPropertyInfo(String url, Properties info) { return null; }
+    public int getMajorVersion() { return 1; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_database_driver_can_be_supplied_with_the_job(spark, tmp_path, rows):
+    (tmp_path / "StubDriver.java").write_text(STUB_DRIVER)
+    subprocess.run(["javac", "StubDriver.java"], cwd=tmp_path, check=True)
+    with zipfile.ZipFile(tmp_path / "stub.jar", "w") as jar:
+        jar.write(tmp_path / "StubDriver.class", "StubDriver.class")
+    spark.sql(f"ADD JAR {tmp_path / 'stub.jar'}")
+    url = in_process_database(spark).replace("jdbc:", "jdbc:stub:")
+    table = JdbcTable(spark, url, "weather_data", {"driver": "StubDriver"})
+    assert not table.exists()
+    days = rows.select(LOCATION, DATE, HIGH)
+    table.append(days)
+    table.append(days)
+    assert table.count() == 2 * len(ROWS)
+    assert rows_of(table.read()) == rows_of(days.union(days))
+
+
+@pytest.mark.parametrize("layout", [None, [], [DATE]], ids=["new", "plain", "by date"])
+def test_plain_spark_reads_exactly_the_current_rows(spark, table, rows, layout):
+    def assert_holds(expected):
+        assert_same_rows(table.read().select(*STORED_COLUMNS), expected)
+        assert_same_rows(spark.read.parquet(str(table)).select(*STORED_COLUMNS), expected)
+
+    if layout is None:
+        table.append(rows)
+    else:
+        rows.write.partitionBy(*layout).parquet(str(table))
     table.append(rows)
-    assert_same_rows(table.read(), ROWS * 2)
+    assert table.root.partition_columns() == ([MONTH] if layout is None else layout)
+    assert_holds(ROWS * 2)
     table.replace(table.read().where(F.col(LOCATION) == 1))
-    assert_same_rows(table.read(), ROWS[:2] * 2)
-    assert original.items() <= files_in(table).items()
+    table.append(rows)
+    assert_holds(ROWS[:2] * 2 + ROWS)
+    table.replace(rows.limit(0))
+    assert_holds([])
+
+
+def test_an_append_never_changes_the_columns_of_a_table(table, rows):
+    table.append(rows.select(LOCATION, DATE, F.lit(70).alias(HIGH)))
+    table.append(rows.where(F.col(HIGH) == 70).select(LOCATION, DATE, HIGH))
+    table.append(rows.select(DATE, LOCATION))
+    assert rows_of(table.read().groupBy(HIGH).count()) == [(None, 4), (70, 6)]
+    with pytest.raises(PySparkException, match="does not fit"):
+        table.append(rows.select(LOCATION, DATE, HIGH))
+    with pytest.raises(ValueError, match="has no columns"):
+        table.append(rows)
 
 
-def test_a_failed_rewrite_leaves_the_previous_version(table, rows):
+def test_a_failed_write_leaves_the_old_rows_and_no_staging_folder(table, rows):
     table.append(rows)
-    with pytest.raises(PySparkException):
-        table.replace(failing(rows))
-    assert_same_rows(table.read(), ROWS)
+    before = files_in(table)
+    for write in (table.replace, table.append):
+        with pytest.raises(PySparkException):
+            write(failing(rows))
+    assert files_in(table) == before
+
+
+@pytest.mark.parametrize("renames", [1, 2, 4])
+def test_a_rewrite_that_dies_after_its_commit_is_completed(table, rows, monkeypatch, renames):
+    table.append(rows)
+    rename, allowed = SharedPath.rename, iter(range(renames))
+
+    def dying(source, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(SharedPath, "rename", dying)
+        table.replace(table.read().distinct())
+    assert_same_rows(table.read(), ROWS[1:])
 
 
 def test_a_rewrite_does_not_bury_an_append_made_meanwhile(table, rows):
     table.append(rows)
-    with pytest.raises(ConcurrentWriteError), table.rewrite() as folder:
-        table.read().write.parquet(folder.uri)
+    with pytest.raises(ConcurrentWriteError), table.rewrite() as rewrite:
+        rewrite.write(table.read())
         table.append(rows)
     assert table.count() == 2 * len(ROWS)
 

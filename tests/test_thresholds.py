@@ -7,6 +7,7 @@ import pytest
 from skyledger.functions.rules import Rules
 from skyledger.operators import advisories, charts, kpis, outdoors, quality, views
 from skyledger.operators.cleaning import clean_batches
+from skyledger.operators.days import with_positions
 from skyledger.schema import CATEGORY, DATE, RAW_SCHEMA, STORED_COLUMNS, SWING
 from skyledger.scratch import materialize
 from tests.support import frame, instant, rows_of
@@ -86,10 +87,10 @@ def test_slider_marks(weather):
 
 
 def test_charts_follow_a_filter_that_slices_before_it_selects_a_category(weather):
-    view = views.filter_series(weather, "Hot", start_pos=2, end_pos=5)
+    view = views.filter_series(with_positions(weather), "Hot", start_pos=2, end_pos=5)
     points = charts.scatter_points(view, keys=["pos"]).select("pos", "label")
     assert rows_of(points) == [(4, "Dec 27 - Hot"), (5, "Dec 28 - Hot")]
-    assert views.filter_series(weather).count() == len(SERIES)
+    assert views.filter_series(with_positions(weather)).count() == len(SERIES)
 
 
 def test_only_the_row_count_check_fails(weather):
