@@ -146,8 +146,8 @@ def test_rolling_28_day_kpis(query):
 
 
 def test_store_reconcile(query):
-    fallback = [stored_row(text) for text in ("2025-04-01", "2025-04-01", "2025-04-02", "soon")]
-    fallback += [stored_row("2025-04-07 00:00:00"), stored_row("2025-04-08")]
+    dates = ("2025-04-01", "2025-04-01", "2025-04-02", "2025-04-07 00:00:00", "2025-04-08", "soon")
+    fallback = [stored_row(text, high=71.0, low=51.0) for text in dates]
     found = query("store_reconcile", weather_data=SERIES, weather_fallback=fallback)
     assert_same_rows(found, [(1, 1, 2, 1, 1, 1, 1)])
 
