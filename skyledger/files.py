@@ -5,8 +5,10 @@ import time
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _PARTITION = r"[^_.][^=]*=.*"
@@ -25,23 +27,24 @@ class SharedPath:
     def __str__(self) -> str:
         return self.uri
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+    @cached_property
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         """Whether anything is there. Errors other than "not found" are raised."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path)
 
     def is_file(self) -> bool:
         """Whether a single file is there."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.isFile(path)
 
     def names(self, pattern: str = r"[^_.].*") -> list[str]:
         """The sorted names in this folder that match a pattern, by default all visible ones."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         if not system.isDirectory(path):
             return []
         found = (status.getPath().getName() for status in system.listStatus(path))
@@ -49,7 +52,7 @@ class SharedPath:
 
     def entries(self) -> int:
         """How many files and folders lie directly in this folder; 0 if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         return len(system.listStatus(path)) if system.isDirectory(path) else 0
 
     def data_files(self) -> list[str]:
@@ -71,8 +74,8 @@ class SharedPath:
 
     def rename(self, target: "SharedPath") -> None:
         """Give this file or folder a name that must not be taken yet."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
+        system, path = self._hadoop
+        _, destination = target._hadoop
         if system.exists(destination):
             raise FileExistsError(target.uri)
         system.mkdirs(destination.getParent())
@@ -81,13 +84,13 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small text file."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small text file that must not exist yet."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         with closing(system.create(path, False)) as stream:
             stream.write(text.encode())
 
@@ -109,17 +112,17 @@ class OwnFolder(SharedPath):
         """Date the files a second apart, so that a stream takes them in order of name."""
         now = int(time.time())
         for age, name in enumerate(reversed(self.names())):
-            system, path = (self / name)._resolve()
+            system, path = (self / name)._hadoop
             system.setTimes(path, 1000 * (now - age), -1)
 
     def discard(self) -> None:
         """Remove the folder now."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.delete(path, True)
 
     def discard_on_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.deleteOnExit(path)
 
 

@@ -96,6 +96,11 @@ def batch_sizes(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_batches(sizes: DataFrame) -> DataFrame:
+    """From `batch_sizes`: one row per batch that cleaning leaves out, with the reason."""
+    return sizes.where("NOT accepted").select(*BATCH, F.lit("bad_date").alias("reason"))
+
+
 def imputation_audit(raw: DataFrame) -> DataFrame:
     """Per accepted batch: the values that cleaning fills, the medians used and the nulls left."""
     gap_counts = {
