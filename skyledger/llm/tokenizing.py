@@ -1,10 +1,14 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import string
+import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -13,7 +17,11 @@ from skyledger.llm.batches import Words, bounds_of, expand, ids_and_texts, map_s
 TOKEN_ID = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_WORDS = 600_000
+
+# Most words are Latin letters and then marks that start neither a contraction nor a special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,:;!?")#$%&*'
 
 
 def token_pieces(
@@ -25,8 +33,9 @@ def token_pieces(
     `token_ids` (little-endian unsigned 32-bit ids). Only a document's last piece can be short.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library; it is read here and sent to the
-    tasks. If that tokenizer drops white space and never merges across it, set `by_word`: each
-    distinct word is then encoded once per task, which gives the same ids many times faster.
+    tasks. If that tokenizer lower-cases, drops white space and encodes each run of letters on its
+    own, set `by_word`: each distinct word is then encoded once per task, which gives the same ids
+    many times faster.
 
     A null or empty text is one piece that holds only `end_id`. Each row is tokenized on its own,
     whether its id is null or repeated. Other columns are ignored.
@@ -57,29 +66,45 @@ class _Encoder:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(self._tokenizer().encode(text, add_special_tokens=False).ids, TOKEN_ID)
-            for text in texts.to_pylist()
-        ]
+        ids = [np.array(self._ids(text), TOKEN_ID) for text in texts.to_pylist()]
         return np.concatenate(ids), bounds_of([len(each) for each in ids])
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of a plain word go straight to the model; all else takes every step."""
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in vocabulary if word not in self._known])
-        spelled = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        _, offsets, data = spelled.take(words.codes).buffers()
+        spellings = words.vocabulary
+        letters, marks = pc.utf8_rtrim(spellings, _MARKS), pc.utf8_ltrim(spellings, _LETTERS)
+        parts_length = pc.add(pc.binary_length(letters), pc.binary_length(marks))
+        is_plain = pc.equal(parts_length, pc.binary_length(spellings))
+        plain_letters = pc.if_else(is_plain, pc.utf8_lower(letters), "")
+        encoded = pc.binary_join_element_wise(
+            self._once_each(plain_letters, self._letter_encoder()),
+            self._once_each(pc.if_else(is_plain, marks, spellings), self._ids),
+            pa.scalar(b"", pa.large_binary()),
+        )
+        _, offsets, data = encoded.take(words.codes).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds] // TOKEN_ID.itemsize
         return np.frombuffer(data or b"", TOKEN_ID, bounds[-1]), bounds
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer().encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, TOKEN_ID).tobytes()
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        bounds = (bounds_of(sizes) * TOKEN_ID.itemsize).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
+    def _once_each(self, parts: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+        if len(self._known) > _MAX_REMEMBERED_WORDS:
+            self._known.clear()
+        distinct, encoded = parts.dictionary_encode(), []
+        for part in distinct.dictionary.to_numpy(zero_copy_only=False).tolist():
+            if (packed := self._known.get(part)) is None:
+                ids = encode(part)
+                packed = self._known[part] = struct.pack(f"<{len(ids)}I", *ids)
+            encoded.append(packed)
+        return pa.array(encoded, pa.large_binary()).take(distinct.indices)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer().encode(text, add_special_tokens=False).ids
+
+    def _letter_encoder(self) -> Callable[[str], list[int]]:
+        tokenizer = self._tokenizer()
+        split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        alphabet = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
+        return lambda letters: [token.id for token in merge(letters.translate(alphabet))]
 
     def _tokenizer(self) -> Tokenizer:
         if self._loaded is None:
