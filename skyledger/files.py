@@ -42,6 +42,11 @@ class SharedPath:
         system, path = self._hadoop
         return system.isFile(path)
 
+    def file_size(self) -> int:
+        """The number of bytes in this file."""
+        system, path = self._hadoop
+        return system.getFileStatus(path).getLen()
+
     def names(self, pattern: str = r"[^_.].*") -> list[str]:
         """The sorted names in this folder that match a pattern, by default all visible ones."""
         system, path = self._hadoop
