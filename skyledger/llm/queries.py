@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.files import SharedPath
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.language_id import identify_languages
 from skyledger.llm.line_dedup import remove_repeated_lines
@@ -37,6 +38,8 @@ END_OF_DOCUMENT = 0
 QUALITY_CUTOFF = 0.3
 TOXICITY_CUTOFF = 0.5
 
+_SMALL_FILE_BYTES = 128 << 20
+
 # What `benchmark_overlap` returns, in DuckDB's SQL.
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
@@ -85,6 +88,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Dataset(spark, sf_dir).path(name))
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The `documents` table. A single small file is one split, so its rows are dealt out."""
+    docs = read_table(spark, sf_dir, "documents")
+    path = SharedPath(spark, Dataset(spark, sf_dir).path("documents"))
+    if path.is_file() and path.file_size() < _SMALL_FILE_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page is allowed, by `URL_RULES` or by the templates learned from them."""
     return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
@@ -92,10 +104,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of those items."""
-    found = find_contamination(
-        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
-    )
-    return found.select(
+    docs, benchmark = read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),
@@ -115,7 +125,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long")
 
-    found = find_personal_data(read_table(spark, sf_dir, "documents"))
+    found = find_personal_data(read_documents(spark, sf_dir))
     return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
@@ -126,14 +136,14 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's learned quality. A fifth of the labels is held out for evaluation."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     ranked = rank_quality(docs, _training_labels(spark, sf_dir, "quality"), cutoff=QUALITY_CUTOFF)
     return ranked.select(*_prediction(QUALITY_CUTOFF), "strength")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans. A fifth of the labels is held out."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     scored = score_toxicity(docs, _training_labels(spark, sf_dir, "toxic"))
     places = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return scored.select(*_prediction(TOXICITY_CUTOFF), F.concat_ws(",", places).alias("spans"))
@@ -141,7 +151,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language by its text. A quarter of the documents is held out."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, folds=4)
+    docs, held_out = read_documents(spark, sf_dir), _in_fold(2, folds=4)
     return identify_languages(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
     )
@@ -149,7 +159,7 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, sf_dir, "documents"))
+    return packing_manifest(read_documents(spark, sf_dir))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -165,12 +175,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text without its later copies of repeated line runs, and the runs that went."""
-    return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(read_documents(spark, sf_dir).select("doc_id", "text"))
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and verdict; `base_failed` marks those too short or repetitive."""
-    judged = apply_quality_rules(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    judged = apply_quality_rules(read_documents(spark, sf_dir).select("doc_id", "text"))
     base_rules = F.lit([rule.signal for rule in BASE_THRESHOLDS])
     return judged.select(
         "doc_id",
@@ -187,7 +197,7 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its lowest id."""
-    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, sf_dir))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
