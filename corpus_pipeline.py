@@ -11,7 +11,7 @@ from skyledger.llm.decontamination import drop_contaminated
 from skyledger.llm.line_dedup import drop_repeated_lines
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality_rules import drop_rejected
-from skyledger.llm.queries import packing_manifest, read_table
+from skyledger.llm.queries import packing_manifest, read_documents, read_table
 from skyledger.llm.tables import keep_only_result
 from skyledger.scratch import materialize
 
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
 
     def through_all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
+        docs = read_documents(spark, sf_dir)
         for _, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir))
         return STAGES[-1][1](spark, docs, sf_dir)
