@@ -92,8 +92,10 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int, max_bytes: int) ->
     fits = (size or 0) <= max_bytes
 
     start, n_words = F.col("start"), F.size("words")
+    # A generator makes Spark hash each text once, and not again for every hit in it.
+    key = F.inline(F.array(F.struct(*key_columns())))
     windows = (
-        docs.select(*key_columns(), "doc_id", _words().alias("words"))
+        docs.select(key, "doc_id", _words().alias("words"))
         .withColumn("width", F.explode(F.lit(sorted(widths) or [width])))
         .withColumn("start", F.explode(_starts(n_words, F.col("width"))))
         .select(

@@ -62,6 +62,12 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert (found.hit_words, found.item_ids) == (list(range(200_000, 200_013)), ["7"])
 
 
+def test_a_very_long_text_of_nothing_but_hits(spark):
+    docs = documents(spark, [(1, f"{QUESTION} " * 20_000)])
+    [found] = find_contamination(docs, benchmark(spark, [(7, QUESTION)])).collect()
+    assert len(found.hit_words) == found.n_words == 260_000
+
+
 def test_documents_or_only_their_spans_are_removed(spark):
     quoting = f"— Quiz: {QUESTION.replace(' ', '  ')} Answer below."
     rows = [(1, quoting), (1, quoting), (None, quoting), (None, "fine"), (2, None), (3, "")]
