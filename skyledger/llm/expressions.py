@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import ids_and_texts, map_slices, utf8_bytes
+from skyledger.llm.expressions import text_or_empty
 from skyledger.llm.samples import sample_texts
 
 UNDETERMINED = "und"
@@ -92,9 +93,9 @@ def parsing_automaton(sample: bytes, symbols: np.ndarray) -> np.ndarray:
 def count_phrases(texts: pa.Array, symbols: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
     """How many longest matches each lower-cased text needs in each automaton.
 
-    The texts, each after an unseen symbol, are cut into lanes that advance side by side. A lane is
-    run again until it starts in the state in which the one before it ended, so the count is that of
-    one uninterrupted parse.
+    The texts, each after an unseen symbol, are cut into lanes that advance side by side. Each lane
+    is then corrected to start in the state in which the one before it ended, so the count is that
+    of one uninterrupted parse.
     """
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
     stream = np.insert(symbols[data], bounds[:-1], _UNSEEN)
@@ -109,19 +110,26 @@ def count_phrases(texts: pa.Array, symbols: np.ndarray, tables: Sequence[np.ndar
 
 
 def _states(lanes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The state after each symbol. Parses that start apart soon agree, except on periodic text."""
     states = np.empty(lanes.shape, np.int32)
-    state = entered = np.zeros(lanes.shape[1], np.int32)
+    state = np.zeros(lanes.shape[1], np.int32)
     for step, read in enumerate(lanes):
         states[step] = state = table.take(state + read)
-    while len(stale := np.flatnonzero(entered[1:] != states[-1, :-1]) + 1):
-        entered[stale] = state = states[-1, stale - 1]
-        for step, read in enumerate(lanes):
-            state = table.take(state + read[stale])
-            differs = state != states[step, stale]
-            stale, state = stale[differs], state[differs]
-            if not len(stale):
-                break
-            states[step, stale] = state
+
+    entered, stale = np.roll(states[-1], 1), np.arange(1, lanes.shape[1])
+    state = entered[stale]
+    for step, read in enumerate(lanes):
+        state = table.take(state + read[stale])
+        differs = state != states[step, stale]
+        stale, state = stale[differs], state[differs]
+        states[step, stale] = state
+
+    moves = memoryview(table)
+    for lane in stale + 1:
+        while lane < lanes.shape[1] and entered[lane] != states[-1, lane - 1]:
+            entered[lane] = state = int(states[-1, lane - 1])
+            states[:, lane] = [state := moves[state + read] for read in lanes[:, lane].tolist()]
+            lane += 1
     return states
 
 
@@ -156,7 +164,7 @@ def _samples(examples: DataFrame, most_texts: int, most_bytes: int) -> dict[str,
     excerpts = examples.where(F.col("lang").isNotNull()).select(
         "doc_id",
         F.col("lang").cast("string").alias("label"),
-        F.substring("text", 1, most_bytes).alias("text"),
+        F.substring(text_or_empty(), 1, most_bytes).alias("text"),
     )
     drawn = sample_texts(excerpts, most_texts, 16 * most_bytes)
     drawn = drawn.filter(pc.match_substring_regex(drawn["text"], r"\pL"))

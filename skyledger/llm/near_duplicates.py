@@ -126,7 +126,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     texts = materialize(
         distinct_documents(docs.select("doc_id", "text"))
         .join(nodes.join(centrality, "node").select("node", "first.*"), KEY)
-        .select("node", "row.text")
+        .select("node", text_or_empty("row.text").alias("text"))
     )
 
     leaders = materialize(

@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from skyledger.llm.language_id import (
     count_phrases,
@@ -48,6 +49,12 @@ def test_phrase_counts_equal_a_plain_greedy_parse():
     assert count_phrases(pa.array(texts), symbols, tables).tolist() == expected
 
 
+def test_a_long_periodic_text_is_parsed_in_linear_time():
+    symbols = symbol_table([b"aaa"])
+    tables = [parsing_automaton(b"aaa", symbols)]
+    assert count_phrases(pa.array(["a" * 3_000_000]), symbols, tables).tolist() == [[1_000_000]]
+
+
 def test_unseen_texts_get_their_language(spark):
     truth = list(LANGUAGES) * 20
     texts = [prose(100 + i, 5 + i, LANGUAGES[lang]).upper() for i, lang in enumerate(truth)]
@@ -66,6 +73,13 @@ def test_odd_rows_and_a_very_long_text_that_starts_in_another_language(spark):
     assert [row[2] for row in found[1:4]] == [0, 0, 0]
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark):
+    # Corruption made up for the test.
+    stray_byte = F.unhex(F.lit("ff")).cast("string")
+    damaged = examples(spark).withColumn("text", F.concat("text", stray_byte))
+    assert identify_languages(damaged, damaged).where("language = 'cc'").count() == 8
+
+
 def test_ties_and_empty_tables(spark):
     docs, schema = documents(spark, [(1, "abc")]), "doc_id BIGINT, text STRING, lang STRING"
     twins = frame(spark, [(1, "abc", "zz"), (2, "abc", "yy")], schema)
