@@ -36,7 +36,8 @@ def identify_languages(
     `examples` has `doc_id`, `text` and `lang`. Each automaton is built from passages of at most
     `sample_texts_per_language` of them, `sample_bytes_per_language` in all; ValueError is raised if
     the automata together would be too large to broadcast. The score is the winner's share when each
-    language is weighted by its phrase count. Case is ignored, and ties go to the first by name.
+    language is weighted by its phrase count. Case, digits and ASCII punctuation are ignored, and
+    ties go to the first by name.
 
     A text that is null or has no letter is `UNDETERMINED` with score 0, as are all if there is no
     usable example; one without a language or a letter is not. Every row is judged, whether its id
@@ -91,13 +92,13 @@ def parsing_automaton(sample: bytes, symbols: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(texts: pa.Array, symbols: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
-    """How many longest matches each lower-cased text needs in each automaton.
+    """How many longest matches each text needs in each automaton.
 
     The texts, each after an unseen symbol, are cut into lanes that advance side by side. Each lane
     is then corrected to start in the state in which the one before it ended, so the count is that
     of one uninterrupted parse.
     """
-    data, bounds = utf8_bytes(pc.utf8_lower(texts))
+    data, bounds = _plain_words(texts)
     stream = np.insert(symbols[data], bounds[:-1], _UNSEEN)
     lanes = np.pad(stream, (0, -len(stream) % _LANE)).reshape(-1, _LANE).T.copy()
     starts = bounds[:-1] + np.arange(len(texts))
@@ -109,6 +110,17 @@ def count_phrases(texts: pa.Array, symbols: np.ndarray, tables: Sequence[np.ndar
     return np.column_stack(counts)
 
 
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `utf8_bytes` in lower case, with one space for each run of ASCII that is no letter."""
+    data, bounds = utf8_bytes(pc.utf8_lower(texts))
+    in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
+    after_word = np.append(False, in_word)
+    after_word[bounds] = False
+    kept = in_word | after_word[:-1]
+    dropped_before = np.searchsorted(np.flatnonzero(~kept), bounds)
+    return np.where(in_word, data, ord(" "))[kept], bounds - dropped_before
+
+
 def _states(lanes: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The state after each symbol. Parses that start apart soon agree, except on periodic text."""
     states = np.empty(lanes.shape, np.int32)
@@ -170,8 +182,8 @@ def _samples(examples: DataFrame, most_texts: int, most_bytes: int) -> dict[str,
     drawn = drawn.filter(pc.match_substring_regex(drawn["text"], r"\pL"))
     samples = {}
     for language in drawn["label"].unique().to_pylist():
-        texts = pc.utf8_lower(drawn["text"].filter(pc.equal(drawn["label"], language)))
-        joined = " ".join(texts.to_pylist()).encode()
+        texts = drawn["text"].filter(pc.equal(drawn["label"], language)).to_pylist()
+        joined = _plain_words(pa.array([" ".join(texts)]))[0].tobytes()
         stride = max(_PASSAGE_BYTES, len(joined) * _PASSAGE_BYTES // most_bytes)
         passages = (joined[at : at + _PASSAGE_BYTES] for at in range(0, len(joined), stride))
         samples[language] = b"".join(dict.fromkeys(passages))[:most_bytes]

@@ -49,6 +49,13 @@ def test_phrase_counts_equal_a_plain_greedy_parse():
     assert count_phrases(pa.array(texts), symbols, tables).tolist() == expected
 
 
+def test_case_digits_and_punctuation_cost_no_phrase():
+    symbols = symbol_table([b"one two three "])
+    tables = [parsing_automaton(b"one two three ", symbols)]
+    texts = pa.array(["One", "", "### one, 2025 TWO!! three.", "two one"])
+    assert count_phrases(texts, symbols, tables).tolist() == [[1], [0], [1], [2]]
+
+
 def test_a_long_periodic_text_is_parsed_in_linear_time():
     symbols = symbol_table([b"aaa"])
     tables = [parsing_automaton(b"aaa", symbols)]
