@@ -1,5 +1,6 @@
 """Key figures: per location, per area and month, and for the period around each day."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,24 +23,17 @@ def history_kpis(weather: DataFrame) -> DataFrame:
 
     Extremes and means are exact and rounded once, half to even. Infinite values are skipped.
     """
-    span = {"first_date": F.min(DATE), "last_date": F.max(DATE)}
-    return (
-        weather.groupBy(LOCATION)
-        .agg(*(total.alias(name) for name, total in (_totals() | span).items()))
-        .select(LOCATION, "total_days", *span, *_cards())
-    )
+    return _as_cards(_with_span(weather, LOCATION))
 
 
 def location_kpis(weather: DataFrame, today: date) -> DataFrame:
     """The `history_kpis` with `today_category`. An earlier day never stands in for today."""
-    # Spark aggregates text by sorting, so this is kept apart from the pass over all rows.
-    current = (
-        weather.where(F.col(DATE) == today)
-        .groupBy(LOCATION)
-        .agg(F.min(CATEGORY).alias("today_category"))
-    )
-    kpis = history_kpis(weather).join(current, LOCATION, "left")
-    return kpis.fillna(DEFAULT_CATEGORY, ["today_category"])
+    # Spark aggregates text by sorting, so in the pass over all rows the category is a key.
+    current = F.when(F.col(DATE) == today, F.col(CATEGORY)).alias(CATEGORY)
+    parts = _with_span(weather, LOCATION, current)
+    category = F.coalesce(F.min(CATEGORY), F.lit(DEFAULT_CATEGORY)).alias("today_category")
+    totals = parts.groupBy(LOCATION).agg(*_merged(parts.columns[2:]), category)
+    return _as_cards(totals, "today_category")
 
 
 def header_labels(today: date) -> dict[str, Column]:
@@ -98,7 +92,6 @@ def area_rollup(weather: DataFrame, locations: DataFrame) -> DataFrame:
     blank = weather.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(0).alias(name) for name in ("total_days", *DAY_COUNTS))
     )
-    merge = {"highest": F.max, "lowest": F.min}
     level = (
         F.when(F.grouping("area") == 1, "total")
         .when(F.grouping("month_start") == 1, "area")
@@ -111,7 +104,7 @@ def area_rollup(weather: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(
             level.alias("rollup_level"),
             F.count_distinct(LOCATION).alias("location_count"),
-            *(merge.get(name, F.sum)(name).alias(name) for name in totals),
+            *_merged(totals),
         )
         .where((F.col("total_days") > 0) | (F.col("rollup_level") == "total"))
         .select("rollup_level", "area", "month_start", "location_count", "total_days", *_cards())
@@ -169,6 +162,22 @@ def _totals() -> dict[str, Column]:
     }
 
 
+def _with_span(weather: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group: its `_totals`, and its first and last date."""
+    figures = _totals() | {"first_date": F.min(DATE), "last_date": F.max(DATE)}
+    return weather.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _merged(names: Iterable[str]) -> list[Column]:
+    """The aggregates that combine these totals of several groups."""
+    extremes = {"highest": F.max, "lowest": F.min, "last_date": F.max, "first_date": F.min}
+    return [extremes.get(name, F.sum)(name).alias(name) for name in names]
+
+
+def _as_cards(totals: DataFrame, *others: str) -> DataFrame:
+    return totals.select(LOCATION, "total_days", "first_date", "last_date", *_cards(), *others)
+
+
 def _cards() -> list[Column]:
     return [
         from_hundredths(F.col("highest"), 1).alias("peak_temp"),
