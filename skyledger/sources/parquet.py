@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -192,7 +193,12 @@ class ParquetTable:
         pending = self.root / _PENDING
         if not pending.exists():
             return
-        write = json.loads((pending / _RECORD).read_text())
+        try:
+            write = json.loads((pending / _RECORD).read_text())
+        except Py4JJavaError:
+            if pending.exists():
+                raise
+            return
         record = self.root / write["record"]
         moves = [(self.root / file, pending / "_replaced" / file) for file in write["replaced"]]
         moves += [(pending / file, self.root / file) for file in write["added"] + write["beside"]]
@@ -264,7 +270,7 @@ def _write_columns(like: DataFrame, staging: SharedPath) -> None:
 def _move_once(source: SharedPath, target: SharedPath) -> None:
     try:
         source.rename(target)
-    except Exception:
+    except (OSError, Py4JJavaError):
         if not target.exists():
             raise
 
