@@ -1,7 +1,7 @@
 """The corpus operators with production settings, over a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
-toxic), `benchmark` (item_id, text) and `pages` (page_id, url). Every query covers its whole table.
+toxic), `benchmark` (item_id, text) and `pages` (page_id, url, html). Queries cover whole tables.
 """
 
 import os
@@ -20,7 +20,7 @@ from skyledger.llm.quality_ranking import rank_quality
 from skyledger.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
 from skyledger.llm.tokenizing import token_pieces
 from skyledger.llm.toxicity import score_toxicity
-from skyledger.llm.url_templates import ALLOW, BLOCK, UrlRule, filter_urls
+from skyledger.llm.url_templates import ALLOW, BLOCK, UrlRule, filter_urls, is_thin
 from skyledger.sources.dataset import Dataset
 
 URL_RULES = (
@@ -98,8 +98,9 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page is allowed, by `URL_RULES` or by the templates learned from them."""
-    return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+    """Each page's verdict, by `URL_RULES` or else by how thin its template's pages are."""
+    thin = is_thin(F.col("html").cast("string"))
+    return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES, label=thin)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

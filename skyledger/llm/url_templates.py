@@ -19,6 +19,11 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Numbers, dates, hexadecimal ids and UUIDs, or anything with four digits in a row.
 _VARIABLE_SEGMENT = r"^(?:[0-9][0-9_-]*+|(?=.*[0-9])[0-9a-fA-F-]{8,}+)(?:\.\w++)?$|[0-9]{4}"
+# Elements without content, comments, tags and indentation. What is never closed runs to the end.
+_MARKUP = (
+    r"(?is)<(script|style|title|nav|footer)\b.*?(?:</\1\s*+>|\z)"
+    r"|<!--.*?(?:-->|\z)|<[^<>]*+>|\s{2,}+"
+)
 _COUNTS = ("pages", "labelled", "blocked")
 _RATE_BINS = 20
 
@@ -64,7 +69,7 @@ def filter_urls(
 
     The tree learns from `label`, true for an unwanted page and null for an unknown one, and from
     the rules' verdicts where there is no label. A template's purity is its share of unwanted pages,
-    smoothed towards what the same paths show on all hosts. Without any evidence it is allowed.
+    smoothed towards what the same paths show on all sites. Without any evidence it is allowed.
 
     Returns `page_id`, `host` (A to Z lower-cased), `path`, `rule` (null if none fits), `verdict`,
     `template` and `purity`. A null URL, or one without "://", has an empty host and path. Of
@@ -97,6 +102,14 @@ def filter_urls(
     )
 
 
+def is_thin(html: Column, min_chars: int = 200) -> Column:
+    """A label for `filter_urls`: whether a page has under `min_chars` characters of content.
+
+    Login walls, error pages and empty listings have. A page whose `html` is null is unknown.
+    """
+    return F.length(F.regexp_replace(F.make_valid_utf8(html), _MARKUP, "")) < min_chars
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     host, path = F.col("host"), F.col("path")
 
@@ -178,12 +191,18 @@ def _group_name(first: Column, others: Column) -> Column:
 
 
 def _with_purity(tree: DataFrame, settings: TreeSettings) -> DataFrame:
-    """In the prior every host has one vote, so that a large site does not decide for the others."""
+    """In the prior a site has one vote, however many pages and subdomains it has.
+
+    A site is the last two labels of a host. Under a suffix like co.uk, that only weakens the prior.
+    """
     labelled, blocked, smoothing = F.col("labelled"), F.col("blocked"), settings.smoothing
+    site = F.substring_index(F.substring_index("host", ".", -2), ":", 1)
     priors = (
         tree.where(labelled > 0)
+        .groupBy("shape", site)
+        .agg((F.sum(blocked) / F.sum(labelled)).alias("vote"))
         .groupBy("shape")
-        .agg((F.sum(blocked / labelled) / (F.count("*") + smoothing)).alias("prior"))
+        .agg((F.sum("vote") / (F.count("*") + smoothing)).alias("prior"))
     )
     prior = F.sum(F.coalesce("prior", F.lit(0.0)) * F.col("pages")) / F.sum("pages")
     purity = F.try_divide(F.sum(blocked) + smoothing * prior, F.sum(labelled) + smoothing)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from skyledger.llm.queries import URL_RULES
-from skyledger.llm.url_templates import TreeSettings, filter_urls
+from skyledger.llm.queries import URL_RULES, url_verdicts
+from skyledger.llm.url_templates import TreeSettings, filter_urls, is_thin
 from tests.llm.corpus import assert_native, by_id, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -59,3 +59,54 @@ def test_odd_rows_and_very_deep_paths(spark):
         (3, "/", "allow"),
     ]
     assert filter_urls(pages(spark, []), URL_RULES).count() == 0
+
+
+def test_many_sites_condemn_a_path_elsewhere_but_the_subdomains_of_one_do_not(spark):
+    rows = [("http://new.org/login/1", None), ("http://new.org/en/1", None)] * 3
+    rows += [(f"http://site{n}.com/login/1", 1) for n in range(30)]
+    rows += [(f"http://user{n}.one.com:{n}/en/1", 1) for n in range(30)]
+    table = frame(spark, rows, "url STRING, bad INT").withColumn("page_id", F.lit(1))
+    judged = filter_urls(table, [], label=F.col("bad")).where("host = 'new.org'")
+    assert dict(judged.select("path", "verdict").collect()) == {
+        "/login/1": "block",
+        "/en/1": "allow",
+    }
+
+
+def test_only_content_keeps_a_page_from_being_thin(spark):
+    filler = "word " * 50
+    cases = {
+        f"<p>{filler}</p>": False,
+        f"<navigator>{filler}": False,
+        "<" * 500_000: False,
+        f"<NAV>{filler}</nav ><script>'<p>'{filler}</script><!-- {filler} -->Sign in": True,
+        "<script>" * 100_000: True,
+        "<br>\n  " * 500: True,
+        "": True,
+        None: None,
+    }
+    table = frame(spark, list(enumerate(cases)), "page_id INT, html STRING")
+    labelled = table.select("page_id", is_thin(F.col("html")).alias("thin"))
+    assert rows_of(labelled) == list(enumerate(cases.values()))
+
+
+def test_a_template_of_thin_pages_is_blocked_unless_a_rule_allows_it(spark, tmp_path):
+    article, wall = f"<p>{'word ' * 50}</p>", "<p>Sign in</p>"
+    sections = [
+        ("a.org/account", [wall] * 19 + [article, None]),
+        ("a.org/news", [article] * 19 + [wall, None]),
+        ("a.com/account", [wall] * 20),
+    ]
+    rows = [
+        (n, f"http://{section}/{n}", html)
+        for section, bodies in sections
+        for n, html in enumerate(bodies)
+    ]
+    table = frame(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path))
+    assert rows_of(judged.select("host", "template", "verdict").distinct()) == [
+        ("a.com", "/account/*", "allow"),
+        ("a.org", "/account/*", "block"),
+        ("a.org", "/news/*", "allow"),
+    ]
