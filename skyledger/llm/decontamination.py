@@ -4,6 +4,8 @@ The hashes of all word n-grams of the benchmark are broadcast. Every window of e
 them inside the scan, and a hit counts only if its words really equal the n-gram's.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ MAX_BROADCAST_BYTES = 64 << 20
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _BYTES_PER_ENTRY = 80
 
+# A Bloom filter of this many 64-bit blocks takes about 50 MB as a broadcast table.
+_SIEVE_BLOCKS = 1 << 20
+_SIEVE_BITS_PER_HASH = 4
+
 
 def find_contamination(
     docs: DataFrame,
@@ -30,8 +36,9 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Case (A to Z) and ASCII punctuation are ignored. An item
     yields each run of `window_words` words as a window, or all of its words if it has fewer.
     `hit_words` are the positions, from 0, of the words inside any occurrence of a window, and
-    `item_ids` are the distinct ids of those windows' items, sorted as strings. N-grams that take
-    more than `max_broadcast_bytes` are joined by a shuffle instead, with the same result.
+    `item_ids` are the distinct ids of those windows' items, sorted as strings. If the n-grams
+    take more than `max_broadcast_bytes`, only a Bloom filter of their hashes is broadcast. The
+    windows that pass it are verified by a shuffle, with the same result.
 
     Null and empty texts have no words. An item with a null id hits but is not listed. Rows that
     agree in id and text are reported once, and other columns are ignored.
@@ -89,7 +96,6 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int, max_bytes: int) ->
     entry_bytes = F.octet_length(F.concat_ws("", "ngram", "item_id")) + _BYTES_PER_ENTRY
     widths, size = ngrams.agg(F.collect_set("width"), F.sum(entry_bytes)).first()
     ngrams = ngrams.drop("width")
-    fits = (size or 0) <= max_bytes
 
     start, n_words = F.col("start"), F.size("words")
     # A generator makes Spark hash each text once, and not again for every hit in it.
@@ -108,16 +114,16 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int, max_bytes: int) ->
             _window_text().alias("window"),
         )
     )
+    if (size or 0) <= max_bytes:
+        ngrams = F.broadcast(ngrams)
+    else:
+        windows, ngrams = _sieved(windows, ngrams), ngrams.hint("merge")
     # Not an equality, which would become part of the key and be spelled out for every window.
     verified = F.col("window").between(F.col("ngram"), F.col("ngram"))
     is_hit = F.col("ngram").isNotNull()
     covered = F.sequence(start, F.least(start + F.col("width"), F.col("n_words").cast("int")) - 1)
     return (
-        windows.join(
-            F.broadcast(ngrams) if fits else ngrams.hint("merge"),
-            (F.col("window_hash") == F.col("ngram_hash")) & verified,
-            "left",
-        )
+        windows.join(ngrams, (F.col("window_hash") == F.col("ngram_hash")) & verified, "left")
         .where(is_hit | (start == 0))
         .groupBy(*KEY, "doc_id", "n_words")
         .agg(
@@ -128,6 +134,28 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int, max_bytes: int) ->
     )
 
 
+def _sieved(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Every first window and every hit, with few others, found by a broadcast of bounded size."""
+
+    def block(hashes: str) -> Column:
+        return F.pmod(F.shiftright(hashes, 6 * _SIEVE_BITS_PER_HASH), F.lit(_SIEVE_BLOCKS))
+
+    def bits(hashes: str) -> Column:
+        shifts = range(0, 6 * _SIEVE_BITS_PER_HASH, 6)
+        picked = (F.expr(f"shiftleft(1L, int(shiftright({hashes}, {by}) & 63))") for by in shifts)
+        return reduce(lambda mask, bit: mask.bitwiseOR(bit), picked)
+
+    sieve = ngrams.groupBy(block("ngram_hash").alias("block")).agg(
+        F.bit_or(bits("ngram_hash")).alias("bits")
+    )
+    wanted = bits("window_hash")
+    return (
+        windows.join(F.broadcast(sieve), block("window_hash") == F.col("block"), "left")
+        .where((wanted.bitwiseAND(F.col("bits")) == wanted) | (F.col("start") == 0))
+        .drop("block", "bits")
+    )
+
+
 def _ngrams(benchmark: DataFrame, width: int) -> DataFrame:
     return (
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words().alias("words"))

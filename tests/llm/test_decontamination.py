@@ -4,8 +4,10 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import (
+    _sieved,
     cut_contaminated_spans,
     drop_contaminated,
     find_contamination,
@@ -56,6 +58,14 @@ def test_hits_equal_a_plain_search_with_either_join(spark, limit, join):
     assert rows_of(found) == [(i, *overlap_by_hand(each, items)) for i, each in enumerate(texts)]
 
 
+def test_the_filter_of_a_large_benchmark_passes_every_hit_and_few_other_windows(spark):
+    ngrams = spark.range(3_000_000).select(F.xxhash64("id").alias("ngram_hash"))
+    starts = spark.range(2_900_000, 3_100_000).toDF("start")
+    passed = _sieved(starts.withColumn("window_hash", F.xxhash64("start")), ngrams)
+    by_hit = dict(passed.groupBy(F.col("start") < 3_000_000).count().collect())
+    assert by_hit[True] == 100_000 and by_hit[False] < 1_000
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     docs = documents(spark, [(1, f"{prose(0, 200_000)} {QUESTION.upper()}")])
     [found] = find_contamination(docs, benchmark(spark, [(7, QUESTION)])).collect()
