@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.files import OwnFolder, SharedPath
 from skyledger.scratch import materialize, short_lived_results
 
 # monotonically_increasing_id holds the partition above these bits and the row within them.
@@ -20,6 +21,29 @@ def keep_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, compute())
 
 
+def publish(compute: Callable[[], DataFrame], folder: SharedPath, name: str) -> None:
+    """Write what `compute` returns as a new table in a folder, whole or not at all."""
+    with short_lived_results(), OwnFolder(folder, "_staging") as staging:
+        compute().write.parquet(staging.uri)
+        staging.rename(folder / name)
+
+
+def reserve_for_inputs(folder: SharedPath, inputs: Sequence[DataFrame]) -> None:
+    """Note in a folder which files its tables come from. Other files later raise ValueError.
+
+    `inputs` are plain file scans. Their files are told apart by path, size and time, unread.
+    """
+    facts = ("file_path", "file_size", "file_modification_time")
+    stamp = F.xxhash64(*(F.col("_metadata")[fact] for fact in facts))
+    stamps = (table.select(stamp.alias("stamp")).distinct() for table in inputs)
+    digest = " ".join(str(each.agg(F.bit_xor("stamp")).first()[0]) for each in stamps)
+    note = folder / "_inputs"
+    if not note.exists():
+        note.write_text(digest)
+    elif note.read_text() != digest:
+        raise ValueError(f"{folder} holds results for other input files; name a new folder")
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number rows 0, 1, 2, ... in a total order, without bringing them into one task.
 
