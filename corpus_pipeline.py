@@ -2,18 +2,25 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before it kept. All but
 the last return the columns they were given, whatever their names. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py --data hdfs:///corpus --output hdfs:///corpus/prepared
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.files import SharedPath
 from skyledger.llm.decontamination import drop_contaminated
 from skyledger.llm.line_dedup import drop_repeated_lines
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality_rules import drop_rejected
 from skyledger.llm.queries import packing_manifest, read_documents, read_table
-from skyledger.llm.tables import keep_only_result
+from skyledger.llm.tables import keep_only_result, publish, reserve_for_inputs
 from skyledger.scratch import materialize
+from skyledger.session import build_session
 
 
 def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +77,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return keep_only_result(through_all_stages)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As `run`, but keep each stage's result as the table `<output>/<stage name>`.
+
+    A run that was interrupted continues after its last finished stage, so the tables before that
+    one may be deleted. If the documents or the benchmark have changed since, ValueError is raised.
+    """
+    folder = SharedPath(spark, output)
+    inputs = [read_table(spark, sf_dir, name) for name in ("documents", "benchmark")]
+    reserve_for_inputs(folder, inputs)
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        name, stage = STAGES[stages - 1]
+        if not (folder / name).exists():
+            publish(partial(stage, spark, after(stages - 1), sf_dir), folder, name)
+        return spark.read.parquet((folder / name).uri)
+
+    return after(len(STAGES))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or continue the pipeline, and print the rows in each stage's table."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder of the documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's table")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    run_into(spark, options.data, options.output)
+    for name, _ in STAGES:
+        if (table := SharedPath(spark, options.output) / name).exists():
+            print(f"{name}: {spark.read.parquet(table.uri).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
