@@ -1,6 +1,9 @@
 """The corpus pipeline from end to end."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm.queries import read_table
@@ -56,3 +59,25 @@ def test_every_stage_removes_its_own_kind_of_fault(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert packed.count() == 0 and {"sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_failed_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("out of disk").cast("string"))
+
+    def use_stages(rules, packing):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("rules", rules), ("packing", packing)])
+
+    data, output = write_corpus(tmp_path, [(1, prose(1, 50)), (2, "short")]), tmp_path / "out"
+    use_stages(corpus_pipeline.filter_by_quality_rules, failing)
+    with pytest.raises(PySparkException, match="out of disk"):
+        corpus_pipeline.run_into(spark, data, str(output))
+    assert [each.name for each in output.iterdir() if each.is_dir()] == ["rules"]
+
+    use_stages(failing, corpus_pipeline.pack)
+    corpus_pipeline.main(["--data", data, "--output", str(output)])
+    assert capsys.readouterr().out == "rules: 1 rows\npacking: 1 rows\n"
+
+    write_corpus(tmp_path, [(3, prose(3, 50))])
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run_into(spark, data, str(output))
