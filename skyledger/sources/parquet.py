@@ -181,8 +181,8 @@ class ParquetTable:
         if not added and not (staging / _COLUMNS_FILE).exists():
             _write_columns(like, staging)
         ledger = [f"{_FETCHES}/{name}" for name in (staging / _FETCHES).names()]
-        beside = staging.names(_COLUMNS_FILE) + ledger
-        write = {"record": record, "added": added, "beside": beside, "replaced": replaced}
+        moved = _fewest_moves(added, set(self.root.names())) + staging.names(_COLUMNS_FILE) + ledger
+        write = {"record": record, "added": added, "moved": moved, "replaced": replaced}
         (staging / _RECORD).write_text(json.dumps(write))
         staging.rename(self.root / _PENDING)
         self._complete_pending()
@@ -201,7 +201,7 @@ class ParquetTable:
             return
         record = self.root / write["record"]
         moves = [(self.root / file, pending / "_replaced" / file) for file in write["replaced"]]
-        moves += [(pending / file, self.root / file) for file in write["added"] + write["beside"]]
+        moves += [(pending / file, self.root / file) for file in write["moved"]]
         for source, target in [*moves, (pending, record)]:
             if not record.exists():
                 _move_once(source, target)
@@ -267,6 +267,12 @@ def _write_columns(like: DataFrame, staging: SharedPath) -> None:
         (folder / folder.names()[0]).rename(staging / _COLUMNS_FILE)
 
 
+def _fewest_moves(files: Sequence[str], present: Collection[str]) -> list[str]:
+    """A partition that is not `present` yet moves as one folder, however many files it holds."""
+    tops = ((file.partition("/")[0], file) for file in files)
+    return list(dict.fromkeys(file if top in present else top for top, file in tops))
+
+
 def _move_once(source: SharedPath, target: SharedPath) -> None:
     try:
         source.rename(target)

@@ -194,6 +194,22 @@ def test_a_rewrite_that_dies_after_its_commit_is_completed(table, rows, monkeypa
     assert_same_rows(table.read(), ROWS[1:])
 
 
+def test_a_new_month_is_moved_into_place_whole(spark, table, monkeypatch):
+    days = [stored_row(day(number)) for number in range(1, 11)]
+    rename, targets = SharedPath.rename, []
+
+    def recording(source, target):
+        targets.append(target.uri.removeprefix(f"{table}/"))
+        rename(source, target)
+
+    monkeypatch.setattr(SharedPath, "rename", recording)
+    with table.rewrite() as rewrite:
+        rewrite.write(frame(spark, days, STORED_SCHEMA), rows_per_file=1)
+    assert targets == ["_pending", "month_start=2025-04-01", "_rewrites/000001"]
+    assert len(table.root.data_files()) == 10
+    assert_same_rows(table.read(), days)
+
+
 def test_a_rewrite_does_not_bury_an_append_made_meanwhile(table, rows):
     table.append(rows)
     with pytest.raises(ConcurrentWriteError), table.rewrite() as rewrite:
