@@ -39,7 +39,12 @@ def on_all_cores(feed: DataFrame) -> DataFrame:
     left as it is, so that it is reduced before any shuffle.
     """
     cores = feed.sparkSession.sparkContext.defaultParallelism
-    return feed.repartition(cores, *BATCH) if 2 * feed.rdd.getNumPartitions() < cores else feed
+    return feed.repartition(cores, *BATCH) if has_few_splits(feed) else feed
+
+
+def has_few_splits(feed: DataFrame) -> bool:
+    """Whether reading a feed would leave most cores idle."""
+    return 2 * feed.rdd.getNumPartitions() < feed.sparkSession.sparkContext.defaultParallelism
 
 
 def parse_raw(raw: DataFrame) -> DataFrame:

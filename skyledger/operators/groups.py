@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_of
+from skyledger.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.skyledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -62,6 +63,19 @@ def thinned_to(
     return attach(rows, F.broadcast(wanted), keys, "left_semi")
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`distinct` for wide rows whose fixed-width keys seldom repeat.
+
+    Repeated keys are found from those columns alone, and only their rows are shuffled. If there are
+    more than `MAX_BROADCAST_KEYS` of them, all rows are.
+    """
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        return rows.distinct()
+    single, copies = (attach(rows, F.broadcast(repeated), keys, how) for how in ("anti", "semi"))
+    return single.unionByName(copies.distinct())
+
+
 def possibly_among(other: DataFrame, key: str) -> Column:
     """A filter that keeps at least the rows whose non-null key occurs in `other`.
 

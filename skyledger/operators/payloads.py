@@ -11,7 +11,9 @@ from skyledger.functions.dates import is_bad_date, parse_date
 from skyledger.functions.logic import any_of, holds, names_where
 from skyledger.functions.numbers import parse_number, sorted_median
 from skyledger.functions.rules import RULES, Rules
-from skyledger.operators.cleaning import MEDIANS, finish_days
+from skyledger.operators.cleaning import MEDIANS, finish_days, has_few_splits, on_all_cores
+from skyledger.operators.groups import without_repeats
+from skyledger.operators.ledger import unloaded_payloads
 from skyledger.operators.groups import first_row
 from skyledger.schema import (
     DATE,
@@ -81,12 +83,18 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def screen_once(payloads: DataFrame) -> DataFrame:
+def screen_once(payloads: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Like `screen_payloads`, for each payload once, and without the bodies of usable ones.
 
-    A redelivery repeats the whole row, so it is dropped before anything is decoded.
+    A redelivery repeats the whole row, so it is dropped before anything is decoded, as are the
+    payloads in a table's `ledger`. Other bodies are shuffled only if they lie in too few splits.
     """
-    screened = screen_payloads(select_required(payloads, PAYLOAD_COLUMNS).distinct())
+    rows = select_required(payloads, PAYLOAD_COLUMNS)
+    if has_few_splits(rows):
+        once = unloaded_payloads(on_all_cores(rows), ledger).distinct()
+    else:
+        once = without_repeats(unloaded_payloads(rows, ledger), [PAYLOAD])
+    screened = screen_payloads(once)
     return screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 

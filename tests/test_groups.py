@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import groups, kpis, quality, views
-from skyledger.operators.groups import Crowding
+from skyledger.operators.groups import Crowding, without_repeats
 from skyledger.operators.loading import stored_keys
 from skyledger.operators.medians import group_medians
 from skyledger.operators.ordering import along_series
@@ -167,3 +167,13 @@ def test_extreme_values_have_the_same_median_in_groups_of_any_size(spark, limit)
     with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: limit}):
         found = group_medians(table, ["key"], {"reading": "median"}, {"rows": F.count("*")})
     assert rows_of(found) == [(1, 2, 1.25e308)]
+
+
+@pytest.mark.parametrize("most_keys", [1, 1_000])
+def test_only_whole_repeats_are_dropped_however_many_keys_repeat(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", most_keys)
+    distinct = [(None, "a"), (1, "a"), (1, "b"), (2, None), (3, "c")]
+    rows = frame(spark, distinct + distinct[:2] * 50 + [(2, None)], "id BIGINT, body STRING")
+    once = without_repeats(rows, ["id"])
+    assert ("BroadcastHashJoin" in executed_plan(once)) == (most_keys > 1)
+    assert rows_of(once) == distinct
