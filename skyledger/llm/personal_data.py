@@ -6,7 +6,9 @@ each labeler's reliability, and its soft labels train a logistic span classifier
 shuffled, and no found value is ever written down.
 """
 
+import codecs
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -49,18 +51,24 @@ def find_personal_data(
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in `[email]`. A null text stays null."""
 
-    def replace(ordered: Column, ends: Column) -> Column:
+    def replace(wide: Column, ordered: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = wide.substr(4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
+
         def piece(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            kept = text.substr(done + 1, span["start"] - done)
+            kept = between(done, span["start"])
             return F.when(span["end"] > done, F.concat(kept, F.lit("["), span["kind"], F.lit("]")))
 
-        done = F.coalesce(F.array_max(ends), F.lit(0))
-        return F.concat(
-            F.concat_ws("", F.transform(ordered, piece)), text.substr(done + 1, F.length(text))
-        )
+        rest = between(F.coalesce(F.array_max(ends), F.lit(0)), F.length(valid))
+        return F.concat(F.concat_ws("", F.transform(ordered, piece)), rest)
 
-    return _with_furthest_ends(spans, replace)
+    # In UTF-32 a place is found at once; in UTF-8 each would take a pass from the beginning.
+    valid = F.make_valid_utf8(text)
+    return let(
+        F.encode(valid, "UTF-32"), lambda wide: _with_furthest_ends(spans, partial(replace, wide))
+    )
 
 
 def _candidates(text: Column) -> Column:
