@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
+from skyledger.llm.__main__ import main
 from tests.support import assert_same_rows
 
 
@@ -35,3 +36,10 @@ def test_held_out_accuracy(spark, larger_data, query, table, predicted, label, l
     result, truth = query(spark, larger_data), queries.read_table(spark, larger_data, table)
     assert result.count() == queries.read_table(spark, larger_data, "documents").count()
     assert held_out_accuracy(result, truth, predicted, label) >= least
+
+
+def test_the_command_line_writes_a_whole_result(spark, sample_data, tmp_path):
+    output = str(tmp_path / "verdicts")
+    main(["rule_verdicts", "--data", sample_data, "--output", output])
+    expected = queries.rule_verdicts(spark, sample_data).collect()
+    assert_same_rows(spark.read.parquet(output), expected)
