@@ -14,18 +14,15 @@ from skyledger.llm.suffix_array import (
 from skyledger.llm.tables import keep_only_result
 from skyledger.scratch import materialize
 
-MIN_RUN_CHARS = 20
 
-
-def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """Delete each run of whole lines that also begins at an earlier place in the corpus.
 
     Earlier means in a document with a lower id, or higher up in the same one. Lines end at "\\n"
-    and are compared exactly. A maximal run goes if it has `min_lines` lines and `min_chars`
-    characters, line ends and outer spaces not counted. So a blank line or a chance "Yes." stays,
-    unless it is part of a longer copy.
+    and are compared exactly. By default every such run goes, however short, unless it is only white
+    space: a paragraph break stays if it is not part of a longer copy. To spare more, ask that a
+    maximal run have `min_lines` lines and `min_chars` characters; blank lines, line ends and outer
+    spaces add no characters.
 
     Returns every document with the shortened `text`, `n_lines` (before), `n_removed_lines` and
     `removed_runs` (`first_line` from 0, and `lines`; runs may overlap). These replace columns of
@@ -39,9 +36,7 @@ def remove_repeated_lines(
     return _rewritten(docs, min_chars, min_lines).select(row.alias("row")).select("row.*")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """As `remove_repeated_lines`, with the input's columns only.
 
     Documents of which deletion leaves nothing but white space are dropped.
@@ -91,7 +86,7 @@ def _rewritten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
                 runs, lambda run: (run["lines"] >= min_lines) & (chars(run) >= min_chars)
             )
 
-        sizes = F.transform(lines, lambda line: F.length(F.trim(line)))
+        sizes = F.transform(lines, _content_length)
         return let(running(sizes, lambda own, earlier: own + earlier), select)
 
     def delete(lines: Column, removed: Column) -> Column:
@@ -116,6 +111,10 @@ def _rewritten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     )
 
 
+def _content_length(line: Column) -> Column:
+    return F.when(line.rlike(r"\S"), F.length(F.trim(line))).otherwise(0)
+
+
 def _last_line(run: Column) -> Column:
     return run["first_line"] + run["lines"] - 1
 

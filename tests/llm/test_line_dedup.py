@@ -83,12 +83,21 @@ def test_odd_rows_and_other_columns(spark):
     assert rows_of(kept.select("doc_id", "text")) == [
         (None, "Without an id"),
         rows[0],
-        (2, "Yes.\nNews"),
+        (2, "News"),
         (4, None),
         (5, ""),
     ]
 
 
+def test_short_headers_and_footers_stay_once_and_paragraph_breaks_everywhere(spark):
+    bodies = [f"one {n}\n\ntwo {n}\r\n\r\nthree {n}\n \t\nfour {n}" for n in range(30)]
+    texts = [f"»\n{body}\nRead more" for body in bodies]
+    docs = documents(spark, enumerate(texts))
+    for deduplicate in (remove_repeated_lines, drop_repeated_lines):
+        found = rows_of(deduplicate(docs).select("doc_id", "text"))
+        assert found == list(enumerate([texts[0], *bodies[1:]]))
+
+
 def test_a_text_of_one_repeated_line_keeps_it_once(spark):
     [found] = remove_repeated_lines(documents(spark, [(1, "\n".join(["again"] * 130))])).collect()
     assert (found.text, found.removed_runs) == ("again", [(1, 129)])
