@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 MAX_LABELS = 500
 
+_PASSAGE_CHARS = 200
+# Finding a passage scans the text up to it, so beyond this many they grow longer instead.
+_MOST_PASSAGES = 100
+
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One `doc_id` and `label`, 0 or 1, per document. Null and contradictory labels are ignored."""
@@ -30,7 +34,9 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame
 def sample_texts(rows: DataFrame, most_texts: int, most_chars: int) -> pa.Table:
     """From `doc_id`, `label` and `text`: distinct texts within both bounds for each label.
 
-    A text longer than `most_chars` is never drawn. More than `MAX_LABELS` labels raise ValueError.
+    Length keeps no text out. If a label's texts exceed `most_chars`, the short ones stay whole and
+    the others get equal shares of what is left, as `spread_passages`. More than `MAX_LABELS` labels
+    raise ValueError.
     """
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("doc_id")).limit(MAX_LABELS + 1)
     shares = {label: _ample(most_texts) / max(size, 1) for label, size in sizes.collect()}
@@ -42,19 +48,49 @@ def sample_texts(rows: DataFrame, most_texts: int, most_chars: int) -> pa.Table:
     )
     so_far = Window.partitionBy("label").orderBy(_draw("text"), "text")
     return (
-        rows.where((_draw("doc_id") <= share[F.col("label")]) & (F.length("text") <= most_chars))
+        rows.where((_draw("doc_id") <= share[F.col("label")]) & F.col("text").isNotNull())
         .select("label", "text")
         .distinct()
         .withColumn("nth", F.row_number().over(so_far))
         .where(F.col("nth") <= most_texts)
-        .withColumn("chars", F.sum(F.length("text")).over(so_far))
-        .where(F.col("chars") <= most_chars)
+        .withColumn("offer", _even_share(most_chars))
+        .withColumn("chars", F.max("offer").over(Window.partitionBy("label")))
+        .withColumn("text", spread_passages(F.col("text"), F.col("chars")))
         .toArrow()
         .sort_by([("label", "ascending"), ("nth", "ascending")])
         .select(["label", "text"])
     )
 
 
+def spread_passages(text: Column, most_chars: Column) -> Column:
+    """The text if it fits, else evenly spaced passages from its start to its end, joined by spaces.
+
+    Where there is room for only one passage, it comes from the middle.
+    """
+    wanted = F.ceil(most_chars / _PASSAGE_CHARS)
+    count = F.greatest(F.least(wanted, F.lit(_MOST_PASSAGES)), F.lit(1))
+    width = F.floor((most_chars + 1) / count) - 1
+
+    def passage(nth: Column) -> Column:
+        along = F.coalesce(F.try_divide(nth, count - 1), F.lit(0.5))
+        return text.substr(((F.length(text) - width) * along).cast("int") + 1, width.cast("int"))
+
+    passages = F.transform(F.sequence(F.lit(0), count - 1), passage)
+    return F.when(F.length(text) > most_chars, F.concat_ws(" ", passages)).otherwise(text)
+
+
+def _even_share(most_chars: int) -> Column:
+    """What this text and each longer one of its label get if the shorter ones stay whole.
+
+    The greatest of these is the longest that any text can be with all of them still fitting.
+    """
+    length = F.length("text")
+    by_length = Window.partitionBy("label").orderBy(length, "nth")
+    spent = F.sum(length).over(by_length) - length
+    sharing = F.count("*").over(Window.partitionBy("label")) - F.row_number().over(by_length) + 1
+    return F.floor((most_chars - spent) / sharing)
+
+
 def _draw(*keys: str) -> Column:
     return F.xxhash64(*keys) / 2.0**64 + 0.5
 

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 
 from skyledger.llm.chain_crf import ChainCrf, Chains
+from skyledger.llm.samples import sample_texts
 from skyledger.llm.toxicity import SpanTagger, score_toxicity
 from tests.llm.corpus import by_id, documents, labels, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 INSULTS = ("grobnak", "zlurpface", "muckwit")
 
@@ -81,6 +82,20 @@ def test_odd_rows_and_labels(spark):
     ]
 
 
+def test_long_texts_share_the_sample_and_push_out_no_other(spark):
+    short = [insulting(seed) for seed in range(40)]
+    long = [f"start{n} {prose(n, n)[:n]} end{n}" for n in (29_000, 29_900, 200_000)]
+    alone = prose(1, 9_000)[:30_000]
+    rows = [(i, 1, text) for i, text in enumerate(short + long)] + [(50, 0, alone), (51, 0, None)]
+    table = frame(spark, rows, "doc_id BIGINT, label INT, text STRING")
+    clean, *toxic = sample_texts(table, 100, 30_000)["text"].to_pylist()
+    assert clean == alone and set(short) <= set(toxic)
+    shortened = sorted(set(toxic) - set(short))
+    assert [(t[:12], t[-12:]) for t in shortened] == [(t[:12], t[-12:]) for t in sorted(long)]
+    assert len(set(map(len, shortened))) == 1
+    assert 29_900 < sum(map(len, toxic)) <= 30_000
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark):
     for known in ([], [(0, 0), (1, 0)]):
         scored = score_toxicity(documents(spark, TEXTS[:3]), labels(spark, known))
