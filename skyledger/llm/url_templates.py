@@ -6,6 +6,8 @@ a host with most of the pages costs no more than its distinct shapes. Built-in f
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,14 +49,15 @@ class TreeSettings:
 
     A segment with fewer than `min_pages` pages under its parent is a variable. Branches need
     `min_labels` labels to be compared, and merge unless their block rates differ by more than
-    `max_z` standard errors. Segments below `max_depth` fall under the wildcard `**`. The prior
-    counts as `smoothing` labels, and a template is rejected from a purity of `reject_from`.
+    `max_z` standard errors. Paths count to their last segment, unless a `max_depth` is given, below
+    which segments fall under the wildcard `**`. The prior counts as `smoothing` labels, and a
+    template is rejected from a purity of `reject_from`.
     """
 
     min_pages: int = 3
     min_labels: int = 5
     max_z: float = 1.96
-    max_depth: int = 8
+    max_depth: int | None = None
     smoothing: float = 2.0
     reject_from: float = 0.8
 
@@ -122,33 +125,70 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return found.cast("struct<name: string, verdict: string>")
 
 
-def _shape(max_depth: int) -> Column:
+def _shape(max_depth: int | None) -> Column:
     """The path's segments, with `*` for those whose spelling shows them to be variable."""
-    segments = F.slice(F.array_remove(F.split("path", "/"), ""), 1, max_depth + 1)
+    shape = F.transform(
+        F.array_remove(F.split("path", "/"), ""),
+        lambda segment: F.when(segment.rlike(_VARIABLE_SEGMENT), "*").otherwise(segment),
+    )
+    if max_depth is None:
+        return shape
     return F.transform(
-        segments,
-        lambda segment, depth: F.when(depth == max_depth, "**")
-        .when(segment.rlike(_VARIABLE_SEGMENT), "*")
-        .otherwise(segment),
+        F.slice(shape, 1, max_depth + 1),
+        lambda segment, depth: F.when(depth == max_depth, "**").otherwise(segment),
     )
 
 
 def _grow_tree(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Give each shape its `template`, a level at a time, so merged branches pool their children."""
-    tree = materialize(shapes.withColumn("template", F.lit("")))
-    for depth in range(tree.agg(F.max(F.size("shape"))).first()[0] or 0):
-        at_level = tree.withColumn("segment", F.coalesce(F.get("shape", depth), F.lit("")))
-        children = (
-            at_level.where("segment != ''")
-            .groupBy("host", "template", "segment")
-            .agg(*_sums(_COUNTS))
-        )
-        tree = materialize(
-            at_level.join(_branches(children, settings), ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat_ws("/", "template", "branch"))
-            .drop("segment", "branch")
-        )
-    return tree
+    """Give each shape its `template`, a fork at a time, so merged branches pool their children.
+
+    A shape leaves once the `rest` of its segments is empty, so deep passes see only deep paths.
+    """
+    tree = materialize(shapes.withColumns({"template": F.lit(""), "rest": F.col("shape")}))
+    steps, finished = cycle((_take_branch, _follow_to_fork)), []
+    while not (growing := tree.where("size(rest) > 0")).isEmpty():
+        finished.append(tree.where("size(rest) = 0"))
+        tree = materialize(next(steps)(growing, settings))
+    return materialize(reduce(DataFrame.unionByName, finished, tree).drop("rest"))
+
+
+def _take_branch(growing: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move each shape down one level, into the branch that its next segment joins."""
+    child = ["host", "template", "segment"]
+    at_level = growing.withColumn("segment", F.get("rest", 0))
+    children = at_level.groupBy(*child).agg(*_sums(_COUNTS))
+    return _descend(at_level.join(_branches(children, settings), child), F.array("branch"))
+
+
+def _follow_to_fork(growing: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move each shape past all levels at which its node has no siblings to compare.
+
+    Those are the segments that the node's shapes share, which its first and last in order show.
+    Below a node with too few pages they are all that remain, since each is a variable.
+    """
+    node, rest = ["host", "template"], F.col("rest")
+    agreeing = F.zip_with("first", "last", lambda one, other: one.eqNullSafe(other))
+    shared = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+    stems = (
+        growing.groupBy(*node)
+        .agg(*_sums(["pages"]), F.min(rest).alias("first"), F.max(rest).alias("last"))
+        .where(F.col("pages") >= settings.min_pages)
+        .select(*node, shared.alias("shared"))
+    )
+    variables = F.transform(rest, lambda segment: F.when(segment == "**", segment).otherwise("*"))
+    passed = F.coalesce(F.slice(rest, 1, F.col("shared")), variables)
+    return _descend(growing.join(materialize(stems), node, "left"), passed)
+
+
+def _descend(shapes: DataFrame, branches: Column) -> DataFrame:
+    """Add `branches` to each template, in place of as many of its remaining segments."""
+    return shapes.select(
+        "host",
+        "shape",
+        *_COUNTS,
+        F.concat_ws("/", "template", branches).alias("template"),
+        F.slice("rest", F.size(branches) + 1, F.size("rest")).alias("rest"),
+    )
 
 
 def _branches(children: DataFrame, settings: TreeSettings) -> DataFrame:

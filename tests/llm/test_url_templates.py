@@ -61,6 +61,17 @@ def test_odd_rows_and_very_deep_paths(spark):
     assert filter_urls(pages(spark, []), URL_RULES).count() == 0
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    rows, expected = [("http://c.org" + "/x" * 50_000, 0)], {"/*" * 50_000: "allow"}
+    for host, stem in [("a.org", "/x" * 8), ("b.org", "/x" * 5_000)]:
+        for section, bad, verdict in [("login", 1, "block"), ("news", 0, "allow")]:
+            rows += [(f"http://{host}{stem}/{section}/{n}", bad if n else None) for n in range(20)]
+            expected[f"{stem}/{section}/*"] = verdict
+    table = frame(spark, rows, "url STRING, bad INT").withColumn("page_id", F.lit(1))
+    judged = filter_urls(table, [], label=F.col("bad"))
+    assert set(judged.select("template", "verdict").collect()) == set(expected.items())
+
+
 def test_many_sites_condemn_a_path_elsewhere_but_the_subdomains_of_one_do_not(spark):
     rows = [("http://new.org/login/1", None), ("http://new.org/en/1", None)] * 3
     rows += [(f"http://site{n}.com/login/1", 1) for n in range(30)]
