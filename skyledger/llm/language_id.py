@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import ids_and_texts, map_slices, utf8_bytes
 from skyledger.llm.expressions import text_or_empty
-from skyledger.llm.samples import sample_texts
+from skyledger.llm.samples import sample_texts, spread_passages
 
 UNDETERMINED = "und"
 
@@ -172,11 +172,11 @@ def _suffix_automaton(sample: list[int]) -> list[dict[int, int]]:
 
 
 def _samples(examples: DataFrame, most_texts: int, most_bytes: int) -> dict[str, bytes]:
-    """For each language, distinct passages spread evenly over the sampled texts."""
+    """For each language, distinct passages spread evenly over the sampled texts, start to end."""
     excerpts = examples.where(F.col("lang").isNotNull()).select(
         "doc_id",
         F.col("lang").cast("string").alias("label"),
-        F.substring(text_or_empty(), 1, most_bytes).alias("text"),
+        spread_passages(text_or_empty(), F.lit(most_bytes)).alias("text"),
     )
     drawn = sample_texts(excerpts, most_texts, 16 * most_bytes)
     drawn = drawn.filter(pc.match_substring_regex(drawn["text"], r"\pL"))

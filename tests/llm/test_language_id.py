@@ -80,6 +80,14 @@ def test_odd_rows_and_a_very_long_text_that_starts_in_another_language(spark):
     assert [row[2] for row in found[1:4]] == [0, 0, 0]
 
 
+def test_a_long_example_is_learned_over_its_whole_length(spark):
+    late_words = f"{prose(60, 6_000, LANGUAGES['aa'])} {prose(61, 6_000, LANGUAGES['cc'])}"
+    rows = [(1, late_words, "long"), (2, f"{prose(62, 80, LANGUAGES['bb'])} дане кора", "short")]
+    known = frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING")
+    docs = documents(spark, [(1, prose(63, 50, LANGUAGES["cc"]))])
+    assert identify_languages(docs, known).first().language == "long"
+
+
 def test_bytes_that_are_not_utf8_do_no_harm(spark):
     # Corruption made up for the test.
     stray_byte = F.unhex(F.lit("ff")).cast("string")
