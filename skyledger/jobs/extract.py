@@ -48,6 +48,6 @@ def fetch_report(locations: DataFrame, landed: DataFrame) -> DataFrame:
     """How one fetch went for each location: ok, http_error, no_response or bad_location."""
     failures = {"bad_location": ~has_valid_coordinates(), **transport_faults()}
     outcome = F.coalesce(*names_where(failures), F.lit("ok"))
-    return locations.join(landed, LOCATION, "left").select(
+    return locations.join(landed.hint("merge"), LOCATION, "left").select(
         LOCATION, outcome.alias("outcome"), "http_status", "body"
     )

@@ -104,4 +104,5 @@ class RecordedService:
     def __call__(self, requests: DataFrame) -> DataFrame:
         latest = latest_payloads(self.payloads)
         answers = latest.where(F.isnotnull("http_status")).select(LOCATION, "http_status", "body")
-        return requests.select(LOCATION).join(answers, LOCATION, "left")
+        # Compressed bodies look small enough to broadcast, which would pass them all to one place.
+        return requests.select(LOCATION).join(answers.hint("merge"), LOCATION, "left")
