@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_date
 from skyledger.functions.numbers import nan_to_null
-from skyledger.operators.groups import Crowding
+from skyledger.operators.groups import Crowding, tasks_for
 from skyledger.operators.ordering import number_rows
 from skyledger.schema import (
     DATE,
@@ -85,9 +85,12 @@ def shuffled_once(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
     @wraps(operator)
     def routed(weather: DataFrame, *args, **kwargs) -> DataFrame:
-        return Crowding.of(weather, [LOCATION]).route(
+        crowding = Crowding.of(weather, [LOCATION])
+        tasks = tasks_for(weather.sparkSession, crowding.ordinary_rows)
+        layout = (tasks, LOCATION) if tasks else (LOCATION,)
+        return crowding.route(
             weather,
-            ordinary=lambda days: operator(days.repartition(LOCATION), *args, **kwargs),
+            ordinary=lambda days: operator(days.repartition(*layout), *args, **kwargs),
             crowded=lambda days: operator(days, *args, **kwargs),
         )
 

@@ -3,14 +3,16 @@
 A window sends each group through one task. That is the cheapest plan for ordinary groups, such as
 a location's days or a fetch's rows, and a bottleneck for a crowded one. So operators measure the
 `Crowding` first, use a plain window for ordinary groups and split the crowded ones. Both ways give
-the same result; the count only chooses the plan.
+the same result; the count only chooses the plan. It also sets the number of tasks, so that a larger
+table makes more of them and not larger ones.
 
 The library's other windows run over aggregates with one row per date or category, so repeated rows
 do not make their groups grow.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +23,8 @@ from skyledger.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.skyledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+ROWS_PER_TASK_SETTING = "spark.skyledger.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 MAX_LISTED_GROUPS = 1_000
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -123,15 +127,29 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks should sort or group this many rows, in full waves. None if one could.
+
+    Spark sizes tasks by compressed bytes and makes no more than its shuffle partitions. Weather
+    rows compress so well that such a task holds millions of them in memory.
+    """
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(row_count / (per_task * cores)) if row_count > per_task else None
+
+
 @dataclass(frozen=True)
 class Crowding:
     """Which groups are too large for one task. `condition` selects their rows; None if none is.
 
     It applies to any table with the same key columns, so it can be measured on a cheap input and
-    used on something costly that is derived from it.
+    used on something costly that is derived from it. The row counts are those of that input.
     """
 
     condition: Column | None
+    keys: Sequence[str] = ()
+    ordinary_rows: int = 0
+    crowded_rows: int = 0
 
     @classmethod
     def of(
@@ -146,17 +164,33 @@ class Crowding:
         # A plain key lets the condition reach the scan. A hash collision only splits a group more.
         group = F.xxhash64(*keys) if keys[1:] else F.col(keys[0])
         sizes = rows.groupBy(group.alias("group")).agg(F.sum(size or F.lit(1)).alias("count"))
-        crowded = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
+        # All ordinary groups add up to one row, which sorts first.
+        name = F.when(F.col("count") > limit, F.struct("group")).alias("crowded")
+        totals = sizes.groupBy(name).agg(F.sum("count").alias("rows"))
+        found = totals.orderBy("crowded").take(MAX_LISTED_GROUPS + 2)
+        crowded = {row.crowded.group: row.rows for row in found if row.crowded is not None}
         if len(crowded) > MAX_LISTED_GROUPS:
-            return cls(F.lit(True))
+            return cls(F.lit(True), keys, 0, sizes.agg(F.sum("count")).first()[0])
+        ordinary_rows = sum(row.rows for row in found if row.crowded is None)
         if not crowded:
-            return cls(None)
-        listed = group.isin([row.group for row in crowded if row.group is not None])
-        return cls(group.isNull() | listed)
+            return cls(None, keys, ordinary_rows)
+        listed = group.isin([each for each in crowded if each is not None])
+        return cls(group.isNull() | listed, keys, ordinary_rows, sum(crowded.values()))
 
     def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> Self:
         """The crowding of finer groups, which need counting only inside the crowded ones."""
-        return self if self.condition is None else self.of(rows.where(self.condition), keys)
+        if self.condition is None:
+            return self
+        finer = self.of(rows.where(self.condition), keys)
+        return replace(finer, ordinary_rows=self.ordinary_rows + finer.ordinary_rows)
+
+    def spread(self, ordinary: DataFrame) -> DataFrame:
+        """Deal whole groups to as many tasks as their rows call for. Few rows are left as they are.
+
+        Windows and aggregates within these groups then need no further shuffle.
+        """
+        tasks = tasks_for(ordinary.sparkSession, self.ordinary_rows)
+        return ordinary.repartition(tasks, *self.keys) if tasks else ordinary
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Send each group through the step that suits its size, and unite the results."""
