@@ -53,3 +53,7 @@ def test_more_locations_make_more_tasks_and_not_larger_ones(spark, waves):
 
 def test_rolling_figures_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("rolling_28_day_kpis"), "period_rows")
+
+
+def test_stores_are_compared_in_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("store_reconcile"), "in_fallback")
