@@ -57,3 +57,7 @@ def test_rolling_figures_come_from_sized_tasks(checked_plans):
 
 def test_stores_are_compared_in_sized_tasks(checked_plans):
     assert is_sized(checked_plans("store_reconcile"), "in_fallback")
+
+
+def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("frost_free_season"), "last_frost")
