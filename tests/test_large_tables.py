@@ -61,3 +61,7 @@ def test_stores_are_compared_in_sized_tasks(checked_plans):
 
 def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("frost_free_season"), "last_frost")
+
+
+def test_spells_come_from_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("weather_spells"), "spell")
