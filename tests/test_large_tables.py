@@ -65,3 +65,7 @@ def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
 
 def test_spells_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("weather_spells"), "spell")
+
+
+def test_slider_marks_come_from_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("position_marks"), "following")
