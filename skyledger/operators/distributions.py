@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.days import days_where, with_area
+from skyledger.operators.days import days_where, shuffled_once, with_area
 from skyledger.operators.groups import top_rows
 from skyledger.schema import CATEGORIES, CATEGORY, CHANCE, DATE, HIGH, LOCATION
 
@@ -41,10 +41,11 @@ def scatter_sample(
     do not change the sample.
     """
     eligible = F.isnotnull(HIGH) & F.isnotnull(CHANCE) & F.col(CATEGORY).isin(*CATEGORIES)
-    distinct = days_where(weather, eligible).groupBy(*_POINT).agg(F.count("*").alias("copies"))
-    points = with_area(distinct, locations)
+    days = days_where(weather, eligible)
+    points = with_area(_distinct_points(days), locations)
     group = ["area", CATEGORY]
-    totals = points.groupBy(*group).agg(F.sum("copies").alias("group_rows"))
+    counts = with_area(days.groupBy(LOCATION, CATEGORY).count(), locations)
+    totals = counts.groupBy(*group).agg(F.sum("count").alias("group_rows"))
     tickets = points.withColumn("ticket", F.explode(_lowest_tickets(size, seed)))
     weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
     return (
@@ -54,6 +55,11 @@ def scatter_sample(
     )
 
 
+@shuffled_once
+def _distinct_points(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_POINT).agg(F.count("*").alias("copies"))
+
+
 def _lowest_tickets(size: int, seed: int) -> Column:
     """The tickets of a point's copies that can win, without making one for every copy.
 

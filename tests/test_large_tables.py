@@ -67,5 +67,15 @@ def test_spells_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("weather_spells"), "spell")
 
 
+def test_scatter_points_are_drawn_in_sized_tasks_without_changing_the_sample(spark, odd_data):
+    draw = all_queries()["scatter_sample"]
+    expected = support.rows_of(draw(spark, odd_data, 5))
+    limits = {groups.ROWS_PER_TASK_SETTING: "20", groups.MAX_GROUP_ROWS_SETTING: "100"}
+    with support.settings(spark, limits):
+        sample = draw(spark, odd_data, 5)
+    assert is_sized([support.executed_plan(sample)], "ticket")
+    support.assert_same_rows(sample, expected)
+
+
 def test_slider_marks_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("position_marks"), "following")
