@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import is_bad_date, parse_date
 from skyledger.functions.numbers import nan_to_null, parse_number, round_half_even
 from skyledger.functions.rules import RULES, Rules, temperature_swing
-from skyledger.operators.groups import Crowding
+from skyledger.operators.groups import Crowding, Step
 from skyledger.operators.medians import group_medians, with_group_medians
 from skyledger.schema import (
     BATCH,
@@ -79,15 +79,22 @@ def finish_days(parsed: DataFrame, keep: Sequence[str], rules: Rules = RULES) ->
 
 
 def clean_batches(
-    raw: DataFrame, rules: Rules = RULES, sizes: DataFrame | None = None
+    raw: DataFrame,
+    rules: Rules = RULES,
+    sizes: DataFrame | None = None,
+    arrange: Step | None = None,
 ) -> DataFrame:
     """One cleaned day per raw row, without the batches that hold an unreadable date.
 
-    A caller that has the `batch_sizes` spares this a pass over the rows.
+    A caller that has the `batch_sizes` spares this a pass over the rows. One that goes on to group
+    the days can `arrange` the raw rows to suit that too, by any shuffle that keeps batches whole.
     """
     raw = select_required(raw, RAW_COLUMNS)
     crowding = Crowding.of(raw, BATCH) if sizes is None else Crowding.of(sizes, BATCH, size=_SIZE)
-    parsed, totals = parse_raw(on_all_cores(raw)), {"accepted": _accepted()}
+    if arrange or has_few_splits(raw):
+        # Without its row counts, the crowding leaves the rows in the tasks they are given here.
+        raw, crowding = (arrange or on_all_cores)(raw), Crowding(crowding.condition)
+    parsed, totals = parse_raw(raw), {"accepted": _accepted()}
     profiled = with_group_medians(parsed, BATCH, MEDIANS, totals, crowding)
     return finish_days(profiled.where("accepted"), BATCH, rules)
 

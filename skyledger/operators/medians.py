@@ -42,7 +42,8 @@ def with_group_medians(
     def by_window(ordinary: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
         figures = {**totals, **{median: F.median(name) for name, median in medians.items()}}
-        return ordinary.withColumns({name: each.over(group) for name, each in figures.items()})
+        columns = {name: each.over(group) for name, each in figures.items()}
+        return crowding.spread(ordinary).withColumns(columns)
 
     def by_join(crowded: DataFrame) -> DataFrame:
         return attach(crowded, materialize(_by_ranking(crowded, keys, medians, totals)), keys)

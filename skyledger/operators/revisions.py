@@ -15,6 +15,7 @@ from skyledger.operators.groups import (
     first_row,
     nulls_last,
     possibly_among,
+    tasks_for,
     with_keys_of,
 )
 from skyledger.operators.kpis import DEFAULT_CATEGORY
@@ -56,19 +57,30 @@ def version_history(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
         part = series.next_value(part, "next_fetch", F.col(FETCHED_AT))
         return series.sum_before(part, "changes_before", F.col("changed"))
 
-    readings = _one_row_per_fetch(clean_batches(raw, rules)).select(*_DAY, FETCHED_AT, *MEASURES)
-    version_no = (F.col("changes_before") + F.col("changed")).alias("version_no")
-    crowding = Crowding.of(raw, [LOCATION]).narrowed(parse_raw(raw), _DAY)
-    return (
-        along_series(readings, _DAY, [FETCHED_AT], number_versions, crowding)
-        .groupBy(*_DAY, version_no)
-        .agg(
-            F.min(FETCHED_AT).alias("valid_from"),
-            F.max_by("next_fetch", FETCHED_AT).alias("valid_to"),
-            F.count("*").alias("batch_count"),
-            *(F.min(name).alias(name) for name in MEASURES),
+    def versions(cleaned: DataFrame, crowding: Crowding) -> DataFrame:
+        readings = _one_row_per_fetch(cleaned).select(*_DAY, FETCHED_AT, *MEASURES)
+        version_no = (F.col("changes_before") + F.col("changed")).alias("version_no")
+        return (
+            along_series(readings, _DAY, [FETCHED_AT], number_versions, crowding)
+            .groupBy(*_DAY, version_no)
+            .agg(
+                F.min(FETCHED_AT).alias("valid_from"),
+                F.max_by("next_fetch", FETCHED_AT).alias("valid_to"),
+                F.count("*").alias("batch_count"),
+                *(F.min(name).alias(name) for name in MEASURES),
+            )
         )
-    )
+
+    def by_batch_and_day(rows: DataFrame) -> DataFrame:
+        return versions(clean_batches(rows, rules), Crowding.of(parse_raw(rows), _DAY))
+
+    def by_location(rows: DataFrame) -> DataFrame:
+        # A location holds whole batches and whole days, so one shuffle serves every step.
+        arrange = locations.spread if tasks_for(raw.sparkSession, locations.ordinary_rows) else None
+        return versions(clean_batches(rows, rules, arrange=arrange), Crowding(None))
+
+    locations = Crowding.of(raw, [LOCATION])
+    return locations.route(raw, ordinary=by_location, crowded=by_batch_and_day)
 
 
 def stale_forecast_audit(weather: DataFrame, cleaned: DataFrame, rules: Rules = RULES) -> DataFrame:

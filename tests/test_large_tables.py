@@ -55,6 +55,20 @@ def test_rolling_figures_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("rolling_28_day_kpis"), "period_rows")
 
 
+def test_versions_of_ordinary_locations_take_one_shuffle(spark, tmp_path, small_tasks):
+    batches = [(fetch, place) for place in range(9) for fetch in range(30 if place == 0 else 4)]
+    raw = [
+        row
+        for fetch, place in batches
+        for row in support.raw_batch(fetch, [1, 2, 2, 3, None], str(70 + fetch // 2 % 2), place)
+    ]
+    folder = support.write_dataset(tmp_path, raw_weather=raw)
+    history = all_queries()["forecast_version_history"](spark, folder)
+    ordinary = support.executed_plan(history).partition("FileScan")[0]
+    assert ordinary.count("Exchange") == 1 and re.search(SIZED_BY_LOCATION, ordinary)
+    support.assert_matches_sql(history, folder, statement("forecast_version_history"))
+
+
 def test_stores_are_compared_in_sized_tasks(checked_plans):
     assert is_sized(checked_plans("store_reconcile"), "in_fallback")
 
