@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import Crowding, attach, nulls_last
+from skyledger.operators.groups import Crowding, attach, nulls_last, tasks_for
 from skyledger.scratch import materialize
 
 _SLICE = "_slice"
@@ -98,13 +98,16 @@ def along_series(
     """Run a step that needs each group in order (ascending, nulls last)."""
 
     def whole(ordinary: DataFrame) -> DataFrame:
-        return step(ordinary, Series(keys, order, sliced=False))
+        return step(crowding.spread(ordinary), Series(keys, order, sliced=False))
 
     def in_slices(crowded: DataFrame) -> DataFrame:
+        tasks = tasks_for(crowded.sparkSession, crowding.crowded_rows)
         # The input partition breaks ties, so that even copies of one row spread over slices.
+        ranges = (*keys, *nulls_last(order), _SLICE)
+        layout = (tasks, *ranges) if tasks else ranges
         slices = (
             crowded.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(*keys, *nulls_last(order), _SLICE)
+            .repartitionByRange(*layout)
             .withColumn(_SLICE, F.spark_partition_id())
         )
         return step(slices, Series(keys, order, sliced=True)).drop(_SLICE)

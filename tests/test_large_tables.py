@@ -73,6 +73,10 @@ def test_stores_are_compared_in_sized_tasks(checked_plans):
     assert is_sized(checked_plans("store_reconcile"), "in_fallback")
 
 
+def test_the_dashboard_series_is_ordered_in_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("dashboard_refresh"), "today_millis")
+
+
 def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("frost_free_season"), "last_frost")
 
