@@ -77,6 +77,10 @@ def test_the_dashboard_series_is_ordered_in_sized_tasks(checked_plans):
     assert is_sized(checked_plans("dashboard_refresh"), "today_millis")
 
 
+def test_filtered_charts_come_from_a_series_ordered_in_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("published_dashboard_filter"), "today_millis")
+
+
 def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("frost_free_season"), "last_frost")
 
