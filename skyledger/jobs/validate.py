@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.rules import LIMITS, Limits
+from skyledger.operators.days import shuffled_once, with_stored_types
 from skyledger.operators.quality import check_outcomes, quality_counters, verdicts
 from skyledger.scratch import materialize
 from skyledger.sources.table import Readable
@@ -34,8 +35,9 @@ class Validation:
 
 
 def validate(table: Readable, limits: Limits = LIMITS) -> Validation:
-    """Read a table once, run all six checks on each of its locations and log the tallies."""
-    counters = materialize(quality_counters(table.read(), limits=limits))
+    """Read one state of a table, run all six checks on each of its locations and log the tallies."""
+    days = with_stored_types(table.read())
+    counters = materialize(shuffled_once(quality_counters)(days, limits=limits))
     outcomes = check_outcomes(limits)
     locations, *failures = counters.agg(
         F.count("*"), *(F.count_if(~passed) for passed in outcomes.values())

@@ -81,6 +81,11 @@ def test_filtered_charts_come_from_a_series_ordered_in_sized_tasks(checked_plans
     assert is_sized(checked_plans("published_dashboard_filter"), "today_millis")
 
 
+def test_a_loaded_table_is_validated_and_published_in_sized_tasks(checked_plans):
+    plans = checked_plans("feed_to_dashboard")
+    assert is_sized(plans, "nulls") and is_sized(plans, "today_millis")
+
+
 def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("frost_free_season"), "last_frost")
 
