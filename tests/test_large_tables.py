@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs import load
 from skyledger.operators import groups
 from skyledger.operators.days import shuffled_once
 from skyledger.plans.catalog import all_queries
 from skyledger.plans.sql import statement
+from skyledger.schema import RAW_SCHEMA
 from tests import support
 
 SIZED_BY_LOCATION = r"hashpartitioning\(location_id#\d+L, \d+\), REPARTITION_BY_NUM"
@@ -86,6 +88,31 @@ def test_a_loaded_table_is_validated_and_published_in_sized_tasks(checked_plans)
     assert is_sized(plans, "nulls") and is_sized(plans, "today_millis")
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_later_offers_of_a_date_are_counted_but_not_shuffled(spark, table, quarantine, monkeypatch):
+    offered, unseen_days = [], load.unseen_days
+
+    def counting(days, *others):
+        offered.append(days.where(F.isnotnull("forecast_date")).count())
+        return unseen_days(days, *others)
+
+    monkeypatch.setattr(load, "unseen_days", counting)
+    places = range(2 * spark.sparkContext.defaultParallelism)
+    raw = [
+        row
+        for fetch in range(9, -1, -1)
+        for place in places
+        for row in support.raw_batch(fetch, [1, 1, 2, None], str(60 + fetch), place)
+    ]
+    counts = load.load_batches(support.frame(spark, raw, RAW_SCHEMA), table, quarantine).counts
+    kept = [(support.day(number), 60.0) for number in (1, 1, 2)]
+    kept += [(None, 60.0 + fetch) for fetch in range(10)]
+    stored = table.read().select("location_id", "forecast_date", "temperature_max")
+    support.assert_same_rows(stored, [(place, *row) for place in places for row in kept])
+    assert (counts.inserted, counts.skipped) == (13 * len(places), 27 * len(places))
+    assert offered[0] <= 9 * len(places)
+
+
 def test_frost_free_seasons_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("frost_free_season"), "last_frost")
 
