@@ -131,5 +131,9 @@ def test_scatter_points_are_drawn_in_sized_tasks_without_changing_the_sample(spa
     support.assert_same_rows(sample, expected)
 
 
+def test_visitor_advice_comes_from_sized_tasks(checked_plans):
+    assert is_sized(checked_plans("tourism_advisories"), "run")
+
+
 def test_slider_marks_come_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("position_marks"), "following")
