@@ -131,6 +131,11 @@ def test_scatter_points_are_drawn_in_sized_tasks_without_changing_the_sample(spa
     support.assert_same_rows(sample, expected)
 
 
+def test_passing_batches_are_picked_on_the_keys_that_cleaning_shuffled_by(checked_plans):
+    on_plain_keys = r"SortMergeJoin \[location_id#\d+L, fetched_at#\d+\], \[[^]]*\], LeftSemi"
+    assert re.search(on_plain_keys, "".join(checked_plans("gated_load")))
+
+
 def test_visitor_advice_comes_from_sized_tasks(checked_plans):
     assert is_sized(checked_plans("tourism_advisories"), "run")
 
