@@ -76,11 +76,14 @@ def with_positions(weather: DataFrame, crowding: Crowding | None = None) -> Data
     )
 
 
-def shuffled_once(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def shuffled_once(
+    operator: Callable[..., DataFrame], if_crowded: Callable[..., DataFrame] | None = None
+) -> Callable[..., DataFrame]:
     """Decorates an operator that groups its days by location and date, and then by location.
 
     Dates rarely repeat, so the first grouping shrinks nothing and ordinary locations are better
     shuffled once for both. Crowded ones keep both shuffles, since the first is what shrinks them.
+    An operator whose first grouping may not shrink them gives its plan for them as `if_crowded`.
     """
 
     @wraps(operator)
@@ -91,7 +94,7 @@ def shuffled_once(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
         return crowding.route(
             weather,
             ordinary=lambda days: operator(days.repartition(*layout), *args, **kwargs),
-            crowded=lambda days: operator(days, *args, **kwargs),
+            crowded=lambda days: (if_crowded or operator)(days, *args, **kwargs),
         )
 
     return routed

@@ -192,6 +192,15 @@ class Crowding:
         tasks = tasks_for(ordinary.sparkSession, self.ordinary_rows)
         return ordinary.repartition(tasks, *self.keys) if tasks else ordinary
 
+    def summarize(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Run a step that reduces each group to a few rows, on ordinary groups after a `spread`.
+
+        Crowded groups are not spread, so that the step shrinks them before they are shuffled.
+        """
+        if not tasks_for(rows.sparkSession, self.ordinary_rows):
+            return step(rows)
+        return self.route(rows, lambda ordinary: step(self.spread(ordinary)), step)
+
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Send each group through the step that suits its size, and unite the results."""
         if self.condition is None:

@@ -18,18 +18,32 @@ def reconcile(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """
     first = stored_days(primary).withColumn("in_primary", F.lit(1))
     second = stored_days(fallback).withColumn("in_fallback", F.lit(1))
-    return _compare_dates(first.unionByName(second, allowMissingColumns=True))
+    compare = shuffled_once(_compare_locations, if_crowded=_compare_crowded_locations)
+    return compare(first.unionByName(second, allowMissingColumns=True))
+
+
+def _compare_locations(both_stores: DataFrame) -> DataFrame:
+    return _count_dates(_compare_dates(both_stores))
+
+
+def _compare_crowded_locations(both_stores: DataFrame) -> DataFrame:
+    """Their rows may all differ, so they are dealt out by date to tasks of bounded size."""
+    dates = Crowding.of(both_stores, [LOCATION, DATE])
+    return _count_dates(dates.summarize(both_stores, _compare_dates))
 
 
-@shuffled_once
 def _compare_dates(both_stores: DataFrame) -> DataFrame:
     versions = add_up(STORED_COLUMNS, without_nan(both_stores))
     in_primary, in_fallback = F.col("in_primary") > 0, F.col("in_fallback") > 0
-    dates = versions.groupBy(LOCATION, DATE).agg(
+    return versions.groupBy(LOCATION, DATE).agg(
         F.bool_and(in_primary & in_fallback).alias("equal"),
         F.sum("in_primary").alias("in_primary"),
         F.sum("in_fallback").alias("in_fallback"),
     )
+
+
+def _count_dates(dates: DataFrame) -> DataFrame:
+    in_primary, in_fallback = F.col("in_primary") > 0, F.col("in_fallback") > 0
     dated, equal = F.isnotnull(DATE), F.col("equal")
     return dates.groupBy(LOCATION).agg(
         F.count_if(dated & ~in_fallback).alias("only_primary"),

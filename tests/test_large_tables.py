@@ -75,6 +75,27 @@ def test_stores_are_compared_in_sized_tasks(checked_plans):
     assert is_sized(checked_plans("store_reconcile"), "in_fallback")
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_crowded_location_is_compared_by_date_in_sized_tasks(spark, tmp_path):
+    def versions(when, count, location=1):
+        return [support.stored_row(when, float(high), location=location) for high in range(count)]
+
+    first = {**dict.fromkeys(range(1, 9), 20), 9: 120, 10: 120}
+    second = {**dict.fromkeys(range(3, 8), 20), 8: 19, 9: 120, 10: 121, 11: 1}
+    primary = [row for n, count in first.items() for row in versions(support.day(n), count)]
+    fallback = [row for n, count in second.items() for row in versions(str(support.day(n)), count)]
+    folder = support.write_dataset(
+        tmp_path,
+        weather_data=primary + versions(None, 3) + versions(support.day(1), 2, location=2),
+        weather_fallback=2 * fallback + versions(None, 4),
+    )
+    compared = all_queries()["store_reconcile"](spark, folder)
+    by_date = r"hashpartitioning\(location_id#\d+L, forecast_date#\d+, \d+\), REPARTITION_BY_NUM"
+    assert re.search(by_date, support.executed_plan(compared))
+    support.assert_same_rows(compared, [(1, 2, 1, 6, 2, 3, 4), (2, 1, 0, 0, 0, 0, 0)])
+    support.assert_matches_sql(compared, folder, statement("store_reconcile"))
+
+
 def test_the_dashboard_series_is_ordered_in_sized_tasks(checked_plans):
     assert is_sized(checked_plans("dashboard_refresh"), "today_millis")
 
