@@ -5,6 +5,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def traffic_advisories(
 ) -> DataFrame:
     """Up to four lines per location: risky days, best days, wet roads and heat."""
     heat = days_where(weather, rules.heat()).groupBy(LOCATION).agg(F.count("*").alias("heat_days"))
-    dated = _earliest_date_lines(weather, _commuting_headings(wording), rules)
+    crowding = Crowding.of(weather, [LOCATION])
+    dated = _earliest_date_lines(weather, _commuting_headings(wording), rules, crowding)
     return dated.unionByName(_lines(heat, _heat_line(wording)))
 
 
@@ -74,8 +76,10 @@ def agriculture_advisories(
     weather: DataFrame, rules: Rules = RULES, wording: Wording = WORDING
 ) -> DataFrame:
     """Two or three lines per location: frost, rainfall and, if there are any, planting days."""
-    season = _lines(_season(weather, rules), *_farming_lines(rules, wording))
-    return season.unionByName(_earliest_date_lines(weather, _planting_heading(wording), rules))
+    crowding = Crowding.of(weather, [LOCATION])
+    season = crowding.summarize(weather, partial(_season, rules=rules))
+    planting = _earliest_date_lines(weather, _planting_heading(wording), rules, crowding)
+    return _lines(season, *_farming_lines(rules, wording)).unionByName(planting)
 
 
 def tourism_advisories(
@@ -110,10 +114,12 @@ def all_advisories(
     crowding: Crowding | None = None,
 ) -> DataFrame:
     """The lines of all three audiences in one table, from three passes that they share."""
+    crowding = crowding or Crowding.of(weather, [LOCATION])
     headings = _commuting_headings(wording) | _planting_heading(wording)
+    season = crowding.summarize(weather, partial(_season, rules=rules))
     return (
-        _lines(_season(weather, rules), _heat_line(wording), *_farming_lines(rules, wording))
-        .unionByName(_earliest_date_lines(weather, headings, rules))
+        _lines(season, _heat_line(wording), *_farming_lines(rules, wording))
+        .unionByName(_earliest_date_lines(weather, headings, rules, crowding))
         .unionByName(tourism_advisories(weather, rules, wording, crowding))
     )
 
@@ -162,21 +168,27 @@ def _lines(per_location: DataFrame, *lines: Column) -> DataFrame:
 
 
 def _earliest_date_lines(
-    weather: DataFrame, headings: Mapping[str, tuple[str, int, str]], rules: Rules
+    weather: DataFrame,
+    headings: Mapping[str, tuple[str, int, str]],
+    rules: Rules,
+    crowding: Crowding,
 ) -> DataFrame:
     """For each rule that a location meets, a line (audience, seq, label) of its earliest dates."""
 
     def by_rule(values: Mapping[str, Column | int]) -> Column:
         return F.coalesce(*(F.when(F.col(RULE) == name, values[name]) for name in headings))
 
+    def list_dates(part: DataFrame) -> DataFrame:
+        most = max(DATES_SHOWN[name] for name in headings)
+        return (
+            top_rows(part, [LOCATION, RULE], [DATE], most, "match_no")
+            .where(F.col("match_no") <= by_rule(DATES_SHOWN))
+            .groupBy(LOCATION, RULE)
+            .agg(day_list(F.sort_array(F.collect_list(DATE))).alias("dates"))
+        )
+
     matches = rule_matches(weather, list(headings), rules).select(LOCATION, RULE, DATE)
-    most = max(DATES_SHOWN[name] for name in headings)
-    listed = (
-        top_rows(matches, [LOCATION, RULE], [DATE], most, "match_no")
-        .where(F.col("match_no") <= by_rule(DATES_SHOWN))
-        .groupBy(LOCATION, RULE)
-        .agg(day_list(F.sort_array(F.collect_list(DATE))).alias("dates"))
-    )
+    listed = crowding.split_by(RULE).summarize(matches, list_dates)
     texts = {name: _line(*heading, F.col("dates")) for name, heading in headings.items()}
     return _lines(listed, by_rule(texts))
 

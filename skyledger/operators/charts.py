@@ -7,7 +7,7 @@ chart a row belongs to, such as `["request_id", "pos"]` for a view.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import day_label, epoch_millis, iso_year
@@ -15,7 +15,7 @@ from skyledger.functions.logic import holds
 from skyledger.functions.rules import is_wet
 from skyledger.operators.days import dated_days, without_nan
 from skyledger.operators.groups import Crowding, attach
-from skyledger.operators.ordering import number_rows
+from skyledger.operators.ordering import Series, along_series
 from skyledger.schema import CATEGORY, CHANCE, DATE, HIGH, LOCATION, LOW, RAIN, SWING
 from skyledger.scratch import materialize
 
@@ -66,15 +66,13 @@ def chart_traces(view: DataFrame, mix: DataFrame) -> DataFrame:
             F.col(value).cast("double").alias("point_value"),
         )
 
-    points = materialize(view.groupBy(LOCATION).agg(F.count("*").alias("points")))
-    crowding = Crowding.of(points, [LOCATION], size="points")
     step, nothing = F.col("step"), F.lit(None)
     traces = [("max", step, HIGH), ("min", step, LOW), ("rain", step, RAIN), ("band", step, HIGH)]
     traces.append(("band", 2 * F.col("points") - 1 - step, LOW))
     dated = F.array(*(point(*trace, F.col(DATE), nothing) for trace in traces))
     share = point("mix", F.col("category_rank"), "day_count", nothing, F.col(CATEGORY))
     return (
-        attach(number_rows(view, [LOCATION], ["pos"], "step", crowding), points, [LOCATION])
+        _with_steps(view)
         .select(LOCATION, F.inline(dated))
         .unionByName(mix.select(LOCATION, F.inline(F.array(share))))
     )
@@ -92,6 +90,23 @@ def weekly_range_grid(weather: DataFrame, keys: Sequence[str] = (LOCATION,)) ->
     ).agg(*cells)
 
 
+def _with_steps(view: DataFrame) -> DataFrame:
+    """Number each location's rows in `step`, and add how many `points` it has.
+
+    An ordinary location is counted in the task that numbers it. Only crowded ones need a join.
+    """
+    crowding = Crowding.of(view, [LOCATION])
+
+    def number(part: DataFrame, series: Series) -> DataFrame:
+        steps = series.sum_before(part, "step", F.lit(1))
+        if not series.sliced:
+            return steps.withColumn("points", F.count("*").over(Window.partitionBy(LOCATION)))
+        points = view.where(crowding.condition).groupBy(LOCATION).agg(F.count("*").alias("points"))
+        return attach(steps, materialize(points), [LOCATION])
+
+    return along_series(view, [LOCATION], ["pos"], number, crowding)
+
+
 def _today_marker(today: date) -> dict[str, Column]:
     return {
         "is_today": holds(F.col(DATE) == today),

@@ -184,6 +184,10 @@ class Crowding:
         finer = self.of(rows.where(self.condition), keys)
         return replace(finer, ordinary_rows=self.ordinary_rows + finer.ordinary_rows)
 
+    def split_by(self, key: str) -> Self:
+        """The same groups, dealt out by one more key, for a step that also groups by that."""
+        return replace(self, keys=[*self.keys, key])
+
     def spread(self, ordinary: DataFrame) -> DataFrame:
         """Deal whole groups to as many tasks as their rows call for. Few rows are left as they are.
 

@@ -104,6 +104,22 @@ def test_filtered_charts_come_from_a_series_ordered_in_sized_tasks(checked_plans
     assert is_sized(checked_plans("published_dashboard_filter"), "today_millis")
 
 
+@pytest.mark.parametrize("column", ["detail", "trace_name"])
+def test_advice_and_charts_of_ordinary_locations_take_only_sized_shuffles(
+    spark, checked_plans, column
+):
+    with support.settings(spark, {groups.MAX_GROUP_ROWS_SETTING: "100000"}):
+        plans = checked_plans("published_dashboard_filter")
+    (plan,) = [plan for plan in plans if f"{column}#" in plan]
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") > 0
+
+
+@pytest.mark.parametrize("name", ["traffic_advisories", "agriculture_advisories"])
+def test_earliest_dates_are_listed_in_sized_tasks(checked_plans, name):
+    by_rule = r"hashpartitioning\(location_id#\d+L, rule_name#\d+, \d+\), REPARTITION_BY_NUM"
+    assert re.search(by_rule, "".join(checked_plans(name)))
+
+
 def test_a_loaded_table_is_validated_and_published_in_sized_tasks(checked_plans):
     plans = checked_plans("feed_to_dashboard")
     assert is_sized(plans, "nulls") and is_sized(plans, "today_millis")
